@@ -1,0 +1,7 @@
+"""The fingerprint by which a changed file is told from an unchanged one."""
+
+
+def content_hash(text: str) -> str:
+    """Hex MD5 of a whole text, with CRLF and CR counted as LF."""
+    unified = rf"replace(replace({text}, '\r\n', '\n'), '\r', '\n')"
+    return rf"md5(if(contains({text}, '\r'), {unified}, {text}))"

@@ -1,0 +1,110 @@
+"""A small JSON file that tells a later session each table's schema and which folders hold its rows.
+
+Every change adds the next numbered file, after the rows that it names are completely written. A job that
+fails earlier has therefore changed nothing.
+"""
+
+from __future__ import annotations
+
+import json
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+
+from pyspark.sql.types import StructType
+
+from cifhouse.runtime.folder import Folder
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed the warehouse during this write. A warehouse has one writer at a time."""
+
+
+@dataclass
+class Table:
+    """What is known of one table.
+
+    Attributes:
+        schema: Its columns. Those that are not nullable are enforced on every write.
+        buckets: Above 0 for a bronze table, which generates `seq_id` and is laid out by entry.
+        adopted: Parquet paths from elsewhere, which are read in place.
+        loads: Its own folders, one for each write.
+        retirements: Lists of entries whose earlier rows no longer count.
+        batches: The last batch that each stream has appended.
+    """
+
+    schema: StructType
+    buckets: int = 0
+    adopted: list[str] = field(default_factory=list)
+    loads: list[str] = field(default_factory=list)
+    retirements: list[str] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def is_bronze(self) -> bool:
+        return self.buckets > 0
+
+    def clear(self) -> None:
+        self.adopted, self.loads, self.retirements = [], [], []
+
+
+@dataclass
+class Contents:
+    """All tables, and the greatest `seq_id` that any of them has ever held."""
+
+    tables: dict[str, Table] = field(default_factory=dict)
+    last_seq_id: int = 0
+
+    def __getitem__(self, name: str) -> Table:
+        if name not in self.tables:
+            raise LookupError(f"The warehouse has no table {name}")
+        return self.tables[name]
+
+    def to_json(self) -> str:
+        tables = {name: vars(t) | {"schema": t.schema.jsonValue()} for name, t in self.tables.items()}
+        return json.dumps({"last_seq_id": self.last_seq_id, "tables": tables})
+
+    @classmethod
+    def from_json(cls, text: str) -> Contents:
+        saved = json.loads(text)
+        tables = {
+            name: Table(**table | {"schema": StructType.fromJson(table["schema"])})
+            for name, table in saved["tables"].items()
+        }
+        return cls(tables, saved["last_seq_id"])
+
+
+class Catalog:
+    def __init__(self, root: Folder):
+        self._root = root
+        self._lock = threading.RLock()
+        self._version = max(root.count("_catalog/*.json") - 1, 0)
+        self._text = Contents().to_json()
+
+    def read(self) -> Contents:
+        """The latest contents, as a copy that the caller may change."""
+        with self._lock:
+            while self._root.holds(self._next_file):
+                self._text = self._root.read_text(self._next_file)
+                self._version += 1
+            return Contents.from_json(self._text)
+
+    @contextmanager
+    def change(self) -> Iterator[Contents]:
+        """Yield the contents and save what the block did to them, unless it raises."""
+        with self._lock:
+            contents = self.read()
+            yield contents
+            text = contents.to_json()
+            if text != self._text:
+                try:
+                    self._root.create_text(self._next_file, text)
+                except FileExistsError as taken:
+                    raise ConcurrentWriteError(f"{taken} was written by another job") from taken
+                self._text = text
+                self._version += 1
+
+    @property
+    def _next_file(self) -> str:
+        return f"_catalog/{self._version + 1:010d}.json"
