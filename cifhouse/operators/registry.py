@@ -6,7 +6,6 @@ No key is enforced on a registry, so everything here allows for an id that it ho
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cifhouse.functions.quoting import instant
 from cifhouse.operators.grouping import aggregate, latest
@@ -15,11 +14,6 @@ from cifhouse.operators.joins import lookup
 VERSION = ["experiment_id", "hash_sum"]
 
 
-def find_version(registry: DataFrame, experiment_id: str, hash_sum: str) -> DataFrame:
-    """The registry rows of one version. Both conditions reach the scan."""
-    return registry.where((F.col("experiment_id") == experiment_id) & (F.col("hash_sum") == hash_sum))
-
-
 def match_counts(versions: DataFrame, registry: DataFrame) -> DataFrame:
     """Add `match_count`: how many registry rows have each row's id and hash."""
     counts = aggregate(registry, VERSION, "count(*) AS match_count")
@@ -27,13 +21,10 @@ def match_counts(versions: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def known_versions(versions: DataFrame, registry: DataFrame) -> DataFrame:
+    """The rows whose id and hash the registry holds."""
     return lookup(versions, registry.select(*VERSION).distinct(), VERSION, "left_semi")
 
 
-def unknown_versions(versions: DataFrame, registry: DataFrame) -> DataFrame:
-    return lookup(versions, registry.select(*VERSION).distinct(), VERSION, "left_anti")
-
-
 def latest_loads(records: DataFrame) -> DataFrame:
     """One row per id: that with the greatest `run_ts`, and then the greatest hash."""
     return latest(records, ["experiment_id"], ["run_ts", "hash_sum"])

@@ -2,7 +2,6 @@
 
 import logging
 
-from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from cifhouse.spec import DEFAULT_SPEC, Spec, refuse_collisions
@@ -40,10 +39,3 @@ def evolve(warehouse: Warehouse, spec: Spec) -> dict[str, list[StructField]]:
         for field in fields:
             log.info("Added %s.%s as %s", name, field.name, field.dataType.simpleString())
     return added
-
-
-def replace_worklist(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Make the given rows the whole stored worklist, exactly as they are, and read it back."""
-    warehouse.define(control_tables(WORKLIST))
-    warehouse.overwrite({WORKLIST: rows})
-    return warehouse.read(WORKLIST)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cifhouse.functions.ids import normalize_id
 from cifhouse.runtime.scratch import Scratch
+from cifhouse.sources.tree import write_tree
 from cifhouse.spec import DEFAULT_SPEC
 from cifhouse.warehouse import Warehouse
 
@@ -55,6 +56,18 @@ class Dataset:
         """The archive's files, ready to be decompressed."""
         return self._for_all_cores(self.table("archive_files"), "file_path")
 
+    def archive_tree(self) -> str:
+        """Lay the archive out as files in a scratch folder, and return its root."""
+        root = Scratch(self.spark, "archive").location
+        write_tree(self.archive(), root)
+        return root
+
+    def id_file(self) -> str:
+        """Write the id lines out as plain text in a scratch folder, and return its path."""
+        path = Scratch(self.spark, "ids").path("ids.txt")
+        self.table("id_lines").sortWithinPartitions("line_no").select("line_text").write.text(path)
+        return path
+
     def fetches(self) -> DataFrame:
         """The fetched texts under their normalized ids, ready to be parsed."""
         return self._for_all_cores(self.table("fetched_files"), "fetch_id").selectExpr(
