@@ -4,6 +4,9 @@ Features are aggregated in Spark and stored once. Only vocabularies of a fixed s
 leave the executors.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -135,14 +138,18 @@ def compositions(poly_seq: DataFrame) -> DataFrame:
 
 
 def _with_share_features(polymers: DataFrame, learned_from: DataFrame) -> DataFrame:
-    """Add `features`: the shares of the monomers that are commonest in `learned_from`."""
+    """Add `features`: the shares of the monomers that are commonest in `learned_from`, and of all others."""
     vocabulary = _commonest(learned_from.selectExpr("explode(shares.mon_id) AS mon_id"), "mon_id", MAX_MONOMERS)
-    dense = F.expr("transform(vocabulary, mon_id -> coalesce(share_of[mon_id], 0))")
-    return (
-        polymers.withColumns({"vocabulary": F.lit(vocabulary), "share_of": F.map_from_entries("shares")})
-        .withColumn("features", array_to_vector(dense))
-        .drop("vocabulary", "share_of")
-    )
+
+    @F.arrow_udf("array<double>")
+    def dense(shares: pa.Array) -> pa.Array:
+        found = shares.flatten()
+        columns = pc.index_in(found.field("mon_id"), pa.array(vocabulary)).fill_null(len(vocabulary))
+        matrix = np.zeros((len(shares), len(vocabulary) + 1))
+        np.add.at(matrix, (shares.value_parent_indices(), columns), found.field("share"))
+        return pa.array(list(matrix), pa.list_(pa.float64()))
+
+    return polymers.withColumn("features", array_to_vector(dense("shares")))
 
 
 def _fill_clusters(polymers: DataFrame, unused: list[int]) -> DataFrame:

@@ -31,7 +31,7 @@ COMMON_MOTIFS = {"sequon": "ASN !PRO SER|THR", "his_tag": "HIS HIS HIS HIS HIS H
 
 def positions(poly_seq: DataFrame) -> DataFrame:
     """One upper-cased `mon_id` for each `num` of each polymer: the one that was stored first."""
-    complete = poly_seq.where("entity_id IS NOT NULL AND num IS NOT NULL AND mon_id IS NOT NULL")
+    complete = poly_seq.where(" AND ".join(f"{column} IS NOT NULL" for column in (*POLYMER, "num", "mon_id")))
     return aggregate(complete, [*POLYMER, "num"], "upper(min_by(mon_id, seq_id)) AS mon_id")
 
 

@@ -1,17 +1,12 @@
-"""Reads a batch of mmCIF texts inside a task.
+"""Reads one mmCIF text, inside a task.
 
-A regular expression cuts each text into blocks: pairs and loops. It checks the syntax of all of them, but
-passes over runs of plain values, such as atom coordinates, without looking at single tokens. Only blocks
-with a wanted tag are split into values, for the whole batch at once, on arrays of byte offsets.
+A regular expression cuts the text into pairs and loops. It checks the syntax of all of them, but passes over
+runs of plain values, such as atom coordinates, without looking at single tokens. Only the pairs and loops
+that hold a wanted tag are split into values.
 """
 
-from __future__ import annotations
-
 import re
-from collections.abc import Iterable
-
-import numpy as np
-import pyarrow as pa
+from itertools import batched
 
 _ENDS_TOKEN = r"(?=[ \t\n])"
 _BEGAN_TOKEN = r"(?:(?<=[ \t\n].)|(?<=\n;.))"
@@ -31,7 +26,7 @@ def _compile(pattern: str) -> re.Pattern[bytes]:
     return re.compile(pattern.encode())
 
 
-_BLOCK_OR_REST = _compile(
+_PAIR_LOOP_OR_REST = _compile(
     rf"{_GAP}(?:({_TAG})({_GAP}{_VALUE})"
     rf"|{_LOOP}((?:{_GAP}{_TAG})++)((?:{_PLAIN_VALUES}|{_GAP}{_VALUE})*+)"
     r"|((?s:.*)))"
@@ -42,40 +37,18 @@ _NEXT_TOKEN = _compile(
 )
 _LOOP_TAG = _compile(rf"{_GAP}({_TAG})")
 _ENCLOSED_OR_COMMENT = _compile(rf"({_QUOTED}|{_TEXT_FIELD}|#{_BEGAN_TOKEN}.*)")
-
-Block = tuple[list[bytes], bytes]
+_WORD = _compile(r"[^ \t\n]+")
 
 
 class MalformedText(ValueError):
     """Its message names the first fault that shows when a text is read from the top."""
 
 
-def read_texts(texts: Iterable[bytes | None], wanted: frozenset[bytes] | None) -> list[pa.Array]:
-    """Two arrays with an element per text: its fault, and its map from wanted tag to values.
+def read_lists(text: bytes, wanted: frozenset[bytes] | None = None) -> dict[bytes, list[bytes]]:
+    """The values of each wanted tag that a UTF-8 text holds; without `wanted`, of every tag.
 
-    A null or malformed text has an empty map. Without `wanted`, every tag is kept.
+    CRLF and CR are read as LF, so no value ever holds a CR.
     """
-    faults, map_ends, keys, places, bodies = [], [0], [], [], []
-    for text in texts:
-        try:
-            fault, blocks = None, [] if text is None else _blocks(text)
-        except MalformedText as error:
-            fault, blocks = str(error), []
-        for tags, body in blocks:
-            if wanted is None or not wanted.isdisjoint(tags):
-                for column, tag in enumerate(tags):
-                    if wanted is None or tag in wanted:
-                        keys.append(tag)
-                        places += (len(bodies), column, len(tags))
-                bodies.append(body)
-        faults.append(fault)
-        map_ends.append(len(keys))
-    lists = _deal_values(bodies, *np.array(places, np.int64).reshape(-1, 3).T)
-    return [pa.array(faults, pa.string()), pa.MapArray.from_arrays(map_ends, _strings(keys), lists)]
-
-
-def _blocks(text: bytes) -> list[Block]:
-    """Each pair and loop of a text: its tags, and the stretch of text that holds its values."""
     if b"\r" in text:
         text = text.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
     text = b"\n%b\n" % text
@@ -83,17 +56,21 @@ def _blocks(text: bytes) -> list[Block]:
     if header.lastgroup != "header":
         raise MalformedText("no_header")
 
-    blocks, seen, tag_count = [], set(), 0
-    for tag, value, loop_tags, loop_values, rest in _BLOCK_OR_REST.findall(text, header.end()):
+    lists, seen, tag_count = {}, set(), 0
+    for pair_tag, pair_value, loop_tags, loop_values, rest in _PAIR_LOOP_OR_REST.findall(text, header.end()):
         if rest:
             raise MalformedText(_fault_at(text, len(text) - len(rest), seen))
-        tags = [tag] if tag else _LOOP_TAG.findall(loop_tags)
+        tags = [pair_tag] if pair_tag else _LOOP_TAG.findall(loop_tags)
         seen.update(tags)
         tag_count += len(tags)
         if len(seen) < tag_count:
             raise MalformedText("repeated_tag")
-        blocks.append((tags, value or loop_values))
-    return blocks
+        if wanted is None or not wanted.isdisjoint(tags):
+            values = _values(pair_value or loop_values)
+            for place, tag in enumerate(tags):
+                if wanted is None or tag in wanted:
+                    lists[tag] = values[place :: len(tags)]
+    return lists
 
 
 def _next_token(text: bytes, position: int) -> re.Match[bytes]:
@@ -117,44 +94,17 @@ def _fault_at(text: bytes, position: int, seen: set[bytes]) -> str:
     return "tag_without_value" if token.lastgroup == "tag" else "loop_without_tags"
 
 
-def _deal_values(bodies: list[bytes], body: np.ndarray, column: np.ndarray, width: np.ndarray) -> pa.Array:
-    """For each tag, every `width`-th value of its `body`, starting with value number `column`."""
-    values, starts = _split_values(b"".join([*bodies, b"\n"]))
-    in_text_order = np.argsort(starts, kind="stable")
-    bounds = np.searchsorted(starts[in_text_order], np.cumsum([0, *map(len, bodies)]))
-    first = bounds[body] + column
-    lengths = (bounds[body + 1] - first + width - 1) // width
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    steps = np.arange(offsets[-1]) * np.repeat(width, lengths)
-    picked = np.repeat(first - offsets[:-1] * width, lengths) + steps
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.take(in_text_order[picked]))
-
-
-def _split_values(text: bytes) -> tuple[pa.Array, np.ndarray]:
-    """All values of a text that holds no tags or keywords, bare ones first, and where each starts."""
-    pieces = _ENCLOSED_OR_COMMENT.split(text)
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    data = np.frombuffer(text, np.uint8)
-
-    is_bare = np.repeat(np.arange(len(pieces)) % 2 == 0, sizes)
-    for blank in b" \t\n":
-        is_bare &= data != blank
-    edges = np.flatnonzero(np.diff(is_bare, prepend=False))
-    run_offsets = pa.py_buffer(np.concatenate([[0], edges]).astype(np.int32))
-    gaps_and_words = pa.Array.from_buffers(pa.string(), len(edges), [None, run_offsets, pa.py_buffer(text)])
-    bare = gaps_and_words.take(np.arange(1, len(edges), 2))
-
-    enclosed = _strings([_unwrap(piece) for piece in pieces[1::2] if not piece.startswith(b"#")])
-    piece_starts = np.cumsum(sizes)[:-1:2]
-    enclosed_starts = piece_starts[data[piece_starts] != ord("#")]
-    return pa.concat_arrays([bare, enclosed]), np.concatenate([edges[::2], enclosed_starts])
-
-
-def _unwrap(token: bytes) -> bytes:
-    if token.startswith(b";"):
-        return b"\n".join(line.rstrip(b" \t") for line in token[1:-2].split(b"\n"))
-    return token[1:-1]
-
-
-def _strings(values: list[bytes]) -> pa.Array:
-    return pa.array(values, pa.binary()).view(pa.string())
+def _values(stretch: bytes) -> list[bytes]:
+    """The values in a stretch of text that holds no tags or keywords."""
+    # `split` is much faster, but would also cut at vertical tabs and form feeds.
+    words = _WORD.findall if b"\v" in stretch or b"\f" in stretch else bytes.split
+    first, *pieces = _ENCLOSED_OR_COMMENT.split(stretch + b"\n")
+    values = words(first)
+    for token, following in batched(pieces, 2):
+        opener = token[:1]
+        if opener == b";":
+            values.append(b"\n".join(line.rstrip(b" \t") for line in token[1:-2].split(b"\n")))
+        elif opener != b"#":
+            values.append(token[1:-1])
+        values += words(following)
+    return values

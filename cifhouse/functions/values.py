@@ -1,6 +1,6 @@
 """From the strings of a file to typed values."""
 
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, TimestampType
+from pyspark.sql.types import DataType, StringType, TimestampType
 
 # The format's marks for a value that is unknown and for one that does not apply.
 UNKNOWN = "?"
@@ -27,18 +27,11 @@ def typed(value: str, data_type: DataType) -> str:
 
 def fails_to_convert(value: str, data_type: DataType) -> str:
     """Whether `typed` loses a value that the file does give."""
+    if data_type == StringType():
+        return "false"
     return f"({without_placeholder(value)} IS NOT NULL AND {typed(value, data_type)} IS NULL)"
 
 
-def comparable(value: str, data_type: DataType) -> str:
-    """A string that is equal for two values of a type exactly if the values are."""
-    if data_type == TimestampType():
-        return f"CAST(unix_micros({value}) AS STRING)"
-    if data_type in (DoubleType(), FloatType()):
-        return f"if({value} = 0, '0', CAST({value} AS STRING))"
-    return f"CAST({value} AS STRING)"
-
-
 def is_finite(number: str) -> str:
     """False for the infinities and for NaN, which Spark sorts above them."""
     return f"(abs({number}) < double('Infinity'))"

@@ -1,43 +1,28 @@
-"""Comparing the rows of bronze tables as multisets, all tables in one aggregation.
+"""Comparing two versions of tables as multisets of rows, in which nulls equal each other."""
 
-A row of any table is brought into one shape, `table_name` and an array of strings `cells`, in which nulls
-equal each other.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField
-
-from cifhouse.functions.quoting import identifier, literal
-from cifhouse.functions.values import comparable, typed
-from cifhouse.operators.extract import packed, raw_values
-from cifhouse.operators.grouping import aggregate
-from cifhouse.spec import TableSpec
-
-
-def stored_cells(fields: Sequence[StructField]) -> str:
-    """The `cells` of a stored row."""
-    return _cells([comparable(identifier(field.name), field.dataType) for field in fields])
-
 
-def packed_cells(table: TableSpec, names: Sequence[str] | None = None, column: str | None = None) -> str:
-    """An array of `table_name` and `cells` for a document's packed rows, over all or the named columns."""
-    cells = _cells(
-        [
-            comparable(typed(value, spec.data_type), spec.data_type)
-            for spec, value in raw_values(table)
-            if names is None or spec.name in names
-        ]
+from cifhouse.functions.quoting import identifier
+from cifhouse.operators.grouping import aggregate, stacked
+
+
+def row_differences(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key and `table_name` that differ: the `rows_added` and `rows_removed`.
+
+    Each table holds both versions, told apart by `row_sign`: 1 for the newer and -1 for the older. Summing
+    that over equal rows cancels partners before the shuffle where it can, and needs no join.
+    """
+    unmatched = {
+        name: aggregate(
+            rows, [identifier(column) for column in rows.columns if column != "row_sign"], "sum(row_sign) AS row_sign"
+        ).where("row_sign != 0")
+        for name, rows in tables.items()
+    }
+    return aggregate(
+        stacked(unmatched, *keys, "row_sign"),
+        [*keys, "table_name"],
+        "sum(greatest(row_sign, 0)) AS rows_added",
+        "sum(greatest(-row_sign, 0)) AS rows_removed",
     )
-    row = f"struct({literal(table.name)} AS table_name, {cells} AS cells)"
-    return f"transform({column or packed(table)}, raw -> {row})"
-
-
-def unmatched_rows(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cancel rows with `sign` 1 against equal rows with -1, and keep each non-zero `surplus`."""
-    return aggregate(signed, [*keys, "table_name", "cells"], "sum(sign) AS surplus").where("surplus != 0")
-
-
-def _cells(values: list[str]) -> str:
-    return f"CAST(array({', '.join(values)}) AS array<string>)"

@@ -1,16 +1,18 @@
-"""From the values of a text's tags to the rows of the spec's tables.
+"""From texts to the rows of the spec's tables.
 
-`parse` reads each text once and keeps one row per document, with the raw rows of every table packed into a
+`parse` reads each text once and keeps one row per document, with the values for every table packed into a
 column of their own. Stored as Parquet, that lets each table be filled from its column alone.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from cifhouse.functions.quoting import identifier, literal
 from cifhouse.functions.values import fails_to_convert, typed
 from cifhouse.operators.grouping import latest
-from cifhouse.operators.shred import shred
-from cifhouse.spec import ColumnSpec, Spec, TableSpec
+from cifhouse.operators.shred import shred, split_list
+from cifhouse.spec import Spec, TableSpec
 
 IS_SOUND = "verdict = 'sound'"
 
@@ -18,20 +20,27 @@ IS_SOUND = "verdict = 'sound'"
 FETCH_ORDER = ["fetched_ts", "fetch_id"]
 
 
-def parse(documents: DataFrame, spec: Spec, checked: Spec | None = None) -> DataFrame:
-    """Swap `cif_text` for a `verdict`, its `reason`, and a packed column for each table of the spec.
+def packed(table: TableSpec) -> str:
+    """The column of a parsed document that holds the values for a table."""
+    return f"values_for_{table.name}"
+
+
+def shred_tables(documents: DataFrame, tables: Iterable[TableSpec]) -> DataFrame:
+    return shred(documents, {packed(table): table.tags for table in tables})
 
-    The verdict is `failed` for a null text, else `malformed`, `ragged` or `sound`. Raggedness is judged by
-    the tables of the spec and, if given, by those of `checked` too.
+
+def parse(documents: DataFrame, spec: Spec, kept: Iterable[str] | None = None) -> DataFrame:
+    """Swap `cif_text` for a `verdict`, its `reason`, and a packed column for each table, or those `kept`.
+
+    The verdict is `failed` for a null text, else `malformed`, `ragged` for any table of the spec, or `sound`.
     """
-    tables = list(dict.fromkeys([*spec, *(checked or ())]))
-    tags = [column.tag for table in tables for column in table.columns]
-    ragged = ", ".join(f"if({is_ragged(table)}, {literal(table.name)}, NULL)" for table in tables)
+    ragged = ", ".join(f"if({is_ragged(packed(table))}, {literal(table.name)}, NULL)" for table in spec)
+    dropped = [packed(table) for table in spec if kept is not None and table.name not in kept]
     return (
-        shred(documents.selectExpr("*", "cif_text IS NULL AS lacks_text"), tags)
+        shred_tables(documents.selectExpr("*", "cif_text IS NULL AS lacks_text"), spec)
         .selectExpr("*", f"concat_ws(', ', {ragged}) AS ragged_tables")
         .selectExpr(
-            "* EXCEPT (lacks_text, fault, items, ragged_tables)",
+            f"* EXCEPT ({', '.join(['lacks_text', 'fault', 'ragged_tables', *dropped])})",
             """CASE WHEN lacks_text THEN 'failed'
                     WHEN fault IS NOT NULL THEN 'malformed'
                     WHEN ragged_tables != '' THEN 'ragged'
@@ -39,28 +48,36 @@ def parse(documents: DataFrame, spec: Spec, checked: Spec | None = None) -> Data
             """CASE WHEN lacks_text THEN 'no text'
                     WHEN fault IS NOT NULL THEN fault
                     WHEN ragged_tables != '' THEN 'uneven lists for ' || ragged_tables END AS reason""",
-            *(f"{_zipped_lists(table)} AS {packed(table)}" for table in spec),
         )
     )
 
 
+def is_ragged(values: str) -> str:
+    """Whether the tags that a text holds of one packed column differ in length."""
+    return f"(array_min({values}.lengths) != array_max({values}.lengths))"
+
+
 def latest_sound(parsed: DataFrame) -> DataFrame:
     """For each entry, the latest of its parsed fetches that is sound."""
     return latest(parsed.where(IS_SOUND).drop("verdict", "reason"), ["experiment_id"], FETCH_ORDER)
 
 
 def raw_rows(parsed: DataFrame, table: TableSpec, *keys: str) -> DataFrame:
-    """A table's rows as the strings of the file, after the document's `keys` and `row_no`, from 1."""
-    values = (f"{value} AS {identifier(column.name)}" for column, value in raw_values(table))
-    return _unpacked(parsed, table, keys).selectExpr(*keys, "position + 1 AS row_no", *values)
+    """A table's rows as the strings of the file, after the document's `keys` and `row_no`, from 1.
+
+    Row n has the nth value of each tag. Zipping pads the empty list of an absent tag with nulls.
+    """
+    lists = ", ".join(split_list(f"{packed(table)}.lists[{place}]") for place in range(len(table.columns)))
+    values = (f"raw.`{place}` AS {identifier(column.name)}" for place, column in enumerate(table.columns))
+    rows = parsed.selectExpr(*keys, f"posexplode(arrays_zip({lists})) AS (position, raw)")
+    return rows.selectExpr(*keys, "position + 1 AS row_no", *values)
 
 
 def typed_rows(parsed: DataFrame, table: TableSpec, *keys: str) -> DataFrame:
     """`raw_rows` in the spec's types. Marks, absent tags and values that do not convert are null."""
-    values = (
-        f"{typed(value, column.data_type)} AS {identifier(column.name)}" for column, value in raw_values(table)
-    )
-    return _unpacked(parsed, table, keys).selectExpr(*keys, "position + 1 AS row_no", *values)
+    names = {identifier(column.name): column.data_type for column in table.columns}
+    values = (f"{typed(name, data_type)} AS {name}" for name, data_type in names.items())
+    return raw_rows(parsed, table, *keys).selectExpr(*keys, "row_no", *values)
 
 
 def typed_tables(parsed: DataFrame, spec: Spec) -> dict[str, DataFrame]:
@@ -68,49 +85,38 @@ def typed_tables(parsed: DataFrame, spec: Spec) -> dict[str, DataFrame]:
     return {table.name: typed_rows(parsed, table, "experiment_id") for table in spec}
 
 
-def conversion_failures(parsed: DataFrame, spec: Spec, *keys: str) -> DataFrame:
-    """One row per value that does not convert: `table_name`, `column_name`, `row_no` and `raw_value`."""
-    no_failures = "array<struct<table_name string, column_name string, row_no int, raw_value string>>"
-    failures = [f"CAST(array() AS {no_failures})"] + [
-        f"""array_compact(transform({packed(table)}, (raw, position) ->
-                CASE WHEN {fails_to_convert(value, column.data_type)} THEN named_struct(
-                    'table_name', {literal(table.name)}, 'column_name', {literal(column.name)},
-                    'row_no', position + 1, 'raw_value', {value}) END))"""
-        for table in spec
-        for column, value in raw_values(table)
-        if column.is_converted
-    ]
-    return parsed.selectExpr(*keys, f"inline(concat({', '.join(failures)}))")
-
-
-def packed(table: TableSpec) -> str:
-    """The column of a parsed document that holds a table's raw rows, as an array of structs."""
-    return f"rows_of_{table.name}"
+def column_values(parsed: DataFrame, spec: Spec, *keys: str, converted_only: bool = False) -> DataFrame:
+    """One row per value: `table_name`, `column_name`, `row_no`, `raw_value` and whether it `fails` to convert.
 
-
-def raw_values(table: TableSpec) -> list[tuple[ColumnSpec, str]]:
-    """Each column of a table, with the expression for its value in a packed row called `raw`."""
-    return [(column, f"raw.`{place}`") for place, column in enumerate(table.columns)]
-
-
-def value_list(column: ColumnSpec) -> str:
-    """A tag's values in a shredded document; null if the tag is absent."""
-    return f"items[{literal(column.tag)}]"
-
-
-def list_lengths(table: TableSpec) -> str:
-    """The length of each of a table's lists in a shredded document; null for an absent tag."""
-    return f"array({', '.join(f'array_size({value_list(column)})' for column in table.columns)})"
-
-
-def is_ragged(table: TableSpec) -> str:
-    return f"(array_size(array_except({list_lengths(table)}, array(int(NULL)))) > 1)"
-
-
-def _zipped_lists(table: TableSpec) -> str:
-    """An absent tag counts as an empty list, which zipping pads with nulls."""
-    return f"arrays_zip({', '.join(f'coalesce({value_list(column)}, array())' for column in table.columns)})"
+    A column without values in a document gives one row with a null value. `table_rows` is the number of rows
+    that the document has for the table.
+    """
+    columns = ", ".join(
+        f"""struct({literal(table.name)} AS table_name, {literal(column.name)} AS column_name,
+                   {literal(column.data_type.simpleString())} AS column_type,
+                   {packed(table)}.lengths AS lengths, {packed(table)}.lists[{place}] AS list)"""
+        for table in spec
+        for place, column in enumerate(table.columns)
+    )
+    fails = " ".join(
+        f"WHEN {literal(data_type.simpleString())} THEN {fails_to_convert('raw_value', data_type)}"
+        for data_type in dict.fromkeys(column.data_type for table in spec for column in table.columns)
+    )
+    lists = parsed.selectExpr(*keys, f"inline(array({columns}))")
+    if converted_only:
+        lists = lists.where("column_type != 'string'")
+    sized = lists.selectExpr("* EXCEPT (lengths)", "coalesce(array_max(lengths), 0) AS table_rows")
+    return sized.selectExpr("*", f"posexplode_outer({split_list('list')}) AS (position, raw_value)").selectExpr(
+        *keys,
+        "table_name",
+        "column_name",
+        "position + 1 AS row_no",
+        "raw_value",
+        f"CASE column_type {fails} END AS fails",
+        "table_rows",
+    )
 
 
-def _unpacked(parsed: DataFrame, table: TableSpec, keys: tuple[str, ...]) -> DataFrame:
-    return parsed.selectExpr(*keys, f"posexplode({packed(table)}) AS (position, raw)")
+def conversion_failures(parsed: DataFrame, spec: Spec, *keys: str) -> DataFrame:
+    """The `column_values` that a file gives but that do not convert to their column's type."""
+    return column_values(parsed, spec, *keys, converted_only=True).where("fails").drop("fails", "table_rows")

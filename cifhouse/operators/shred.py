@@ -1,51 +1,75 @@
-"""From a table of texts to the values of their tags."""
+"""From a table of texts to the values of their tags. Nothing is shuffled.
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+A tag's values leave Python as one string, joined by a character that none of them can hold. That is several
+times smaller to move, store and shuffle than an array of short strings, and Spark splits only the lists that
+a job goes on to use.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from cifhouse.functions.mmcif import read_texts
+from cifhouse.functions.mmcif import MalformedText, read_lists
+from cifhouse.operators.batches import map_values
 
-# Texts are read about this many bytes at a time, which keeps the reader's arrays in the processor's cache.
-CHUNK_BYTES = 2 << 20
+_SEPARATOR = b"\r"
+_TAG_GROUP = StructType().add("lengths", ArrayType(IntegerType())).add("lists", ArrayType(StringType()))
+_TAG_LIST = StructType().add("tag", StringType()).add("list_length", IntegerType()).add("list", StringType())
 
-_SHREDDED_FIELDS = [
-    StructField("fault", StringType()),
-    StructField("items", MapType(StringType(), ArrayType(StringType()))),
-]
+Lists = dict[bytes, list[bytes]]
 
 
-def shred(documents: DataFrame, tags: Iterable[str] | None = None) -> DataFrame:
-    """Swap the column `cif_text` for `fault` and `items`, a map from tag to its list of values.
+def shred(documents: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Swap the column `cif_text` for `fault` and one column for each named group of tags.
 
-    The whole text is always checked, but only the given tags are kept; without `tags`, all are. `fault` is
-    null unless the text is malformed, and a null or malformed text has no items. Nothing is shuffled.
+    Such a column has two arrays with an element per tag: `lengths`, null for an absent tag, and `lists`, for
+    `split_list`. The whole text is checked whatever the groups. `fault` is null unless the text is malformed,
+    and a null or malformed text has no tags.
     """
-    wanted = None if tags is None else frozenset(tag.encode() for tag in tags)
-    kept = [field for field in documents.schema.fields if field.name != "cif_text"]
-    schema = StructType(kept + _SHREDDED_FIELDS)
-    kept_names, names = [field.name for field in kept], schema.names
+    encoded = [[tag.encode() for tag in tags] for tags in groups.values()]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in _chunks(batch):
-                texts = chunk.column("cif_text").cast(pa.large_binary()).to_pylist()
-                yield pa.record_batch([*chunk.select(kept_names).columns, *read_texts(texts, wanted)], names)
+    def by_group(lists: Lists) -> list[tuple]:
+        return [
+            ([len(lists[tag]) if tag in lists else None for tag in tags], [_joined(lists.get(tag)) for tag in tags])
+            for tags in encoded
+        ]
 
-    return documents.mapInArrow(run, schema)
+    wanted = frozenset(tag for tags in encoded for tag in tags)
+    return _read(documents, wanted, by_group, [StructField(name, _TAG_GROUP) for name in groups])
 
 
 def tag_lists(documents: DataFrame) -> DataFrame:
-    """One row per tag of each well-formed text: the document's other columns, `tag` and `tag_values`."""
-    return shred(documents).selectExpr("*", "explode(items) AS (tag, tag_values)").drop("fault", "items")
+    """One row per tag of each well-formed text: its other columns, `tag`, `list_length` and `tag_values`."""
+
+    def all_tags(lists: Lists) -> list[list]:
+        return [[(tag, len(values), _joined(values)) for tag, values in lists.items()]]
+
+    return (
+        _read(documents, None, all_tags, [StructField("found", ArrayType(_TAG_LIST))])
+        .selectExpr("*", "inline(found)")
+        .selectExpr("* EXCEPT (fault, found, list)", f"{split_list('list')} AS tag_values")
+    )
+
+
+def split_list(joined: str) -> str:
+    """The values of a shredded list as an array, which is empty for an absent tag."""
+    return rf"coalesce(split({joined}, '\r'), array())"
+
+
+def _joined(values: list[bytes] | None) -> bytes | None:
+    return _SEPARATOR.join(values) if values else None
+
 
+def _read(
+    documents: DataFrame, wanted: frozenset[bytes] | None, pack: Callable[[Lists], list], fields: list[StructField]
+) -> DataFrame:
+    def read(text: bytes | None) -> tuple:
+        try:
+            return None, *pack({} if text is None else read_lists(text, wanted))
+        except MalformedText as fault:
+            return str(fault), *pack({})
 
-def _chunks(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-    sizes = pc.binary_length(batch.column("cif_text")).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES, prepend=-1))
-    return [batch[start:end] for start, end in pairwise([*starts.tolist(), batch.num_rows])]
+    as_bytes = documents.selectExpr("* EXCEPT (cif_text)", "binary(cif_text) AS cif_text")
+    added = [StructField("fault", StringType()), *fields]
+    return map_values(as_bytes, "cif_text", lambda: read, added, keep_column=False)

@@ -41,9 +41,8 @@ class RefreshOptions:
     """How a refresh runs.
 
     Attributes:
-        spec: The tables to fill.
-        checked_spec: Further tables for which a file must not be ragged, though they are not filled. With
-            it, a warehouse that keeps only some tables accepts the same files as one that keeps all.
+        spec: The tables that a file must be sound for.
+        tables: Those of them that this warehouse keeps. Defaults to all.
         run_ts: The load time to register. Defaults to the start of the run.
         limit: Consider only this many entries: the first by id that have a file.
         abort_on_fault: Fail on a null id or a faulty file, instead of setting it aside.
@@ -51,12 +50,16 @@ class RefreshOptions:
     """
 
     spec: Spec = DEFAULT_SPEC
-    checked_spec: Spec | None = None
+    tables: tuple[str, ...] = ()
     run_ts: datetime | None = None
     limit: int | None = None
     abort_on_fault: bool = False
     strict_casts: bool = False
 
+    @property
+    def filled(self) -> Spec:
+        return self.spec.only(*self.tables) if self.tables else self.spec
+
 
 DEFAULT_OPTIONS = RefreshOptions()
 
@@ -125,7 +128,7 @@ def _run(
     batch: StreamBatch | None,
 ) -> DataFrame:
     run_ts = options.run_ts or datetime.now(UTC)
-    warehouse.define(bronze_tables(options.spec), dry_run=True)
+    warehouse.define(bronze_tables(options.filled), dry_run=True)
     warehouse.define(control_tables(REGISTRY, CHANGE_LOG, OUTCOMES, REJECTS))
 
     with Scratch(warehouse.spark, "refresh") as scratch:
@@ -135,13 +138,14 @@ def _run(
             faults = staged.where(IS_REJECTED).select("experiment_id", "status", "reason", "worklist_rows")
             _refuse("faulty entries", faults)
         if options.strict_casts:
-            _refuse("values that do not convert", extract.conversion_failures(reloaded, options.spec, "experiment_id"))
+            failures = extract.conversion_failures(reloaded, options.filled, "experiment_id")
+            _refuse("values that do not convert", failures)
 
-        evolve(warehouse, options.spec)
+        evolve(warehouse, options.filled)
         warehouse.truncate(CHANGE_LOG)
         steps = [lambda: _report(warehouse, staged, run_ts, batch)]
         if may_load:
-            steps.append(lambda: _load(warehouse, reloaded, options.spec, run_ts))
+            steps.append(lambda: _load(warehouse, reloaded, options.filled, run_ts))
         run_together(warehouse.spark, *steps)
 
     if may_load:
@@ -169,7 +173,7 @@ def _stage(
         f"if({IS_RELOADED}, cif_text, NULL) AS cif_text",
     )
     staged, counts = scratch.store_measured(
-        extract.parse(unskipped, options.spec, options.checked_spec),
+        extract.parse(unskipped, options.spec, options.filled.names),
         f"count_if({extract.IS_SOUND}) AS sound",
         "count_if(is_undecided) AS undecided",
     )

@@ -41,6 +41,6 @@ def backfill(
     warehouse: Warehouse, archive: Archive | DataFrame | str, options: RefreshOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Add a grown spec's columns and fill them by forcing a reload of every registered entry."""
-    evolve(warehouse, options.spec)
+    evolve(warehouse, options.filled)
     registered = warehouse.read(REGISTRY).selectExpr("experiment_id", "true AS is_forced")
     return refresh(warehouse, registered, archive, replace(options, limit=None))

@@ -8,46 +8,39 @@ from pyspark.sql import DataFrame
 from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.quoting import literal, literals
 from cifhouse.functions.tags import tag_category, tag_column
-from cifhouse.functions.values import INAPPLICABLE, UNKNOWN, fails_to_convert
+from cifhouse.functions.values import INAPPLICABLE, UNKNOWN, without_placeholder
 from cifhouse.operators import extract
-from cifhouse.operators.differences import packed_cells, unmatched_rows
+from cifhouse.operators.differences import row_differences
 from cifhouse.operators.grouping import aggregate
 from cifhouse.operators.ordering import with_previous
 from cifhouse.operators.shred import shred, tag_lists
-from cifhouse.runtime.scratch import materialize
-from cifhouse.spec import ColumnSpec, Spec, TableSpec
+from cifhouse.runtime.scratch import Scratch
+from cifhouse.spec import Spec
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
-_ORIGIN_COUNTS = ("row_count", "absent_count", "unknown_count", "inapplicable_count", "failed_count")
-
 
 def syntax_faults(fetches: DataFrame) -> DataFrame:
     """The malformed texts, each with its first `fault`."""
-    checked = shred(fetches.select("fetch_id", "experiment_id", "cif_text"), tags=())
-    return checked.where("fault IS NOT NULL").drop("items")
+    checked = shred(fetches.select("fetch_id", "experiment_id", "cif_text"), groups={})
+    return checked.where("fault IS NOT NULL")
 
 
 def ragged_tables(fetches: DataFrame, spec: Spec) -> DataFrame:
     """Each text and table whose lists differ in length, with those lengths and the tags that fall short."""
-    tables = ", ".join(
-        f"""struct({literal(table.name)} AS table_name,
-                   array({literals(column.tag for column in table.columns)}) AS tags,
-                   {extract.list_lengths(table)} AS lengths)"""
-        for table in spec
-    )
+    tables = ", ".join(f"{literal(table.name)}, array({literals(table.tags)}), {extract.packed(table)}" for table in spec)
     return (
-        shred(fetches.select("fetch_id", "experiment_id", "cif_text"), spec.tags)
-        .selectExpr("fetch_id", "experiment_id", f"inline(array({tables}))")
-        .where("array_min(lengths) != array_max(lengths)")
+        extract.shred_tables(fetches, spec)
+        .selectExpr("fetch_id", "experiment_id", f"stack({len(spec.tables)}, {tables}) AS (table_name, tags, found)")
+        .where(extract.is_ragged("found"))
         .selectExpr(
             "fetch_id",
             "table_name",
             "experiment_id",
-            "array_min(lengths) AS min_length",
-            "array_max(lengths) AS max_length",
-            "sort_array(filter(tags, (tag, place) -> lengths[place] < array_max(lengths))) AS short_tags",
+            "array_min(found.lengths) AS min_length",
+            "array_max(found.lengths) AS max_length",
+            "sort_array(filter(tags, (tag, place) -> found.lengths[place] < max_length)) AS short_tags",
         )
     )
 
@@ -62,90 +55,70 @@ def tag_usage(fetches: DataFrame, spec: Spec) -> DataFrame:
         f"tag IN ({literals(spec.tags)}) AS in_spec",
         "count(*) AS fetches",
         "count(DISTINCT experiment_id) AS entries",
-        "sum(array_size(tag_values)) AS value_count",
-        "max(array_size(tag_values)) AS longest_list",
+        "sum(list_length) AS value_count",
+        "max(list_length) AS longest_list",
     )
 
 
 def tag_cardinalities(fetches: DataFrame) -> DataFrame:
     """For each tag, its real values and an estimate of how many differ. Only sketches are shuffled."""
-    given = f"array_remove(array_remove(tag_values, '{UNKNOWN}'), '{INAPPLICABLE}')"
-    values = (
-        tag_lists(fetches.select("cif_text"))
-        .selectExpr("tag", f"{given} AS given")
-        .selectExpr("tag", "array_size(given) AS list_length", "array_distinct(given) AS different")
-        .selectExpr("tag", "list_length", "posexplode(different) AS (place, value)")
-    )
+    values = tag_lists(fetches.select("cif_text")).selectExpr("tag", "explode(tag_values) AS value")
     return aggregate(
-        values,
+        values.where(f"{without_placeholder('value')} IS NOT NULL").selectExpr("tag", "xxhash64(value) AS hashed"),
         ["tag"],
-        "sum(if(place = 0, list_length, 0)) AS value_count",
-        f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {SKETCH_BITS})) AS distinct_values",
+        "count(*) AS value_count",
+        f"hll_sketch_estimate(hll_sketch_agg(hashed, {SKETCH_BITS})) AS distinct_values",
     )
 
 
 def null_origins(fetches: DataFrame, spec: Spec) -> DataFrame:
-    """For each column of the spec, why its values are null in each entry's latest sound text.
-
-    Values are counted inside each document, so only counts take part in choosing the latest.
-    """
-    columns = [(table, place, column) for table in spec for place, column in enumerate(table.columns)]
-    profiles = ", ".join(_column_profile(*column) for column in columns)
-    counted = extract.parse(fetches, spec).selectExpr(
-        "experiment_id", *extract.FETCH_ORDER, "verdict", f"array({profiles}) AS profiles"
-    )
-    names = ", ".join(f"({literal(table.name)}, {literal(column.name)})" for table, _, column in columns)
+    """For each column of the spec, why its values are null in each entry's latest sound text."""
+    names = ", ".join(f"({literal(table.name)}, {literal(c.name)})" for table in spec for c in table.columns)
     every_column = fetches.sparkSession.sql(f"VALUES {names} AS spec(table_name, column_name)")
-    found = extract.latest_sound(counted).selectExpr("inline(profiles)")
-    totals = aggregate(
-        every_column.unionByName(found, allowMissingColumns=True),
+    values = extract.column_values(extract.latest_sound(extract.parse(fetches, spec)), spec)
+    absent = "coalesce(sum(table_rows) FILTER (WHERE raw_value IS NULL), 0)"
+    return aggregate(
+        values.unionByName(every_column, allowMissingColumns=True),
         ["table_name", "column_name"],
-        *(f"coalesce(sum({count}), 0) AS {count}" for count in _ORIGIN_COUNTS),
-    )
-    return totals.selectExpr("*", f"{' - '.join(_ORIGIN_COUNTS)} AS filled_count")
-
-
-def _column_profile(table: TableSpec, place: int, column: ColumnSpec) -> str:
-    values, rows = f"{extract.packed(table)}.`{place}`", f"array_size({extract.packed(table)})"
-    failed = f"array_size(filter({values}, value -> {fails_to_convert('value', column.data_type)}))"
-    return f"""struct(
-        {literal(table.name)} AS table_name,
-        {literal(column.name)} AS column_name,
-        {rows} AS row_count,
-        if(get({values}, 0) IS NULL, {rows}, 0) AS absent_count,
-        {rows} - array_size(array_remove({values}, '{UNKNOWN}')) AS unknown_count,
-        {rows} - array_size(array_remove({values}, '{INAPPLICABLE}')) AS inapplicable_count,
-        {failed if column.is_converted else 0} AS failed_count)"""
+        f"count(raw_value) + {absent} AS row_count",
+        f"{absent} AS absent_count",
+        f"count_if(raw_value = '{UNKNOWN}') AS unknown_count",
+        f"count_if(raw_value = '{INAPPLICABLE}') AS inapplicable_count",
+        "count_if(fails) AS failed_count",
+    ).selectExpr("*", "row_count - absent_count - unknown_count - inapplicable_count - failed_count AS filled_count")
 
 
 def revision_changes(fetches: DataFrame, spec: Spec) -> DataFrame:
-    """For each sound fetch whose hash differs from the entry's previous one, the typed rows it changes."""
+    """For each sound fetch whose hash differs from the entry's previous one, the typed rows it changes.
+
+    Most revisions leave most tables alone, so rows are made only where the packed values differ.
+    """
+    scratch = Scratch(fetches.sparkSession, "revisions")
     hashed = fetches.selectExpr("*", f"{content_hash('cif_text')} AS hash_sum")
-    sound = materialize(extract.parse(hashed, spec).where(extract.IS_SOUND), "revisions")
+    sound = scratch.store(extract.parse(hashed, spec).where(extract.IS_SOUND))
     history = sound.select("experiment_id", *extract.FETCH_ORDER, "hash_sum")
-    keys = ["fetch_id", "previous_fetch_id", "experiment_id"]
-    revisions = (
-        with_previous(history, "experiment_id", extract.FETCH_ORDER, ["fetch_id", "hash_sum"])
-        .where("hash_sum != previous_hash_sum")
-        .select(*keys)
-    )
+    successive = with_previous(history, "experiment_id", extract.FETCH_ORDER, ["fetch_id", "hash_sum"])
 
-    columns = [extract.packed(table) for table in spec]
+    keys, columns = ["fetch_id", "previous_fetch_id", "experiment_id"], list(map(extract.packed, spec))
     newer = sound.select("fetch_id", *columns)
     older = newer.toDF(*(f"previous_{column}" for column in newer.columns))
-    sides = ", ".join(_signed_cells(table) for table in spec)
-    signed = (
-        revisions.join(newer, "fetch_id")
+    revisions = scratch.store(
+        successive.where("hash_sum != previous_hash_sum")
+        .join(newer, "fetch_id")
         .join(older, "previous_fetch_id")
-        .selectExpr("fetch_id", f"inline(concat({sides}))")
-        .selectExpr("fetch_id", "sign", "inline(side)")
+        .selectExpr(*keys, *(f"if({c} = previous_{c}, NULL, map(1, {c}, -1, previous_{c})) AS {c}" for c in columns))
     )
+
+    both_versions = {}
+    for table, column in zip(spec, columns, strict=True):
+        versions = revisions.selectExpr("fetch_id", f"explode({column}) AS (row_sign, {column})")
+        both_versions[table.name] = extract.typed_rows(versions, table, "fetch_id", "row_sign").drop("row_no")
     changes = aggregate(
-        unmatched_rows(signed, ["fetch_id"]),
+        row_differences(both_versions, ["fetch_id"]),
         ["fetch_id"],
-        "sum(greatest(surplus, 0)) AS rows_added",
-        "sum(greatest(-surplus, 0)) AS rows_removed",
-        "sort_array(collect_set(table_name)) AS changed_tables",
+        "sum(rows_added) AS rows_added",
+        "sum(rows_removed) AS rows_removed",
+        "sort_array(collect_list(table_name)) AS changed_tables",
     )
     return revisions.join(changes, "fetch_id", "left").selectExpr(
         *keys,
@@ -153,11 +126,3 @@ def revision_changes(fetches: DataFrame, spec: Spec) -> DataFrame:
         "coalesce(rows_removed, 0) AS rows_removed",
         "coalesce(changed_tables, array()) AS changed_tables",
     )
-
-
-def _signed_cells(table: TableSpec) -> str:
-    """Both versions of a table's rows, or nothing in the usual case that they are the same."""
-    newer, older = extract.packed(table), f"previous_{extract.packed(table)}"
-    return f"""if({newer} = {older}, array(), array(
-        struct(1 AS sign, {packed_cells(table, column=newer)} AS side),
-        struct(-1 AS sign, {packed_cells(table, column=older)} AS side)))"""

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from cifhouse.functions.hashing import content_hash
-from cifhouse.functions.quoting import literal
+from cifhouse.functions.quoting import identifier
 from cifhouse.operators import extract
-from cifhouse.operators.differences import packed_cells, stored_cells, unmatched_rows
+from cifhouse.operators.differences import row_differences
 from cifhouse.operators.grouping import aggregate
-from cifhouse.operators.joins import lookup, union_all
+from cifhouse.operators.joins import union_all
 from cifhouse.operators.registry import known_versions
 from cifhouse.runtime.scratch import materialize
 from cifhouse.sources.archive import Archive
@@ -69,21 +69,13 @@ def reconcile(archive: Archive, registry: DataFrame, bronze: Tables, spec: Spec)
     )
     parsed = materialize(extract.parse(texts, spec).where(extract.IS_SOUND), "reconcile")
 
-    filed, sides = [], []
-    for table in spec:
-        rows = bronze[table.name]
-        stored_names = rows.columns
-        fields = [field for field in table.fields if field.name in stored_names]
-        filed.append(packed_cells(table, [field.name for field in fields]))
-        cells = f"{stored_cells(fields)} AS cells"
-        sides.append(rows.selectExpr("experiment_id", "-1 AS sign", f"{literal(table.name)} AS table_name", cells))
-    sides.append(parsed.selectExpr("experiment_id", "1 AS sign", f"inline(concat({', '.join(filed)}))"))
-
-    differences = aggregate(
-        unmatched_rows(union_all(sides), ["experiment_id"]),
-        ["experiment_id", "table_name"],
-        "sum(greatest(surplus, 0)) AS missing_rows",
-        "sum(greatest(-surplus, 0)) AS extra_rows",
+    both_versions = {}
+    for name, filed in extract.typed_tables(parsed, spec).items():
+        shared = [identifier(column) for column in sorted({*filed.columns} & {*bronze[name].columns})]
+        stored = bronze[name].selectExpr(*shared, "-1 AS row_sign")
+        both_versions[name] = filed.selectExpr(*shared, "1 AS row_sign").unionByName(stored)
+    differences = row_differences(both_versions, ["experiment_id"]).withColumnsRenamed(
+        {"rows_added": "missing_rows", "rows_removed": "extra_rows"}
     )
     up_to_date = known_versions(parsed.select("experiment_id", "hash_sum"), registry)
     return differences.join(up_to_date, "experiment_id", "left_semi")

@@ -15,7 +15,7 @@ _COLUMN_OF_TAG = "coalesce(array_to_string(string_split(tag, '.')[2:], '_'), '')
 
 def mmcif_shred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of values of every tag in every well-formed text."""
-    return tag_lists(Dataset(spark, data_dir).fetches().select("fetch_id", "cif_text"))
+    return tag_lists(Dataset(spark, data_dir).fetches().select("fetch_id", "cif_text")).drop("list_length")
 
 
 MMCIF_SHRED_SQL = f"""

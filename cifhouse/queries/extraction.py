@@ -109,7 +109,7 @@ FROM usable JOIN typed_bronze_entity AS typed USING (fetch_id, row_no)"""
 
 def _current_rows(data: Dataset, name: str) -> DataFrame:
     """A table's typed rows from each entry's latest sound text."""
-    winners = extract.latest_sound(extract.parse(data.fetches(), DEFAULT_SPEC.only(name), DEFAULT_SPEC))
+    winners = extract.latest_sound(extract.parse(data.fetches(), DEFAULT_SPEC, kept=[name]))
     return extract.typed_rows(winners, DEFAULT_SPEC[name], "experiment_id")
 
 

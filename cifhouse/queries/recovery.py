@@ -13,7 +13,6 @@ from cifhouse.queries.refreshes import ARCHIVE_RUN, LOADED_TABLES
 from cifhouse.queries.shared_sql import PARSED
 from cifhouse.runtime.scratch import Scratch
 from cifhouse.sources.dataset import Dataset
-from cifhouse.spec import DEFAULT_SPEC
 from cifhouse.streaming.feeds import Schedule, replay
 from cifhouse.streaming.loads import load_fetches
 from cifhouse.warehouse import Warehouse
@@ -52,7 +51,7 @@ def stream_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches, schedule = replay(data.fetches()), Schedule(Scratch(spark, "progress").location)
 
     def run(target: Warehouse) -> None:
-        load_fetches(fetches, target, schedule, DEFAULT_SPEC.only("bronze_exptl"), DEFAULT_SPEC).awaitTermination()
+        load_fetches(fetches, target, schedule, tables=("bronze_exptl",)).awaitTermination()
 
     try:
         run(StoppingWarehouse(spark, warehouse.location))

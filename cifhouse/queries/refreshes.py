@@ -150,7 +150,7 @@ def backfill_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.sandbox(REGISTRY, "bronze_exptl")
     last_seq_id = warehouse.last_seq_id
     spec = DEFAULT_SPEC.widened({"bronze_exptl": {"_exptl.crystals_number": "int"}})
-    backfill(warehouse, data.archive(), replace(ARCHIVE_RUN, spec=spec.only("bronze_exptl"), checked_spec=spec))
+    backfill(warehouse, data.archive(), replace(ARCHIVE_RUN, spec=spec, tables=("bronze_exptl",)))
     return with_old_ids(warehouse.read("bronze_exptl"), last_seq_id)
 
 
@@ -182,7 +182,6 @@ def refresh_exptl(spark: SparkSession, data_dir: str) -> DataFrame:
 def _refreshed_table(data: Dataset, name: str) -> DataFrame:
     warehouse = data.sandbox(REGISTRY, name)
     last_seq_id = warehouse.last_seq_id
-    options = replace(ARCHIVE_RUN, spec=DEFAULT_SPEC.only(name), checked_spec=DEFAULT_SPEC)
-    refresh(warehouse, data.table("worklist"), data.archive(), options)
+    refresh(warehouse, data.table("worklist"), data.archive(), replace(ARCHIVE_RUN, tables=(name,)))
     in_spec_order = [column.name for column in DEFAULT_SPEC[name].columns]
     return with_old_ids(warehouse.read(name).select("seq_id", "experiment_id", *in_spec_order), last_seq_id)

@@ -73,11 +73,11 @@ FROM stored ANTI JOIN change_log USING (experiment_id) GROUP BY ALL"""
 def insert_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append some columns of the molecules of fetched entries that have none stored yet."""
     data = Dataset(spark, data_dir)
-    warehouse, spec = data.sandbox("bronze_entity"), DEFAULT_SPEC.only("bronze_entity")
+    warehouse, table = data.sandbox("bronze_entity"), DEFAULT_SPEC["bronze_entity"]
     last_seq_id = warehouse.last_seq_id
     stored = warehouse.read("bronze_entity").select("experiment_id").distinct()
-    winners = extract.latest_sound(extract.parse(data.fetches(), spec, DEFAULT_SPEC))
-    rows = extract.typed_rows(winners.join(stored, "experiment_id", "left_anti"), *spec, "experiment_id")
+    winners = extract.latest_sound(extract.parse(data.fetches(), DEFAULT_SPEC, kept=[table.name]))
+    rows = extract.typed_rows(winners.join(stored, "experiment_id", "left_anti"), table, "experiment_id")
     warehouse.append({"bronze_entity": rows.select("type", "formula_weight", "id", "experiment_id")})
     shown = ["seq_id", "experiment_id", "id", "type", "formula_weight", "pdbx_description"]
     return with_old_ids(warehouse.read("bronze_entity").select(*shown), last_seq_id)

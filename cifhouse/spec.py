@@ -12,8 +12,8 @@ from pathlib import Path
 
 from pyspark.sql.types import AtomicType, CharType, DataType, StringType, StructField, VarcharType
 
-# Columns that the warehouse itself gives to the rows of a bronze table.
-RESERVED_COLUMNS = ("seq_id", "experiment_id", "row_no", "load_id", "entry_bucket")
+# Columns that the library itself gives to the rows of a bronze table.
+RESERVED_COLUMNS = ("seq_id", "experiment_id", "row_no", "row_sign", "load_id", "entry_bucket")
 
 
 class SpecError(ValueError):
@@ -56,6 +56,10 @@ class TableSpec:
         names = [*RESERVED_COLUMNS, *(column.name for column in self.columns)]
         refuse_collisions(names, f"columns of {self.name}")
 
+    @property
+    def tags(self) -> list[str]:
+        return [column.tag for column in self.columns]
+
     @property
     def fields(self) -> list[StructField]:
         return [StructField(column.name, column.data_type) for column in self.columns]
@@ -96,7 +100,7 @@ class Spec:
 
     @property
     def tags(self) -> list[str]:
-        return [column.tag for table in self for column in table.columns]
+        return [tag for table in self for tag in table.tags]
 
     def only(self, *names: str) -> Spec:
         return Spec(tuple(self[name] for name in names))

@@ -28,15 +28,17 @@ def load_fetches(
     warehouse: Warehouse,
     schedule: Schedule,
     spec: Spec = DEFAULT_SPEC,
-    checked_spec: Spec | None = None,
+    tables: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Keep each entry's rows at its latest sound fetch, in whatever order fetches arrive.
 
     The fetch time is registered as the load time. Faulty fetches go to `rejects` and change nothing else.
+    A text must be sound for the whole spec, even if only some of its `tables` are kept.
     """
+    filled = spec.only(*tables) if tables else spec
     loaded_fields = [*CONTROL_FIELDS[REGISTRY], StructField("fetch_id", LongType(), nullable=False)]
     warehouse.define(control_tables(REGISTRY, REJECTS) | {LOADED_FETCHES: loaded_fields})
-    evolve(warehouse, spec)
+    evolve(warehouse, filled)
 
     def load_batch(parsed: DataFrame, batch: StreamBatch) -> None:
         with Scratch(warehouse.spark, "fetches") as scratch:
@@ -47,7 +49,7 @@ def load_fetches(
             run_together(
                 warehouse.spark,
                 lambda: warehouse.append({REJECTS: rejected}, batch),
-                lambda: _load_newer(warehouse, scratch, staged.where(extract.IS_SOUND), spec),
+                lambda: _load_newer(warehouse, scratch, staged.where(extract.IS_SOUND), filled),
             )
 
     texts = fetches.selectExpr(
@@ -57,7 +59,7 @@ def load_fetches(
         "fetch_id",
         "cif_text",
     )
-    return schedule.start(extract.parse(texts, spec, checked_spec), load_batch)
+    return schedule.start(extract.parse(texts, spec, filled.names), load_batch)
 
 
 def _load_newer(warehouse: Warehouse, scratch: Scratch, sound: DataFrame, spec: Spec) -> None:

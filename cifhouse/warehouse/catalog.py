@@ -27,26 +27,22 @@ class Table:
 
     Attributes:
         schema: Its columns. Those that are not nullable are enforced on every write.
-        buckets: Above 0 for a bronze table, which generates `seq_id` and is laid out by entry.
+        is_bronze: Whether it generates `seq_id` and is laid out by entry.
         adopted: Parquet paths from elsewhere, which are read in place.
-        loads: Its own folders, one for each write.
+        loads: Its own folders, one for each write, with the number of buckets in each.
         retirements: Lists of entries whose earlier rows no longer count.
         batches: The last batch that each stream has appended.
     """
 
     schema: StructType
-    buckets: int = 0
+    is_bronze: bool = False
     adopted: list[str] = field(default_factory=list)
-    loads: list[str] = field(default_factory=list)
+    loads: dict[str, int] = field(default_factory=dict)
     retirements: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
-    @property
-    def is_bronze(self) -> bool:
-        return self.buckets > 0
-
     def clear(self) -> None:
-        self.adopted, self.loads, self.retirements = [], [], []
+        self.adopted, self.loads, self.retirements = [], {}, []
 
 
 @dataclass

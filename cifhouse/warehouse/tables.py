@@ -7,6 +7,7 @@ loading them. So a write only ever adds a folder, and deleting an entry records
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable, Mapping
 from functools import partial
@@ -24,6 +25,9 @@ from cifhouse.spec import SpecError, refuse_collisions
 from cifhouse.warehouse.catalog import Catalog, ConcurrentWriteError, Contents, Table
 from cifhouse.warehouse.schemas import BRONZE_KEY_FIELDS, CONTROL_FIELDS, columns_by_name, missing_fields
 
+# A load of n rows gets about sqrt(n / BUCKET_SCALE) buckets: 1 for a few entries, 16,384 for 10^12 rows.
+BUCKET_SCALE = 4096
+
 _FOLDER_FIELDS = [StructField("load_id", StringType()), StructField("entry_bucket", IntegerType())]
 
 Fields = Mapping[str, list[StructField]]
@@ -37,20 +41,12 @@ class StreamBatch(NamedTuple):
 
 
 class Warehouse:
-    """The tables under one location. Each method that writes changes all its tables or none.
-
-    Args:
-        spark: The session to read and write with.
-        location: A folder on storage that all executors reach.
-        buckets: Into how many folders new bronze tables spread their entries. Defaults to the cluster's
-            cores.
-    """
+    """The tables under one location. Each method that writes changes all its tables or none."""
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._root = Folder(spark, location)
         self._catalog = Catalog(self._root)
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
 
     @property
     def location(self) -> str:
@@ -75,14 +71,16 @@ class Warehouse:
     def read_entry(self, name: str, experiment_id: str) -> DataFrame:
         """One entry's rows in a bronze table. Only its bucket is opened, and only its row groups are read."""
         table, wanted = self._catalog.read()[name], literal(experiment_id)
-        return self._scan(name, table, _bucket_of(wanted, table)).where(f"experiment_id = {wanted}")
+        buckets = {count: _bucket_of(wanted, count) for count in table.loads.values()}
+        return self._scan(name, table, buckets).where(f"experiment_id = {wanted}")
 
     def read_entries(self, name: str, entries: DataFrame) -> DataFrame:
         """The rows of the given entries in a bronze table. Only their buckets are opened."""
-        table = self._catalog.read()[name]
-        ids = entries.select("experiment_id")
-        buckets = ids.selectExpr(f"collect_set({_bucket_of('experiment_id', table)})").first()[0]
-        rows = self._scan(name, table, ", ".join(map(str, buckets)) or "NULL")
+        table, ids = self._catalog.read()[name], entries.select("experiment_id")
+        counts = sorted({1, *table.loads.values()})
+        used = ids.selectExpr(*(f"collect_set({_bucket_of('experiment_id', n)})" for n in counts)).first()
+        buckets = {count: ", ".join(map(str, found)) or "NULL" for count, found in zip(counts, used, strict=True)}
+        rows = self._scan(name, table, buckets)
         return lookup(rows, ids.distinct(), ["experiment_id"], "left_semi").to(rows.schema)
 
     def register_views(self) -> None:
@@ -166,20 +164,23 @@ class Warehouse:
         added = {}
         for name, fields in tables.items():
             is_bronze = [field.name for field in fields[:2]] == [field.name for field in BRONZE_KEY_FIELDS]
-            table = contents.tables.setdefault(name, Table(StructType(), self._buckets if is_bronze else 0))
+            table = contents.tables.setdefault(name, Table(StructType(), is_bronze))
             if is_bronze != table.is_bronze:
                 raise SpecError(f"{name} cannot be both a bronze table and a control table")
             added[name] = missing_fields(name, table.schema.fields, fields)
             table.schema = StructType(table.schema.fields + added[name])
         return added
 
-    def _scan(self, name: str, table: Table, buckets: str | None = None) -> DataFrame:
+    def _scan(self, name: str, table: Table, buckets: Mapping[int, str] | None = None) -> DataFrame:
+        """A table's live rows. `buckets` lists which to open in a load, by how many that load has."""
         parts = [self.spark.read.schema(table.schema).parquet(path) for path in table.adopted]
         if table.loads:
             reader = self.spark.read.schema(StructType(table.schema.fields + _FOLDER_FIELDS))
             reader = reader.option("basePath", f"{self.location}/{name}")
             own = reader.parquet(*(self._load_path(name, load) for load in table.loads))
-            own = own.where(f"entry_bucket IN ({buckets})") if buckets else own
+            if buckets:
+                wanted = (f"WHEN '{load}' THEN entry_bucket IN ({buckets[n]})" for load, n in table.loads.items())
+                own = own.where(f"CASE load_id {' '.join(wanted)} END")
             parts.append(own.drop("load_id", "entry_bucket"))
         if not parts:
             return self.spark.range(0).drop("id").to(table.schema.toNullable()).limit(0)
@@ -221,26 +222,28 @@ class Warehouse:
             for name in retired_from:
                 if contents[name].adopted or contents[name].loads:
                     contents[name].retirements.append(load)
-            for name, measures in written.items():
+            for name, (buckets, last_seq_id) in written.items():
                 if clear:
                     contents[name].clear()
-                if measures.get("row_count"):
-                    contents[name].loads.append(load)
-                    contents.last_seq_id = max(contents.last_seq_id, measures.get("last_seq_id", 0))
+                if buckets:
+                    contents[name].loads[load] = buckets
+                    contents.last_seq_id = max(contents.last_seq_id, last_seq_id)
                 if batch:
                     contents[name].batches[batch.stream_id] = batch.batch_id
 
-    def _write(self, name: str, table: Table, rows: DataFrame, load: str, first_id: int | None) -> dict:
-        measures, aggregates = Observation(), [F.expr("count(*) AS row_count")]
-        if table.is_bronze:
-            aggregates.append(F.expr("max(seq_id) AS last_seq_id"))
-            rows = _by_entry(name, table, rows, first_id)
-        else:
-            rows = rows.selectExpr(*columns_by_name(name, table.schema.fields, rows.columns))
-        rows.observe(measures, *aggregates).write.parquet(
-            self._load_path(name, load), partitionBy="entry_bucket" if table.is_bronze else None
-        )
-        return measures.get
+    def _write(self, name: str, table: Table, rows: DataFrame, load: str, first_id: int | None) -> tuple[int, int]:
+        """Write one folder, and return its number of buckets, 0 if it was not needed, and its greatest id."""
+        path = self._load_path(name, load)
+        if not table.is_bronze:
+            rows.selectExpr(*columns_by_name(name, table.schema.fields, rows.columns)).write.parquet(path)
+            return 1, 0
+        row_count = rows.count()
+        if not row_count:
+            return 0, 0
+        buckets, ids = 2 ** max(round(math.log2(row_count / BUCKET_SCALE) / 2), 0), Observation()
+        arranged = _by_entry(name, table, rows, buckets, first_id).observe(ids, F.expr("max(seq_id) AS last"))
+        arranged.write.parquet(path, partitionBy="entry_bucket")
+        return buckets, ids.get["last"]
 
     def _load_path(self, name: str, load: str) -> str:
         return f"{self.location}/{name}/load_id={load}"
@@ -249,23 +252,23 @@ class Warehouse:
         return f"{self.location}/_retired/{load}"
 
 
-def _bucket_of(entry_id: str, table: Table) -> str:
-    return f"int(pmod(xxhash64({entry_id}), {table.buckets}))"
+def _bucket_of(entry_id: str, buckets: int) -> str:
+    """The same number that Spark's shuffle gives the entry, so that each bucket is one of its partitions."""
+    return f"pmod(hash({entry_id}), {buckets})"
 
 
-def _by_entry(name: str, table: Table, rows: DataFrame, first_id: int | None) -> DataFrame:
+def _by_entry(name: str, table: Table, rows: DataFrame, buckets: int, first_id: int | None) -> DataFrame:
     """Gather rows by bucket, sort them by entry and, given a `first_id`, number them.
 
     A rebalance, unlike a repartition, splits the bucket of a huge entry over several tasks and merges small
     buckets. Ids are drawn after that shuffle, each task from a range of its own, so they stay unique even if
     a lost task is run again on rows in another order.
     """
-    bucket = f"{_bucket_of('experiment_id', table)} AS entry_bucket"
     order = [column for column in ("seq_id", "row_no") if column in rows.columns]
     given = [column for column in rows.columns if column != "row_no" or column in table.schema.names]
     arranged = (
-        rows.selectExpr("*", bucket)
-        .hint("rebalance", "entry_bucket")
+        rows.hint("rebalance", buckets, "experiment_id")
+        .selectExpr("*", f"{_bucket_of('experiment_id', buckets)} AS entry_bucket")
         .sortWithinPartitions("entry_bucket", "experiment_id", *order)
     )
     if first_id is None:
