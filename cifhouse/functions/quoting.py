@@ -1,5 +1,6 @@
 """Safe spellings of names and constants inside SQL expressions."""
 
+import re
 from collections.abc import Iterable
 from datetime import UTC, datetime
 
@@ -9,7 +10,8 @@ def identifier(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string constant. Braces are escaped too, or Spark would substitute a setting for `${name}`."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

@@ -44,6 +44,5 @@ def utc_day(timestamp: str) -> str:
 
 def _utc_timestamp(text: str) -> str:
     """Read a time as UTC unless it names a zone, so that the session's zone never shifts stored data."""
-    micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', try_cast({text} AS TIMESTAMP_NTZ))"
-    names_zone = f"{text} RLIKE r'{_TIME_THEN_ZONE}'"
-    return f"if({names_zone}, try_cast({text} AS TIMESTAMP_LTZ), timestamp_micros({micros}))"
+    in_utc = f"CAST(try_cast({text} AS TIMESTAMP_NTZ) AS STRING) || 'Z'"
+    return f"try_cast(if({text} RLIKE r'{_TIME_THEN_ZONE}', {text}, {in_utc}) AS TIMESTAMP_LTZ)"

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cifhouse.functions.quoting import identifier, literal
 from cifhouse.operators.grouping import aggregate
@@ -13,8 +14,8 @@ from cifhouse.warehouse import Warehouse
 
 # The keys after the first let a sort split a common load time or component over several tasks.
 LISTING_ORDER = {
-    "registry": "run_ts DESC, experiment_id, hash_sum",
-    "bronze_chem_comp": "id, experiment_id, seq_id",
+    "registry": ["-unix_micros(run_ts)", "experiment_id", "hash_sum"],
+    "bronze_chem_comp": ["id", "experiment_id", "seq_id"],
 }
 
 
@@ -36,12 +37,9 @@ def describe_columns(warehouse: Warehouse) -> DataFrame:
 
 def export(warehouse: Warehouse, names: Iterable[str], target: str) -> dict[str, DataFrame]:
     """Write tables in full as `<target>/<name>.parquet`, which must not exist, and read them back."""
-    spark = warehouse.spark
-    warehouse.register_views()
-    listings = {
-        name: spark.sql(f"TABLE {name} ORDER BY {LISTING_ORDER[name]}" if name in LISTING_ORDER else f"TABLE {name}")
-        for name in names
-    }
+    spark, listings = warehouse.spark, warehouse.read_all(names)
+    for name in listings.keys() & LISTING_ORDER.keys():
+        listings[name] = listings[name].orderBy(*map(F.expr, LISTING_ORDER[name]))
     paths = {name: f"{target}/{name}.parquet" for name in listings}
     run_together(spark, *(partial(rows.write.parquet, paths[name]) for name, rows in listings.items()))
     return {name: spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in listings.items()}

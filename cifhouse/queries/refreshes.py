@@ -38,7 +38,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox(*LOADED_TABLES)
     outcomes = refresh(warehouse, data.table("worklist"), data.archive(), ARCHIVE_RUN)
-    return with_table_rows(with_latest_load(outcomes.select("experiment_id", "status"), warehouse), warehouse)
+    entries = outcomes.where("experiment_id IS NOT NULL").select("experiment_id", "status")
+    return with_table_rows(with_latest_load(entries, warehouse), warehouse)
 
 
 def stage_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,9 +150,10 @@ FROM bronze_chem_comp"""
 
 
 def inspect_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the registry and every bronze table, and summarize each export."""
+    """Open the registry and the bronze tables to SQL, export them, and summarize each export."""
     names = [REGISTRY, *DEFAULT_SPEC.names]
     warehouse = Dataset(spark, data_dir).sandbox(*names)
+    warehouse.register_views()
     return listings.summarize_tables(listings.export(warehouse, names, Scratch(spark, "export").location))
 
 

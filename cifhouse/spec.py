@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
 
+from pyspark.errors import ParseException
 from pyspark.sql.types import AtomicType, CharType, DataType, StringType, StructField, VarcharType
 
 # Columns that the library itself gives to the rows of a bronze table.
@@ -122,7 +123,10 @@ def refuse_collisions(names: Iterable[str], what: str) -> None:
 
 @cache
 def _scalar_type(sql_type: str) -> DataType:
-    data_type = DataType.fromDDL(sql_type)
+    try:
+        data_type = DataType.fromDDL(sql_type)
+    except ParseException as error:
+        raise SpecError(f"{sql_type!r} is not a SQL type") from error
     if not isinstance(data_type, AtomicType):
         raise SpecError(f"A value of a file cannot be converted to {sql_type}")
     return StringType() if isinstance(data_type, CharType | VarcharType) else data_type
