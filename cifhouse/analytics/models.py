@@ -4,6 +4,8 @@ Features are aggregated in Spark and stored once. Only vocabularies of a fixed s
 leave the executors.
 """
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +28,7 @@ SEED = 7
 MAX_METHODS = 64
 MAX_MONOMERS = 128
 REWEIGHTING_PASSES = 3
+PIECES_PER_CLUSTER = 8
 
 
 def suggest_methods(entity: DataFrame, exptl: DataFrame) -> DataFrame:
@@ -99,14 +102,21 @@ def impute_weights(poly_seq: DataFrame, entity: DataFrame) -> DataFrame:
 
 
 def cluster_compositions(poly_seq: DataFrame, clusters: int = 5) -> DataFrame:
-    """Divide polymers by k-means on their monomers' shares, and give each its distance from its cluster."""
+    """Divide polymers by their monomers' shares, and give each its distance from its cluster's mean.
+
+    k-means with few centres depends much on its start. So it cuts the polymers into many small pieces instead,
+    which takes few passes, and those are merged.
+    """
     scratch = Scratch(poly_seq.sparkSession, "clusters")
     polymers, counts = scratch.store_measured(compositions(poly_seq), "count(*) AS polymers")
     if counts.get("polymers"):
         points = _with_share_features(polymers, polymers)
-        model = KMeans(k=clusters, seed=SEED, tol=0.01, predictionCol="cluster_id").fit(points)
-        unused = [number for number, size in enumerate(model.summary.clusterSizes) if not size]
-        polymers = _fill_clusters(scratch.store(model.transform(points).drop("features")), unused)
+        model = KMeans(k=clusters * PIECES_PER_CLUSTER, maxIter=2, seed=SEED).fit(points)
+        cluster_of = _merge_pieces(model.clusterCenters(), model.summary.clusterSizes, clusters)
+        assigned = model.transform(points).selectExpr(
+            *polymers.columns, f"array({', '.join(map(str, cluster_of))})[prediction] AS cluster_id"
+        )
+        polymers = _fill_clusters(scratch.store(assigned), range(max(cluster_of) + 1, clusters))
     else:
         polymers = polymers.selectExpr("*", "0 AS cluster_id")
 
@@ -152,8 +162,24 @@ def _with_share_features(polymers: DataFrame, learned_from: DataFrame) -> DataFr
     return polymers.withColumn("features", array_to_vector(dense("shares")))
 
 
-def _fill_clusters(polymers: DataFrame, unused: list[int]) -> DataFrame:
-    """k-means can leave clusters empty. Give each one a composition from a cluster that has several."""
+def _merge_pieces(centres: list[np.ndarray], sizes: list[int], clusters: int) -> list[int]:
+    """The cluster of each piece, from always joining the two groups that add the least variance (Ward, 1963)."""
+    groups = {(piece,): (centre, sizes[piece]) for piece, centre in enumerate(centres) if sizes[piece]}
+
+    def added_variance(pair: tuple) -> float:
+        (a, size_a), (b, size_b) = map(groups.get, pair)
+        return size_a * size_b / (size_a + size_b) * (a - b) @ (a - b)
+
+    while len(groups) > clusters:
+        first, second = min(combinations(groups, 2), key=added_variance)
+        (a, size_a), (b, size_b) = groups.pop(first), groups.pop(second)
+        groups[first + second] = (a * size_a + b * size_b) / (size_a + size_b), size_a + size_b
+    cluster_of = {piece: cluster for cluster, pieces in enumerate(groups) for piece in pieces}
+    return [cluster_of.get(piece, 0) for piece in range(len(centres))]
+
+
+def _fill_clusters(polymers: DataFrame, unused: range) -> DataFrame:
+    """There can be fewer pieces than clusters. Give each unused one a composition from a cluster with several."""
     for cluster_id in unused:
         spare = aggregate(polymers, ["cluster_id"], "nullif(max(shares), min(shares)) AS spare")
         moved = spare.selectExpr("sha2(to_json(max(spare)), 256)").first()[0]

@@ -56,7 +56,8 @@ def neighbourhoods(poly_seq: DataFrame, width: int) -> DataFrame:
         [*POLYMER, f"shiftright(num, {SEGMENT_BITS}) AS segment"],
         "sort_array(collect_list(struct(num, mon_id))) AS own",
     )
-    next_segments = f"PARTITION BY experiment_id, entity_id ORDER BY segment ROWS BETWEEN 1 FOLLOWING AND {width} FOLLOWING"
+    next_segments = f"""PARTITION BY experiment_id, entity_id ORDER BY segment
+                        ROWS BETWEEN 1 FOLLOWING AND {width} FOLLOWING"""
     borrowed = (
         segments.selectExpr(*POLYMER, "segment", f"slice(own, 1, {width}) AS head")
         .selectExpr(*POLYMER, "segment", f"flatten(collect_list(head) OVER ({next_segments})) AS borrowed")

@@ -11,7 +11,9 @@ replaces their rows again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -132,7 +134,8 @@ def _run(
     warehouse.define(control_tables(REGISTRY, CHANGE_LOG, OUTCOMES, REJECTS))
 
     with Scratch(warehouse.spark, "refresh") as scratch:
-        staged, may_load = _stage(scratch, requests, read_texts, warehouse.read(REGISTRY), options)
+        with _timed("Reading, hashing and parsing"):
+            staged, counts = _stage(scratch, requests, read_texts, warehouse.read(REGISTRY), options)
         reloaded = staged.where(IS_RELOADED)
         if options.abort_on_fault:
             faults = staged.where(IS_REJECTED).select("experiment_id", "status", "reason", "worklist_rows")
@@ -144,13 +147,10 @@ def _run(
         evolve(warehouse, options.filled)
         warehouse.truncate(CHANGE_LOG)
         steps = [lambda: _report(warehouse, staged, run_ts, batch)]
-        if may_load:
-            steps.append(lambda: _load(warehouse, reloaded, options.filled, run_ts))
-        run_together(warehouse.spark, *steps)
-
-    if may_load:
-        merge_change_log(warehouse)
-    log.info("Refreshed %s as of %s", warehouse.location, run_ts)
+        if counts.get("sound"):
+            steps.append(lambda: _load(warehouse, reloaded, options.filled, counts["sizes"], run_ts))
+        with _timed("Writing the tables and the registry"):
+            run_together(warehouse.spark, *steps)
     return warehouse.read(OUTCOMES)
 
 
@@ -160,8 +160,8 @@ def _stage(
     read_texts: Callable[[DataFrame], DataFrame],
     registered: DataFrame,
     options: RefreshOptions,
-) -> tuple[DataFrame, bool]:
-    """One stored row per request with its `status`, `reason` and packed rows, and whether any may load."""
+) -> tuple[DataFrame, dict]:
+    """One stored row per request with its `status`, `reason` and packed rows, and counts over all of them."""
     hashed = read_texts(scratch.store(with_registered_hashes(requests, registered))).selectExpr(
         "* EXCEPT (registered_hashes)",
         f"{content_hash('cif_text')} AS hash_sum",
@@ -176,8 +176,10 @@ def _stage(
         extract.parse(unskipped, options.spec, options.filled.names),
         f"count_if({extract.IS_SOUND}) AS sound",
         "count_if(is_undecided) AS undecided",
+        f"{extract.table_sizes(options.filled)} AS sizes",
     )
     if counts.get("undecided"):
+        # Their ids have more hashes than a request carries, so the registry itself has to be asked.
         decided = registry.match_counts(staged.where("is_undecided"), registered).selectExpr(
             "* EXCEPT (match_count, status)", f"{change_status('match_count > 0')} AS status"
         )
@@ -190,7 +192,7 @@ def _stage(
                        WHEN 'unreadable' THEN 'not a complete gzip file of UTF-8 text'
                        ELSE reason END AS reason""",
     )
-    return judged, bool(counts.get("sound"))
+    return judged, counts
 
 
 def _refuse(problem: str, offenders: DataFrame) -> None:
@@ -198,9 +200,10 @@ def _refuse(problem: str, offenders: DataFrame) -> None:
         raise RefreshAborted(problem, materialize(offenders, "offenders"))
 
 
-def _load(warehouse: Warehouse, reloaded: DataFrame, spec: Spec, run_ts: datetime) -> None:
-    warehouse.replace(reloaded, extract.typed_tables(reloaded, spec))
+def _load(warehouse: Warehouse, reloaded: DataFrame, spec: Spec, sizes: dict[str, int], run_ts: datetime) -> None:
+    warehouse.replace(reloaded, extract.typed_tables(reloaded, spec), sizes)
     warehouse.overwrite({CHANGE_LOG: registry.load_records(reloaded, run_ts)})
+    merge_change_log(warehouse)
 
 
 def _report(warehouse: Warehouse, staged: DataFrame, run_ts: datetime, batch: StreamBatch | None) -> None:
@@ -213,3 +216,10 @@ def _report(warehouse: Warehouse, staged: DataFrame, run_ts: datetime, batch: St
         warehouse.append(reports, batch)
     else:
         warehouse.overwrite(reports)
+
+
+@contextmanager
+def _timed(step: str) -> Iterator[None]:
+    started = time.monotonic()
+    yield
+    log.info("%s took %.1f s", step, time.monotonic() - started)

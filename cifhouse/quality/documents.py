@@ -29,7 +29,7 @@ def syntax_faults(fetches: DataFrame) -> DataFrame:
 
 def ragged_tables(fetches: DataFrame, spec: Spec) -> DataFrame:
     """Each text and table whose lists differ in length, with those lengths and the tags that fall short."""
-    tables = ", ".join(f"{literal(table.name)}, array({literals(table.tags)}), {extract.packed(table)}" for table in spec)
+    tables = ", ".join(f"{literal(t.name)}, array({literals(t.tags)}), {extract.packed(t)}" for t in spec)
     return (
         extract.shred_tables(fetches, spec)
         .selectExpr("fetch_id", "experiment_id", f"stack({len(spec.tables)}, {tables}) AS (table_name, tags, found)")

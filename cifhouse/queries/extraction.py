@@ -169,8 +169,9 @@ def spec_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         winners = scratch.store(extract.latest_sound(extract.parse(data.fetches(), CRYSTAL_SPEC)))
         warehouse.append(extract.typed_tables(winners, CRYSTAL_SPEC))
 
+    payload = "* EXCEPT (seq_id, experiment_id, row_no)"
     tables = [
-        rows.selectExpr(f"'{name}' AS table_name", "experiment_id", "row_no", "* EXCEPT (seq_id, experiment_id, row_no)")
+        rows.selectExpr(f"'{name}' AS table_name", "experiment_id", "row_no", payload)
         for name, rows in warehouse.read_all(CRYSTAL_SPEC.names).items()
     ]
     together = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

@@ -17,6 +17,7 @@ from cifhouse.streaming.feeds import Schedule, replay
 from cifhouse.streaming.loads import load_fetches
 from cifhouse.warehouse import Warehouse
 from cifhouse.warehouse.schemas import CHANGE_LOG, REGISTRY
+from cifhouse.warehouse.tables import Rows
 
 
 class PlannedStop(RuntimeError):
@@ -26,8 +27,8 @@ class PlannedStop(RuntimeError):
 class StoppingWarehouse(Warehouse):
     """Stops its job as soon as bronze rows have been replaced, before anything records that."""
 
-    def replace(self, entries: DataFrame, rows: Mapping[str, DataFrame]) -> None:
-        super().replace(entries, rows)
+    def replace(self, entries: DataFrame, rows: Rows, sizes: Mapping[str, int] | None = None) -> None:
+        super().replace(entries, rows, sizes)
         raise PlannedStop("Stopped for a recovery drill")
 
 

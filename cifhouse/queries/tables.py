@@ -77,8 +77,10 @@ def insert_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     last_seq_id = warehouse.last_seq_id
     stored = warehouse.read("bronze_entity").select("experiment_id").distinct()
     winners = extract.latest_sound(extract.parse(data.fetches(), DEFAULT_SPEC, kept=[table.name]))
-    rows = extract.typed_rows(winners.join(stored, "experiment_id", "left_anti"), table, "experiment_id")
-    warehouse.append({"bronze_entity": rows.select("type", "formula_weight", "id", "experiment_id")})
+    with Scratch(spark, "insert") as scratch:
+        unstored = scratch.store(winners.join(stored, "experiment_id", "left_anti"))
+        rows = extract.typed_rows(unstored, table, "experiment_id")
+        warehouse.append({"bronze_entity": rows.select("type", "formula_weight", "id", "experiment_id")})
     shown = ["seq_id", "experiment_id", "id", "type", "formula_weight", "pdbx_description"]
     return with_old_ids(warehouse.read("bronze_entity").select(*shown), last_seq_id)
 

@@ -29,9 +29,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def count(self, pattern: str) -> int:
-        """How many paths below the folder match a glob pattern."""
-        return len(self._fs.globStatus(self._child(pattern)) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last path, in sorted order, that matches a glob pattern."""
+        found = self._fs.globStatus(self._child(pattern))
+        return found[-1].getPath().getName() if found else None
 
     def find(self, pattern: str) -> list[str]:
         """The full locations below the folder that match a glob pattern."""

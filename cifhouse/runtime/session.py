@@ -1,18 +1,18 @@
 """The session that the command line runs on."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results do not depend on these; they keep reports readable and plans quick to build.
+# No result depends on these. They show times in UTC, always split hot join keys, keep a few thousand sketches
+# in memory before sorting, and make plans quicker to build.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def create_session(app_name: str = "cifhouse") -> SparkSession:
     """Return the active session, or start one on the master that `spark-submit` names."""
-    settings = SparkConf().setAll(list(DEFAULT_SETTINGS.items()))
-    builder = SparkSession.builder.appName(app_name).config(conf=settings)
+    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()

@@ -10,12 +10,15 @@ from pyspark.sql.types import BooleanType, StringType, StructField
 
 from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.ids import archive_path
+from cifhouse.functions.quoting import literals
 from cifhouse.operators.batches import map_values
 from cifhouse.runtime.folder import Folder
 from cifhouse.sources.tree import FileTree
 
 # Opening files costs far more than their ids weigh, so tasks that do it are sized by a count.
 FILES_PER_TASK = 5_000
+# Up to this many wanted paths are handed to a table's scan, which then skips the row groups without them.
+MAX_PUSHED_PATHS = 200
 
 _GZIP_FORMAT = zlib.MAX_WBITS | 16
 _FEED_BYTES = 1 << 18
@@ -49,8 +52,11 @@ class TableArchive(Archive):
 
     def read(self, entries: DataFrame) -> DataFrame:
         wanted = with_file_path(entries)
-        found = decompress(self._files.join(wanted, "file_path"))
-        missing = wanted.join(self._files, "file_path", "left_anti")
+        paths = [row.file_path or "" for row in wanted.select("file_path").take(MAX_PUSHED_PATHS + 1)]
+        is_short = 0 < len(paths) <= MAX_PUSHED_PATHS
+        files = self._files.where(f"file_path IN ({literals(paths)})") if is_short else self._files
+        found = decompress(files.join(wanted, "file_path"))
+        missing = wanted.join(files, "file_path", "left_anti")
         return found.unionByName(missing.selectExpr("*", "'missing' AS file_state", "NULL AS cif_text"))
 
 

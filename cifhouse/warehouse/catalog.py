@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cifhouse.runtime.folder import Folder
+from cifhouse.spec import SpecError, refuse_collisions
+from cifhouse.warehouse.schemas import BRONZE_KEY_FIELDS, missing_fields
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -28,7 +30,7 @@ class Table:
     Attributes:
         schema: Its columns. Those that are not nullable are enforced on every write.
         is_bronze: Whether it generates `seq_id` and is laid out by entry.
-        adopted: Parquet paths from elsewhere, which are read in place.
+        adopted: Parquet data from elsewhere, which is read in place.
         loads: Its own folders, one for each write, with the number of buckets in each.
         retirements: Lists of entries whose earlier rows no longer count.
         batches: The last batch that each stream has appended.
@@ -36,13 +38,13 @@ class Table:
 
     schema: StructType
     is_bronze: bool = False
-    adopted: list[str] = field(default_factory=list)
+    adopted: str | None = None
     loads: dict[str, int] = field(default_factory=dict)
     retirements: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
     def clear(self) -> None:
-        self.adopted, self.loads, self.retirements = [], {}, []
+        self.adopted, self.loads, self.retirements = None, {}, []
 
 
 @dataclass
@@ -57,6 +59,19 @@ class Contents:
             raise LookupError(f"The warehouse has no table {name}")
         return self.tables[name]
 
+    def define(self, tables: Mapping[str, list[StructField]]) -> dict[str, list[StructField]]:
+        """Add the tables and columns that are missing, and return those columns."""
+        refuse_collisions(self.tables.keys() | tables.keys(), "tables")
+        added = {}
+        for name, fields in tables.items():
+            is_bronze = fields[: len(BRONZE_KEY_FIELDS)] == BRONZE_KEY_FIELDS
+            table = self.tables.setdefault(name, Table(StructType(), is_bronze))
+            if table.is_bronze != is_bronze:
+                raise SpecError(f"{name} cannot be both a bronze table and a control table")
+            added[name] = missing_fields(name, table.schema.fields, fields)
+            table.schema = StructType(table.schema.fields + added[name])
+        return added
+
     def to_json(self) -> str:
         tables = {name: vars(t) | {"schema": t.schema.jsonValue()} for name, t in self.tables.items()}
         return json.dumps({"last_seq_id": self.last_seq_id, "tables": tables})
@@ -72,11 +87,14 @@ class Contents:
 
 
 class Catalog:
+    """Reads and changes the contents. Only its latest file is ever needed."""
+
     def __init__(self, root: Folder):
         self._root = root
         self._lock = threading.RLock()
-        self._version = max(root.count("_catalog/*.json") - 1, 0)
-        self._text = Contents().to_json()
+        latest = root.last_name("_catalog/*.json")
+        self._version = int(latest.removesuffix(".json")) if latest else 0
+        self._text = root.read_text(f"_catalog/{latest}") if latest else Contents().to_json()
 
     def read(self) -> Contents:
         """The latest contents, as a copy that the caller may change."""

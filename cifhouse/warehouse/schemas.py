@@ -1,7 +1,7 @@
 """The control tables, and the rules by which rows and new columns fit a table's schema."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from cifhouse.functions.quoting import identifier, literal
 from cifhouse.spec import SpecError, refuse_collisions
@@ -42,6 +42,17 @@ def control_tables(*names: str) -> dict[str, list[StructField]]:
     return {name: CONTROL_FIELDS[name] for name in names}
 
 
+def adopted_fields(table: str, found: StructType) -> list[StructField]:
+    """The columns of existing data as a table's: first those that the library declares, then the others.
+
+    Declaring the id matters for data that is partitioned by it, where `100D` would be inferred as a number.
+    """
+    is_bronze = all(field.name in found.names for field in BRONZE_KEY_FIELDS)
+    declared = BRONZE_KEY_FIELDS if is_bronze else CONTROL_FIELDS.get(table, [])
+    names = {field.name for field in declared}
+    return declared + [field for field in found.fields if field.name not in names]
+
+
 def missing_fields(table: str, stored: list[StructField], wanted: list[StructField]) -> list[StructField]:
     """The wanted columns that a table lacks. Schemas only grow, so a changed type or spelling is refused."""
     types = {field.name: field.dataType for field in stored}

@@ -7,7 +7,6 @@ loading them. So a write only ever adds a folder, and deleting an entry records
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterable, Mapping
 from functools import partial
@@ -21,16 +20,13 @@ from cifhouse.functions.quoting import literal
 from cifhouse.operators.joins import lookup, union_all
 from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.folder import Folder
-from cifhouse.spec import SpecError, refuse_collisions
-from cifhouse.warehouse.catalog import Catalog, ConcurrentWriteError, Contents, Table
-from cifhouse.warehouse.schemas import BRONZE_KEY_FIELDS, CONTROL_FIELDS, columns_by_name, missing_fields
-
-# A load of n rows gets about sqrt(n / BUCKET_SCALE) buckets: 1 for a few entries, 16,384 for 10^12 rows.
-BUCKET_SCALE = 4096
+from cifhouse.warehouse import layout
+from cifhouse.warehouse.catalog import Catalog, ConcurrentWriteError, Table
+from cifhouse.warehouse.schemas import adopted_fields, columns_by_name
 
 _FOLDER_FIELDS = [StructField("load_id", StringType()), StructField("entry_bucket", IntegerType())]
 
-Fields = Mapping[str, list[StructField]]
+Rows = Mapping[str, DataFrame]
 
 
 class StreamBatch(NamedTuple):
@@ -40,8 +36,13 @@ class StreamBatch(NamedTuple):
     batch_id: int
 
 
+class _Load(NamedTuple):
+    buckets: int = 1
+    last_seq_id: int = 0
+
+
 class Warehouse:
-    """The tables under one location. Each method that writes changes all its tables or none."""
+    """The tables under one location. Each method that writes changes all the tables that it names, or none."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -61,6 +62,7 @@ class Warehouse:
         return self._catalog.read().tables
 
     def read(self, name: str) -> DataFrame:
+        """A table as it is now. Later writes do not change the result."""
         return self._scan(name, self._catalog.read()[name])
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -69,16 +71,16 @@ class Warehouse:
         return {name: self._scan(name, contents[name]) for name in names}
 
     def read_entry(self, name: str, experiment_id: str) -> DataFrame:
-        """One entry's rows in a bronze table. Only its bucket is opened, and only its row groups are read."""
+        """One entry's rows in a bronze table. Only its bucket is opened, and only its pages are read."""
         table, wanted = self._catalog.read()[name], literal(experiment_id)
-        buckets = {count: _bucket_of(wanted, count) for count in table.loads.values()}
+        buckets = {count: layout.bucket_of(wanted, count) for count in table.loads.values()}
         return self._scan(name, table, buckets).where(f"experiment_id = {wanted}")
 
     def read_entries(self, name: str, entries: DataFrame) -> DataFrame:
         """The rows of the given entries in a bronze table. Only their buckets are opened."""
         table, ids = self._catalog.read()[name], entries.select("experiment_id")
         counts = sorted({1, *table.loads.values()})
-        used = ids.selectExpr(*(f"collect_set({_bucket_of('experiment_id', n)})" for n in counts)).first()
+        used = ids.selectExpr(*(f"collect_set({layout.bucket_of('experiment_id', n)})" for n in counts)).first()
         buckets = {count: ", ".join(map(str, found)) or "NULL" for count, found in zip(counts, used, strict=True)}
         rows = self._scan(name, table, buckets)
         return lookup(rows, ids.distinct(), ["experiment_id"], "left_semi").to(rows.schema)
@@ -88,15 +90,15 @@ class Warehouse:
         for name, rows in self.read_all(self.tables()).items():
             rows.createOrReplaceTempView(name)
 
-    def define(self, tables: Fields, dry_run: bool = False) -> dict[str, list[StructField]]:
+    def define(self, tables: Mapping[str, list[StructField]], dry_run: bool = False) -> dict[str, list[StructField]]:
         """Create missing tables and append missing columns, which old rows read as null. No row is touched.
 
         A table that starts with `BRONZE_KEY_FIELDS` is a bronze table. Returns the columns added to each.
         """
         if dry_run:
-            return self._define(self._catalog.read(), tables)
+            return self._catalog.read().define(tables)
         with self._catalog.change() as contents:
-            return self._define(contents, tables)
+            return contents.define(tables)
 
     def adopt(self, paths: Mapping[str, str], schemas: Mapping[str, str] | None = None) -> None:
         """Start new tables from existing Parquet data, which is neither copied nor ever changed."""
@@ -109,10 +111,9 @@ class Warehouse:
         with self._catalog.change() as contents:
             if taken := contents.tables.keys() & paths.keys():
                 raise ValueError(f"The warehouse already has {', '.join(sorted(taken))}")
-            self._define(contents, {name: CONTROL_FIELDS[name] for name in paths if name in CONTROL_FIELDS})
-            self._define(contents, {name: rows.schema.fields for name, rows in sources.items()})
+            contents.define({name: adopted_fields(name, rows.schema) for name, rows in sources.items()})
             for name, path in paths.items():
-                contents[name].adopted = [Folder(self.spark, path).location]
+                contents[name].adopted = Folder(self.spark, path).location
             contents.last_seq_id = max(contents.last_seq_id, greatest_id or 0)
 
     def drop_all(self) -> None:
@@ -124,14 +125,15 @@ class Warehouse:
         with self._catalog.change() as contents:
             contents[name].clear()
 
-    def overwrite(self, rows: Mapping[str, DataFrame]) -> None:
+    def overwrite(self, rows: Rows) -> None:
         """Replace all rows of tables. The new rows may be computed from the old ones."""
         self._change(rows, clear=True)
 
-    def append(self, rows: Mapping[str, DataFrame], batch: StreamBatch | None = None) -> None:
+    def append(self, rows: Rows, batch: StreamBatch | None = None) -> None:
         """Add rows to tables by column name; columns that are not given get null.
 
-        In a bronze table an entry's rows get ascending ids in the order of `row_no`, if that is given.
+        In a bronze table an entry's rows get ascending ids in the order of `row_no`, if that is given. They are
+        counted before they are written, so rows that are costly to compute should be stored first.
         """
         if batch:
             contents = self._catalog.read()
@@ -141,11 +143,14 @@ class Warehouse:
 
     def delete(self, entries: DataFrame, names: Iterable[str]) -> None:
         """Remove all rows of the entries from bronze tables."""
-        self._change({}, retired=entries, retired_from=list(names))
+        self._change(dict.fromkeys(names), retired=entries)
+
+    def replace(self, entries: DataFrame, rows: Rows, sizes: Mapping[str, int] | None = None) -> None:
+        """Swap the entries' rows in bronze tables for new ones. An entry without new rows ends with none.
 
-    def replace(self, entries: DataFrame, rows: Mapping[str, DataFrame]) -> None:
-        """Swap the entries' rows in bronze tables for new ones. An entry without new rows ends with none."""
-        self._change(rows, retired=entries, retired_from=list(rows))
+        Rough `sizes`, in rows for each table, save counting them.
+        """
+        self._change(rows, retired=entries, sizes=sizes)
 
     def compact(self, *names: str) -> None:
         """Rewrite tables as one folder each, without deleted rows, so that reading them needs no join."""
@@ -155,126 +160,92 @@ class Warehouse:
         """Folders that no table reads any more, for a retention job to remove while nothing else runs."""
         used = set()
         for name, table in self.tables().items():
-            used.update(self._load_path(name, load) for load in table.loads)
+            used.update(self._load_path(name, load_id) for load_id in table.loads)
             used.update(map(self._retirement_path, table.retirements))
         return sorted({*self._root.find("*/load_id=*"), *self._root.find("_retired/*")} - used)
 
-    def _define(self, contents: Contents, tables: Fields) -> dict[str, list[StructField]]:
-        refuse_collisions(contents.tables.keys() | tables.keys(), "tables")
-        added = {}
-        for name, fields in tables.items():
-            is_bronze = [field.name for field in fields[:2]] == [field.name for field in BRONZE_KEY_FIELDS]
-            table = contents.tables.setdefault(name, Table(StructType(), is_bronze))
-            if is_bronze != table.is_bronze:
-                raise SpecError(f"{name} cannot be both a bronze table and a control table")
-            added[name] = missing_fields(name, table.schema.fields, fields)
-            table.schema = StructType(table.schema.fields + added[name])
-        return added
-
     def _scan(self, name: str, table: Table, buckets: Mapping[int, str] | None = None) -> DataFrame:
         """A table's live rows. `buckets` lists which to open in a load, by how many that load has."""
-        parts = [self.spark.read.schema(table.schema).parquet(path) for path in table.adopted]
+        parts = []
+        if table.adopted:
+            parts.append(self.spark.read.schema(table.schema).parquet(table.adopted).to(table.schema.toNullable()))
         if table.loads:
             reader = self.spark.read.schema(StructType(table.schema.fields + _FOLDER_FIELDS))
-            reader = reader.option("basePath", f"{self.location}/{name}")
-            own = reader.parquet(*(self._load_path(name, load) for load in table.loads))
+            paths = [self._load_path(name, load_id) for load_id in table.loads]
+            own = reader.option("basePath", f"{self.location}/{name}").parquet(*paths)
             if buckets:
-                wanted = (f"WHEN '{load}' THEN entry_bucket IN ({buckets[n]})" for load, n in table.loads.items())
-                own = own.where(f"CASE load_id {' '.join(wanted)} END")
+                cases = (f"WHEN '{load_id}' THEN entry_bucket IN ({buckets[n]})" for load_id, n in table.loads.items())
+                own = own.where(f"CASE load_id {' '.join(cases)} END")
             parts.append(own.drop("load_id", "entry_bucket"))
         if not parts:
             return self.spark.range(0).drop("id").to(table.schema.toNullable()).limit(0)
-        rows = union_all(parts)
         if not table.retirements:
-            return rows
-        retired = self.spark.read.schema("retired_id string, retired_through bigint").parquet(
-            *map(self._retirement_path, table.retirements)
-        )
-        return rows.join(retired, F.expr("experiment_id = retired_id AND seq_id <= retired_through"), "anti")
+            return union_all(parts)
+        reader = self.spark.read.schema("retired_id string, retired_through bigint")
+        retired = reader.parquet(*map(self._retirement_path, table.retirements))
+        is_retired = F.expr("experiment_id = retired_id AND seq_id <= retired_through")
+        return union_all(parts).join(retired, is_retired, "left_anti")
 
     def _change(
         self,
-        rows: Mapping[str, DataFrame],
+        rows: Mapping[str, DataFrame | None],
         *,
         clear: bool = False,
         keep_ids: bool = False,
         retired: DataFrame | None = None,
-        retired_from: Iterable[str] = (),
+        sizes: Mapping[str, int] | None = None,
         batch: StreamBatch | None = None,
     ) -> None:
         """Write new folders side by side, then name them all in the catalog at once."""
-        before, load = self._catalog.read(), uuid.uuid4().hex
-        names = {*rows, *retired_from}
-        if plain := [name for name in retired_from if not before[name].is_bronze]:
-            raise ValueError(f"Only bronze tables are changed by entry, not {', '.join(plain)}")
-
+        before, load_id = self._catalog.read(), uuid.uuid4().hex
         first_id = None if keep_ids else before.last_seq_id + 1
-        writes = [partial(self._write, name, before[name], rows[name], load, first_id) for name in rows]
+        writes = {
+            name: partial(self._write, name, before[name], new, load_id, first_id, (sizes or {}).get(name))
+            for name, new in rows.items()
+            if new is not None
+        }
+        actions = list(writes.values())
         if retired is not None:
+            if not all(before[name].is_bronze for name in rows):
+                raise ValueError("Only bronze tables are changed by entry")
             ids = retired.selectExpr("experiment_id AS retired_id", f"{before.last_seq_id}L AS retired_through")
-            writes.append(partial(ids.distinct().write.parquet, self._retirement_path(load)))
-        written = dict(zip(rows, run_together(self.spark, *writes), strict=False))
+            actions.append(partial(ids.distinct().write.parquet, self._retirement_path(load_id)))
+        loads = dict(zip(writes, run_together(self.spark, *actions), strict=False))
 
         with self._catalog.change() as contents:
-            ids_moved = contents.last_seq_id != before.last_seq_id
-            if any(contents[name] != before[name] or (ids_moved and before[name].is_bronze) for name in names):
-                raise ConcurrentWriteError(f"{', '.join(sorted(names))} changed during this write")
-            for name in retired_from:
-                if contents[name].adopted or contents[name].loads:
-                    contents[name].retirements.append(load)
-            for name, (buckets, last_seq_id) in written.items():
+            ids_were_taken = contents.last_seq_id != before.last_seq_id
+            for name in rows:
+                table = contents[name]
+                if table != before[name] or (table.is_bronze and ids_were_taken):
+                    raise ConcurrentWriteError(f"Another job wrote while {name} was being written")
                 if clear:
-                    contents[name].clear()
-                if buckets:
-                    contents[name].loads[load] = buckets
-                    contents.last_seq_id = max(contents.last_seq_id, last_seq_id)
+                    table.clear()
+                if retired is not None and (table.adopted or table.loads):
+                    table.retirements.append(load_id)
+                if load := loads.get(name):
+                    table.loads[load_id] = load.buckets
+                    contents.last_seq_id = max(contents.last_seq_id, load.last_seq_id)
                 if batch:
-                    contents[name].batches[batch.stream_id] = batch.batch_id
+                    table.batches[batch.stream_id] = batch.batch_id
 
-    def _write(self, name: str, table: Table, rows: DataFrame, load: str, first_id: int | None) -> tuple[int, int]:
-        """Write one folder, and return its number of buckets, 0 if it was not needed, and its greatest id."""
-        path = self._load_path(name, load)
+    def _write(
+        self, name: str, table: Table, rows: DataFrame, load_id: str, first_id: int | None, size: int | None
+    ) -> _Load | None:
+        """Write one folder. Gives nothing for a bronze table that got no rows."""
+        path = self._load_path(name, load_id)
         if not table.is_bronze:
             rows.selectExpr(*columns_by_name(name, table.schema.fields, rows.columns)).write.parquet(path)
-            return 1, 0
-        row_count = rows.count()
-        if not row_count:
-            return 0, 0
-        buckets, ids = 2 ** max(round(math.log2(row_count / BUCKET_SCALE) / 2), 0), Observation()
-        arranged = _by_entry(name, table, rows, buckets, first_id).observe(ids, F.expr("max(seq_id) AS last"))
-        arranged.write.parquet(path, partitionBy="entry_bucket")
-        return buckets, ids.get["last"]
-
-    def _load_path(self, name: str, load: str) -> str:
-        return f"{self.location}/{name}/load_id={load}"
-
-    def _retirement_path(self, load: str) -> str:
-        return f"{self.location}/_retired/{load}"
-
-
-def _bucket_of(entry_id: str, buckets: int) -> str:
-    """The same number that Spark's shuffle gives the entry, so that each bucket is one of its partitions."""
-    return f"pmod(hash({entry_id}), {buckets})"
-
-
-def _by_entry(name: str, table: Table, rows: DataFrame, buckets: int, first_id: int | None) -> DataFrame:
-    """Gather rows by bucket, sort them by entry and, given a `first_id`, number them.
-
-    A rebalance, unlike a repartition, splits the bucket of a huge entry over several tasks and merges small
-    buckets. Ids are drawn after that shuffle, each task from a range of its own, so they stay unique even if
-    a lost task is run again on rows in another order.
-    """
-    order = [column for column in ("seq_id", "row_no") if column in rows.columns]
-    given = [column for column in rows.columns if column != "row_no" or column in table.schema.names]
-    arranged = (
-        rows.hint("rebalance", buckets, "experiment_id")
-        .selectExpr("*", f"{_bucket_of('experiment_id', buckets)} AS entry_bucket")
-        .sortWithinPartitions("entry_bucket", "experiment_id", *order)
-    )
-    if first_id is None:
-        return arranged
-    return arranged.selectExpr(
-        f"{first_id}L + monotonically_increasing_id() AS seq_id",
-        *columns_by_name(name, table.schema.fields[1:], given),
-        "entry_bucket",
-    )
+            return _Load()
+        buckets, ids = layout.bucket_count(rows.count() if size is None else size), Observation()
+        arranged = layout.by_entry(rows, buckets)
+        if first_id is not None:
+            arranged = layout.with_new_ids(arranged, name, table.schema, first_id)
+        arranged.observe(ids, F.expr("max(seq_id) AS last")).write.parquet(path, partitionBy="entry_bucket")
+        last_seq_id = ids.get.get("last")
+        return None if last_seq_id is None else _Load(buckets, last_seq_id)
+
+    def _load_path(self, name: str, load_id: str) -> str:
+        return f"{self.location}/{name}/load_id={load_id}"
+
+    def _retirement_path(self, load_id: str) -> str:
+        return f"{self.location}/_retired/{load_id}"

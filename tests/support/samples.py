@@ -111,7 +111,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     strange_ids = [None, None, "", "x", " 9zz1", "9zz1 ", "é9zz1", 'a");--', "a../x", "z" * 300]
     worklist = [(entry.lower(), False) for entry in entries] + [(entry, True) for entry in strange_ids]
     worklist += [("100D", None), ("402d", True), ("402D", False), ("3bad", True)]
-    lines = ["9zz1", "9ZZ1\t ", "", " \N{IDEOGRAPHIC SPACE}", " 100d", "402d\xa0", "1rag\r1cut", "1cas\r", "a,'b'", "9zz1"]
+    lines = ["9zz1", "9ZZ1\t ", "", " \N{IDEOGRAPHIC SPACE}", " 100d", "402d\xa0"]
+    lines += ["1rag\r1cut", "1cas\r", "a,'b'", "9zz1"]
 
     registered = ["9ZZ1", "100D", "402D", "402D", "1BAD", "3BAD", "2RAG", "1CAS", "2CEL", "3CEL"]
     registry = [(entry, at(-9), plain.hash_of(TEXTS[entry])) for entry in registered]
@@ -192,8 +193,9 @@ def _bronze_tables(rng: random.Random) -> dict[str, list[tuple]]:
 
     links = [(f"C{step + 1}", f"c{step}") for step in range(30)]
     links += [("C5", "S0"), ("END", "S0, s0\tS1\n"), ("END", "C20"), ("L1", "L0"), ("L2", "L1"), ("L0", "L2 L0,IN")]
-    links += [("O1", "O0"), ("O0", "O1"), ("C29", "O1"), ("SELF", "self"), (None, "A"), ("A", None), ("", "B"), ("A", "")]
-    rows["bronze_obs_spr"] += [("1AAA", new, old, rng.choice([at(-99), None]), None, "SPRSDE") for new, old in links * 2]
+    links += [("O1", "O0"), ("O0", "O1"), ("C29", "O1"), ("SELF", "self")]
+    links += [(None, "A"), ("A", None), ("", "B"), ("A", "")]
+    rows["bronze_obs_spr"] += [("1AAA", new, old, rng.choice([at(-99), None]), None, None) for new, old in links * 2]
     return {name: _numbered(rng, found) for name, found in rows.items()}
 
 

@@ -177,7 +177,8 @@ def test_drift_seeds_the_worklist_that_catches_up(spark, site):
     site.put("1NEW", packed(DOCUMENT))
     site.put("1CUT", b"not gzip")
     found = seed_from_drift(site.warehouse, read_tree(spark, str(site.archive)))
-    assert {row[:2] for row in found.collect()} == {("9ZZ1", "changed"), ("1NEW", "unregistered"), ("1CUT", "unreadable")}
+    drifts = {row.experiment_id: row.drift for row in found.collect()}
+    assert drifts == {"9ZZ1": "changed", "1NEW": "unregistered", "1CUT": "unreadable"}
     assert site.run(*site.rows("worklist")) == {"9ZZ1": "changed", "1NEW": "new"}
     assert not any(row.is_forced for row in site.rows("worklist"))
 

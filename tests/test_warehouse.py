@@ -104,8 +104,10 @@ def test_one_entry_is_read_without_a_full_scan(spark, things, rows):
 
 
 def test_adopted_data_is_read_in_place_and_later_ids_exceed_its_own(spark, warehouse, rows, tmp_path):
-    spark.sql("SELECT 9000L AS seq_id, '100D' AS experiment_id, 'a' AS name").write.parquet(str(tmp_path / "old"))
+    old = spark.sql("SELECT 9000L AS seq_id, '100D' AS experiment_id, 'a' AS name")
+    old.write.parquet(str(tmp_path / "old"), partitionBy="experiment_id")
     warehouse.adopt({"things": str(tmp_path / "old")})
+    assert warehouse.read("things").collect() == [(9000, "100D", "a")]
     warehouse.replace(rows(("100D", "")), {"things": rows(("100D", "b"))})
     assert contents(warehouse) == [("100D", "b")] and min(ids(warehouse)) > 9000
     with pytest.raises(ValueError, match="already has"):
