@@ -111,7 +111,8 @@ def cluster_compositions(poly_seq: DataFrame, clusters: int = 5) -> DataFrame:
     polymers, counts = scratch.store_measured(compositions(poly_seq), "count(*) AS polymers")
     if counts.get("polymers"):
         points = _with_share_features(polymers, polymers)
-        model = KMeans(k=clusters * PIECES_PER_CLUSTER, maxIter=2, seed=SEED).fit(points)
+        # The block solver fails when there are fewer distinct points than centres.
+        model = KMeans(k=clusters * PIECES_PER_CLUSTER, maxIter=2, solver="row", seed=SEED).fit(points)
         cluster_of = _merge_pieces(model.clusterCenters(), model.summary.clusterSizes, clusters)
         assigned = model.transform(points).selectExpr(
             *polymers.columns, f"array({', '.join(map(str, cluster_of))})[prediction] AS cluster_id"

@@ -86,17 +86,9 @@ def typed_rows(parsed: DataFrame, table: TableSpec, *keys: str) -> DataFrame:
     return raw_rows(parsed, table, *keys).selectExpr(*keys, "row_no", *values)
 
 
-def typed_tables(parsed: DataFrame, spec: Spec) -> dict[str, DataFrame]:
-    """The typed rows of every table, stamped with the id that was asked for, not one found in the text."""
-    return {table.name: typed_rows(parsed, table, "experiment_id") for table in spec}
-
-
-def column_values(parsed: DataFrame, spec: Spec, *keys: str, converted_only: bool = False) -> DataFrame:
-    """One row per value: `table_name`, `column_name`, `row_no`, `raw_value` and whether it `fails` to convert.
-
-    A column without values in a document gives one row with a null value. `table_rows` is the number of rows
-    that the document has for the table.
-    """
+def column_lists(parsed: DataFrame, spec: Spec, *keys: str) -> DataFrame:
+    """One row per document and column: `table_name`, `column_name`, `column_type`, its `raw_values`, and the
+    number of `table_rows` that the document has."""
     columns = ", ".join(
         f"""struct({literal(table.name)} AS table_name, {literal(column.name)} AS column_name,
                    {literal(column.data_type.simpleString())} AS column_type,
@@ -104,25 +96,28 @@ def column_values(parsed: DataFrame, spec: Spec, *keys: str, converted_only: boo
         for table in spec
         for place, column in enumerate(table.columns)
     )
-    fails = " ".join(
-        f"WHEN {literal(data_type.simpleString())} THEN {fails_to_convert('raw_value', data_type)}"
-        for data_type in dict.fromkeys(column.data_type for table in spec for column in table.columns)
+    return parsed.selectExpr(*keys, f"inline(array({columns}))").selectExpr(
+        "* EXCEPT (lengths, list)",
+        f"{split_list('list')} AS raw_values",
+        "coalesce(array_max(lengths), 0) AS table_rows",
     )
-    lists = parsed.selectExpr(*keys, f"inline(array({columns}))")
-    if converted_only:
-        lists = lists.where("column_type != 'string'")
-    sized = lists.selectExpr("* EXCEPT (lengths)", "coalesce(array_max(lengths), 0) AS table_rows")
-    return sized.selectExpr("*", f"posexplode_outer({split_list('list')}) AS (position, raw_value)").selectExpr(
-        *keys,
-        "table_name",
-        "column_name",
-        "position + 1 AS row_no",
-        "raw_value",
-        f"CASE column_type {fails} END AS fails",
-        "table_rows",
+
+
+def fails_in_column(value: str, spec: Spec) -> str:
+    """Whether a value in a row of `column_lists` is given but does not convert to that row's type."""
+    cases = (
+        f"WHEN {literal(data_type.simpleString())} THEN {fails_to_convert(value, data_type)}"
+        for data_type in dict.fromkeys(column.data_type for table in spec for column in table.columns)
     )
+    return f"CASE column_type {' '.join(cases)} END"
 
 
 def conversion_failures(parsed: DataFrame, spec: Spec, *keys: str) -> DataFrame:
-    """The `column_values` that a file gives but that do not convert to their column's type."""
-    return column_values(parsed, spec, *keys, converted_only=True).where("fails").drop("fails", "table_rows")
+    """One row per value that does not convert: `table_name`, `column_name`, `row_no` and `raw_value`."""
+    return (
+        column_lists(parsed, spec, *keys)
+        .where("column_type != 'string'")
+        .selectExpr("*", "posexplode_outer(raw_values) AS (position, raw_value)")
+        .where(fails_in_column("raw_value", spec))
+        .selectExpr(*keys, "table_name", "column_name", "position + 1 AS row_no", "raw_value")
+    )

@@ -25,7 +25,7 @@ BLOCK_SIZE = 256
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """From a unique `key` and its non-empty, distinct bigint `tokens`: `key_a` < `key_b` and `similarity`."""
+    """From a unique `key` and its `tokens`, one or more distinct 64-bit hashes: `key_a` < `key_b`, `similarity`."""
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
     scratch = Scratch(sets.sparkSession, "similar")
@@ -61,6 +61,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _band_buckets(column: str, bands: int) -> Column:
+    """A bucket for each band: the sum of the set's least values under that band's permutations of the tokens."""
     multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, HASHES_PER_BAND), np.uint64) | np.uint64(1)
 
     @F.arrow_udf("array<bigint>")
@@ -98,5 +99,7 @@ def _pairs_by_rarest_tokens(scratch: Scratch, sets: DataFrame, threshold: float)
     )
     in_own_block = prefixes.selectExpr("*", "pmod(xxhash64(id), blocks) AS block")
     in_every_block = prefixes.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+    # Few bytes make many pairs here, so the join's tasks must not be sized, nor a side broadcast, by bytes.
     tasks = sets.sparkSession.sparkContext.defaultParallelism
-    return _pairs(in_own_block, in_every_block.repartition(tasks, "token", "block"), ["token", "block"], threshold)
+    spread = in_every_block.repartition(tasks, "token", "block").hint("merge")
+    return _pairs(in_own_block, spread, ["token", "block"], threshold)

@@ -25,7 +25,9 @@ from cifhouse.functions.quoting import instant
 from cifhouse.operators import extract, registry, worklist
 from cifhouse.operators.changes import IS_REJECTED, IS_RELOADED, change_status, with_registered_hashes
 from cifhouse.operators.grouping import latest
+from cifhouse.operators.joins import narrow_to
 from cifhouse.plans.deploy import bronze_tables, evolve
+from cifhouse.plans.fill import fill
 from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.scratch import Scratch, materialize
 from cifhouse.sources.archive import Archive, open_archive
@@ -112,8 +114,12 @@ def refresh_from_fetches(
     )
     if options.limit is not None:
         requests = worklist.first_entries(requests, options.limit)
-    files = texts.selectExpr("fetch_id", "'ok' AS file_state", "cif_text")
-    return _run(warehouse, requests, lambda wanted: files.join(wanted, "fetch_id"), options, None)
+
+    def read_texts(wanted: DataFrame) -> DataFrame:
+        files = texts.selectExpr("fetch_id", "'ok' AS file_state", "cif_text")
+        return narrow_to(files, wanted, "fetch_id").join(wanted, "fetch_id")
+
+    return _run(warehouse, requests, read_texts, options, None)
 
 
 def merge_change_log(warehouse: Warehouse) -> None:
@@ -201,7 +207,7 @@ def _refuse(problem: str, offenders: DataFrame) -> None:
 
 
 def _load(warehouse: Warehouse, reloaded: DataFrame, spec: Spec, sizes: dict[str, int], run_ts: datetime) -> None:
-    warehouse.replace(reloaded, extract.typed_tables(reloaded, spec), sizes)
+    fill(warehouse, reloaded, spec, sizes)
     warehouse.overwrite({CHANGE_LOG: registry.load_records(reloaded, run_ts)})
     merge_change_log(warehouse)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.quoting import literal, literals
 from cifhouse.functions.tags import tag_category, tag_column
-from cifhouse.functions.values import INAPPLICABLE, UNKNOWN, without_placeholder
+from cifhouse.functions.values import INAPPLICABLE, UNKNOWN
 from cifhouse.operators import extract
 from cifhouse.operators.differences import row_differences
 from cifhouse.operators.grouping import aggregate
@@ -62,11 +62,17 @@ def tag_usage(fetches: DataFrame, spec: Spec) -> DataFrame:
 
 def tag_cardinalities(fetches: DataFrame) -> DataFrame:
     """For each tag, its real values and an estimate of how many differ. Only sketches are shuffled."""
-    values = tag_lists(fetches.select("cif_text")).selectExpr("tag", "explode(tag_values) AS value")
+    given = f"array_remove(array_remove(tag_values, '{UNKNOWN}'), '{INAPPLICABLE}')"
+    different = (
+        tag_lists(fetches.select("cif_text"))
+        .selectExpr("tag", f"{given} AS given", "array_size(given) AS given_count")
+        .selectExpr("tag", "given_count", "posexplode(array_distinct(given)) AS (place, value)")
+        .selectExpr("tag", "if(place = 0, given_count, 0) AS counted_once", "xxhash64(value) AS hashed")
+    )
     return aggregate(
-        values.where(f"{without_placeholder('value')} IS NOT NULL").selectExpr("tag", "xxhash64(value) AS hashed"),
+        different,
         ["tag"],
-        "count(*) AS value_count",
+        "sum(counted_once) AS value_count",
         f"hll_sketch_estimate(hll_sketch_agg(hashed, {SKETCH_BITS})) AS distinct_values",
     )
 
@@ -75,17 +81,21 @@ def null_origins(fetches: DataFrame, spec: Spec) -> DataFrame:
     """For each column of the spec, why its values are null in each entry's latest sound text."""
     names = ", ".join(f"({literal(table.name)}, {literal(c.name)})" for table in spec for c in table.columns)
     every_column = fetches.sparkSession.sql(f"VALUES {names} AS spec(table_name, column_name)")
-    values = extract.column_values(extract.latest_sound(extract.parse(fetches, spec)), spec)
-    absent = "coalesce(sum(table_rows) FILTER (WHERE raw_value IS NULL), 0)"
-    return aggregate(
-        values.unionByName(every_column, allowMissingColumns=True),
+    failures = f"filter(raw_values, value -> {extract.fails_in_column('value', spec)})"
+    counts = {
+        "row_count": "table_rows",
+        "absent_count": "table_rows - array_size(raw_values)",
+        "unknown_count": f"array_size(raw_values) - array_size(array_remove(raw_values, '{UNKNOWN}'))",
+        "inapplicable_count": f"array_size(raw_values) - array_size(array_remove(raw_values, '{INAPPLICABLE}'))",
+        "failed_count": f"if(column_type = 'string', 0, array_size({failures}))",
+    }
+    lists = extract.column_lists(extract.latest_sound(extract.parse(fetches, spec)), spec)
+    totals = aggregate(
+        lists.unionByName(every_column, allowMissingColumns=True),
         ["table_name", "column_name"],
-        f"count(raw_value) + {absent} AS row_count",
-        f"{absent} AS absent_count",
-        f"count_if(raw_value = '{UNKNOWN}') AS unknown_count",
-        f"count_if(raw_value = '{INAPPLICABLE}') AS inapplicable_count",
-        "count_if(fails) AS failed_count",
-    ).selectExpr("*", "row_count - absent_count - unknown_count - inapplicable_count - failed_count AS filled_count")
+        *(f"coalesce(sum({count}), 0) AS {name}" for name, count in counts.items()),
+    )
+    return totals.selectExpr("*", f"{' - '.join(counts)} AS filled_count")
 
 
 def revision_changes(fetches: DataFrame, spec: Spec) -> DataFrame:

@@ -70,7 +70,8 @@ def reconcile(archive: Archive, registry: DataFrame, bronze: Tables, spec: Spec)
     parsed = materialize(extract.parse(texts, spec).where(extract.IS_SOUND), "reconcile")
 
     both_versions = {}
-    for name, filed in extract.typed_tables(parsed, spec).items():
+    for table in spec:
+        name, filed = table.name, extract.typed_rows(parsed, table, "experiment_id")
         shared = [identifier(column) for column in sorted({*filed.columns} & {*bronze[name].columns})]
         stored = bronze[name].selectExpr(*shared, "-1 AS row_sign")
         both_versions[name] = filed.selectExpr(*shared, "1 AS row_sign").unionByName(stored)

@@ -1,36 +1,23 @@
-"""Fetching, reading and checking the archive of gzipped files."""
+"""Reading and checking the archive of gzipped files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cifhouse.functions.hashing import content_hash
 from cifhouse.operators import worklist
 from cifhouse.operators.changes import detect_changes
 from cifhouse.operators.registry import match_counts
 from cifhouse.plans.worklists import seed_from_drift
 from cifhouse.quality.archive import inventory
-from cifhouse.runtime.folder import Folder
-from cifhouse.runtime.scratch import Scratch, materialize
+from cifhouse.runtime.scratch import Scratch
 from cifhouse.sources.archive import FolderArchive, TableArchive
 from cifhouse.sources.dataset import Dataset
-from cifhouse.sources.remote import mirror_entries
-
-
-def remote_archive_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Download the listed entries' files into a new mirror. The dataset's archive plays the remote one."""
-    data = Dataset(spark, data_dir)
-    entries = worklist.entries(data.table("worklist")).select("experiment_id")
-    return mirror_entries(entries, Folder(spark, data.archive_tree()).uri, Scratch(spark, "mirror").location)
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each listed entry's text from the archive's folder tree, and report its state, size and hash."""
     data = Dataset(spark, data_dir)
     entries = worklist.entries(data.table("worklist")).drop("worklist_rows")
-    texts = FolderArchive(spark, data.archive_tree()).read(entries)
-    described = texts.selectExpr(
-        "*", "bigint(octet_length(cif_text)) AS text_bytes", f"{content_hash('cif_text')} AS hash_sum"
-    )
-    return materialize(described, "landing").drop("cif_text")
+    landing = Scratch(spark, "landing").path("texts")
+    return FolderArchive(spark, data.archive_tree()).land(entries, landing).drop("cif_text")
 
 
 def change_detect(spark: SparkSession, data_dir: str) -> DataFrame:

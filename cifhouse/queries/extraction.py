@@ -8,8 +8,8 @@ from pyspark.sql.types import IntegerType, StructField
 from cifhouse.functions.values import typed, without_placeholder
 from cifhouse.operators import extract
 from cifhouse.plans.deploy import bronze_tables
+from cifhouse.plans.fill import fill_from_fetches
 from cifhouse.queries.shared_sql import PARSED, parsed
-from cifhouse.runtime.scratch import Scratch
 from cifhouse.sources.dataset import Dataset
 from cifhouse.spec import DEFAULT_SPEC, Spec
 
@@ -165,9 +165,7 @@ def spec_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.sandbox()
     row_no = StructField("row_no", IntegerType())
     warehouse.define({name: [*fields, row_no] for name, fields in bronze_tables(CRYSTAL_SPEC).items()})
-    with Scratch(spark, "fanout") as scratch:
-        winners = scratch.store(extract.latest_sound(extract.parse(data.fetches(), CRYSTAL_SPEC)))
-        warehouse.append(extract.typed_tables(winners, CRYSTAL_SPEC))
+    fill_from_fetches(warehouse, data.fetches(), CRYSTAL_SPEC)
 
     payload = "* EXCEPT (seq_id, experiment_id, row_no)"
     tables = [

@@ -1,6 +1,5 @@
 """Drills: stop a load at its most awkward moment, start it again, and report what is stored."""
 
-from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.errors import StreamingQueryException
@@ -27,8 +26,8 @@ class PlannedStop(RuntimeError):
 class StoppingWarehouse(Warehouse):
     """Stops its job as soon as bronze rows have been replaced, before anything records that."""
 
-    def replace(self, entries: DataFrame, rows: Rows, sizes: Mapping[str, int] | None = None) -> None:
-        super().replace(entries, rows, sizes)
+    def replace(self, entries: DataFrame, rows: Rows) -> None:
+        super().replace(entries, rows)
         raise PlannedStop("Stopped for a recovery drill")
 
 

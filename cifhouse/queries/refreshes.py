@@ -18,6 +18,7 @@ from cifhouse.queries.shared_sql import PARSED, STORED_ROWS
 from cifhouse.sources.archive import TableArchive
 from cifhouse.sources.dataset import Dataset
 from cifhouse.spec import DEFAULT_SPEC
+from cifhouse.warehouse import Warehouse
 from cifhouse.warehouse.schemas import CHANGE_LOG, REGISTRY, REJECTS
 
 LOADED_TABLES = (REGISTRY, *DEFAULT_SPEC.names)
@@ -68,7 +69,8 @@ def refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, archive = data.sandbox(*LOADED_TABLES), TableArchive(data.archive())
     outcomes = refresh(warehouse, data.table("worklist"), archive, ARCHIVE_RUN)
     first_log, last_seq_id = warehouse.read(CHANGE_LOG), warehouse.last_seq_id
-    refresh(warehouse, data.table("worklist"), archive, RefreshOptions(run_ts=ARCHIVE_RUN_TS + timedelta(days=1)))
+    next_day = RefreshOptions(run_ts=ARCHIVE_RUN_TS + timedelta(days=1))
+    refresh(Warehouse(spark, warehouse.location), data.table("worklist"), archive, next_day)
 
     skipped = archive.read(outcomes.where("status = 'skipped'").select("experiment_id"))
     sound = {

@@ -8,6 +8,7 @@ from cifhouse.operators.grouping import aggregate, stacked
 from cifhouse.operators.ordering import number_rows
 from cifhouse.plans import listings
 from cifhouse.plans.deploy import deploy, evolve
+from cifhouse.plans.fill import fill_from_fetches
 from cifhouse.queries.readback import with_old_ids
 from cifhouse.queries.shared_sql import ENTRIES, PARSED, STORED_ROWS
 from cifhouse.runtime.scratch import Scratch
@@ -18,8 +19,9 @@ from cifhouse.warehouse.schemas import CHANGE_LOG, REGISTRY, WORKLIST
 
 
 def deploy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset a warehouse that is in use, and list the columns of the empty tables that it then has."""
+    """Reset a warehouse that holds tables of its own, and list the columns of the empty tables that it then has."""
     used = Dataset(spark, data_dir).sandbox(WORKLIST, REGISTRY, CHANGE_LOG)
+    used.compact(*used.tables())
     deploy(used, reset=True)
     return listings.describe_columns(Warehouse(spark, used.location)).drop("filled_rows")
 
@@ -98,10 +100,7 @@ def replace_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox(*DEFAULT_SPEC.names)
     last_seq_id = warehouse.last_seq_id
-    evolve(warehouse, DEFAULT_SPEC)
-    with Scratch(spark, "replace") as scratch:
-        winners = scratch.store(extract.latest_sound(extract.parse(data.fetches(), DEFAULT_SPEC)))
-        warehouse.replace(winners, extract.typed_tables(winners, DEFAULT_SPEC))
+    fill_from_fetches(warehouse, data.fetches())
 
     before = stacked(data.bronze(), "experiment_id", "bigint(NULL) AS id_after")
     after = stacked(warehouse.read_all(DEFAULT_SPEC.names), "experiment_id", "seq_id AS id_after")

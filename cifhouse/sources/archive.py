@@ -10,15 +10,13 @@ from pyspark.sql.types import BooleanType, StringType, StructField
 
 from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.ids import archive_path
-from cifhouse.functions.quoting import literals
 from cifhouse.operators.batches import map_values
+from cifhouse.operators.joins import narrow_to
 from cifhouse.runtime.folder import Folder
 from cifhouse.sources.tree import FileTree
 
 # Opening files costs far more than their ids weigh, so tasks that do it are sized by a count.
 FILES_PER_TASK = 5_000
-# Up to this many wanted paths are handed to a table's scan, which then skips the row groups without them.
-MAX_PUSHED_PATHS = 200
 
 _GZIP_FORMAT = zlib.MAX_WBITS | 16
 _FEED_BYTES = 1 << 18
@@ -40,6 +38,14 @@ class Archive(ABC):
         """`read`, with `hash_sum` in place of the text."""
         return self.read(entries).selectExpr("* EXCEPT (cif_text)", f"{content_hash('cif_text')} AS hash_sum")
 
+    def land(self, entries: DataFrame, path: str) -> DataFrame:
+        """Keep what `read` gives as Parquet in a new folder, with each text's `text_bytes` and `hash_sum`."""
+        texts = self.read(entries).selectExpr(
+            "*", "bigint(octet_length(cif_text)) AS text_bytes", f"{content_hash('cif_text')} AS hash_sum"
+        )
+        texts.write.parquet(path)
+        return entries.sparkSession.read.schema(texts.schema).parquet(path)
+
 
 class TableArchive(Archive):
     """Files as rows of `file_path` and `file_bytes`. They meet the entries while still compressed."""
@@ -52,9 +58,7 @@ class TableArchive(Archive):
 
     def read(self, entries: DataFrame) -> DataFrame:
         wanted = with_file_path(entries)
-        paths = [row.file_path or "" for row in wanted.select("file_path").take(MAX_PUSHED_PATHS + 1)]
-        is_short = 0 < len(paths) <= MAX_PUSHED_PATHS
-        files = self._files.where(f"file_path IN ({literals(paths)})") if is_short else self._files
+        files = narrow_to(self._files, wanted, "file_path")
         found = decompress(files.join(wanted, "file_path"))
         missing = wanted.join(files, "file_path", "left_anti")
         return found.unionByName(missing.selectExpr("*", "'missing' AS file_state", "NULL AS cif_text"))

@@ -10,6 +10,7 @@ from cifhouse.operators import extract
 from cifhouse.operators.grouping import latest
 from cifhouse.operators.registry import latest_loads
 from cifhouse.plans.deploy import evolve
+from cifhouse.plans.fill import fill
 from cifhouse.plans.refresh import DEFAULT_OPTIONS, RefreshOptions, refresh
 from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.scratch import Scratch
@@ -43,13 +44,14 @@ def load_fetches(
     def load_batch(parsed: DataFrame, batch: StreamBatch) -> None:
         with Scratch(warehouse.spark, "fetches") as scratch:
             staged, counts = scratch.store_measured(parsed, f"{extract.table_sizes(filled)} AS sizes")
+            sizes = counts.get("sizes", {})
             rejected = staged.where(f"NOT {extract.IS_SOUND}").selectExpr(
                 "experiment_id", "run_ts", "fetch_id", "verdict AS status", "reason"
             )
             run_together(
                 warehouse.spark,
                 lambda: warehouse.append({REJECTS: rejected}, batch),
-                lambda: _load_newer(warehouse, scratch, staged.where(extract.IS_SOUND), filled, counts.get("sizes")),
+                lambda: _load_newer(warehouse, scratch, staged.where(extract.IS_SOUND), filled, sizes),
             )
 
     texts = fetches.selectExpr(
@@ -62,7 +64,7 @@ def load_fetches(
     return schedule.start(extract.parse(texts, spec, filled.names), load_batch)
 
 
-def _load_newer(warehouse: Warehouse, scratch: Scratch, sound: DataFrame, spec: Spec, sizes: dict | None) -> None:
+def _load_newer(warehouse: Warehouse, scratch: Scratch, sound: DataFrame, spec: Spec, sizes: dict[str, int]) -> None:
     """Load the fetches that beat both the rest of their batch and what is stored; then register them."""
     stored = warehouse.read_all([LOADED_FETCHES, REGISTRY])
     offered = sound.selectExpr(*stored[LOADED_FETCHES].columns, "false AS is_loaded")
@@ -73,7 +75,7 @@ def _load_newer(warehouse: Warehouse, scratch: Scratch, sound: DataFrame, spec:
     if not counts.get("newer"):
         return
     newer = best.where("NOT is_loaded")
-    warehouse.replace(newer, extract.typed_tables(sound.join(newer, "fetch_id", "left_semi"), spec), sizes)
+    fill(warehouse, sound.join(newer, "fetch_id", "left_semi"), spec, sizes)
     others = stored[REGISTRY].join(newer, "experiment_id", "left_anti")
     warehouse.overwrite(
         {LOADED_FETCHES: best.drop("is_loaded"), REGISTRY: others.unionByName(newer.select(*others.columns))}

@@ -1,8 +1,11 @@
 """How the rows of one write to a bronze table are numbered and laid out by entry."""
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cifhouse.warehouse.schemas import columns_by_name
@@ -10,6 +13,14 @@ from cifhouse.warehouse.schemas import columns_by_name
 BUCKET_SCALE = 4096
 
 
+class PackedRows(NamedTuple):
+    """Rows for a bronze table that are shuffled as one packed row per entry, and unpacked only to be written."""
+
+    entries: DataFrame
+    unpack: Callable[[DataFrame], DataFrame]
+    rough_count: int
+
+
 def bucket_count(rows: int) -> int:
     """A power of two near the root of `rows / BUCKET_SCALE`: 1 for a few entries, 16,384 for 10^12 rows.
 
@@ -23,17 +34,19 @@ def bucket_of(entry_id: str, buckets: int) -> str:
     return f"pmod(hash({entry_id}), {buckets})"
 
 
-def by_entry(rows: DataFrame, buckets: int) -> DataFrame:
-    """Gather rows by `entry_bucket` and sort them by entry, so that Parquet's statistics find an entry's pages.
+def by_entry(rows: DataFrame | PackedRows) -> tuple[DataFrame, int]:
+    """Gather rows by `entry_bucket` and sort them by entry. Returns them with their number of buckets.
 
-    A rebalance, unlike a repartition, splits the bucket of a huge entry over several tasks.
+    The sort lets Parquet's statistics find an entry's pages. A rebalance, unlike a repartition, splits the
+    bucket of a huge entry over several tasks.
     """
-    within_entry = [column for column in ("seq_id", "row_no") if column in rows.columns]
-    return (
-        rows.hint("rebalance", buckets, "experiment_id")
-        .selectExpr("*", f"{bucket_of('experiment_id', buckets)} AS entry_bucket")
-        .sortWithinPartitions("entry_bucket", "experiment_id", *within_entry)
-    )
+    source, unpack, count = rows if isinstance(rows, PackedRows) else (rows, lambda same: same, rows.count())
+    buckets = bucket_count(count)
+    bucket = F.expr(bucket_of("experiment_id", buckets))
+    within_entry = [column for column in ("seq_id", "row_no") if column in source.columns]
+    gathered = source.hint("rebalance", buckets, "experiment_id")
+    ordered = gathered.sortWithinPartitions(bucket, "experiment_id", *within_entry)
+    return unpack(ordered).withColumn("entry_bucket", bucket), buckets
 
 
 def with_new_ids(arranged: DataFrame, name: str, schema: StructType, first_id: int) -> DataFrame:

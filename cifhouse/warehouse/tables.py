@@ -22,11 +22,12 @@ from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.folder import Folder
 from cifhouse.warehouse import layout
 from cifhouse.warehouse.catalog import Catalog, ConcurrentWriteError, Table
+from cifhouse.warehouse.layout import PackedRows
 from cifhouse.warehouse.schemas import adopted_fields, columns_by_name
 
 _FOLDER_FIELDS = [StructField("load_id", StringType()), StructField("entry_bucket", IntegerType())]
 
-Rows = Mapping[str, DataFrame]
+Rows = Mapping[str, DataFrame | PackedRows]
 
 
 class StreamBatch(NamedTuple):
@@ -145,12 +146,9 @@ class Warehouse:
         """Remove all rows of the entries from bronze tables."""
         self._change(dict.fromkeys(names), retired=entries)
 
-    def replace(self, entries: DataFrame, rows: Rows, sizes: Mapping[str, int] | None = None) -> None:
-        """Swap the entries' rows in bronze tables for new ones. An entry without new rows ends with none.
-
-        Rough `sizes`, in rows for each table, save counting them.
-        """
-        self._change(rows, retired=entries, sizes=sizes)
+    def replace(self, entries: DataFrame, rows: Rows) -> None:
+        """Swap the entries' rows in bronze tables for new ones. An entry without new rows ends with none."""
+        self._change(rows, retired=entries)
 
     def compact(self, *names: str) -> None:
         """Rewrite tables as one folder each, without deleted rows, so that reading them needs no join."""
@@ -188,19 +186,18 @@ class Warehouse:
 
     def _change(
         self,
-        rows: Mapping[str, DataFrame | None],
+        rows: Mapping[str, DataFrame | PackedRows | None],
         *,
         clear: bool = False,
         keep_ids: bool = False,
         retired: DataFrame | None = None,
-        sizes: Mapping[str, int] | None = None,
         batch: StreamBatch | None = None,
     ) -> None:
         """Write new folders side by side, then name them all in the catalog at once."""
         before, load_id = self._catalog.read(), uuid.uuid4().hex
         first_id = None if keep_ids else before.last_seq_id + 1
         writes = {
-            name: partial(self._write, name, before[name], new, load_id, first_id, (sizes or {}).get(name))
+            name: partial(self._write, name, before[name], new, load_id, first_id)
             for name, new in rows.items()
             if new is not None
         }
@@ -229,17 +226,17 @@ class Warehouse:
                     table.batches[batch.stream_id] = batch.batch_id
 
     def _write(
-        self, name: str, table: Table, rows: DataFrame, load_id: str, first_id: int | None, size: int | None
+        self, name: str, table: Table, rows: DataFrame | PackedRows, load_id: str, first_id: int | None
     ) -> _Load | None:
         """Write one folder. Gives nothing for a bronze table that got no rows."""
         path = self._load_path(name, load_id)
         if not table.is_bronze:
             rows.selectExpr(*columns_by_name(name, table.schema.fields, rows.columns)).write.parquet(path)
             return _Load()
-        buckets, ids = layout.bucket_count(rows.count() if size is None else size), Observation()
-        arranged = layout.by_entry(rows, buckets)
+        arranged, buckets = layout.by_entry(rows)
         if first_id is not None:
             arranged = layout.with_new_ids(arranged, name, table.schema, first_id)
+        ids = Observation()
         arranged.observe(ids, F.expr("max(seq_id) AS last")).write.parquet(path, partitionBy="entry_bucket")
         last_seq_id = ids.get.get("last")
         return None if last_seq_id is None else _Load(buckets, last_seq_id)

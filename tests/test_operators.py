@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from cifhouse.operators import graph, similarity
+from cifhouse.operators import graph, joins, similarity
 from cifhouse.operators.ordering import number_rows, with_previous
 from cifhouse.runtime.scratch import Scratch
 
@@ -105,6 +105,16 @@ def test_similar_sets_match_all_pairs(spark, monkeypatch, crowded_bucket):
     assert len(found) >= 0.995 * len(expected) > 1000
 
 
+@pytest.mark.parametrize("key", ["id * 1000000007", "hex(id) || '\\''"])
+@pytest.mark.parametrize("wanted", [0, joins.MAX_PUSHED_KEYS, joins.MIN_FILTERED_KEYS])
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark, monkeypatch, key, wanted):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 10_000)
+    rows = spark.range(300_000).selectExpr("id", f"{key} AS key")
+    kept = joins.narrow_to(rows, rows.where(f"id < {wanted}"), "key")
+    hits, others = kept.selectExpr(f"count_if(id < {wanted})", f"count_if(id >= {wanted})").first()
+    assert kept.columns == rows.columns and hits == wanted and others < 6_000
+
+
 def test_positions_have_no_gaps_across_ranges_ties_and_nulls(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = [None] * 5 + ["tie"] * 400 + ["10", "9", "Z", "a", "é", chr(0x1F600), chr(0xFF21)] + shuffled_names(500)

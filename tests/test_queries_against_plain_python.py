@@ -170,12 +170,3 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_plain_python(query, result):
     assert_same_rows(result.rows, EXPECTED[query](result.data_dir))
-
-
-@pytest.mark.parametrize("dataset", ["medium", "odd", "empty"])
-@pytest.mark.parametrize("query", ["remote_archive_fetch"])
-def test_download_names_every_file_that_failed(result):
-    model = PlainWarehouse(result.data_dir)
-    states = {"ok": "fetched", "unreadable": "corrupt", "missing": "missing"}
-    expected = [(entry, states[model.file_state(entry)]) for entry in model.forced]
-    assert_same_rows([(row.experiment_id, row.fetch_state) for row in result.rows], expected)

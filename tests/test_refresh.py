@@ -1,6 +1,7 @@
 """Runs of the refresh on an archive of one or two made-up files, changed between the runs."""
 
 import gzip
+import shutil
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -42,13 +43,20 @@ class Site:
         return {name: self.rows(name) for name in ("registry", *DEFAULT_SPEC.names)}
 
 
+@pytest.fixture(scope="module")
+def first_load(spark, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("first")
+    site = Site(Warehouse(spark, str(folder / "warehouse")), folder / "the archive")
+    site.put("9ZZ1", packed(DOCUMENT))
+    assert site.run(("9zz1", False), ("9ZZ1", False), run_ts=at(0)) == {"9ZZ1": "new"}
+    return folder
+
+
 @pytest.fixture
-def site(warehouse, tmp_path) -> Site:
-    """A warehouse into which the sample document has been loaded."""
-    loaded = Site(warehouse, tmp_path / "the archive")
-    loaded.put("9ZZ1", packed(DOCUMENT))
-    assert loaded.run(("9zz1", False), ("9ZZ1", False), run_ts=at(0)) == {"9ZZ1": "new"}
-    return loaded
+def site(spark, first_load, tmp_path) -> Site:
+    """A copy of a warehouse into which the sample document has been loaded."""
+    folder = shutil.copytree(first_load, tmp_path / "a copy")
+    return Site(Warehouse(spark, str(folder / "warehouse")), folder / "the archive")
 
 
 def test_a_document_gives_its_typed_rows(site):
