@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cifhouse.operators.grouping import aggregate
-from cifhouse.operators.registry import match_counts
+from cifhouse.operators.registry import match_counts, rows_of
 
 IS_RELOADED = "status IN ('new', 'changed', 'forced')"
 IS_REJECTED = "status IN ('null_id', 'missing', 'unreadable', 'malformed', 'ragged')"
@@ -37,7 +37,7 @@ def with_registered_hashes(requests: DataFrame, registry: DataFrame) -> DataFram
     just the least and the greatest, and `has_more_hashes` marks the rare id for which they may not be all.
     """
     summary = aggregate(
-        registry,
+        rows_of(registry, requests),
         ["experiment_id"],
         "array(min(hash_sum), max(hash_sum)) AS registered_hashes",
         "count(*) > 2 AND min(hash_sum) != max(hash_sum) AS has_more_hashes",

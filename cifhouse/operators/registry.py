@@ -35,18 +35,19 @@ def load_records(loaded: DataFrame, run_ts: datetime) -> DataFrame:
     return loaded.selectExpr("experiment_id", f"{instant(run_ts)} AS run_ts", "hash_sum")
 
 
-def merge(registry: DataFrame, change_log: DataFrame) -> DataFrame:
-    """The registry after an upsert of a change log, with `merge_action`: updated, inserted or kept.
+def rows_of(registry: DataFrame, entries: DataFrame) -> DataFrame:
+    """The registry rows of some entries. While those are few, the registry is scanned but not shuffled."""
+    return lookup(registry, entries.select("experiment_id").distinct(), ["experiment_id"], "left_semi")
+
+
+def upserted_rows(registry: DataFrame, change_log: DataFrame) -> DataFrame:
+    """What the registry holds for the logged ids after a merge, with `merge_action`: updated or inserted.
 
     Every registry row of a logged id takes the time and hash of that id's latest log row.
     """
     logged = latest_loads(change_log)
-    updates = logged.selectExpr("experiment_id", "struct(run_ts, hash_sum) AS logged")
-    existing = lookup(registry, updates, ["experiment_id"]).selectExpr(
-        "experiment_id",
-        "if(logged IS NULL, run_ts, logged.run_ts) AS run_ts",
-        "if(logged IS NULL, hash_sum, logged.hash_sum) AS hash_sum",
-        "if(logged IS NULL, 'kept', 'updated') AS merge_action",
+    updated = lookup(registry.select("experiment_id"), logged, ["experiment_id"], "inner")
+    inserted = logged.join(updated.select("experiment_id").distinct(), "experiment_id", "left_anti")
+    return updated.selectExpr("*", "'updated' AS merge_action").unionByName(
+        inserted.selectExpr("*", "'inserted' AS merge_action")
     )
-    inserted = logged.join(registry.select("experiment_id").distinct(), "experiment_id", "left_anti")
-    return existing.unionByName(inserted.selectExpr("*", "'inserted' AS merge_action"))

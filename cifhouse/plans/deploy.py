@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql.types import StructField
 
-from cifhouse.spec import DEFAULT_SPEC, Spec, refuse_collisions
+from cifhouse.spec import DEFAULT_SPEC, Spec, SpecError, refuse_collisions
 from cifhouse.warehouse import Warehouse
 from cifhouse.warehouse.schemas import BRONZE_KEY_FIELDS, CONTROL_FIELDS, REGISTRY, WORKLIST, control_tables
 
@@ -29,6 +29,13 @@ def bronze_tables(spec: Spec) -> dict[str, list[StructField]]:
     return {table.name: BRONZE_KEY_FIELDS + table.fields for table in spec}
 
 
+def check_spec(warehouse: Warehouse, spec: Spec, filled: Spec) -> None:
+    """Refuse, before any work, a load whose tables could not evolve or that would leave a stored one behind."""
+    warehouse.define(bronze_tables(filled), dry_run=True)
+    if left_behind := (set(spec.names) - set(filled.names)) & warehouse.tables().keys():
+        raise SpecError(f"The registry would no longer describe {', '.join(sorted(left_behind))}")
+
+
 def evolve(warehouse: Warehouse, spec: Spec) -> dict[str, list[StructField]]:
     """Add the tables and columns of a spec that the warehouse lacks, and return the added columns.
 

@@ -26,7 +26,7 @@ from cifhouse.operators import extract, registry, worklist
 from cifhouse.operators.changes import IS_REJECTED, IS_RELOADED, change_status, with_registered_hashes
 from cifhouse.operators.grouping import latest
 from cifhouse.operators.joins import narrow_to
-from cifhouse.plans.deploy import bronze_tables, evolve
+from cifhouse.plans.deploy import check_spec, evolve
 from cifhouse.plans.fill import fill
 from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.scratch import Scratch, materialize
@@ -124,8 +124,9 @@ def refresh_from_fetches(
 
 def merge_change_log(warehouse: Warehouse) -> None:
     """Upsert the stored change log into the stored registry. A failure leaves the registry as it was."""
-    merged = registry.merge(warehouse.read(REGISTRY), warehouse.read(CHANGE_LOG))
-    warehouse.overwrite({REGISTRY: merged.drop("merge_action")})
+    change_log = warehouse.read(CHANGE_LOG)
+    upserted = registry.upserted_rows(warehouse.read(REGISTRY), change_log)
+    warehouse.replace(change_log, {REGISTRY: upserted.drop("merge_action")})
 
 
 def _run(
@@ -136,7 +137,7 @@ def _run(
     batch: StreamBatch | None,
 ) -> DataFrame:
     run_ts = options.run_ts or datetime.now(UTC)
-    warehouse.define(bronze_tables(options.filled), dry_run=True)
+    check_spec(warehouse, options.spec, options.filled)
     warehouse.define(control_tables(REGISTRY, CHANGE_LOG, OUTCOMES, REJECTS))
 
     with Scratch(warehouse.spark, "refresh") as scratch:

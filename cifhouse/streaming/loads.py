@@ -8,8 +8,8 @@ from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.ids import normalize_id
 from cifhouse.operators import extract
 from cifhouse.operators.grouping import latest
-from cifhouse.operators.registry import latest_loads
-from cifhouse.plans.deploy import evolve
+from cifhouse.operators.registry import latest_loads, rows_of
+from cifhouse.plans.deploy import check_spec, evolve
 from cifhouse.plans.fill import fill
 from cifhouse.plans.refresh import DEFAULT_OPTIONS, RefreshOptions, refresh
 from cifhouse.runtime.concurrency import run_together
@@ -37,21 +37,21 @@ def load_fetches(
     A text must be sound for the whole spec, even if only some of its `tables` are kept.
     """
     filled = spec.only(*tables) if tables else spec
+    check_spec(warehouse, spec, filled)
     loaded_fields = [*CONTROL_FIELDS[REGISTRY], StructField("fetch_id", LongType(), nullable=False)]
     warehouse.define(control_tables(REGISTRY, REJECTS) | {LOADED_FETCHES: loaded_fields})
     evolve(warehouse, filled)
 
     def load_batch(parsed: DataFrame, batch: StreamBatch) -> None:
         with Scratch(warehouse.spark, "fetches") as scratch:
-            staged, counts = scratch.store_measured(parsed, f"{extract.table_sizes(filled)} AS sizes")
-            sizes = counts.get("sizes", {})
+            staged = scratch.store(parsed)
             rejected = staged.where(f"NOT {extract.IS_SOUND}").selectExpr(
                 "experiment_id", "run_ts", "fetch_id", "verdict AS status", "reason"
             )
             run_together(
                 warehouse.spark,
                 lambda: warehouse.append({REJECTS: rejected}, batch),
-                lambda: _load_newer(warehouse, scratch, staged.where(extract.IS_SOUND), filled, sizes),
+                lambda: _load_newer(warehouse, scratch, staged.where(extract.IS_SOUND), filled),
             )
 
     texts = fetches.selectExpr(
@@ -64,22 +64,20 @@ def load_fetches(
     return schedule.start(extract.parse(texts, spec, filled.names), load_batch)
 
 
-def _load_newer(warehouse: Warehouse, scratch: Scratch, sound: DataFrame, spec: Spec, sizes: dict[str, int]) -> None:
+def _load_newer(warehouse: Warehouse, scratch: Scratch, sound: DataFrame, spec: Spec) -> None:
     """Load the fetches that beat both the rest of their batch and what is stored; then register them."""
-    stored = warehouse.read_all([LOADED_FETCHES, REGISTRY])
-    offered = sound.selectExpr(*stored[LOADED_FETCHES].columns, "false AS is_loaded")
-    rivals = stored[LOADED_FETCHES].selectExpr("*", "true AS is_loaded").unionByName(offered)
-    best, counts = scratch.store_measured(
-        latest(rivals, ["experiment_id"], ["run_ts", "fetch_id", "is_loaded"]), "count_if(NOT is_loaded) AS newer"
-    )
-    if not counts.get("newer"):
-        return
-    newer = best.where("NOT is_loaded")
-    fill(warehouse, sound.join(newer, "fetch_id", "left_semi"), spec, sizes)
-    others = stored[REGISTRY].join(newer, "experiment_id", "left_anti")
-    warehouse.overwrite(
-        {LOADED_FETCHES: best.drop("is_loaded"), REGISTRY: others.unionByName(newer.select(*others.columns))}
+    loaded = rows_of(warehouse.read(LOADED_FETCHES), sound)
+    newer, counts = scratch.store_measured(
+        latest(sound, ["experiment_id"], ["run_ts", "fetch_id"])
+        .join(loaded.selectExpr("experiment_id", "struct(run_ts, fetch_id) AS loaded"), "experiment_id", "left")
+        .where("loaded IS NULL OR loaded < struct(run_ts, fetch_id)"),
+        "count(*) AS entries",
+        f"{extract.table_sizes(spec)} AS sizes",
     )
+    if counts.get("entries"):
+        fill(warehouse, newer, spec, counts["sizes"])
+        records = newer.select("experiment_id", "run_ts", "hash_sum", "fetch_id")
+        warehouse.replace(newer, {LOADED_FETCHES: records, REGISTRY: records.drop("fetch_id")})
 
 
 def serve_requests(
@@ -98,7 +96,12 @@ def merge_load_records(records: DataFrame, warehouse: Warehouse, schedule: Sched
     """Keep one registry row per id, its latest. Taking a maximum makes late and repeated rows harmless."""
     warehouse.define(control_tables(REGISTRY))
 
-    def merge_batch(rows: DataFrame, _: StreamBatch) -> None:
-        warehouse.overwrite({REGISTRY: latest_loads(warehouse.read(REGISTRY).unionByName(rows))})
+    def merge_batch(rows: DataFrame, batch: StreamBatch) -> None:
+        registry = warehouse.read(REGISTRY)
+        if batch.batch_id == 0:
+            # Only the first batch goes over all ids, to fold those that the registry held twice.
+            warehouse.overwrite({REGISTRY: latest_loads(registry.unionByName(rows))})
+        else:
+            warehouse.replace(rows, {REGISTRY: latest_loads(rows_of(registry, rows).unionByName(rows))})
 
     return schedule.start(records, merge_batch)

@@ -32,7 +32,7 @@ class Table:
         is_bronze: Whether it generates `seq_id` and is laid out by entry.
         adopted: Parquet data from elsewhere, which is read in place.
         loads: Its own folders, one for each write, with the number of buckets in each.
-        retirements: Lists of entries whose earlier rows no longer count.
+        retirements: Lists of entries whose rows in earlier loads no longer count.
         batches: The last batch that each stream has appended.
     """
 
@@ -43,16 +43,21 @@ class Table:
     retirements: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def folder_count(self) -> int:
+        return len(self.loads) + len(self.retirements)
+
     def clear(self) -> None:
         self.adopted, self.loads, self.retirements = None, {}, []
 
 
 @dataclass
 class Contents:
-    """All tables, and the greatest `seq_id` that any of them has ever held."""
+    """All tables, the greatest `seq_id` that any of them has ever held, and how many writes there have been."""
 
     tables: dict[str, Table] = field(default_factory=dict)
     last_seq_id: int = 0
+    writes: int = 0
 
     def __getitem__(self, name: str) -> Table:
         if name not in self.tables:
@@ -74,7 +79,7 @@ class Contents:
 
     def to_json(self) -> str:
         tables = {name: vars(t) | {"schema": t.schema.jsonValue()} for name, t in self.tables.items()}
-        return json.dumps({"last_seq_id": self.last_seq_id, "tables": tables})
+        return json.dumps(vars(self) | {"tables": tables})
 
     @classmethod
     def from_json(cls, text: str) -> Contents:
@@ -83,7 +88,7 @@ class Contents:
             name: Table(**table | {"schema": StructType.fromJson(table["schema"])})
             for name, table in saved["tables"].items()
         }
-        return cls(tables, saved["last_seq_id"])
+        return cls(**saved | {"tables": tables})
 
 
 class Catalog:

@@ -1,8 +1,8 @@
 """Insert-only Parquet tables.
 
 Parquet cannot change a row, and rewriting a large table for a few reloaded entries would cost far more than
-loading them. So a write only ever adds a folder, and deleting an entry records its id with the greatest
-`seq_id` so far; reading anti-joins those records. Work follows the size of a change, not of the table.
+loading them. So a write only ever adds a folder, and deleting an entry only records its id; reading anti-joins
+earlier folders with those records. Work follows the size of a change, not of the table.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from cifhouse.warehouse.catalog import Catalog, ConcurrentWriteError, Table
 from cifhouse.warehouse.layout import PackedRows
 from cifhouse.warehouse.schemas import adopted_fields, columns_by_name
 
+# A table is compacted once it has more folders than this, so that reading it stays quick.
+MAX_FOLDERS = 200
+
 _FOLDER_FIELDS = [StructField("load_id", StringType()), StructField("entry_bucket", IntegerType())]
 
 Rows = Mapping[str, DataFrame | PackedRows]
@@ -143,11 +146,11 @@ class Warehouse:
         self._change(rows, batch=batch)
 
     def delete(self, entries: DataFrame, names: Iterable[str]) -> None:
-        """Remove all rows of the entries from bronze tables."""
+        """Remove all rows of the entries from tables."""
         self._change(dict.fromkeys(names), retired=entries)
 
     def replace(self, entries: DataFrame, rows: Rows) -> None:
-        """Swap the entries' rows in bronze tables for new ones. An entry without new rows ends with none."""
+        """Swap the entries' rows in tables for new ones. An entry without new rows ends with none."""
         self._change(rows, retired=entries)
 
     def compact(self, *names: str) -> None:
@@ -164,25 +167,26 @@ class Warehouse:
 
     def _scan(self, name: str, table: Table, buckets: Mapping[int, str] | None = None) -> DataFrame:
         """A table's live rows. `buckets` lists which to open in a load, by how many that load has."""
-        parts = []
+        fields, parts = table.schema.toNullable(), []
         if table.adopted:
-            parts.append(self.spark.read.schema(table.schema).parquet(table.adopted).to(table.schema.toNullable()))
+            adopted = self.spark.read.schema(fields).parquet(table.adopted).to(fields)
+            parts.append(adopted.selectExpr("*", "'' AS load_id"))
         if table.loads:
-            reader = self.spark.read.schema(StructType(table.schema.fields + _FOLDER_FIELDS))
+            reader = self.spark.read.schema(StructType([*fields, *_FOLDER_FIELDS]))
             paths = [self._load_path(name, load_id) for load_id in table.loads]
             own = reader.option("basePath", f"{self.location}/{name}").parquet(*paths)
             if buckets:
                 cases = (f"WHEN '{load_id}' THEN entry_bucket IN ({buckets[n]})" for load_id, n in table.loads.items())
                 own = own.where(f"CASE load_id {' '.join(cases)} END")
-            parts.append(own.drop("load_id", "entry_bucket"))
+            parts.append(own.drop("entry_bucket"))
         if not parts:
-            return self.spark.range(0).drop("id").to(table.schema.toNullable()).limit(0)
-        if not table.retirements:
-            return union_all(parts)
-        reader = self.spark.read.schema("retired_id string, retired_through bigint")
-        retired = reader.parquet(*map(self._retirement_path, table.retirements))
-        is_retired = F.expr("experiment_id = retired_id AND seq_id <= retired_through")
-        return union_all(parts).join(retired, is_retired, "left_anti")
+            return self.spark.range(0).drop("id").to(fields).limit(0)
+        rows = union_all(parts)
+        if table.retirements:
+            reader = self.spark.read.schema("retired_id string, retired_by string")
+            retired = reader.parquet(*map(self._retirement_path, table.retirements))
+            rows = rows.join(retired, F.expr("experiment_id = retired_id AND load_id < retired_by"), "left_anti")
+        return rows.drop("load_id")
 
     def _change(
         self,
@@ -194,7 +198,9 @@ class Warehouse:
         batch: StreamBatch | None = None,
     ) -> None:
         """Write new folders side by side, then name them all in the catalog at once."""
-        before, load_id = self._catalog.read(), uuid.uuid4().hex
+        before = self._catalog.read()
+        # The number orders the loads; the rest keeps this attempt apart from any that failed.
+        load_id = f"{before.writes + 1:010d}-{uuid.uuid4().hex[:12]}"
         first_id = None if keep_ids else before.last_seq_id + 1
         writes = {
             name: partial(self._write, name, before[name], new, load_id, first_id)
@@ -203,14 +209,13 @@ class Warehouse:
         }
         actions = list(writes.values())
         if retired is not None:
-            if not all(before[name].is_bronze for name in rows):
-                raise ValueError("Only bronze tables are changed by entry")
-            ids = retired.selectExpr("experiment_id AS retired_id", f"{before.last_seq_id}L AS retired_through")
+            ids = retired.selectExpr("experiment_id AS retired_id", f"'{load_id}' AS retired_by")
             actions.append(partial(ids.distinct().write.parquet, self._retirement_path(load_id)))
         loads = dict(zip(writes, run_together(self.spark, *actions), strict=False))
 
         with self._catalog.change() as contents:
             ids_were_taken = contents.last_seq_id != before.last_seq_id
+            contents.writes += 1
             for name in rows:
                 table = contents[name]
                 if table != before[name] or (table.is_bronze and ids_were_taken):
@@ -224,6 +229,8 @@ class Warehouse:
                     contents.last_seq_id = max(contents.last_seq_id, load.last_seq_id)
                 if batch:
                     table.batches[batch.stream_id] = batch.batch_id
+        if crowded := [name for name in rows if contents[name].folder_count > MAX_FOLDERS]:
+            self.compact(*crowded)
 
     def _write(
         self, name: str, table: Table, rows: DataFrame | PackedRows, load_id: str, first_id: int | None

@@ -14,7 +14,7 @@ from cifhouse.plans.worklists import backfill, seed_from_drift
 from cifhouse.queries.recovery import PlannedStop, StoppingWarehouse
 from cifhouse.sources.dataset import SCHEMAS
 from cifhouse.sources.tree import read_tree
-from cifhouse.spec import DEFAULT_SPEC, Spec
+from cifhouse.spec import DEFAULT_SPEC, Spec, SpecError
 from cifhouse.warehouse import Warehouse
 from tests.support import plain
 from tests.support.compare import assert_same_rows
@@ -173,6 +173,11 @@ def test_a_new_column_is_null_until_it_is_backfilled(site):
     assert [row.label_atom_id for row in site.rows("bronze_exptl")] == ["O5'"]
 
 
+def test_a_run_may_not_leave_a_stored_table_behind_the_registry(site):
+    with pytest.raises(SpecError, match="bronze_entity"):
+        site.run(tables=("bronze_exptl",))
+
+
 def test_tags_and_tables_may_have_names_that_sql_would_misread(site):
     site.put("1ODD", packed("data_x _m.U[1][1] 0.125 _m.it's a _m.raw b _m.position c _m.status d"))
     tags = {"_m.U[1][1]": "decimal(3,2)"} | dict.fromkeys(["_m.it's", "_m.raw", "_m.position", "_m.status"], "string")

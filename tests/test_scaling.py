@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cifhouse.operators.joins import lookup
 from cifhouse.plans.deploy import evolve
-from cifhouse.plans.refresh import refresh
+from cifhouse.plans.refresh import RefreshOptions, refresh
 from cifhouse.queries.index import all_queries
 from cifhouse.runtime.scratch import Scratch, shared_folder
 from cifhouse.sources.dataset import Dataset
@@ -60,6 +60,15 @@ def test_the_jobs_of_a_refresh_do_not_grow_with_its_entries_and_need_no_broadcas
     assert jobs(Dataset(spark, datasets["medium"])) <= jobs(Dataset(spark, datasets["small"]))
 
 
+def test_a_small_refresh_writes_nothing_of_other_entries(spark, datasets):
+    data = Dataset(spark, datasets["medium"])
+    warehouse = data.sandbox("registry", *DEFAULT_SPEC.names)
+    forced = data.table("worklist").selectExpr("experiment_id", "true AS is_forced")
+    batch = refresh(warehouse, forced, data.archive(), RefreshOptions(limit=5)).select("experiment_id")
+    files = spark.read.schema("experiment_id string").option("recursiveFileLookup", True)
+    assert set(files.parquet(warehouse.location).collect()) == set(batch.collect())
+
+
 @pytest.mark.parametrize("query", ["mmcif_shred", "tag_catalog", "strict_cast_check", "null_origin_profile"])
 def test_each_text_is_parsed_once(spark, datasets, query):
     rows = all_queries()[query](spark, datasets["small"])

@@ -95,6 +95,14 @@ def test_compaction_keeps_rows_and_ids_and_frees_the_old_folders(things, rows):
     assert not things.tables()["things"].retirements
 
 
+def test_a_table_with_many_folders_compacts_itself(things, rows, monkeypatch):
+    monkeypatch.setattr("cifhouse.warehouse.tables.MAX_FOLDERS", 4)
+    for name in "cde":
+        things.replace(rows(("100D", "")), {"things": rows(("100D", name))})
+        assert things.tables()["things"].folder_count <= 4
+        assert contents(things) == [("100D", name), ("7E004001", "b")]
+
+
 def test_one_entry_is_read_without_a_full_scan(spark, things, rows):
     things.append({"things": spark.range(300_000).selectExpr("hex(id % 3000) AS experiment_id", "id AS size")})
     for found in things.read_entry("things", "1E3"), things.read_entries("things", rows(("1E3", ""), ("1E3", ""))):
