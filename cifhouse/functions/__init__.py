@@ -1,5 +1,5 @@
 """Scalar functions.
 
-Apart from the mmCIF reader, each takes SQL expressions and returns one, made of Spark's built-in functions.
-They nest by string formatting and fit `selectExpr`, `where`, `expr` and `spark.sql` alike.
+Most take SQL expressions and return one, made of Spark's built-in functions. They nest by string formatting and
+fit `selectExpr`, `where`, `expr` and `spark.sql` alike. Those that take bytes run inside tasks.
 """

@@ -8,6 +8,8 @@ that hold a wanted tag are split into values.
 import re
 from itertools import batched
 
+from cifhouse.functions.texts import unify_line_ends
+
 _ENDS_TOKEN = r"(?=[ \t\n])"
 _BEGAN_TOKEN = r"(?:(?<=[ \t\n].)|(?<=\n;.))"
 _GAP = r"[ \t\n]*+(?:#.*+[ \t\n]*+)*+"
@@ -49,9 +51,7 @@ def read_lists(text: bytes, wanted: frozenset[bytes] | None = None) -> dict[byte
 
     CRLF and CR are read as LF, so no value ever holds a CR.
     """
-    if b"\r" in text:
-        text = text.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
-    text = b"\n%b\n" % text
+    text = b"\n%b\n" % unify_line_ends(text)
     header = _next_token(text, 0)
     if header.lastgroup != "header":
         raise MalformedText("no_header")

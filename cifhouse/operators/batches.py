@@ -1,4 +1,4 @@
-"""Python work on one column of large values, in Arrow batches of a bounded size."""
+"""Python work on large values, such as files, in Arrow batches of a bounded size."""
 
 from collections.abc import Callable, Iterator
 
@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-# A task passes on what it has made once that reaches this size, however well the files were compressed.
+# A task passes on the files and texts that it has made once they reach this size.
 MAX_OUTPUT_BYTES = 16 << 20
 
 
 def map_values(
     rows: DataFrame,
-    column: str,
-    start: Callable[[], Callable[[object], tuple]],
+    inputs: list[str],
+    start: Callable[[], Callable[..., tuple]],
     added: list[StructField],
-    keep_column: bool = True,
+    keep_inputs: bool = False,
 ) -> DataFrame:
-    """Add columns that a Python function computes from each value of `column`.
+    """Swap the `inputs` columns for those that a Python function computes from their values in each row.
 
     `start` runs once in each task and returns that function, so that it can hold a connection.
     """
-    kept = [field for field in rows.schema.fields if keep_column or field.name != column]
+    kept = [field for field in rows.schema.fields if keep_inputs or field.name not in inputs]
     schema = StructType(kept + added)
     kept_names, names = [field.name for field in kept], schema.names
     types = to_arrow_schema(StructType(added)).types
@@ -35,8 +35,8 @@ def map_values(
         function = start()
         for batch in batches:
             results, size = [], 0
-            for end, value in enumerate(batch.column(column), 1):
-                results.append(function(value.as_py()))
+            for end, values in enumerate(zip(*batch.select(inputs).columns, strict=True), 1):
+                results.append(function(*(value.as_py() for value in values)))
                 size += sum(len(part) for part in results[-1] if isinstance(part, bytes))
                 if size >= MAX_OUTPUT_BYTES or end == batch.num_rows:
                     yield output(batch[end - len(results) : end], results)

@@ -46,4 +46,5 @@ def with_registered_hashes(requests: DataFrame, registry: DataFrame) -> DataFram
         "* EXCEPT (has_more_hashes)",
         "has_more_hashes IS TRUE AS has_more_hashes",
         "registered_hashes IS NOT NULL AS is_registered",
+        "if(is_forced, NULL, registered_hashes) AS skipped_hashes",
     )

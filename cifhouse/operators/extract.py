@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from cifhouse.functions.quoting import identifier, literal
 from cifhouse.functions.values import fails_to_convert, typed
 from cifhouse.operators.grouping import latest
-from cifhouse.operators.shred import shred, split_list
+from cifhouse.operators.shred import NO_TEXT, TagGroups, shred, shred_files, split_list
 from cifhouse.spec import Spec, TableSpec
 
 IS_SOUND = "verdict = 'sound'"
@@ -25,8 +25,8 @@ def packed(table: TableSpec) -> str:
     return f"values_for_{table.name}"
 
 
-def shred_tables(documents: DataFrame, tables: Iterable[TableSpec]) -> DataFrame:
-    return shred(documents, {packed(table): table.tags for table in tables})
+def tag_groups(spec: Spec) -> TagGroups:
+    return {packed(table): table.tags for table in spec}
 
 
 def parse(documents: DataFrame, spec: Spec, kept: Iterable[str] | None = None) -> DataFrame:
@@ -34,21 +34,29 @@ def parse(documents: DataFrame, spec: Spec, kept: Iterable[str] | None = None) -
 
     The verdict is `failed` for a null text, else `malformed`, `ragged` for any table of the spec, or `sound`.
     """
+    return _with_verdict(shred(documents, tag_groups(spec)), spec, kept)
+
+
+def parse_files(files: DataFrame, spec: Spec, kept: Iterable[str] | None = None) -> DataFrame:
+    """`parse` for gzipped `file_bytes`, which also gives each file's `file_state`, `text_bytes` and `hash_sum`.
+
+    A file whose hash is in the optional column `skipped_hashes` is left unparsed, like one without a text.
+    """
+    if "skipped_hashes" not in files.columns:
+        files = files.selectExpr("*", "CAST(NULL AS array<string>) AS skipped_hashes")
+    return _with_verdict(shred_files(files, tag_groups(spec)), spec, kept)
+
+
+def _with_verdict(shredded: DataFrame, spec: Spec, kept: Iterable[str] | None) -> DataFrame:
     ragged = ", ".join(f"if({is_ragged(packed(table))}, {literal(table.name)}, NULL)" for table in spec)
     dropped = [packed(table) for table in spec if kept is not None and table.name not in kept]
-    return (
-        shred_tables(documents.selectExpr("*", "cif_text IS NULL AS lacks_text"), spec)
-        .selectExpr("*", f"concat_ws(', ', {ragged}) AS ragged_tables")
-        .selectExpr(
-            f"* EXCEPT ({', '.join(['lacks_text', 'fault', 'ragged_tables', *dropped])})",
-            """CASE WHEN lacks_text THEN 'failed'
-                    WHEN fault IS NOT NULL THEN 'malformed'
-                    WHEN ragged_tables != '' THEN 'ragged'
-                    ELSE 'sound' END AS verdict""",
-            """CASE WHEN lacks_text THEN 'no text'
-                    WHEN fault IS NOT NULL THEN fault
-                    WHEN ragged_tables != '' THEN 'uneven lists for ' || ragged_tables END AS reason""",
-        )
+    return shredded.selectExpr("*", f"concat_ws(', ', {ragged}) AS ragged_tables").selectExpr(
+        f"* EXCEPT ({', '.join(['fault', 'ragged_tables', *dropped])})",
+        f"""CASE WHEN fault = '{NO_TEXT}' THEN 'failed'
+                 WHEN fault IS NOT NULL THEN 'malformed'
+                 WHEN ragged_tables != '' THEN 'ragged'
+                 ELSE 'sound' END AS verdict""",
+        "coalesce(fault, 'uneven lists for ' || nullif(ragged_tables, '')) AS reason",
     )
 
 

@@ -1,4 +1,4 @@
-"""From a table of texts to the values of their tags. Nothing is shuffled.
+"""From a table of texts or files to the values of their tags. Nothing is shuffled.
 
 A tag's values leave Python as one string, joined by a character that none of them can hold. That is several
 times smaller to move, store and shuffle than an array of short strings, and Spark splits only the lists that
@@ -12,43 +12,53 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from cifhouse.functions.mmcif import MalformedText, read_lists
 from cifhouse.operators.batches import map_values
+from cifhouse.operators.files import FILE_FIELDS, open_file
+
+NO_TEXT = "no text"
 
 _SEPARATOR = b"\r"
 _TAG_GROUP = StructType().add("lengths", ArrayType(IntegerType())).add("lists", ArrayType(StringType()))
 _TAG_LIST = StructType().add("tag", StringType()).add("list_length", IntegerType()).add("list", StringType())
 
-Lists = dict[bytes, list[bytes]]
+TagGroups = Mapping[str, Sequence[str]]
 
 
-def shred(documents: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+def shred(documents: DataFrame, groups: TagGroups) -> DataFrame:
     """Swap the column `cif_text` for `fault` and one column for each named group of tags.
 
     Such a column has two arrays with an element per tag: `lengths`, null for an absent tag, and `lists`, for
-    `split_list`. The whole text is checked whatever the groups. `fault` is null unless the text is malformed,
-    and a null or malformed text has no tags.
+    `split_list`. The whole text is checked whatever the groups. `fault` is `NO_TEXT` for a null text and the
+    first fault of a malformed one; neither has any tags.
     """
-    encoded = [[tag.encode() for tag in tags] for tags in groups.values()]
+    read = _group_reader(groups)
+    return map_values(_as_bytes(documents), ["cif_text"], lambda: read, _group_fields(groups))
 
-    def by_group(lists: Lists) -> list[tuple]:
-        return [
-            ([len(lists[tag]) if tag in lists else None for tag in tags], [_joined(lists.get(tag)) for tag in tags])
-            for tags in encoded
-        ]
 
-    wanted = frozenset(tag for tags in encoded for tag in tags)
-    return _read(documents, wanted, by_group, [StructField(name, _TAG_GROUP) for name in groups])
+def shred_files(files: DataFrame, groups: TagGroups) -> DataFrame:
+    """`describe_files` and `shred` in one step, so that no decompressed text has to pass through Spark.
+
+    A file whose hash is in its array `skipped_hashes` is not parsed, and counts as having no text.
+    """
+    read = _group_reader(groups)
+
+    def read_file(content: bytes | None, skipped_hashes: list[str] | None) -> tuple:
+        state, size, hash_sum, text = open_file(content)
+        return state, size, hash_sum, *read(None if hash_sum in (skipped_hashes or ()) else text)
+
+    return map_values(files, ["file_bytes", "skipped_hashes"], lambda: read_file, FILE_FIELDS + _group_fields(groups))
 
 
 def tag_lists(documents: DataFrame) -> DataFrame:
     """One row per tag of each well-formed text: its other columns, `tag`, `list_length` and `tag_values`."""
 
-    def all_tags(lists: Lists) -> list[list]:
-        return [[(tag, len(values), _joined(values)) for tag, values in lists.items()]]
+    def read(text: bytes | None) -> tuple:
+        _, lists = _fault_and_lists(text, None)
+        return ([(tag, len(values), _joined(values)) for tag, values in lists.items()],)
 
     return (
-        _read(documents, None, all_tags, [StructField("found", ArrayType(_TAG_LIST))])
+        map_values(_as_bytes(documents), ["cif_text"], lambda: read, [StructField("found", ArrayType(_TAG_LIST))])
         .selectExpr("*", "inline(found)")
-        .selectExpr("* EXCEPT (fault, found, list)", f"{split_list('list')} AS tag_values")
+        .selectExpr("* EXCEPT (found, list)", f"{split_list('list')} AS tag_values")
     )
 
 
@@ -57,19 +67,32 @@ def split_list(joined: str) -> str:
     return rf"coalesce(split({joined}, '\r'), array())"
 
 
+def _group_fields(groups: TagGroups) -> list[StructField]:
+    return [StructField("fault", StringType()), *(StructField(name, _TAG_GROUP) for name in groups)]
+
+
+def _group_reader(groups: TagGroups) -> Callable[[bytes | None], tuple]:
+    encoded = [[tag.encode() for tag in tags] for tags in groups.values()]
+    wanted = frozenset(tag for tags in encoded for tag in tags)
+
+    def read(text: bytes | None) -> tuple:
+        fault, lists = _fault_and_lists(text, wanted)
+        lengths = {tag: len(values) for tag, values in lists.items()}
+        return fault, *((list(map(lengths.get, tags)), [_joined(lists.get(tag)) for tag in tags]) for tags in encoded)
+
+    return read
+
+
+def _fault_and_lists(text: bytes | None, wanted: frozenset[bytes] | None) -> tuple[str | None, dict]:
+    try:
+        return (NO_TEXT, {}) if text is None else (None, read_lists(text, wanted))
+    except MalformedText as fault:
+        return str(fault), {}
+
+
 def _joined(values: list[bytes] | None) -> bytes | None:
     return _SEPARATOR.join(values) if values else None
 
 
-def _read(
-    documents: DataFrame, wanted: frozenset[bytes] | None, pack: Callable[[Lists], list], fields: list[StructField]
-) -> DataFrame:
-    def read(text: bytes | None) -> tuple:
-        try:
-            return None, *pack({} if text is None else read_lists(text, wanted))
-        except MalformedText as fault:
-            return str(fault), *pack({})
-
-    as_bytes = documents.selectExpr("* EXCEPT (cif_text)", "binary(cif_text) AS cif_text")
-    added = [StructField("fault", StringType()), *fields]
-    return map_values(as_bytes, "cif_text", lambda: read, added, keep_column=False)
+def _as_bytes(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("* EXCEPT (cif_text)", "binary(cif_text) AS cif_text")

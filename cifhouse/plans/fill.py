@@ -10,14 +10,14 @@ from cifhouse.spec import DEFAULT_SPEC, Spec, TableSpec
 from cifhouse.warehouse import PackedRows, Warehouse
 
 
-def fill(warehouse: Warehouse, parsed: DataFrame, spec: Spec, sizes: dict[str, int]) -> None:
-    """Replace entries' rows in every table of the spec, given one stored, sound document for each entry."""
+def table_rows(parsed: DataFrame, spec: Spec, sizes: dict[str, int]) -> dict[str, PackedRows]:
+    """The rows for every table of the spec, stamped with the id that was asked for, not one found in the text."""
 
     def rows_of(table: TableSpec) -> PackedRows:
         size = sizes.get(table.name, 0)
         return PackedRows(parsed, lambda documents: extract.typed_rows(documents, table, "experiment_id"), size)
 
-    warehouse.replace(parsed, {table.name: rows_of(table) for table in spec})
+    return {table.name: rows_of(table) for table in spec}
 
 
 def fill_from_fetches(warehouse: Warehouse, fetches: DataFrame, spec: Spec = DEFAULT_SPEC) -> None:
@@ -28,4 +28,4 @@ def fill_from_fetches(warehouse: Warehouse, fetches: DataFrame, spec: Spec = DEF
         winners, counts = scratch.store_measured(
             extract.latest_sound(extract.parse(texts, spec)), f"{extract.table_sizes(spec)} AS sizes"
         )
-        fill(warehouse, winners, spec, counts.get("sizes", {}))
+        warehouse.replace(winners, table_rows(winners, spec, counts.get("sizes", {})))

@@ -19,15 +19,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.ids import normalize_id
 from cifhouse.functions.quoting import instant
-from cifhouse.operators import extract, registry, worklist
+from cifhouse.functions.texts import content_hash
+from cifhouse.operators import extract, worklist
 from cifhouse.operators.changes import IS_REJECTED, IS_RELOADED, change_status, with_registered_hashes
 from cifhouse.operators.grouping import latest
 from cifhouse.operators.joins import narrow_to
+from cifhouse.operators.registry import load_records, match_counts, upserted_rows
 from cifhouse.plans.deploy import check_spec, evolve
-from cifhouse.plans.fill import fill
+from cifhouse.plans.fill import table_rows
 from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.scratch import Scratch, materialize
 from cifhouse.sources.archive import Archive, open_archive
@@ -93,11 +94,15 @@ def refresh(
         options: How to run.
         batch: Given by a stream. Its batches add to `outcomes` and `rejects`; other runs start them afresh.
     """
-    files = open_archive(warehouse.spark, archive)
+    source = open_archive(warehouse.spark, archive)
     requests = worklist.requests(requested)
     if options.limit is not None:
-        requests = worklist.first_entries(files.present(requests), options.limit)
-    return _run(warehouse, requests.selectExpr("*", "bigint(NULL) AS fetch_id"), files.read, options, batch)
+        requests = worklist.first_entries(source.present(requests), options.limit)
+
+    def parse(wanted: DataFrame) -> DataFrame:
+        return extract.parse_files(source.files(wanted), options.spec, options.filled.names)
+
+    return _run(warehouse, requests.selectExpr("*", "bigint(NULL) AS fetch_id"), parse, options, batch)
 
 
 def refresh_from_fetches(
@@ -115,24 +120,27 @@ def refresh_from_fetches(
     if options.limit is not None:
         requests = worklist.first_entries(requests, options.limit)
 
-    def read_texts(wanted: DataFrame) -> DataFrame:
-        files = texts.selectExpr("fetch_id", "'ok' AS file_state", "cif_text")
-        return narrow_to(files, wanted, "fetch_id").join(wanted, "fetch_id")
+    def parse(wanted: DataFrame) -> DataFrame:
+        found = narrow_to(texts.select("fetch_id", "cif_text"), wanted, "fetch_id").join(wanted, "fetch_id")
+        hashed = found.selectExpr("*", "'ok' AS file_state", f"{content_hash('cif_text')} AS hash_sum")
+        unskipped = "if(array_contains(skipped_hashes, hash_sum), NULL, cif_text) AS cif_text"
+        documents = hashed.selectExpr("* EXCEPT (skipped_hashes, cif_text)", unskipped)
+        return extract.parse(documents, options.spec, options.filled.names)
 
-    return _run(warehouse, requests, read_texts, options, None)
+    return _run(warehouse, requests, parse, options, None)
 
 
 def merge_change_log(warehouse: Warehouse) -> None:
     """Upsert the stored change log into the stored registry. A failure leaves the registry as it was."""
     change_log = warehouse.read(CHANGE_LOG)
-    upserted = registry.upserted_rows(warehouse.read(REGISTRY), change_log)
+    upserted = upserted_rows(warehouse.read(REGISTRY), change_log)
     warehouse.replace(change_log, {REGISTRY: upserted.drop("merge_action")})
 
 
 def _run(
     warehouse: Warehouse,
     requests: DataFrame,
-    read_texts: Callable[[DataFrame], DataFrame],
+    parse: Callable[[DataFrame], DataFrame],
     options: RefreshOptions,
     batch: StreamBatch | None,
 ) -> DataFrame:
@@ -142,7 +150,7 @@ def _run(
 
     with Scratch(warehouse.spark, "refresh") as scratch:
         with _timed("Reading, hashing and parsing"):
-            staged, counts = _stage(scratch, requests, read_texts, warehouse.read(REGISTRY), options)
+            staged, counts = _stage(scratch, requests, parse, warehouse.read(REGISTRY), options)
         reloaded = staged.where(IS_RELOADED)
         if options.abort_on_fault:
             faults = staged.where(IS_REJECTED).select("experiment_id", "status", "reason", "worklist_rows")
@@ -164,30 +172,25 @@ def _run(
 def _stage(
     scratch: Scratch,
     requests: DataFrame,
-    read_texts: Callable[[DataFrame], DataFrame],
-    registered: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    registry: DataFrame,
     options: RefreshOptions,
 ) -> tuple[DataFrame, dict]:
     """One stored row per request with its `status`, `reason` and packed rows, and counts over all of them."""
-    hashed = read_texts(scratch.store(with_registered_hashes(requests, registered))).selectExpr(
-        "* EXCEPT (registered_hashes)",
-        f"{content_hash('cif_text')} AS hash_sum",
+    parsed = parse(scratch.store(with_registered_hashes(requests, registry))).selectExpr(
+        "* EXCEPT (registered_hashes, has_more_hashes)",
         f"{change_status('array_contains(registered_hashes, hash_sum)')} AS status",
-    )
-    unskipped = hashed.selectExpr(
-        "* EXCEPT (cif_text, has_more_hashes)",
         "has_more_hashes AND status = 'changed' AS is_undecided",
-        f"if({IS_RELOADED}, cif_text, NULL) AS cif_text",
     )
     staged, counts = scratch.store_measured(
-        extract.parse(unskipped, options.spec, options.filled.names),
+        parsed,
         f"count_if({extract.IS_SOUND}) AS sound",
         "count_if(is_undecided) AS undecided",
         f"{extract.table_sizes(options.filled)} AS sizes",
     )
     if counts.get("undecided"):
         # Their ids have more hashes than a request carries, so the registry itself has to be asked.
-        decided = registry.match_counts(staged.where("is_undecided"), registered).selectExpr(
+        decided = match_counts(staged.where("is_undecided"), registry).selectExpr(
             "* EXCEPT (match_count, status)", f"{change_status('match_count > 0')} AS status"
         )
         staged = staged.where("NOT is_undecided").unionByName(scratch.store(decided))
@@ -208,8 +211,7 @@ def _refuse(problem: str, offenders: DataFrame) -> None:
 
 
 def _load(warehouse: Warehouse, reloaded: DataFrame, spec: Spec, sizes: dict[str, int], run_ts: datetime) -> None:
-    fill(warehouse, reloaded, spec, sizes)
-    warehouse.overwrite({CHANGE_LOG: registry.load_records(reloaded, run_ts)})
+    warehouse.replace(reloaded, table_rows(reloaded, spec, sizes) | {CHANGE_LOG: load_records(reloaded, run_ts)})
     merge_change_log(warehouse)
 
 

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.ids import entry_of_path, is_archive_file
+from cifhouse.operators.files import describe_files
 from cifhouse.operators.grouping import aggregate
 from cifhouse.operators.registry import match_counts
-from cifhouse.sources.archive import decompress
 
 
 def inventory(files: DataFrame) -> DataFrame:
     """For each folder: its files and bytes, and how many files are stray, unreadable and readable."""
-    described = files.selectExpr(
+    sized = files.selectExpr(
         "folder",
         "modified_ts",
         "length(file_bytes) AS stored_bytes",
@@ -19,15 +18,15 @@ def inventory(files: DataFrame) -> DataFrame:
         "if(is_stray, NULL, file_bytes) AS file_bytes",
     )
     return aggregate(
-        decompress(described),
+        describe_files(sized),
         ["folder"],
         "count(*) AS file_count",
         "sum(stored_bytes) AS stored_bytes",
         "max(modified_ts) AS newest_ts",
         "count_if(is_stray) AS stray_files",
-        "count_if(NOT is_stray AND file_state != 'ok') AS unreadable_files",
+        "count_if(file_state = 'unreadable') AS unreadable_files",
         "count_if(file_state = 'ok') AS readable_files",
-        "coalesce(sum(octet_length(cif_text)), 0) AS text_bytes",
+        "coalesce(sum(text_bytes), 0) AS text_bytes",
     )
 
 
@@ -37,9 +36,7 @@ def drift(files: DataFrame, registry: DataFrame) -> DataFrame:
     Files are hashed where they are read, so only ids and hashes are shuffled.
     """
     placed = files.selectExpr(f"{entry_of_path('file_path')} AS experiment_id", "file_bytes")
-    hashed = decompress(placed.where("experiment_id IS NOT NULL")).selectExpr(
-        "experiment_id", "file_state", f"{content_hash('cif_text')} AS hash_sum"
-    )
+    hashed = describe_files(placed.where("experiment_id IS NOT NULL"))
     last_loads = aggregate(registry, ["experiment_id"], "max(run_ts) AS last_run_ts")
     return (
         match_counts(hashed, registry)

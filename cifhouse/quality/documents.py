@@ -5,15 +5,15 @@ Every function takes fetches: `fetch_id`, a normalized `experiment_id`, `fetched
 
 from pyspark.sql import DataFrame
 
-from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.quoting import literal, literals
 from cifhouse.functions.tags import tag_category, tag_column
+from cifhouse.functions.texts import content_hash
 from cifhouse.functions.values import INAPPLICABLE, UNKNOWN
 from cifhouse.operators import extract
 from cifhouse.operators.differences import row_differences
 from cifhouse.operators.grouping import aggregate
 from cifhouse.operators.ordering import with_previous
-from cifhouse.operators.shred import shred, tag_lists
+from cifhouse.operators.shred import NO_TEXT, shred, tag_lists
 from cifhouse.runtime.scratch import Scratch
 from cifhouse.spec import Spec
 
@@ -24,14 +24,14 @@ SKETCH_BITS = 14
 def syntax_faults(fetches: DataFrame) -> DataFrame:
     """The malformed texts, each with its first `fault`."""
     checked = shred(fetches.select("fetch_id", "experiment_id", "cif_text"), groups={})
-    return checked.where("fault IS NOT NULL")
+    return checked.where(f"fault != '{NO_TEXT}'")
 
 
 def ragged_tables(fetches: DataFrame, spec: Spec) -> DataFrame:
     """Each text and table whose lists differ in length, with those lengths and the tags that fall short."""
     tables = ", ".join(f"{literal(t.name)}, array({literals(t.tags)}), {extract.packed(t)}" for t in spec)
     return (
-        extract.shred_tables(fetches, spec)
+        shred(fetches, extract.tag_groups(spec))
         .selectExpr("fetch_id", "experiment_id", f"stack({len(spec.tables)}, {tables}) AS (table_name, tags, found)")
         .where(extract.is_ragged("found"))
         .selectExpr(

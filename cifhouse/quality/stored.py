@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.quoting import identifier
 from cifhouse.operators import extract
 from cifhouse.operators.differences import row_differences
@@ -64,10 +63,8 @@ def reconcile(archive: Archive, registry: DataFrame, bronze: Tables, spec: Spec)
 
     Gives, for each entry and table, the `missing_rows` and `extra_rows`, judged on the stored columns.
     """
-    texts = archive.read(registry.select("experiment_id").distinct()).selectExpr(
-        "experiment_id", f"{content_hash('cif_text')} AS hash_sum", "cif_text"
-    )
-    parsed = materialize(extract.parse(texts, spec).where(extract.IS_SOUND), "reconcile")
+    files = archive.files(registry.select("experiment_id").distinct())
+    parsed = materialize(extract.parse_files(files, spec).where(extract.IS_SOUND), "reconcile")
 
     both_versions = {}
     for table in spec:

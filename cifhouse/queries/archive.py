@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cifhouse.operators import worklist
 from cifhouse.operators.changes import detect_changes
+from cifhouse.operators.files import describe_files
 from cifhouse.operators.registry import match_counts
 from cifhouse.plans.worklists import seed_from_drift
 from cifhouse.quality.archive import inventory
@@ -45,4 +46,4 @@ def worklist_from_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _listed_hashes(data: Dataset) -> DataFrame:
-    return TableArchive(data.archive()).hashes(worklist.entries(data.table("worklist")))
+    return describe_files(TableArchive(data.archive()).files(worklist.entries(data.table("worklist"))))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cifhouse.analytics.entries import row_counts
 from cifhouse.operators.changes import IS_RELOADED
-from cifhouse.operators.extract import IS_SOUND, parse
+from cifhouse.operators.extract import IS_SOUND, parse_files
 from cifhouse.operators.grouping import aggregate, stacked
 from cifhouse.plans.deploy import deploy
 from cifhouse.plans.refresh import RefreshAborted, RefreshOptions, refresh, refresh_from_fetches
@@ -72,11 +72,11 @@ def refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     next_day = RefreshOptions(run_ts=ARCHIVE_RUN_TS + timedelta(days=1))
     refresh(Warehouse(spark, warehouse.location), data.table("worklist"), archive, next_day)
 
-    skipped = archive.read(outcomes.where("status = 'skipped'").select("experiment_id"))
+    skipped = archive.files(outcomes.where("status = 'skipped'").select("experiment_id"))
     sound = {
         "first": first_log,
         "second": warehouse.read(CHANGE_LOG),
-        "skipped": parse(skipped, DEFAULT_SPEC).where(IS_SOUND),
+        "skipped": parse_files(skipped, DEFAULT_SPEC).where(IS_SOUND),
     }
     entries = aggregate(
         stacked(sound, "experiment_id"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cifhouse.functions import hashing, ids
+from cifhouse.functions import ids, texts
 from cifhouse.operators import registry
 from cifhouse.operators.extract import FETCH_ORDER
 from cifhouse.operators.grouping import aggregate, latest
@@ -103,5 +103,5 @@ def _fetched_versions(data: Dataset) -> DataFrame:
         "fetch_id",
         f"{ids.normalize_id('experiment_id')} AS experiment_id",
         "fetched_ts",
-        f"{hashing.content_hash('cif_text')} AS hash_sum",
+        f"{texts.content_hash('cif_text')} AS hash_sum",
     )

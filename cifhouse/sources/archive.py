@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import zlib
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StringType, StructField
+from pyspark.sql.types import BinaryType, BooleanType, StructField
 
-from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.ids import archive_path
 from cifhouse.operators.batches import map_values
+from cifhouse.operators.files import decompress_files
 from cifhouse.operators.joins import narrow_to
 from cifhouse.runtime.folder import Folder
 from cifhouse.sources.tree import FileTree
@@ -18,10 +18,6 @@ from cifhouse.sources.tree import FileTree
 # Opening files costs far more than their ids weigh, so tasks that do it are sized by a count.
 FILES_PER_TASK = 5_000
 
-_GZIP_FORMAT = zlib.MAX_WBITS | 16
-_FEED_BYTES = 1 << 18
-_TEXT_FIELDS = [StructField("file_state", StringType()), StructField("cif_text", StringType())]
-
 
 class Archive(ABC):
     """Its methods take entries with distinct values of `experiment_id`, and keep their other columns."""
@@ -31,37 +27,31 @@ class Archive(ABC):
         """The entries that have a file. No file is opened."""
 
     @abstractmethod
-    def read(self, entries: DataFrame) -> DataFrame:
-        """Add `file_path`, `file_state` (missing, unreadable or ok) and `cif_text`, null unless ok."""
-
-    def hashes(self, entries: DataFrame) -> DataFrame:
-        """`read`, with `hash_sum` in place of the text."""
-        return self.read(entries).selectExpr("* EXCEPT (cif_text)", f"{content_hash('cif_text')} AS hash_sum")
+    def files(self, entries: DataFrame) -> DataFrame:
+        """Add `file_path` and the compressed `file_bytes`, which are null if there is no such file."""
 
     def land(self, entries: DataFrame, path: str) -> DataFrame:
-        """Keep what `read` gives as Parquet in a new folder, with each text's `text_bytes` and `hash_sum`."""
-        texts = self.read(entries).selectExpr(
-            "*", "bigint(octet_length(cif_text)) AS text_bytes", f"{content_hash('cif_text')} AS hash_sum"
-        )
+        """Keep the entries' decompressed texts, with their states, sizes and hashes, as Parquet in a new folder."""
+        texts = decompress_files(self.files(entries))
         texts.write.parquet(path)
         return entries.sparkSession.read.schema(texts.schema).parquet(path)
 
 
 class TableArchive(Archive):
-    """Files as rows of `file_path` and `file_bytes`. They meet the entries while still compressed."""
+    """Files as rows of `file_path` and `file_bytes`."""
 
-    def __init__(self, files: DataFrame):
-        self._files = files.select("file_path", "file_bytes")
+    def __init__(self, table: DataFrame):
+        self._table = table.select("file_path", "file_bytes")
 
     def present(self, entries: DataFrame) -> DataFrame:
-        return with_file_path(entries).join(self._files, "file_path", "left_semi").drop("file_path")
+        return with_file_path(entries).join(self._table, "file_path", "left_semi").drop("file_path")
 
-    def read(self, entries: DataFrame) -> DataFrame:
+    def files(self, entries: DataFrame) -> DataFrame:
+        # An outer join could not broadcast the entries, and so would shuffle the files however few those are.
         wanted = with_file_path(entries)
-        files = narrow_to(self._files, wanted, "file_path")
-        found = decompress(files.join(wanted, "file_path"))
-        missing = wanted.join(files, "file_path", "left_anti")
-        return found.unionByName(missing.selectExpr("*", "'missing' AS file_state", "NULL AS cif_text"))
+        table = narrow_to(self._table, wanted, "file_path")
+        missing = wanted.join(table, "file_path", "left_anti")
+        return wanted.join(table, "file_path").unionByName(missing, allowMissingColumns=True)
 
 
 class FolderArchive(Archive):
@@ -74,26 +64,26 @@ class FolderArchive(Archive):
         self._root_uri = folder.uri
 
     def present(self, entries: DataFrame) -> DataFrame:
-        root_uri = self._root_uri
-
-        def start():
-            tree = FileTree(root_uri)
-            return lambda path: (tree.holds(path),)
+        checked = self._visit(entries, FileTree.holds, StructField("is_present", BooleanType()))
+        return checked.where("is_present").drop("file_path", "is_present")
 
-        checked = map_values(as_file_tasks(entries), "file_path", start, [StructField("found", BooleanType())])
-        return checked.where("found").drop("file_path", "found")
+    def files(self, entries: DataFrame) -> DataFrame:
+        return self._visit(entries, FileTree.read, StructField("file_bytes", BinaryType()))
 
-    def read(self, entries: DataFrame) -> DataFrame:
-        root_uri = self._root_uri
+    def _visit(self, entries: DataFrame, visit: Callable[[FileTree, str], object], result: StructField) -> DataFrame:
+        """Deal the paths out evenly, however many share one folder, and add what `visit` finds at each."""
+        root_uri, cores = self._root_uri, entries.sparkSession.sparkContext.defaultParallelism
+        paths = with_file_path(entries).repartition(max(cores, entries.count() // FILES_PER_TASK), "file_path")
 
-        def start():
+        def start() -> Callable[[str], tuple]:
             tree = FileTree(root_uri)
-            return lambda path: _state_and_text(tree.read(path)) if tree.holds(path) else ("missing", None)
+            return lambda path: (visit(tree, path),)
 
-        return map_values(as_file_tasks(entries), "file_path", start, _TEXT_FIELDS)
+        return map_values(paths, ["file_path"], start, [result], keep_inputs=True)
 
 
 def open_archive(spark: SparkSession, archive: Archive | DataFrame | str) -> Archive:
+    """An archive from a table of files or from the root of a folder tree."""
     if isinstance(archive, Archive):
         return archive
     return TableArchive(archive) if isinstance(archive, DataFrame) else FolderArchive(spark, archive)
@@ -101,37 +91,3 @@ def open_archive(spark: SparkSession, archive: Archive | DataFrame | str) -> Arc
 
 def with_file_path(entries: DataFrame) -> DataFrame:
     return entries.selectExpr("*", f"{archive_path('experiment_id')} AS file_path")
-
-
-def as_file_tasks(entries: DataFrame) -> DataFrame:
-    """Entries with their paths, dealt out evenly however many share one folder."""
-    tasks = max(entries.sparkSession.sparkContext.defaultParallelism, entries.count() // FILES_PER_TASK)
-    return with_file_path(entries).repartition(tasks, "file_path")
-
-
-def decompress(files: DataFrame) -> DataFrame:
-    """Swap `file_bytes` for `file_state` (unreadable or ok) and `cif_text`."""
-    return map_values(files, "file_bytes", lambda: _state_and_text, _TEXT_FIELDS, keep_column=False)
-
-
-def gunzip_text(content: bytes | None) -> bytes | None:
-    """The UTF-8 text of one or more complete gzip members with right checksums; otherwise nothing at all."""
-    parts, member = [], zlib.decompressobj(_GZIP_FORMAT)
-    try:
-        for start in range(0, len(content or b""), _FEED_BYTES):
-            pending = content[start : start + _FEED_BYTES]
-            while pending:
-                member = zlib.decompressobj(_GZIP_FORMAT) if member.eof else member
-                parts.append(member.decompress(pending))
-                pending = member.unused_data
-        text = b"".join(parts)
-        if not text.isascii():
-            text.decode()
-    except (zlib.error, UnicodeDecodeError):
-        return None
-    return text if member.eof else None
-
-
-def _state_and_text(content: bytes | None) -> tuple[str, bytes | None]:
-    text = gunzip_text(content)
-    return "unreadable" if text is None else "ok", text

@@ -12,10 +12,11 @@ from urllib.request import CacheFTPHandler, build_opener
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField
 
+from cifhouse.functions.texts import gunzip_text
 from cifhouse.operators.batches import map_values
 from cifhouse.runtime.folder import Folder
 from cifhouse.runtime.scratch import materialize
-from cifhouse.sources.archive import gunzip_text, with_file_path
+from cifhouse.sources.archive import with_file_path
 from cifhouse.sources.tree import FileTree
 
 ATTEMPTS = 3
@@ -44,7 +45,9 @@ def mirror_entries(entries: DataFrame, remote_url: str, mirror: str, connections
     """
     mirror_uri = Folder(entries.sparkSession, mirror).uri
     tasks = with_file_path(entries).repartition(connections, "file_path").sortWithinPartitions("file_path")
-    report = map_values(tasks, "file_path", lambda: Downloader(remote_url, mirror_uri).fetch, _RESULT_FIELDS)
+    report = map_values(
+        tasks, ["file_path"], lambda: Downloader(remote_url, mirror_uri).fetch, _RESULT_FIELDS, keep_inputs=True
+    )
     return materialize(report, "downloads")
 
 
@@ -65,7 +68,7 @@ class Downloader:
             return ("missing", None, "no such file") if _means_absent(error) else ("failed", None, str(error))
         if gunzip_text(content) is None:
             return "corrupt", None, "not a complete gzip file of UTF-8 text"
-        if self._mirror.holds(path) and self._mirror.read(path) == content:
+        if self._mirror.read(path) == content:
             return "unchanged", len(content), None
         self._mirror.write(path, content)
         return "fetched", len(content), None

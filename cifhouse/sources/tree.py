@@ -32,7 +32,10 @@ class FileTree:
     def holds(self, path: str | None) -> bool:
         return self.can_hold(path) and self._files.get_file_info(f"{self._root}/{path}").is_file
 
-    def read(self, path: str) -> bytes:
+    def read(self, path: str | None) -> bytes | None:
+        """A file's content, or nothing if there is none. Any other failure is raised, so that the task is retried."""
+        if not self.holds(path):
+            return None
         with self._files.open_input_file(f"{self._root}/{path}") as source:
             return source.read()
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField
 
-from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.ids import normalize_id
+from cifhouse.functions.texts import content_hash
 from cifhouse.operators import extract
 from cifhouse.operators.grouping import latest
 from cifhouse.operators.registry import latest_loads, rows_of
 from cifhouse.plans.deploy import check_spec, evolve
-from cifhouse.plans.fill import fill
+from cifhouse.plans.fill import table_rows
 from cifhouse.plans.refresh import DEFAULT_OPTIONS, RefreshOptions, refresh
 from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.scratch import Scratch
@@ -75,7 +75,7 @@ def _load_newer(warehouse: Warehouse, scratch: Scratch, sound: DataFrame, spec:
         f"{extract.table_sizes(spec)} AS sizes",
     )
     if counts.get("entries"):
-        fill(warehouse, newer, spec, counts["sizes"])
+        warehouse.replace(newer, table_rows(newer, spec, counts["sizes"]))
         records = newer.select("experiment_id", "run_ts", "hash_sum", "fetch_id")
         warehouse.replace(newer, {LOADED_FETCHES: records, REGISTRY: records.drop("fetch_id")})
 

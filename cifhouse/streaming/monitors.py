@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField
 
-from cifhouse.functions.hashing import content_hash
 from cifhouse.functions.ids import normalize_id
+from cifhouse.functions.texts import content_hash
 from cifhouse.functions.values import is_finite, utc_day
 from cifhouse.operators import extract
 from cifhouse.operators.grouping import aggregate, latest

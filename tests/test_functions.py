@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import DataType
 
-from cifhouse.functions import hashing, ids, tags, values
+from cifhouse.functions import ids, tags, texts, values
 from cifhouse.functions.quoting import identifier, instant, literal
 
 
@@ -34,8 +34,8 @@ def evaluate(spark):
         (tags.tag_category, "_plain", "plain"),
         (tags.tag_column, "_a.b.c", "b_c"),
         (tags.tag_column, "_plain", ""),
-        (hashing.content_hash, "é\r\n\r\r\n", hashlib.md5("é\n\n\n".encode()).hexdigest()),
-        (hashing.content_hash, "", hashlib.md5(b"").hexdigest()),
+        (texts.content_hash, "é\r\n\r\r\n", hashlib.md5("é\n\n\n".encode()).hexdigest()),
+        (texts.content_hash, "", hashlib.md5(b"").hexdigest()),
     ],
 )
 def test_string_functions(evaluate, function, given, expected):
@@ -70,6 +70,11 @@ def test_conversions_depend_on_no_session_setting(evaluate, settings, ansi, sql_
     assert {raw: evaluate(values.typed(literal(raw), data_type)) for raw in cases} == cases
 
 
+@pytest.mark.parametrize("text", ["", "é\n", "a\r\r\nb\n\r"])
+def test_tasks_and_spark_agree_on_a_hash(evaluate, text):
+    assert texts.hash_in_task(text.encode()) == evaluate(texts.content_hash(literal(text)))
+
+
 def test_days_are_utc_days(evaluate):
     assert evaluate(values.utc_day(instant(datetime(2024, 3, 1, 0, 5)))) == date(2024, 3, 1)
     assert evaluate(values.utc_day(instant(datetime(1969, 12, 31, 23)))) == date(1969, 12, 31)

@@ -8,9 +8,10 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
+from cifhouse.functions.texts import gunzip_text
 from cifhouse.operators import batches
+from cifhouse.operators.files import decompress_files
 from cifhouse.sources import remote
-from cifhouse.sources.archive import decompress, gunzip_text
 from cifhouse.sources.tree import FileTree, read_tree, write_tree
 
 WHOLE = gzip.compress("data_é".encode())
@@ -24,7 +25,6 @@ LARGE_TEXT = random.Random(1).randbytes(400_000).hex().encode()
         pytest.param(gzip.compress(b""), b"", id="empty text"),
         pytest.param(gzip.compress(b"\xc3") + gzip.compress(b"\xa9"), "é".encode(), id="two members"),
         pytest.param(gzip.compress(LARGE_TEXT) * 2, LARGE_TEXT * 2, id="large members"),
-        pytest.param(None, None, id="null"),
         pytest.param(b"", None, id="empty file"),
         pytest.param(b"<html>", None, id="not gzip"),
         pytest.param(WHOLE[:-1], None, id="cut"),
@@ -40,8 +40,10 @@ def test_a_file_is_read_whole_or_not_at_all(content, text):
 
 def test_rows_stay_aligned_when_output_is_passed_on_in_parts(spark, monkeypatch):
     monkeypatch.setattr(batches, "MAX_OUTPUT_BYTES", 25)
-    files = spark.createDataFrame([(n, gzip.compress(b"x" * n)) for n in range(30)], "n int, file_bytes binary")
-    assert sorted(decompress(files.coalesce(1)).collect()) == [(n, "ok", "x" * n) for n in range(30)]
+    rows = [*((n, gzip.compress(b"x" * n)) for n in range(30)), (30, None)]
+    files = spark.createDataFrame(rows, "n int, file_bytes binary").coalesce(1)
+    opened = sorted(decompress_files(files).select("n", "file_state", "cif_text").collect())
+    assert opened == [*((n, "ok", "x" * n) for n in range(30)), (30, "missing", None)]
 
 
 @pytest.mark.parametrize("path", ["../outside", "/absolute", "a//b", "a/./b", "nul\0", "x" * 300])
