@@ -20,10 +20,10 @@ from cifhouse.runtime.session import create_session
 from cifhouse.sources.dataset import SCHEMAS
 from cifhouse.sources.remote import mirror_entries
 from cifhouse.sources.tree import read_tree
-from cifhouse.spec import DEFAULT_SPEC, Spec
+from cifhouse.spec import DEFAULT_SPEC, Spec, SpecError
 from cifhouse.streaming.feeds import Schedule, watch_folder
 from cifhouse.streaming.loads import load_fetches, serve_requests
-from cifhouse.warehouse import Warehouse
+from cifhouse.warehouse import NoSuchTableError, Warehouse
 from cifhouse.warehouse.schemas import CHANGE_LOG, REGISTRY, WORKLIST
 
 SHOWN_ROWS = 50
@@ -39,6 +39,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except RefreshAborted as aborted:
         print(aborted, file=sys.stderr)
         result, exit_code = aborted.offenders, 1
+    except (SpecError, NoSuchTableError, FileNotFoundError) as mistake:
+        print(mistake, file=sys.stderr)
+        return 2
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -116,28 +119,28 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL query over the warehouse's tables; without one, describe them."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _deployed(spark, args)
     warehouse.register_views()
     return spark.sql(args.statement) if args.statement else listings.describe_columns(warehouse)
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write every table out as plain Parquet."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _deployed(spark, args)
     return listings.summarize_tables(listings.export(warehouse, warehouse.tables(), args.target))
 
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """List what stopped or doubled runs left behind."""
-    warehouse = Warehouse(spark, args.warehouse)
-    tables = warehouse.read_all(warehouse.tables())
-    bronze = {name: tables[name] for name, table in warehouse.tables().items() if table.is_bronze}
-    return audit(tables[REGISTRY], tables.get(CHANGE_LOG, tables[REGISTRY].limit(0)), bronze)
+    warehouse = _deployed(spark, args)
+    tables, registry = warehouse.tables(), warehouse.read(REGISTRY)
+    change_log = warehouse.read(CHANGE_LOG) if CHANGE_LOG in tables else registry.limit(0)
+    return audit(registry, change_log, warehouse.read_all(name for name in tables if tables[name].is_bronze))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite tables without their deleted rows, and print the folders that are no longer used."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _deployed(spark, args)
     warehouse.compact(*(args.tables or warehouse.tables()))
     print(*warehouse.unused_folders(), sep="\n")
 
@@ -147,6 +150,13 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.dataset)
 
 
+def _deployed(spark: SparkSession, args: Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.tables():
+        raise FileNotFoundError(f"There is no warehouse at {warehouse.location}")
+    return warehouse
+
+
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame | str:
     return args.archive or spark.read.parquet(args.archive_table)
 

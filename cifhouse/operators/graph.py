@@ -1,4 +1,4 @@
-"""Connected components and paths to dead ends, by passes whose number grows with the log of path length.
+"""Connected components and paths to dead ends, in passes that shorten chains geometrically.
 
 Each pass is written to the shared folder, so a lost executor costs one pass at most. A node's neighbours are
 only ever aggregated or joined, never gathered, so one node may have any share of the edges.

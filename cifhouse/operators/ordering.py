@@ -11,19 +11,19 @@ from cifhouse.runtime.scratch import checkpoint
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, split_ties: bool = False) -> DataFrame:
     """Sort rows and put their position, from 1 and without gaps, in a new first column.
 
     Each range of the order is sorted and counted on its own, and only those counts leave the executors.
-    Rows that tie are spread by their place in the input, so they should come from a stored table.
+    `split_ties` spreads rows that tie by their place in the input. That is safe only for a plain scan of files,
+    which a retried task reads in the same order.
     """
-    ranges = checkpoint(
-        rows.selectExpr("*", "monotonically_increasing_id() AS input_place")
-        .repartitionByRange(*order, "input_place")
-        .drop("input_place")
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "monotonically_increasing_id() AS slot")
-    )
+    if split_ties:
+        placed = rows.selectExpr("*", "monotonically_increasing_id() AS input_place")
+        rows = placed.repartitionByRange(*order, "input_place").drop("input_place")
+    else:
+        rows = rows.repartitionByRange(*order)
+    ranges = checkpoint(rows.sortWithinPartitions(*order).selectExpr("*", "monotonically_increasing_id() AS slot"))
     range_no, place = f"int(shiftright(slot, {_PLACE_BITS}))", f"slot % {1 << _PLACE_BITS}"
     sizes = dict(ranges.selectExpr(f"{range_no} AS range_no").groupBy("range_no").count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)

@@ -9,6 +9,7 @@ from cifhouse.analytics.entries import row_counts
 from cifhouse.operators.changes import IS_RELOADED
 from cifhouse.operators.extract import IS_SOUND, parse_files
 from cifhouse.operators.grouping import aggregate, stacked
+from cifhouse.operators.joins import narrow_to
 from cifhouse.plans.deploy import deploy
 from cifhouse.plans.refresh import RefreshAborted, RefreshOptions, refresh, refresh_from_fetches
 from cifhouse.plans.worklists import backfill, seed_from_id_file
@@ -113,7 +114,8 @@ def refresh_capped_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_number() OVER (PARTITION BY run_ts ORDER BY experiment_id) AS batch_position",
         f"{IS_RELOADED} AS reloaded",
     )
-    return with_total_rows(batch, warehouse)
+    rows = narrow_to(stacked(warehouse.read_all(DEFAULT_SPEC.names), "experiment_id"), outcomes, "experiment_id")
+    return batch.join(aggregate(rows, ["experiment_id"], "count(*) AS total_rows"), "experiment_id", "left").fillna(0)
 
 
 def refresh_from_texts(spark: SparkSession, data_dir: str) -> DataFrame:

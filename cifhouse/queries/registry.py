@@ -91,7 +91,7 @@ UNION ALL SELECT *, 'kept' FROM registry ANTI JOIN logged USING (experiment_id)"
 def registry_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole registry, latest load first."""
     rows = Dataset(spark, data_dir).table("registry")
-    return number_rows(rows, [F.desc("run_ts"), "experiment_id", "hash_sum"], "list_position")
+    return number_rows(rows, [F.desc("run_ts"), "experiment_id", "hash_sum"], "list_position", split_ties=True)
 
 
 REGISTRY_BY_RECENCY_SQL = """

@@ -3,11 +3,12 @@
 from pyspark.sql import SparkSession
 
 # No result depends on these. They show times in UTC, always split hot join keys, keep a few thousand sketches
-# in memory before sorting, and make plans quicker to build.
+# in memory before sorting, and make the many small plans of a run quicker to build and compile.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,20 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, BooleanType, StructField
+from pyspark.sql.types import BooleanType, StructField
 
 from cifhouse.functions.ids import archive_path
-from cifhouse.operators.batches import map_values
 from cifhouse.operators.files import decompress_files
 from cifhouse.operators.joins import narrow_to
-from cifhouse.runtime.folder import Folder
-from cifhouse.sources.tree import FileTree
-
-# Opening files costs far more than their ids weigh, so tasks that do it are sized by a count.
-FILES_PER_TASK = 5_000
+from cifhouse.sources.tree import FILE_BYTES, FileTree, existing_root, visit_files
 
 
 class Archive(ABC):
@@ -58,28 +52,15 @@ class FolderArchive(Archive):
     """Files below a root. Tasks open just the wanted paths, so the tree is never listed."""
 
     def __init__(self, spark: SparkSession, root: str):
-        folder = Folder(spark, root)
-        if not folder.exists():
-            raise FileNotFoundError(f"There is no archive at {folder.location}")
-        self._root_uri = folder.uri
+        self._root_uri = existing_root(spark, root)
 
     def present(self, entries: DataFrame) -> DataFrame:
-        checked = self._visit(entries, FileTree.holds, StructField("is_present", BooleanType()))
+        is_present = StructField("is_present", BooleanType())
+        checked = visit_files(with_file_path(entries), self._root_uri, FileTree.holds, is_present)
         return checked.where("is_present").drop("file_path", "is_present")
 
     def files(self, entries: DataFrame) -> DataFrame:
-        return self._visit(entries, FileTree.read, StructField("file_bytes", BinaryType()))
-
-    def _visit(self, entries: DataFrame, visit: Callable[[FileTree, str], object], result: StructField) -> DataFrame:
-        """Deal the paths out evenly, however many share one folder, and add what `visit` finds at each."""
-        root_uri, cores = self._root_uri, entries.sparkSession.sparkContext.defaultParallelism
-        paths = with_file_path(entries).repartition(max(cores, entries.count() // FILES_PER_TASK), "file_path")
-
-        def start() -> Callable[[str], tuple]:
-            tree = FileTree(root_uri)
-            return lambda path: (visit(tree, path),)
-
-        return map_values(paths, ["file_path"], start, [result], keep_inputs=True)
+        return visit_files(with_file_path(entries), self._root_uri, FileTree.read, FILE_BYTES)
 
 
 def open_archive(spark: SparkSession, archive: Archive | DataFrame | str) -> Archive:

@@ -7,7 +7,7 @@ import http.client
 import time
 from urllib.error import HTTPError
 from urllib.parse import quote
-from urllib.request import CacheFTPHandler, build_opener
+from urllib.request import CacheFTPHandler, OpenerDirector, build_opener
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField
@@ -41,7 +41,7 @@ def mirror_entries(entries: DataFrame, remote_url: str, mirror: str, connections
         entries: Distinct values of `experiment_id`.
         remote_url: The root of the remote archive, as an `ftp`, `http`, `https` or `file` URL.
         mirror: The root of the local archive.
-        connections: How many tasks download at once. Each keeps its FTP session open between files.
+        connections: How many tasks download at once. Each keeps one FTP session open for a folder's files.
     """
     mirror_uri = Folder(entries.sparkSession, mirror).uri
     tasks = with_file_path(entries).repartition(connections, "file_path").sortWithinPartitions("file_path")
@@ -57,7 +57,7 @@ class Downloader:
     def __init__(self, remote_url: str, mirror_uri: str):
         self._remote_url = remote_url.rstrip("/")
         self._mirror = FileTree(mirror_uri)
-        self._opener = build_opener(CacheFTPHandler)
+        self._opener = _new_opener()
 
     def fetch(self, path: str) -> tuple[str, int | None, str | None]:
         if not (FileTree.can_hold(path) and path.isprintable()):
@@ -81,10 +81,17 @@ class Downloader:
             if attempt == ATTEMPTS or _means_absent(error):
                 raise
         time.sleep(FIRST_PAUSE_SECONDS * 2 ** (attempt - 1))
-        self._opener = build_opener(CacheFTPHandler)
+        self._opener = _new_opener()
         return self._download(url, attempt + 1)
 
 
+def _new_opener() -> OpenerDirector:
+    sessions = CacheFTPHandler()
+    # The cache drops its oldest session on reaching this size, which leaves just the current one.
+    sessions.setMaxConns(2)
+    return build_opener(sessions)
+
+
 def _means_absent(error: BaseException | None) -> bool:
     """Whether the other side said that there is no such file, so that asking again is useless."""
     if isinstance(error, HTTPError):

@@ -5,15 +5,26 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, StructField
 
+from cifhouse.operators.batches import map_values
+from cifhouse.operators.joins import union_all
 from cifhouse.runtime.folder import Folder
+from cifhouse.runtime.scratch import Scratch
 
 MAX_NAME_BYTES = 255
+# Opening files costs far more than their paths weigh, so tasks that do it are sized by a count.
+FILES_PER_TASK = 5_000
+
+FILE_BYTES = StructField("file_bytes", BinaryType())
+_LISTING = pa.schema({"file_path": pa.string(), "is_file": pa.bool_(), "modified_ts": pa.timestamp("us", "UTC")})
 
 
 class FileTree:
@@ -39,6 +50,13 @@ class FileTree:
         with self._files.open_input_file(f"{self._root}/{path}") as source:
             return source.read()
 
+    def children(self, folder: str) -> Iterator[dict]:
+        """The files and folders directly in a folder, as rows of a listing. The root is the empty path."""
+        for found in self._files.get_file_info(fs.FileSelector(posixpath.join(self._root, folder))):
+            if found.type in (fs.FileType.File, fs.FileType.Directory):
+                path = posixpath.join(folder, found.base_name)
+                yield {"file_path": path, "is_file": found.is_file, "modified_ts": found.mtime}
+
     def write(self, path: str, content: bytes) -> None:
         """Write under a draft name first, so that a task that is lost leaves no part of a file behind."""
         if not self.can_hold(path):
@@ -52,6 +70,26 @@ class FileTree:
         self._files.move(draft, target)
 
 
+def existing_root(spark: SparkSession, root: str) -> str:
+    """The URI of a tree that must exist, so that a mistyped root does not pass for an empty tree."""
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no folder {folder.location}")
+    return folder.uri
+
+
+def visit_files(
+    paths: DataFrame, root_uri: str, visit: Callable[[FileTree, str], object], result: StructField
+) -> DataFrame:
+    """Deal each `file_path` out evenly, however many share one folder, and add what `visit` finds there."""
+
+    def start() -> Callable[[str], tuple]:
+        tree = FileTree(root_uri)
+        return lambda path: (visit(tree, path),)
+
+    return map_values(_dealt_out(paths), ["file_path"], start, [result], keep_inputs=True)
+
+
 def write_tree(files: DataFrame, root: str) -> None:
     """Lay a table of `file_path` and `file_bytes` out as files below a root."""
     root_uri = Folder(files.sparkSession, root).uri
@@ -68,12 +106,27 @@ def write_tree(files: DataFrame, root: str) -> None:
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a root as a row of `file_path`, `folder`, `modified_ts` and `file_bytes`."""
-    location = Folder(spark, root).location
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return files.selectExpr(
-        f"substring(path, {len(location) + 2}) AS file_path",
-        "regexp_replace(file_path, '/?[^/]*$', '') AS folder",
-        "modificationTime AS modified_ts",
-        "content AS file_bytes",
-    )
+    """Every file below a root as a row of `file_path`, `folder`, `modified_ts` and `file_bytes`.
+
+    Tasks list the tree level by level. Spark's own file source would gather the whole listing in one place, and
+    it passes over empty files, which here are faults to report.
+    """
+    root_uri, scratch = existing_root(spark, root), Scratch(spark, "listing")
+
+    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = FileTree(root_uri)
+        children = (row for batch in batches for folder in batch["file_path"] for row in tree.children(folder.as_py()))
+        return (pa.RecordBatch.from_pylist(list(rows), _LISTING) for rows in batched(children, FILES_PER_TASK))
+
+    folders, levels = spark.sql("SELECT '' AS file_path"), []
+    while not folders.isEmpty():
+        levels.append(scratch.store(_dealt_out(folders).mapInArrow(list_children, from_arrow_schema(_LISTING))))
+        folders = levels[-1].where("NOT is_file")
+    folder = "regexp_replace(file_path, '/?[^/]*$', '') AS folder"
+    files = union_all(levels).where("is_file").selectExpr("file_path", folder, "modified_ts")
+    return visit_files(files, root_uri, FileTree.read, FILE_BYTES)
+
+
+def _dealt_out(paths: DataFrame) -> DataFrame:
+    tasks = max(paths.sparkSession.sparkContext.defaultParallelism, paths.count() // FILES_PER_TASK)
+    return paths.repartition(tasks, "file_path")

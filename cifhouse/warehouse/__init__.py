@@ -1,7 +1,7 @@
 """The stored tables: Parquet folders under one root, written once and never changed."""
 
-from cifhouse.warehouse.catalog import ConcurrentWriteError
+from cifhouse.warehouse.catalog import ConcurrentWriteError, NoSuchTableError
 from cifhouse.warehouse.layout import PackedRows
 from cifhouse.warehouse.tables import StreamBatch, Warehouse
 
-__all__ = ["ConcurrentWriteError", "PackedRows", "StreamBatch", "Warehouse"]
+__all__ = ["ConcurrentWriteError", "NoSuchTableError", "PackedRows", "StreamBatch", "Warehouse"]

@@ -23,6 +23,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed the warehouse during this write. A warehouse has one writer at a time."""
 
 
+class NoSuchTableError(LookupError):
+    """A table was used that has been neither defined nor adopted."""
+
+
 @dataclass
 class Table:
     """What is known of one table.
@@ -61,7 +65,7 @@ class Contents:
 
     def __getitem__(self, name: str) -> Table:
         if name not in self.tables:
-            raise LookupError(f"The warehouse has no table {name}")
+            raise NoSuchTableError(f"The warehouse has no table {name}")
         return self.tables[name]
 
     def define(self, tables: Mapping[str, list[StructField]]) -> dict[str, list[StructField]]:

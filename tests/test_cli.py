@@ -26,6 +26,7 @@ def test_the_life_of_a_warehouse(spark, run, tmp_path):
     (tmp_path / "ids.txt").write_text("100d\n402d \n\n1gon\n")
     (tmp_path / "spec.json").write_text(json.dumps({"atoms": {"_atom_site.label_atom_id": "string"}}))
 
+    run("sql", home, exit_code=2)
     assert "bronze_exptl" in run("deploy", home)
     run("seed", home, "--id-file", tmp_path / "ids.txt")
     assert "|1GON|go/1gon.cif.gz|missing|" in run("fetch", home, "--remote", remote, "--mirror", mirror)

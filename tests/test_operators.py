@@ -118,7 +118,8 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(spark, monkeypatch, key
 def test_positions_have_no_gaps_across_ranges_ties_and_nulls(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = [None] * 5 + ["tie"] * 400 + ["10", "9", "Z", "a", "é", chr(0x1F600), chr(0xFF21)] + shuffled_names(500)
-    numbered = number_rows(spark.createDataFrame([(v,) for v in values], "v string"), [F.desc("v")], "position")
+    rows = spark.createDataFrame([(value,) for value in values], "v string")
+    numbered = number_rows(rows, [F.desc("v")], "position", split_ties=True)
     expected = sorted(filter(None, values), reverse=True) + [None] * 5
     assert numbered.collect() == list(enumerate(expected, 1))
     assert numbered.where("v = 'tie'").select(F.spark_partition_id()).distinct().count() > 2

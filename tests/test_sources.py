@@ -4,6 +4,7 @@ import ftplib
 import gzip
 import io
 import random
+from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -57,7 +58,8 @@ def test_no_path_leads_out_of_a_tree(tmp_path, path):
 
 
 def test_a_tree_reads_back_as_it_was_written(spark, tmp_path):
-    files = [("ab/1abc.cif.gz", "ab", WHOLE), ("é d/[x] 100%.txt", "é d", b"stray"), ("top", "", b"x")]
+    files = [("ab/1abc.cif.gz", "ab", WHOLE), ("é d/[x] 100%.txt", "é d", b"stray")]
+    files += [("top", "", b"x"), ("a/b/empty", "a/b", b"")]
     root = str(tmp_path / "a tree")
     write_tree(spark.createDataFrame(files, "file_path string, folder string, file_bytes binary"), root)
     assert sorted(read_tree(spark, root).drop("modified_ts").collect()) == sorted(files)
@@ -76,6 +78,20 @@ def test_a_bad_download_never_displaces_a_good_copy(spark, tmp_path):
     assert (mirror.read("su/1sub.cif.gz"), mirror.read("sp/1spoilt.cif.gz")) == (newer, WHOLE)
 
 
+def test_one_ftp_session_serves_the_files_of_a_folder(tmp_path, monkeypatch):
+    def transfer(command: str):
+        if command not in ("RETR 1abc.cif.gz", "RETR 2abc.cif.gz"):
+            raise ftplib.error_perm("550 No such file")
+        return Mock(makefile=lambda mode: io.BytesIO(WHOLE)), len(WHOLE)
+
+    session = Mock(ntransfercmd=transfer)
+    monkeypatch.setattr(ftplib, "FTP", lambda: session)
+    monkeypatch.setenv("no_proxy", "*")
+    downloader = remote.Downloader("ftp://192.0.2.1/files", tmp_path.as_uri())
+    states = [downloader.fetch(f"ab/{number}abc.cif.gz")[0] for number in (1, 2, 3)]
+    assert states == ["fetched", "fetched", "missing"] and session.login.call_count == 1
+
+
 def caused_by(cause: Exception) -> URLError:
     error = URLError(f"ftp error: {cause}")
     error.__cause__ = cause

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import pytest
@@ -73,6 +74,23 @@ def test_ids_follow_the_order_of_a_file(spark, things):
     assert [row.size for row in stored] == list(range(1, 51))
 
 
+def test_any_order_of_changes_gives_what_a_list_would_hold(things, rows):
+    rng, expected = random.Random(2), contents(things)
+    for step, change in enumerate(rng.sample(["append", "replace", "delete", "compact", "overwrite"] * 3, 15)):
+        named = rng.sample(["100D", "7E004001", "1AAA", "2AAA"], 2)
+        entries, new = rows(*((entry, "") for entry in named)), [(named[0], f"step {step}")] * 2
+        others = [row for row in expected if row[0] not in named]
+        arguments, expected = {
+            "append": ([{"things": rows(*new)}], expected + new),
+            "replace": ([entries, {"things": rows(*new)}], others + new),
+            "delete": ([entries, ["things"]], others),
+            "compact": (["things"], expected),
+            "overwrite": ([{"things": rows(*new)}], new),
+        }[change]
+        getattr(things, change)(*arguments)
+        assert contents(things) == sorted(expected)
+
+
 def test_changes_never_touch_existing_files(things, rows, tmp_path):
     def files() -> set[tuple[Path, int]]:
         return {(path, path.stat().st_mtime_ns) for path in tmp_path.rglob("*") if path.is_file()}
