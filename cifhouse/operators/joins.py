@@ -19,14 +19,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left")
     """Join rows, among which one key may be very common, to a table with few rows per key.
 
     Adaptive execution splits a hot key over several tasks only if both sides of a join come straight from a
-    shuffle, and a table that was just grouped by the key does not. Joining on the key's hash as well makes
-    that side shuffle anew. It changes no result, and Spark still broadcasts a table that proves small.
+    shuffle and nothing after it relies on its partitioning. Grouping by the key, before or after, prevents that.
+    Joining on the key's hash as well gives the join shuffles of its own. It changes no result, and Spark still
+    broadcasts a table that proves small.
     """
     key_hash = f"xxhash64({', '.join(on)}) AS key_hash"
     joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [*on, "key_hash"], how)
     return joined.drop("key_hash")
 
 
+def same_key(left: str, right: str) -> str:
+    """A join condition that lets adaptive execution split a hot key, in the way of `lookup`."""
+    return f"{left} = {right} AND xxhash64({left}) = xxhash64({right})"
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop most rows whose key is not wanted, and none whose key is, before a join shuffles their large values.
 

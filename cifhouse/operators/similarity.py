@@ -47,7 +47,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     pairs = candidates.distinct()
     for side in "ab":
         named = sets.selectExpr(f"id AS id_{side}", f"key AS key_{side}", f"tokens AS tokens_{side}")
-        pairs = pairs.join(named, f"id_{side}")
+        pairs = lookup(pairs, named, [f"id_{side}"], "inner")
     return (
         pairs.selectExpr(
             "least(key_a, key_b) AS key_a",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cifhouse.functions.quoting import literal
-from cifhouse.operators.joins import lookup, union_all
+from cifhouse.operators.joins import lookup, same_key, union_all
 from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.folder import Folder
 from cifhouse.warehouse import layout
@@ -185,7 +185,8 @@ class Warehouse:
         if table.retirements:
             reader = self.spark.read.schema("retired_id string, retired_by string")
             retired = reader.parquet(*map(self._retirement_path, table.retirements))
-            rows = rows.join(retired, F.expr("experiment_id = retired_id AND load_id < retired_by"), "left_anti")
+            is_retired = f"{same_key('experiment_id', 'retired_id')} AND load_id < retired_by"
+            rows = rows.join(retired, F.expr(is_retired), "left_anti")
         return rows.drop("load_id")
 
     def _change(

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cifhouse.operators.joins import lookup
+from cifhouse.operators.worklist import entries
 from cifhouse.plans.deploy import evolve
 from cifhouse.plans.refresh import RefreshOptions, refresh
 from cifhouse.queries.index import all_queries
 from cifhouse.runtime.scratch import Scratch, shared_folder
+from cifhouse.sources.archive import TableArchive
 from cifhouse.sources.dataset import Dataset
 from cifhouse.spec import DEFAULT_SPEC, Spec
+from tests.support.compare import assert_same_rows
 from tests.support.plans import count_jobs, executed_plan
 
 # Thresholds under which a few megabytes behave as terabytes would.
@@ -50,6 +53,25 @@ def test_a_hot_entry_is_written_by_several_tasks(settings, warehouse, skewed):
     assert warehouse.read("things").select("seq_id").distinct().count() == 150_000
 
 
+def test_a_hot_entry_is_split_where_deleted_rows_are_left_out(settings, warehouse, skewed, tmp_path):
+    settings(AS_IF_LARGE)
+    skewed.withColumnRenamed("size", "seq_id").write.parquet(str(tmp_path / "things"))
+    warehouse.adopt({"things": str(tmp_path / "things")})
+    warehouse.delete(skewed.where("experiment_id = 'A'"), ["things"])
+    totals = warehouse.read("things").groupBy("experiment_id").sum()
+    assert len(totals.collect()) == 5000 and "skew=true" in executed_plan(totals)
+
+
+def test_a_long_worklist_finds_the_same_files_through_its_filter(spark, datasets, monkeypatch):
+    data = Dataset(spark, datasets["medium"])
+    archive, listed = TableArchive(data.archive()), entries(data.table("worklist"))
+    unfiltered = archive.files(listed)
+    monkeypatch.setattr("cifhouse.operators.joins.MIN_FILTERED_KEYS", 0)
+    filtered = archive.files(listed)
+    assert_same_rows(filtered.collect(), unfiltered.collect())
+    assert "word_no" in executed_plan(filtered)
+
+
 def test_the_jobs_of_a_refresh_do_not_grow_with_its_entries_and_need_no_broadcast(spark, settings, datasets):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
