@@ -36,6 +36,7 @@ def positions(poly_seq: DataFrame) -> DataFrame:
 
 
 def monomer_counts(poly_seq: DataFrame) -> DataFrame:
+    """How many `residues` of each monomer every polymer has."""
     return aggregate(positions(poly_seq), [*POLYMER, "mon_id"], "count(*) AS residues")
 
 

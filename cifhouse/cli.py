@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cifhouse.analytics.timings import mean_by_stage
 from cifhouse.operators import worklist
 from cifhouse.plans import listings, worklists
 from cifhouse.plans.deploy import deploy
@@ -24,7 +25,7 @@ from cifhouse.spec import DEFAULT_SPEC, Spec, SpecError
 from cifhouse.streaming.feeds import Schedule, watch_folder
 from cifhouse.streaming.loads import load_fetches, serve_requests
 from cifhouse.warehouse import NoSuchTableError, Warehouse
-from cifhouse.warehouse.schemas import CHANGE_LOG, REGISTRY, WORKLIST
+from cifhouse.warehouse.schemas import CHANGE_LOG, REGISTRY, STAGE_TIMINGS, WORKLIST
 
 SHOWN_ROWS = 50
 
@@ -89,11 +90,15 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
         limit=args.limit,
         abort_on_fault=args.abort_on_fault,
         strict_casts=args.strict_casts,
+        record_timings=True,
     )
     if args.fetches:
         outcomes = refresh_from_fetches(warehouse, spark.read.parquet(args.fetches), options)
     else:
         requested = spark.read.parquet(args.worklist) if args.worklist else warehouse.read(WORKLIST)
+        if args.batch:
+            number, size = args.batch
+            requested = worklist.in_batches(worklist.entries(requested), size).where(f"batch_no = {number}")
         outcomes = refresh(warehouse, requested, _archive(spark, args), options)
     return outcomes.groupBy("status").count()
 
@@ -138,6 +143,11 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return audit(registry, change_log, warehouse.read_all(name for name in tables if tables[name].is_bronze))
 
 
+def _timings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the mean duration of each stage over all refreshes."""
+    return mean_by_stage(Warehouse(spark, args.warehouse).read(STAGE_TIMINGS))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite tables without their deleted rows, and print the folders that are no longer used."""
     warehouse = _deployed(spark, args)
@@ -203,6 +213,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--worklist", help="Parquet to use instead of the stored worklist")
     run.add_argument("--run-ts", type=datetime.fromisoformat, help="the load time, in UTC; defaults to now")
     run.add_argument("--limit", type=int, help="take on at most this many entries")
+    run.add_argument("--batch", type=int, nargs=2, metavar=("N", "SIZE"), help="take on the worklist's Nth batch")
     run.add_argument("--abort-on-fault", action="store_true", help="fail on any faulty entry")
     run.add_argument("--strict-casts", action="store_true", help="fail on any value that does not convert")
 
@@ -218,6 +229,7 @@ def _parser() -> ArgumentParser:
     command(_sql).add_argument("statement", nargs="?")
     command(_export).add_argument("target", help="a folder that holds no export yet")
     command(_audit)
+    command(_timings)
     command(_compact).add_argument("tables", nargs="*")
 
     query = command(_query, warehouse=False)

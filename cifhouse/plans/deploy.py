@@ -25,6 +25,7 @@ def deploy(warehouse: Warehouse, spec: Spec = DEFAULT_SPEC, reset: bool = False)
 
 
 def bronze_tables(spec: Spec) -> dict[str, list[StructField]]:
+    """A spec's tables with their key columns, as `Warehouse.define` takes them."""
     refuse_collisions([*CONTROL_FIELDS, *spec.names], "bronze and control tables")
     return {table.name: BRONZE_KEY_FIELDS + table.fields for table in spec}
 

@@ -10,10 +10,7 @@ replaces their rows again.
 
 from __future__ import annotations
 
-import logging
-import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -29,6 +26,7 @@ from cifhouse.operators.joins import narrow_to
 from cifhouse.operators.registry import load_records, match_counts, upserted_rows
 from cifhouse.plans.deploy import check_spec, evolve
 from cifhouse.plans.fill import table_rows
+from cifhouse.plans.timing import StageTimer
 from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.scratch import Scratch, materialize
 from cifhouse.sources.archive import Archive, open_archive
@@ -36,8 +34,6 @@ from cifhouse.spec import DEFAULT_SPEC, Spec
 from cifhouse.warehouse import StreamBatch, Warehouse
 from cifhouse.warehouse.schemas import CHANGE_LOG, OUTCOMES, REGISTRY, REJECTS, control_tables
 
-log = logging.getLogger(__name__)
-
 OFFENDERS_IN_MESSAGE = 10
 
 
@@ -52,6 +48,7 @@ class RefreshOptions:
         limit: Consider only this many entries: the first by id that have a file.
         abort_on_fault: Fail on a null id or a faulty file, instead of setting it aside.
         strict_casts: Fail on a value that does not convert, instead of loading null.
+        record_timings: Add the durations of the run's stages to the table `stage_timings`.
     """
 
     spec: Spec = DEFAULT_SPEC
@@ -60,6 +57,7 @@ class RefreshOptions:
     limit: int | None = None
     abort_on_fault: bool = False
     strict_casts: bool = False
+    record_timings: bool = False
 
     @property
     def filled(self) -> Spec:
@@ -144,28 +142,29 @@ def _run(
     options: RefreshOptions,
     batch: StreamBatch | None,
 ) -> DataFrame:
-    run_ts = options.run_ts or datetime.now(UTC)
+    """The steps of every refresh. `parse` gives the requests their `file_state`, `hash_sum` and parsed text."""
+    run_ts, timer = options.run_ts or datetime.now(UTC), StageTimer()
     check_spec(warehouse, options.spec, options.filled)
     warehouse.define(control_tables(REGISTRY, CHANGE_LOG, OUTCOMES, REJECTS))
 
     with Scratch(warehouse.spark, "refresh") as scratch:
-        with _timed("Reading, hashing and parsing"):
+        with timer.stage("read_and_parse"):
             staged, counts = _stage(scratch, requests, parse, warehouse.read(REGISTRY), options)
-        reloaded = staged.where(IS_RELOADED)
-        if options.abort_on_fault:
-            faults = staged.where(IS_REJECTED).select("experiment_id", "status", "reason", "worklist_rows")
-            _refuse("faulty entries", faults)
-        if options.strict_casts:
-            failures = extract.conversion_failures(reloaded, options.filled, "experiment_id")
-            _refuse("values that do not convert", failures)
-
+        _enforce_strictness(staged, options)
         evolve(warehouse, options.filled)
         warehouse.truncate(CHANGE_LOG)
-        steps = [lambda: _report(warehouse, staged, run_ts, batch)]
+
+        writes = [lambda: _report(warehouse, staged, run_ts, batch)]
         if counts.get("sound"):
-            steps.append(lambda: _load(warehouse, reloaded, options.filled, counts["sizes"], run_ts))
-        with _timed("Writing the tables and the registry"):
-            run_together(warehouse.spark, *steps)
+            writes.append(lambda: _load(warehouse, staged.where(IS_RELOADED), options.filled, counts["sizes"], run_ts))
+        with timer.stage("write_tables"):
+            run_together(warehouse.spark, *writes)
+
+    if counts.get("sound"):
+        with timer.stage("merge_registry"):
+            merge_change_log(warehouse)
+    if options.record_timings:
+        timer.save(warehouse)
     return warehouse.read(OUTCOMES)
 
 
@@ -205,6 +204,15 @@ def _stage(
     return judged, counts
 
 
+def _enforce_strictness(staged: DataFrame, options: RefreshOptions) -> None:
+    if options.abort_on_fault:
+        faults = staged.where(IS_REJECTED).select("experiment_id", "status", "reason", "worklist_rows")
+        _refuse("faulty entries", faults)
+    if options.strict_casts:
+        failures = extract.conversion_failures(staged.where(IS_RELOADED), options.filled, "experiment_id")
+        _refuse("values that do not convert", failures)
+
+
 def _refuse(problem: str, offenders: DataFrame) -> None:
     if not offenders.isEmpty():
         raise RefreshAborted(problem, materialize(offenders, "offenders"))
@@ -212,7 +220,6 @@ def _refuse(problem: str, offenders: DataFrame) -> None:
 
 def _load(warehouse: Warehouse, reloaded: DataFrame, spec: Spec, sizes: dict[str, int], run_ts: datetime) -> None:
     warehouse.replace(reloaded, table_rows(reloaded, spec, sizes) | {CHANGE_LOG: load_records(reloaded, run_ts)})
-    merge_change_log(warehouse)
 
 
 def _report(warehouse: Warehouse, staged: DataFrame, run_ts: datetime, batch: StreamBatch | None) -> None:
@@ -225,10 +232,3 @@ def _report(warehouse: Warehouse, staged: DataFrame, run_ts: datetime, batch: St
         warehouse.append(reports, batch)
     else:
         warehouse.overwrite(reports)
-
-
-@contextmanager
-def _timed(step: str) -> Iterator[None]:
-    started = time.monotonic()
-    yield
-    log.info("%s took %.1f s", step, time.monotonic() - started)

@@ -71,4 +71,5 @@ def open_archive(spark: SparkSession, archive: Archive | DataFrame | str) -> Arc
 
 
 def with_file_path(entries: DataFrame) -> DataFrame:
+    """Add `file_path`: where each entry's file belongs."""
     return entries.selectExpr("*", f"{archive_path('experiment_id')} AS file_path")

@@ -37,6 +37,8 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """Reads the tables with their declared schemas, and offers them in the forms that the jobs take."""
+
     spark: SparkSession
     location: str
 

@@ -23,6 +23,8 @@ class SpecError(ValueError):
 
 @dataclass(frozen=True)
 class ColumnSpec:
+    """A tag, and the SQL type that its values are converted to."""
+
     tag: str
     sql_type: str
 
@@ -46,6 +48,8 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A table whose nth row for a file has the nth value of each of its tags."""
+
     name: str
     columns: tuple[ColumnSpec, ...]
 
@@ -68,6 +72,8 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Spec:
+    """Tables, in order. Iterating gives each `TableSpec`, and indexing finds one by name."""
+
     tables: tuple[TableSpec, ...]
 
     def __post_init__(self) -> None:

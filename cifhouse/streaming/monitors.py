@@ -40,6 +40,7 @@ def watch_versions(
 
 
 def new_versions(warehouse: Warehouse) -> DataFrame:
+    """The versions that `watch_versions` has found, with their first and last fetch times and their fetches."""
     return _current(warehouse, VERSION_UPDATES, VERSION)
 
 
@@ -65,6 +66,7 @@ def watch_stages(
 
 
 def stage_hours(warehouse: Warehouse) -> DataFrame:
+    """What `watch_stages` has counted so far, by hour and stage."""
     return _current(warehouse, STAGE_HOUR_UPDATES, ["window_start", "stage"])
 
 
@@ -92,6 +94,7 @@ def watch_faults(
 
 
 def daily_faults(warehouse: Warehouse) -> DataFrame:
+    """What `watch_faults` has counted so far: each day's fetches, and how many had each verdict."""
     verdicts = ("failed", "malformed", "ragged", "sound")
     return aggregate(
         warehouse.read(VERDICT_COUNTS),
@@ -106,7 +109,9 @@ def _log_updates(aggregates: DataFrame, warehouse: Warehouse, name: str, schedul
     warehouse.define({name: [*aggregates.schema.fields, StructField("batch_id", LongType())]})
 
     def append_batch(rows: DataFrame, batch: StreamBatch) -> None:
-        warehouse.append({name: rows.selectExpr("*", f"{batch.batch_id} AS batch_id")})
+        # A stream without saved progress counts from nothing, so it discards an earlier stream's rows.
+        write = warehouse.append if batch.batch_id else warehouse.overwrite
+        write({name: rows.selectExpr("*", f"{batch.batch_id} AS batch_id")})
 
     return schedule.start(aggregates, append_batch, "update")
 

@@ -1,7 +1,7 @@
 """The control tables, and the rules by which rows and new columns fit a table's schema."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from cifhouse.functions.quoting import identifier, literal
 from cifhouse.spec import SpecError, refuse_collisions
@@ -11,6 +11,7 @@ REGISTRY = "registry"
 CHANGE_LOG = "change_log"
 OUTCOMES = "outcomes"
 REJECTS = "rejects"
+STAGE_TIMINGS = "stage_timings"
 
 NULL_VIOLATION = "A required column holds a null"
 
@@ -35,10 +36,20 @@ CONTROL_FIELDS = {
     CHANGE_LOG: _LOAD_RECORD,
     OUTCOMES: [*_REQUEST, StructField("hash_sum", StringType())],
     REJECTS: [*_REQUEST, StructField("reason", StringType())],
+    STAGE_TIMINGS: [
+        StructField("timing_id", LongType(), nullable=False),
+        StructField("run_id", LongType(), nullable=False),
+        _ENTRY,
+        StructField("stage", StringType(), nullable=False),
+        StructField("table_name", StringType()),
+        StructField("started_ts", TimestampType(), nullable=False),
+        StructField("elapsed_s", DoubleType()),
+    ],
 }
 
 
 def control_tables(*names: str) -> dict[str, list[StructField]]:
+    """The named control tables, as `Warehouse.define` takes them."""
     return {name: CONTROL_FIELDS[name] for name in names}
 
 

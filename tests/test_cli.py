@@ -34,7 +34,9 @@ def test_the_life_of_a_warehouse(spark, run, tmp_path):
     assert "|new|1|" in run("refresh", home, "--archive", mirror, "--limit", 1, "--run-ts", "2024-02-01")
     assert "|402D|unregistered|" in run("drift", home, "--archive", mirror)
     run("seed", home, "--ids", "100d", "402d")
-    assert "|skipped|1|" in run("refresh", home, "--archive", mirror)
+    assert "|new|1|" in run("refresh", home, "--archive", mirror, "--batch", 2, 1)
+    assert "|skipped|2|" in run("refresh", home, "--archive", mirror)
+    assert "|merge_registry|2|" in run("timings", home)
     assert "|forced|2|" in run("backfill", home, "--archive", mirror, "--spec", tmp_path / "spec.json")
     assert "load_id=" in run("compact", home)
     assert "|402D|O5'|" in run("sql", home, "SELECT * FROM atoms")

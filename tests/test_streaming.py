@@ -32,11 +32,15 @@ class Inbox:
         return watch_folder(self.spark, path, SCHEMAS[table], files_per_batch=1)
 
 
-class FailsAfterAppend(Warehouse):
+class FailsAfterWrite(Warehouse):
     def append(self, *args) -> None:
         super().append(*args)
         raise OSError("lost before the batch was recorded")
 
+    def overwrite(self, *args) -> None:
+        super().overwrite(*args)
+        raise OSError("lost before the batch was recorded")
+
 
 @pytest.fixture
 def inbox(spark, tmp_path) -> Inbox:
@@ -45,7 +49,7 @@ def inbox(spark, tmp_path) -> Inbox:
 
 @pytest.fixture
 def failing(spark, warehouse) -> Warehouse:
-    return FailsAfterAppend(spark, warehouse.location)
+    return FailsAfterWrite(spark, warehouse.location)
 
 
 def test_a_late_or_faulty_fetch_never_overwrites_a_newer_one(inbox, warehouse):
@@ -89,11 +93,12 @@ def test_a_replayed_batch_is_quarantined_and_counted_once(inbox, warehouse, fail
 
 def test_versions_are_remembered_across_a_crash(spark, inbox, warehouse, failing):
     registry = spark.createDataFrame([("9ZZ1", at(0), plain.hash_of(EDITED))], SCHEMAS["registry"])
-    fetches = inbox.deliver("fetched_files", (1, "9zz1", at(50), DOCUMENT), (2, "9zz1", at(51), EDITED))
-    with pytest.raises(StreamingQueryException):
-        monitors.watch_versions(fetches, registry, failing, inbox.schedule).awaitTermination()
-    fetches = inbox.deliver("fetched_files", (3, "9ZZ1", at(1), DOCUMENT.replace("\n", "\r")))
-    monitors.watch_versions(fetches, registry, warehouse, inbox.schedule).awaitTermination()
+    first = [(1, "9zz1", at(50), DOCUMENT), (2, "9zz1", at(51), EDITED)]
+    for rows in first, [(3, "9ZZ1", at(1), DOCUMENT.replace("\n", "\r"))]:
+        fetches = inbox.deliver("fetched_files", *rows)
+        with pytest.raises(StreamingQueryException):
+            monitors.watch_versions(fetches, registry, failing, inbox.schedule).awaitTermination()
+        monitors.watch_versions(fetches, registry, warehouse, inbox.schedule).awaitTermination()
     expected = [("9ZZ1", plain.hash_of(DOCUMENT), at(1), at(50), 2)]
     assert_same_rows(monitors.new_versions(warehouse).collect(), expected)
 
