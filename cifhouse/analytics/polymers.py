@@ -1,8 +1,8 @@
 """Polymer sequences, assembled from `bronze_entity_poly_seq`.
 
 A polymer is one molecule of one entry. Work is keyed by polymer or finer, never by entry or monomer alone,
-and repeated rows are reduced to one per position first. Only jobs that are about whole sequences hold one in
-a row; it is then no longer than the list in the one file that it came from.
+and repeated rows are reduced to one per position first. Only jobs that spell or compare whole sequences hold one
+in a row; it is then no longer than the list in the one file that it came from.
 """
 
 from collections.abc import Mapping
@@ -22,9 +22,12 @@ POLYMER = ["experiment_id", "entity_id"]
 WATER_WEIGHT = 18.015
 # Shorter sequences are equal or alike by chance too often to relate their entries.
 MIN_RELATED_LENGTH = 20
-# Neighbours are looked for in stretches of at most 2^12 positions.
+# A segment has at most 2^12 positions.
 SEGMENT_BITS = 12
 
+_SEGMENT = [*POLYMER, "segment"]
+_ALONG_POLYMER = "PARTITION BY experiment_id, entity_id ORDER BY segment"
+
 # One word per position: `A|B` is either monomer, and `!A` any other than that.
 COMMON_MOTIFS = {"sequon": "ASN !PRO SER|THR", "his_tag": "HIS HIS HIS HIS HIS HIS"}
 
@@ -46,28 +49,42 @@ def sequences(poly_seq: DataFrame) -> DataFrame:
     return aggregate(positions(poly_seq), POLYMER, in_order)
 
 
-def neighbourhoods(poly_seq: DataFrame, width: int) -> DataFrame:
-    """Each position with those that follow it: structs `at_0` to `at_<width - 1>`, null past the chain's end.
+def segments(poly_seq: DataFrame) -> DataFrame:
+    """Polymers cut into segments, each with its `own` positions, so that a chain of any length is spread over tasks.
 
-    A polymer is cut into segments, each of which borrows the first positions after it, so that a chain of any
-    length is spread over tasks.
+    Windows along a polymer then run over a small summary of each segment, never over its positions.
     """
-    segments = aggregate(
-        positions(poly_seq),
-        [*POLYMER, f"shiftright(num, {SEGMENT_BITS}) AS segment"],
-        "sort_array(collect_list(struct(num, mon_id))) AS own",
+    segment = f"shiftright(num, {SEGMENT_BITS}) AS segment"
+    return aggregate(positions(poly_seq), [*POLYMER, segment], "sort_array(collect_list(struct(num, mon_id))) AS own")
+
+
+def fingerprints(poly_seq: DataFrame) -> DataFrame:
+    """Each polymer's `sequence_length`, and a 128-bit `fingerprint` of which monomer stands at which place."""
+    pieces = segments(poly_seq)
+    before = f"sum(array_size(own)) OVER ({_ALONG_POLYMER}) - array_size(own) AS earlier"
+    offsets = pieces.selectExpr(*_SEGMENT, before).where("earlier > 0")
+    placed = (
+        pieces.join(offsets, _SEGMENT, "left")
+        .selectExpr(*POLYMER, "earlier", "posexplode_outer(own.mon_id) AS (step, mon_id)")
+        .selectExpr(*POLYMER, "coalesce(earlier, 0) + step AS place", "mon_id")
     )
-    next_segments = f"""PARTITION BY experiment_id, entity_id ORDER BY segment
-                        ROWS BETWEEN 1 FOLLOWING AND {width} FOLLOWING"""
+    halves = "bit_xor(xxhash64(place, mon_id)), bit_xor(xxhash64(mon_id, place))"
+    return aggregate(placed, POLYMER, "count(*) AS sequence_length", f"concat_ws(' ', {halves}) AS fingerprint")
+
+
+def neighbourhoods(poly_seq: DataFrame, width: int) -> DataFrame:
+    """Each position with those that follow it: structs `at_0` to `at_<width - 1>`, null past the chain's end."""
+    pieces = segments(poly_seq)
+    next_segments = f"{_ALONG_POLYMER} ROWS BETWEEN 1 FOLLOWING AND {width} FOLLOWING"
     borrowed = (
-        segments.selectExpr(*POLYMER, "segment", f"slice(own, 1, {width}) AS head")
-        .selectExpr(*POLYMER, "segment", f"flatten(collect_list(head) OVER ({next_segments})) AS borrowed")
+        pieces.selectExpr(*_SEGMENT, f"slice(own, 1, {width}) AS head")
+        .selectExpr(*_SEGMENT, f"flatten(collect_list(head) OVER ({next_segments})) AS borrowed")
         .where("array_size(borrowed) > 0")
     )
     shifted = ", ".join(f"slice(stretch, {offset + 1}, own_length)" for offset in range(width))
     names = ", ".join(f"at_{offset}" for offset in range(width))
     return (
-        segments.join(borrowed, [*POLYMER, "segment"], "left")
+        pieces.join(borrowed, _SEGMENT, "left")
         .selectExpr(*POLYMER, "array_size(own) AS own_length", "own || coalesce(borrowed, array()) AS stretch")
         .selectExpr(*POLYMER, f"inline(arrays_zip({shifted})) AS ({names})")
     )
@@ -145,11 +162,10 @@ def entry_clusters(poly_seq: DataFrame, min_length: int = MIN_RELATED_LENGTH) ->
     The entries that share a sequence are each linked to the least of them, not to each other, so a very
     common sequence costs one edge per entry.
     """
-    digest = f"CASE WHEN array_size(monomers) >= {min_length} THEN sha2(to_json(monomers), 256) END AS digest"
-    holders = materialize(sequences(poly_seq).selectExpr("experiment_id", digest), "sequences")
-    long_enough = holders.where("digest IS NOT NULL")
-    hubs = aggregate(long_enough, ["digest"], "min(experiment_id) AS hub", "count(*) AS polymers")
-    edges = lookup(long_enough, hubs.where("polymers > 1"), ["digest"], "inner").select("experiment_id", "hub")
+    holders = materialize(fingerprints(poly_seq), "fingerprints")
+    long_enough = holders.where(f"sequence_length >= {min_length}")
+    hubs = aggregate(long_enough, ["fingerprint"], "min(experiment_id) AS hub", "count(*) AS polymers")
+    edges = lookup(long_enough, hubs.where("polymers > 1"), ["fingerprint"], "inner").select("experiment_id", "hub")
     clusters = connected_components(edges).withColumnRenamed("node", "experiment_id")
     return (
         holders.select("experiment_id")
