@@ -1,5 +1,8 @@
+"""Runs the command line, for `python -m cifhouse` and `spark-submit`."""
+
 import sys
 
 from cifhouse.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

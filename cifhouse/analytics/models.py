@@ -80,7 +80,7 @@ def impute_weights(poly_seq: DataFrame, entity: DataFrame) -> DataFrame:
         "approx_percentile(if(data_split = 'train', stated_weight / sequence_length, NULL), 0.5) AS weight",
     )
     result = ["seq_id", "experiment_id", "stated_weight", "data_split"]
-    if typical.get("weight") is None:
+    if typical["weight"] is None:
         return molecules.selectExpr(*result, "double(NULL) AS predicted_weight")
 
     unit = f"{typical['weight']!r}D"
@@ -109,7 +109,7 @@ def cluster_compositions(poly_seq: DataFrame, clusters: int = 5) -> DataFrame:
     """
     scratch = Scratch(poly_seq.sparkSession, "clusters")
     polymers, counts = scratch.store_measured(compositions(poly_seq), "count(*) AS polymers")
-    if counts.get("polymers"):
+    if counts["polymers"]:
         points = _with_share_features(polymers, polymers)
         # The block solver fails when there are fewer distinct points than centres.
         model = KMeans(k=clusters * PIECES_PER_CLUSTER, maxIter=2, solver="row", seed=SEED).fit(points)

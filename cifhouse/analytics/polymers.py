@@ -135,7 +135,7 @@ def frequent_triples(poly_seq: DataFrame, one_in: int = 1000) -> DataFrame:
         "count(*) AS occurrences",
     )
     triples, sums = Scratch(poly_seq.sparkSession, "triples").store_measured(triples, "sum(occurrences) AS total")
-    with_total = triples.selectExpr("*", f"{sums.get('total') or 0}L AS total_occurrences")
+    with_total = triples.selectExpr("*", f"{sums['total'] or 0}L AS total_occurrences")
     return with_total.where(f"occurrences * {one_in} >= total_occurrences")
 
 

@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "count_if(NOT is_settled) AS unsettled",
         )
         nodes = nodes.drop("is_settled")
-        if not counts.get("unsettled"):
+        if not counts["unsettled"]:
             return lookup(nodes, aggregate(nodes, ["component"], "count(*) AS component_size"), ["component"])
         edges = _small_star(_large_star(edges, nodes))
 
@@ -97,8 +97,8 @@ def reachable_ends(edges: DataFrame) -> DataFrame:
             "count_if(is_finished) AS finished",
             "sum(if(is_finished, hops, 0)) AS finished_hops",
         )
-        finished = counts.get("finished"), counts.get("finished_hops")
-        if counts.get("paths") == counts.get("finished") or finished == finished_before:
+        finished = counts["finished"], counts["finished_hops"]
+        if counts["paths"] == counts["finished"] or finished == finished_before:
             ends = paths.where("is_finished").selectExpr("source", "target", "int(hops) AS hops")
             return lookup(ends, sources, ["source"], "right")
         edge_count, finished_before = edge_count or counts["paths"], finished

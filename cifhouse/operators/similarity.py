@@ -40,7 +40,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
     roomy = members.where(f"members <= {CROWDED_BUCKET}")
     candidates = _pairs(roomy, roomy, ["bucket"], threshold)
-    if counts.get("crowded"):
+    if counts["crowded"]:
         crowded = sets.join(members.where(f"members > {CROWDED_BUCKET}"), "id", "left_semi")
         candidates = candidates.unionByName(_pairs_by_rarest_tokens(scratch, crowded, threshold))
 

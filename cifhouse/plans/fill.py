@@ -28,4 +28,4 @@ def fill_from_fetches(warehouse: Warehouse, fetches: DataFrame, spec: Spec = DEF
         winners, counts = scratch.store_measured(
             extract.latest_sound(extract.parse(texts, spec)), f"{extract.table_sizes(spec)} AS sizes"
         )
-        warehouse.replace(winners, table_rows(winners, spec, counts.get("sizes", {})))
+        warehouse.replace(winners, table_rows(winners, spec, counts["sizes"]))

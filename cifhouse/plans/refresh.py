@@ -155,12 +155,12 @@ def _run(
         warehouse.truncate(CHANGE_LOG)
 
         writes = [lambda: _report(warehouse, staged, run_ts, batch)]
-        if counts.get("sound"):
+        if counts["sound"]:
             writes.append(lambda: _load(warehouse, staged.where(IS_RELOADED), options.filled, counts["sizes"], run_ts))
         with timer.stage("write_tables"):
             run_together(warehouse.spark, *writes)
 
-    if counts.get("sound"):
+    if counts["sound"]:
         with timer.stage("merge_registry"):
             merge_change_log(warehouse)
     if options.record_timings:
@@ -187,7 +187,7 @@ def _stage(
         "count_if(is_undecided) AS undecided",
         f"{extract.table_sizes(options.filled)} AS sizes",
     )
-    if counts.get("undecided"):
+    if counts["undecided"]:
         # Their ids have more hashes than a request carries, so the registry itself has to be asked.
         decided = match_counts(staged.where("is_undecided"), registry).selectExpr(
             "* EXCEPT (match_count, status)", f"{change_status('match_count > 0')} AS status"

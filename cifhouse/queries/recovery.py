@@ -24,11 +24,18 @@ class PlannedStop(RuntimeError):
 
 
 class StoppingWarehouse(Warehouse):
-    """Stops its job as soon as bronze rows have been replaced, before anything records that."""
+    """Lets some loads pass, then stops its job right after a write of bronze rows, before the registry has it."""
+
+    def __init__(self, spark: SparkSession, location: str, passing_loads: int = 0):
+        super().__init__(spark, location)
+        self._passing_loads = passing_loads
 
     def replace(self, entries: DataFrame, rows: Rows) -> None:
         super().replace(entries, rows)
-        raise PlannedStop("Stopped for a recovery drill")
+        if REGISTRY not in rows:
+            if not self._passing_loads:
+                raise PlannedStop("Stopped for a recovery drill")
+            self._passing_loads -= 1
 
 
 def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +51,7 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a streaming load between a batch's write and the record of its progress, and resume it."""
+    """Stop a streaming load between its second batch's write and the record of its progress, and resume it."""
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox("bronze_exptl")
     last_seq_id = warehouse.last_seq_id
@@ -54,7 +61,7 @@ def stream_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         load_fetches(fetches, target, schedule, tables=("bronze_exptl",)).awaitTermination()
 
     try:
-        run(StoppingWarehouse(spark, warehouse.location))
+        run(StoppingWarehouse(spark, warehouse.location, passing_loads=1))
     except StreamingQueryException as stopped:
         if PlannedStop.__name__ not in str(stopped):
             raise

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -61,9 +62,17 @@ class Scratch(Folder):
 
     def store_measured(self, rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
         """`store`, together with named aggregates that the same pass computes."""
-        measures = Observation()
-        stored = self.store(rows.observe(measures, *map(F.expr, aggregates)))
-        return stored, measures.get
+        return write_measured(rows, self.store, aggregates)
+
+
+def write_measured(
+    rows: DataFrame, write: Callable[[DataFrame], DataFrame], aggregates: Sequence[str]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Run `write`, which returns the rows as stored, and compute named aggregates in the same pass."""
+    measures = Observation()
+    stored = write(rows.observe(measures, *map(F.expr, aggregates)))
+    # Spark reports nothing for a step that it has optimized away.
+    return stored, measures.get or stored.selectExpr(*aggregates).first().asDict()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -19,7 +19,9 @@ from cifhouse.operators.joins import union_all
 from cifhouse.runtime.folder import Folder
 from cifhouse.runtime.scratch import Scratch
 
+# No file system or object store is expected to hold longer names or paths.
 MAX_NAME_BYTES = 255
+MAX_PATH_BYTES = 1024
 # Opening files costs far more than their paths weigh, so tasks that do it are sized by a count.
 FILES_PER_TASK = 5_000
 
@@ -35,7 +37,9 @@ class FileTree:
 
     @staticmethod
     def can_hold(path: str | None) -> bool:
-        return path is not None and all(
+        if path is None or len(path.encode()) > MAX_PATH_BYTES:
+            return False
+        return all(
             name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= MAX_NAME_BYTES
             for name in path.split("/")
         )

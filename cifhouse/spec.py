@@ -54,8 +54,7 @@ class TableSpec:
     columns: tuple[ColumnSpec, ...]
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name):
-            raise SpecError(f"{self.name!r} is not a valid table name")
+        check_table_name(self.name)
         if not self.columns:
             raise SpecError(f"{self.name} has no tags")
         names = [*RESERVED_COLUMNS, *(column.name for column in self.columns)]
@@ -120,6 +119,12 @@ class Spec:
         return Spec(tuple(TableSpec(name, found) for name, found in columns.items()))
 
 
+def check_table_name(name: str) -> None:
+    """A table's name is also that of its folder and of its view."""
+    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+        raise SpecError(f"{name!r} is not a valid table name")
+
+
 def refuse_collisions(names: Iterable[str], what: str) -> None:
     """Spark resolves names without regard to case, so they must differ in more than that."""
     repeated = [name for name, count in Counter(map(str.lower, names)).items() if count > 1]

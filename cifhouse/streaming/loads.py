@@ -74,7 +74,7 @@ def _load_newer(warehouse: Warehouse, scratch: Scratch, sound: DataFrame, spec:
         "count(*) AS entries",
         f"{extract.table_sizes(spec)} AS sizes",
     )
-    if counts.get("entries"):
+    if counts["entries"]:
         warehouse.replace(newer, table_rows(newer, spec, counts["sizes"]))
         records = newer.select("experiment_id", "run_ts", "hash_sum", "fetch_id")
         warehouse.replace(newer, {LOADED_FETCHES: records, REGISTRY: records.drop("fetch_id")})

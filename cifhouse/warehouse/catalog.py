@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql.types import StructField, StructType
 
 from cifhouse.runtime.folder import Folder
-from cifhouse.spec import SpecError, refuse_collisions
+from cifhouse.spec import SpecError, check_table_name, refuse_collisions
 from cifhouse.warehouse.schemas import BRONZE_KEY_FIELDS, missing_fields
 
 
@@ -47,6 +47,10 @@ class Table:
     retirements: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def has_files(self) -> bool:
+        return bool(self.adopted or self.loads)
+
     @property
     def folder_count(self) -> int:
         return len(self.loads) + len(self.retirements)
@@ -73,6 +77,7 @@ class Contents:
         refuse_collisions(self.tables.keys() | tables.keys(), "tables")
         added = {}
         for name, fields in tables.items():
+            check_table_name(name)
             is_bronze = fields[: len(BRONZE_KEY_FIELDS)] == BRONZE_KEY_FIELDS
             table = self.tables.setdefault(name, Table(StructType(), is_bronze))
             if table.is_bronze != is_bronze:

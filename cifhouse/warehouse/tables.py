@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -20,8 +20,9 @@ from cifhouse.functions.quoting import literal
 from cifhouse.operators.joins import lookup, same_key, union_all
 from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.folder import Folder
+from cifhouse.runtime.scratch import write_measured
 from cifhouse.warehouse import layout
-from cifhouse.warehouse.catalog import Catalog, ConcurrentWriteError, Table
+from cifhouse.warehouse.catalog import Catalog, ConcurrentWriteError, Contents, Table
 from cifhouse.warehouse.layout import PackedRows
 from cifhouse.warehouse.schemas import adopted_fields, columns_by_name
 
@@ -75,13 +76,13 @@ class Warehouse:
         return {name: self._scan(name, contents[name]) for name in names}
 
     def read_entry(self, name: str, experiment_id: str) -> DataFrame:
-        """One entry's rows in a bronze table. Only its bucket is opened, and only its pages are read."""
+        """One entry's rows. In a bronze table only its bucket is opened, and only its pages are read."""
         table, wanted = self._catalog.read()[name], literal(experiment_id)
         buckets = {count: layout.bucket_of(wanted, count) for count in table.loads.values()}
         return self._scan(name, table, buckets).where(f"experiment_id = {wanted}")
 
     def read_entries(self, name: str, entries: DataFrame) -> DataFrame:
-        """The rows of the given entries in a bronze table. Only their buckets are opened."""
+        """The rows of the given entries. In a bronze table only their buckets are opened."""
         table, ids = self._catalog.read()[name], entries.select("experiment_id")
         counts = sorted({1, *table.loads.values()})
         used = ids.selectExpr(*(f"collect_set({layout.bucket_of('experiment_id', n)})" for n in counts)).first()
@@ -155,7 +156,8 @@ class Warehouse:
 
     def compact(self, *names: str) -> None:
         """Rewrite tables as one folder each, without deleted rows, so that reading them needs no join."""
-        self._change(self.read_all(names), clear=True, keep_ids=True)
+        source = self._catalog.read()
+        self._change({name: self._scan(name, source[name]) for name in names}, clear=True, copy_of=source)
 
     def unused_folders(self) -> list[str]:
         """Folders that no table reads any more, for a retention job to remove while nothing else runs."""
@@ -175,7 +177,7 @@ class Warehouse:
             reader = self.spark.read.schema(StructType([*fields, *_FOLDER_FIELDS]))
             paths = [self._load_path(name, load_id) for load_id in table.loads]
             own = reader.option("basePath", f"{self.location}/{name}").parquet(*paths)
-            if buckets:
+            if buckets and table.is_bronze:
                 cases = (f"WHEN '{load_id}' THEN entry_bucket IN ({buckets[n]})" for load_id, n in table.loads.items())
                 own = own.where(f"CASE load_id {' '.join(cases)} END")
             parts.append(own.drop("entry_bucket"))
@@ -194,22 +196,27 @@ class Warehouse:
         rows: Mapping[str, DataFrame | PackedRows | None],
         *,
         clear: bool = False,
-        keep_ids: bool = False,
+        copy_of: Contents | None = None,
         retired: DataFrame | None = None,
         batch: StreamBatch | None = None,
     ) -> None:
-        """Write new folders side by side, then name them all in the catalog at once."""
-        before = self._catalog.read()
+        """Write new folders side by side, then name them all in the catalog at once.
+
+        Rows that are a `copy_of` the stored ones keep their ids.
+        """
+        before = copy_of or self._catalog.read()
         # The number orders the loads; the rest keeps this attempt apart from any that failed.
         load_id = f"{before.writes + 1:010d}-{uuid.uuid4().hex[:12]}"
-        first_id = None if keep_ids else before.last_seq_id + 1
+        first_id = None if copy_of else before.last_seq_id + 1
         writes = {
             name: partial(self._write, name, before[name], new, load_id, first_id)
             for name, new in rows.items()
             if new is not None
         }
         actions = list(writes.values())
-        if retired is not None:
+        if retired is not None and not all("experiment_id" in before[name].schema.names for name in rows):
+            raise ValueError("Only tables with an experiment_id can be changed by entry")
+        if retired is not None and any(before[name].has_files for name in rows):
             ids = retired.selectExpr("experiment_id AS retired_id", f"'{load_id}' AS retired_by")
             actions.append(partial(ids.distinct().write.parquet, self._retirement_path(load_id)))
         loads = dict(zip(writes, run_together(self.spark, *actions), strict=False))
@@ -223,7 +230,7 @@ class Warehouse:
                     raise ConcurrentWriteError(f"Another job wrote while {name} was being written")
                 if clear:
                     table.clear()
-                if retired is not None and (table.adopted or table.loads):
+                if retired is not None and table.has_files:
                     table.retirements.append(load_id)
                 if load := loads.get(name):
                     table.loads[load_id] = load.buckets
@@ -244,10 +251,13 @@ class Warehouse:
         arranged, buckets = layout.by_entry(rows)
         if first_id is not None:
             arranged = layout.with_new_ids(arranged, name, table.schema, first_id)
-        ids = Observation()
-        arranged.observe(ids, F.expr("max(seq_id) AS last")).write.parquet(path, partitionBy="entry_bucket")
-        last_seq_id = ids.get.get("last")
-        return None if last_seq_id is None else _Load(buckets, last_seq_id)
+
+        def write(observed: DataFrame) -> DataFrame:
+            observed.write.parquet(path, partitionBy="entry_bucket")
+            return self.spark.read.schema("seq_id bigint").parquet(path)
+
+        _, ids = write_measured(arranged, write, ["max(seq_id) AS last"])
+        return None if ids["last"] is None else _Load(buckets, ids["last"])
 
     def _load_path(self, name: str, load_id: str) -> str:
         return f"{self.location}/{name}/load_id={load_id}"

@@ -47,7 +47,9 @@ def test_rows_stay_aligned_when_output_is_passed_on_in_parts(spark, monkeypatch)
     assert opened == [*((n, "ok", "x" * n) for n in range(30)), (30, "missing", None)]
 
 
-@pytest.mark.parametrize("path", ["../outside", "/absolute", "a//b", "a/./b", "nul\0", "x" * 300])
+@pytest.mark.parametrize(
+    "path", ["../outside", "/absolute", "a//b", "a/./b", "nul\0", "x" * 300, "x/" * 3000 + "x"], ids=range(7)
+)
 def test_no_path_leads_out_of_a_tree(tmp_path, path):
     (tmp_path / "outside").write_text("private")
     (tmp_path / "tree").mkdir()

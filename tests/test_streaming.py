@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from cifhouse.queries.recovery import StoppingWarehouse
 from cifhouse.sources.dataset import SCHEMAS
 from cifhouse.streaming import loads, monitors
 from cifhouse.streaming.feeds import Schedule, replay, watch_folder
@@ -65,6 +66,23 @@ def test_a_late_or_faulty_fetch_never_overwrites_a_newer_one(inbox, warehouse):
     assert [(row.fetch_id, row.status) for row in warehouse.read("rejects").collect()] == [(7, "ragged")]
 
 
+def test_a_resumed_load_repeats_only_the_batch_in_which_it_stopped(spark, inbox, warehouse):
+    def row_ids() -> list[tuple[str, int]]:
+        return sorted((row.experiment_id, row.seq_id) for row in warehouse.read("bronze_exptl").collect())
+
+    inbox.deliver("fetched_files", (1, "1aaa", at(1), DOCUMENT))
+    fetches = inbox.deliver("fetched_files", (2, "2aaa", at(2), DOCUMENT))
+    stopping = StoppingWarehouse(spark, warehouse.location, passing_loads=1)
+    with pytest.raises(StreamingQueryException, match="PlannedStop"):
+        loads.load_fetches(fetches, stopping, inbox.schedule, tables=("bronze_exptl",)).awaitTermination()
+    finished, unfinished = row_ids()
+    assert warehouse.read("registry").count() == 1
+
+    loads.load_fetches(fetches, warehouse, inbox.schedule, tables=("bronze_exptl",)).awaitTermination()
+    kept, repeated = row_ids()
+    assert kept == finished and repeated > unfinished and warehouse.read("registry").count() == 2
+
+
 def test_a_replayed_batch_of_requests_is_reported_once(spark, inbox, warehouse, failing):
     archive = spark.createDataFrame([("zz/9zz1.cif.gz", packed(DOCUMENT))], "file_path string, file_bytes binary")
     requests = inbox.deliver("worklist", ("9zz1", False), (None, True))

@@ -9,7 +9,7 @@ from cifhouse.plans.refresh import merge_change_log
 from cifhouse.plans.worklists import replace_worklist
 from cifhouse.queries import tables as table_queries
 from cifhouse.sources.dataset import SCHEMAS
-from cifhouse.spec import DEFAULT_SPEC, Spec
+from cifhouse.spec import DEFAULT_SPEC, Spec, SpecError
 from cifhouse.warehouse import ConcurrentWriteError, StreamBatch, Warehouse
 from cifhouse.warehouse.schemas import CONTROL_FIELDS, control_tables, null_violations
 from tests.support import plain
@@ -140,6 +140,22 @@ def test_adopted_data_is_read_in_place_and_later_ids_exceed_its_own(spark, wareh
         warehouse.adopt({"things": str(tmp_path / "old")})
 
 
+def test_control_tables_are_read_and_changed_by_entry_too(spark, warehouse, rows):
+    replace_worklist(warehouse, spark.createDataFrame([("A", True), ("B", None), (None, True)], SCHEMAS["worklist"]))
+    assert warehouse.read_entry("worklist", "A").collect() == [("A", True)]
+    warehouse.delete(rows(("A", "")), ["worklist"])
+    assert set(warehouse.read("worklist").collect()) == {("B", None), (None, True)}
+
+
+def test_changes_that_would_spoil_the_warehouse_are_refused(spark, warehouse, rows):
+    fields = spark.range(0).schema.fields
+    with pytest.raises(SpecError, match="table name"):
+        warehouse.define({"../elsewhere": fields})
+    warehouse.define({"numbers": fields})
+    with pytest.raises(ValueError, match="experiment_id"):
+        warehouse.delete(rows(("A", "")), ["numbers"])
+
+
 def test_a_stream_batch_is_appended_once(things, rows):
     for batch in StreamBatch("one", 0), StreamBatch("one", 0), StreamBatch("other", 0), StreamBatch("one", 1):
         things.append({"things": rows(("1NEW", f"{batch.stream_id} {batch.batch_id}"))}, batch)
