@@ -106,7 +106,7 @@ def refresh(
 def refresh_from_fetches(
     warehouse: Warehouse, fetches: DataFrame, options: RefreshOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """`refresh`, unforced, from each entry's latest text in a table of fetched files.
+    """`refresh`, unforced, from each entry's latest text in a table of fetches with a unique `fetch_id`.
 
     The latest fetch is found from ids and times alone, so that older texts are never parsed.
     """

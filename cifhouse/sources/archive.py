@@ -32,7 +32,7 @@ class Archive(ABC):
 
 
 class TableArchive(Archive):
-    """Files as rows of `file_path` and `file_bytes`."""
+    """Files as rows of a unique `file_path` and its `file_bytes`."""
 
     def __init__(self, table: DataFrame):
         self._table = table.select("file_path", "file_bytes")
