@@ -65,16 +65,21 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in batched(batches, BATCHES_PER_CONTRACTION):
         ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in run])
         names = ends.unique().sort()
-        a, b = pc.index_in(ends, names).to_numpy().reshape(2, -1)
-        root = np.arange(len(names))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = least_reachable(*pc.index_in(ends, names).to_numpy().reshape(2, -1), len(names))
         leaves = np.flatnonzero(root != np.arange(len(names)))
         yield pa.record_batch([names.take(leaves), names.take(root[leaves])], ["node", "parent"])
 
 
+def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: the least node that edges from `a` to `b` connect each of the numbered nodes with."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def reachable_ends(edges: DataFrame) -> DataFrame:
     """For directed edges given as two columns: each `source`, each `target` that it reaches and that no edge
     leaves, and the fewest `hops` between them. A source that reaches none gets one row with nulls.

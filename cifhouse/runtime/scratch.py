@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cifhouse.runtime.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Spark refuses to write a table with more buckets.
+MAX_BUCKETS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,22 +46,36 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.release()
+
+    def release(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write rows once and read them back.
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Write rows once, with the given Parquet options, and read them back.
 
         That cuts their lineage, lets each consumer read only its own columns, and gives the planner their
         true size when it chooses between a broadcast and a shuffle.
         """
         path = self.path(uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def store_bucketed(self, rows: DataFrame, key: str, buckets: int, **options: str) -> DataFrame:
+        """`store`, so that grouping or joining by the key leaves the rows where they are."""
+        name = f"scratch_{uuid.uuid4().hex}"
+        writer = rows.write.options(**options).bucketBy(min(buckets, MAX_BUCKETS), key)
+        writer.saveAsTable(name, format="parquet", path=self.path(name))
+        try:
+            return self.spark.table(name)
+        finally:
+            # The plan keeps the files and their bucketing, so the catalog need not.
+            self.spark.sql(f"DROP TABLE {name}")
+
     def store_measured(self, rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
         """`store`, together with named aggregates that the same pass computes."""
         return write_measured(rows, self.store, aggregates)
