@@ -63,27 +63,24 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     Returns `doc_id`, `change` ("removed" or "added"), and the numbers from 0 of the `section` and the `paragraph`
     in the version that has it. Only trees with differing roots are opened, and in them only differing sections.
 
-    A paragraph that has merely moved is no edit. A document that one table lacks is added or removed as a whole,
-    and so is one without a `doc_id`. Several rows with one id count as one version with all their paragraphs.
+    A paragraph that has merely moved is no edit, and a document that one table lacks is added or removed as a
+    whole. Several rows with one id count as one version with all their paragraphs; rows without one are ignored.
     """
 
-    def only_in(ours: DataFrame, theirs: DataFrame, change: str) -> DataFrame:
-        for children in (
-            ["posexplode(node.sections) AS (section, node)"],
-            ["section", "explode(transform(node.paragraphs, (hash, i) -> struct(hash, node.first + i AS number))) AS node"],
-        ):
-            ours, theirs = (
-                unmatched(one, other).selectExpr("doc_id", *children) for one, other in ((ours, theirs), (theirs, ours))
-            )
-        found = unmatched(ours, theirs)
-        return found.selectExpr("doc_id", f"'{change}' AS change", "section", "node.number AS paragraph")
-
-    def unmatched(nodes: DataFrame, others: DataFrame) -> DataFrame:
-        hashes = others.selectExpr("doc_id AS other_id", "node.hash AS other_hash")
-        return nodes.join(hashes, F.expr("doc_id = other_id AND node.hash = other_hash"), "left_anti")
-
-    old, new = (trees.selectExpr("doc_id", "struct(tree.root AS hash, tree.sections) AS node") for trees in (before, after))
-    return only_in(old, new, "removed").union(only_in(new, old, "added")).distinct()
+    def unmatched(nodes: DataFrame) -> DataFrame:
+        equals = "OVER (PARTITION BY doc_id, hash)"
+        return nodes.selectExpr("*", f"min(change) {equals} = max(change) {equals} AS differs").where("differs")
+
+    old, new = (
+        trees.selectExpr("doc_id", f"'{change}' AS change", "tree.root AS hash", "tree.sections")
+        for trees, change in ((before, "removed"), (after, "added"))
+    )
+    roots = old.union(new).where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "change", "hash"])
+    opened = unmatched(roots).selectExpr("doc_id", "change", "posexplode(sections) AS (section, node)")
+    paragraphs = unmatched(opened.selectExpr("* EXCEPT (node)", "node.*")).selectExpr(
+        "doc_id", "change", "section", "first", "posexplode(paragraphs) AS (place, hash)"
+    )
+    return unmatched(paragraphs).selectExpr("doc_id", "change", "section", "first + place AS paragraph")
 
 
 def _node(level: str, content: Column) -> Column:

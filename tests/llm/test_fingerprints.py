@@ -23,7 +23,7 @@ def plain_root(text: str | None) -> str:
 
 def test_odd_rows(odd_documents):
     printed = with_fingerprints(odd_documents)
-    assert bag(printed, "doc_id", "fingerprint") == Counter((doc_id, plain_root(text)) for doc_id, text, _ in odd_rows())
+    assert bag(printed, "doc_id", "fingerprint") == Counter((i, plain_root(text)) for i, text, _ in odd_rows())
     assert not runs_python(printed)
 
 
@@ -54,9 +54,10 @@ def test_edits_are_located_by_paragraph(spark):
     )
 
 
-def test_only_rows_without_an_id_differ_from_themselves(odd_documents):
+def test_repeated_ids_are_one_version_and_null_ids_none(odd_documents):
     printed = with_fingerprints(odd_documents.where(F.length("text") < 1000))
-    assert set(bag(locate_edits(printed, printed), "doc_id")) == {(None,)}
+    edits = locate_edits(printed, printed.where("doc_id IS NOT NULL AND NOT startswith(text, 'the same id')"))
+    assert bag(edits) == {(1, "removed", 0, 0): 1}
 
 
 def test_an_empty_table(no_documents):
