@@ -66,11 +66,11 @@ def assign_shards(documents: DataFrame, layout: Sequence[Shard], key: str = "doc
     numbered in ranges, so it never has to fit one task, and neither do the rows of one key.
     """
     scratch = Scratch(documents.sparkSession, "shards")
-    placed = documents.select(
-        F.struct("*").alias("document"), F.col(identifier(key)).alias("key"), shard_of(key, layout).alias("shard")
-    )
-    ranged = in_ranges(with_row_ids(placed, scratch), ["shard", "key", "row_id"], scratch)
-    return unwrap(running_totals(ranged, ["shard"], ["key", "row_id"], slot="1"), "document", "shard", "slot")
+    place = F.col(identifier(key)).alias("key"), shard_of(key, layout).alias("shard")
+    rows = with_row_ids(documents.select(F.struct("*").alias("document"), *place), scratch)
+    ranged = in_ranges(rows.drop("document"), ["shard", "key", "row_id"], scratch)
+    slots = running_totals(ranged, ["shard"], ["key", "row_id"], slot="1").select("row_id", "slot")
+    return unwrap(rows.join(slots, "row_id"), "document", "shard", "slot")
 
 
 def write_shards(documents: DataFrame, layout: Sequence[Shard], path: str, key: str = "doc_id") -> None:

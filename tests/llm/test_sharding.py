@@ -14,9 +14,10 @@ def documents(spark):
 
 
 def test_shards_get_rows_in_proportion_to_their_weights(documents):
-    layout = [Shard(0, "x", "a", 1), Shard(5, "x", "a", 3), Shard(2, "x", "b", 2), Shard(3, "y", "a", 4), Shard(4, "z", "a", 0)]
-    counts = dict(documents.groupBy(shard_of("doc_id", layout).alias("shard")).count().collect())
-    assert counts == pytest.approx({shard.number: ROWS * shard.weight / 10 for shard in layout[:4]}, rel=0.05)
+    layout = [Shard(0, "x", "a", 1), Shard(5, "x", "a", 3), Shard(2, "x", "b", 2), Shard(3, "y", "a", 4)]
+    drained = Shard(4, "z", "a", 0)
+    counts = dict(documents.groupBy(shard_of("doc_id", [*layout, drained]).alias("shard")).count().collect())
+    assert counts == pytest.approx({shard.number: ROWS * shard.weight / 10 for shard in layout}, rel=0.05)
 
 
 def test_a_shard_in_a_new_region_takes_rows_only_into_itself(documents):
