@@ -83,8 +83,8 @@ def drop_near_duplicates(
     corpus = BlockedCorpus.store(documents, result, block_bytes)
     with Scratch(documents.sparkSession, "jaccard") as work:
         classes = _classify(corpus, work, shingle_words, threshold, cell_sets)
-        dropped = result.store(classes.where("address != leader.address").selectExpr(blocks.BLOCK_OF_ADDRESS, "address"))
-    return corpus.rewrite(dropped, keep)
+        dropped = classes.where("address != leader.address").selectExpr(blocks.BLOCK_OF_ADDRESS, "address")
+        return corpus.rewrite(result.store(dropped), keep)
 
 
 def _classify(corpus: BlockedCorpus, work: Scratch, width: int, threshold: float, cell_sets: int) -> DataFrame:
@@ -137,8 +137,9 @@ def _candidate_cells(members: DataFrame, sets: DataFrame, threshold: Fraction) -
         "min(n_shingles) AS smallest",
         "max(n_shingles) AS largest",
     )
-    fitting = f"""a.shingle = b.shingle AND a.cell < b.cell AND
-        {threshold.denominator} * least(a.largest, b.largest) >= {threshold.numerator} * greatest(a.smallest, b.smallest)"""
+    fitting = f"""a.shingle = b.shingle AND a.cell < b.cell
+        AND {threshold.denominator} * least(a.largest, b.largest)
+            >= {threshold.numerator} * greatest(a.smallest, b.smallest)"""
     pairs = aggregate(
         postings.alias("a").join(postings.alias("b"), F.expr(fitting)),
         ["a.cell AS low", "b.cell AS high"],

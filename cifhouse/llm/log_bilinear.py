@@ -8,6 +8,7 @@ classes (noise-contrastive estimation: Mnih and Teh, 2012). Scoring does take th
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,11 +79,11 @@ class Network:
 
     def learn(self, symbols: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
         """Update the weights from every token of some texts, in random order."""
-        order = random.permutation(len(symbols))
+        groups = math.ceil(len(symbols) / _GROUP_TOKENS)
         # A few tokens come twice, so that the last group is full.
-        order = np.resize(order, -(-len(order) // _GROUP_TOKENS) * _GROUP_TOKENS)
+        order = np.resize(random.permutation(len(symbols)), groups * _GROUP_TOKENS)
         contexts, classes = self._contexts(symbols, offsets, order), self.class_of[symbols[order]]
-        noise = random.choice(len(self.shares), (len(order) // _GROUP_TOKENS, self.settings.noise_samples), p=self.shares)
+        noise = random.choice(len(self.shares), (groups, self.settings.noise_samples), p=self.shares)
         for first in range(0, len(order), _BATCH_TOKENS):
             last = first + _BATCH_TOKENS
             drawn = noise[first // _GROUP_TOKENS : last // _GROUP_TOKENS]

@@ -45,7 +45,9 @@ def standard_mix(documents: DataFrame, size: Column) -> mixing.Mix:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     documents = read_table(spark, data_dir, "documents")
-    return standard_mix(documents.select("doc_id", "source", word_count("text").alias("size")), F.col("size")).usage()
+    sized = documents.select("doc_id", "source", word_count("text").alias("size"))
+    usage = standard_mix(sized, F.col("size")).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 SOURCE_TARGETS_SQL = f"""
@@ -57,8 +59,9 @@ SOURCE_TARGETS_SQL = f"""
     levels(step, level) AS (
         SELECT 0, 0::DOUBLE
         UNION ALL
-        SELECT step + 1, (SELECT (1.5 * sum(source_size) - sum(if(level * weight > 2 * source_size, 2 * source_size, 0)))
-                                 / sum(if(level * weight > 2 * source_size, 0, weight)) FROM sources)
+        SELECT step + 1,
+               (SELECT (1.5 * sum(source_size) - sum(if(level * weight > 2 * source_size, 2 * source_size, 0)))
+                       / sum(if(level * weight > 2 * source_size, 0, weight)) FROM sources)
         FROM levels WHERE step < (SELECT count(*) FROM sources))
     SELECT doc_id, size, source_size, least(2 * source_size, weight * (SELECT max(level) FROM levels)) AS target
     FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source"""

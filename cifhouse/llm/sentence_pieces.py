@@ -38,8 +38,9 @@ def encode(documents: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES
     model = Path(model_path).read_bytes()
     processor = SentencePieceProcessor(model_proto=model)
     end_of_chunk = processor.get_piece_size()
-    if spanning := [piece for piece in map(processor.id_to_piece, range(end_of_chunk)) if MARKER in piece.lstrip(MARKER)]:
-        raise ValueError(f"Words cannot be segmented one by one, as the model has the piece {spanning[0]!r}")
+    for piece in map(processor.id_to_piece, range(end_of_chunk)):
+        if MARKER in piece.lstrip(MARKER):
+            raise ValueError(f"Words cannot be segmented one by one, as the model has the piece {piece!r}")
     id_type = np.min_scalar_type(end_of_chunk)
     context = documents.sparkSession.sparkContext
     normalizer = context.broadcast(processor)

@@ -129,8 +129,8 @@ def _frequencies(corpus: BlockedCorpus, width: int) -> DataFrame:
     buckets, schema = corpus.buckets, packed_schema("keys", "counts")
 
     def ask(block: pa.Table) -> pa.Table:
-        texts = block["text"]
-        found = np.concatenate([_counters(shingle_sets(texts[rows], width)[0], buckets) for rows in blocks.slices(texts)])
+        sets = (shingle_sets(block["text"][rows], width) for rows in blocks.slices(block["text"]))
+        found = np.concatenate([_counters(shingles, buckets) for shingles, _ in sets])
         found.sort()
         firsts = np.flatnonzero(opens_run(found))
         counts, found = np.diff(firsts, append=len(found)).astype(np.uint32), found[firsts]

@@ -36,7 +36,9 @@ def quantized(vector: str, scale: int) -> Column:
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def build_index(vectors: DataFrame, block_vectors: int = BLOCK_VECTORS, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
+def build_index(
+    vectors: DataFrame, block_vectors: int = BLOCK_VECTORS, shard_vectors: int = SHARD_VECTORS
+) -> DataFrame:
     """Index rows of `vec_id` and an integer `vector`, without a shuffle. The result can be kept as Parquet.
 
     Rows without an id or a vector, or with a null component, take no part. Repeated rows are all indexed, shorter
@@ -74,7 +76,8 @@ def search(
             yield pa.record_batch(found, ["query_id", "query_key", "vec_id", "score"])
 
     scratch = Scratch(index.sparkSession, "search")
-    batches = _packed(_usable(queries).distinct(), batch_queries, lambda ids, rows: _pack(ids=ids, vectors=rows), "batch")
+    distinct = _usable(queries).distinct()
+    batches = _packed(distinct, batch_queries, lambda ids, rows: _pack(ids=ids, vectors=rows), "batch")
     batches, shards = (scratch.store(table, **LARGE_VALUES) for table in (batches, index))
     hits = batches.hint("shuffle_replicate_nl").join(shards).mapInArrow(
         scan, "query_id long, query_key long, vec_id long, score long"
@@ -95,9 +98,8 @@ class Ranking:
         """Take in a shard's hits. Returns how many pairs of a query and a block had to be scored."""
         width = min(self.queries.shape[1], shard["vectors"].shape[1])
         exact = _exact_type(self.queries, shard["vectors"])
-        queries, vectors, maxima, minima = (
-            matrix[:, :width].astype(exact) for matrix in (self.queries, *map(shard.get, ("vectors", "maxima", "minima")))
-        )
+        queries = self.queries[:, :width].astype(exact)
+        vectors, maxima, minima = (shard[name][:, :width].astype(exact) for name in ("vectors", "maxima", "minima"))
         bounds = _as_long(np.maximum(queries, 0) @ maxima.T + np.minimum(queries, 0) @ minima.T)
         order, scored, visited = np.argsort(bounds, axis=1)[:, ::-1], 0, 0
         # Queries step through their own orders in waves that double, and those that reach one block share its product.

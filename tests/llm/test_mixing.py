@@ -18,7 +18,8 @@ def water_filling(sizes: dict, weights: dict, total: float, epochs: float) -> di
     capped = {}
     while True:
         free = {source: weights[source] for source in sizes if source not in capped}
-        shares = {source: (total - sum(capped.values())) * weight / sum(free.values()) for source, weight in free.items()}
+        level = (total - sum(capped.values())) / sum(free.values())
+        shares = {source: level * weight for source, weight in free.items()}
         above = {source: epochs * sizes[source] for source in free if shares[source] > epochs * sizes[source]}
         if not above:
             return capped | shares

@@ -35,7 +35,8 @@ def test_source_targets_match_their_sql(spark, data_dir, sql):
 
 
 def test_sentencepiece_digests_are_those_of_the_library(spark, data_dir, sql):
-    library, expected = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.SENTENCEPIECE_MODEL)), Counter()
+    library = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.SENTENCEPIECE_MODEL))
+    expected = Counter()
     for doc_id, text in sql("SELECT doc_id, text FROM documents"):
         ids = library.encode(text)
         digests = (hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), library.decode(ids)))
@@ -59,7 +60,7 @@ def test_toxic_documents_are_found_among_the_held_out(spark, datasets):
 def test_the_ninth_shard_takes_rows_only_into_itself(spark, data_dir, sql):
     placed = queries.shard_placement(spark, data_dir).collect()
     texts = {doc_id: text.encode() for doc_id, text in sql("SELECT doc_id, text FROM documents")}
-    assert {row.doc_id: row[1:3] for row in placed} == {i: (len(text) + 1, zlib.crc32(text)) for i, text in texts.items()}
+    assert {row[:3] for row in placed} == {(i, len(text) + 1, zlib.crc32(text)) for i, text in texts.items()}
     assert {row.shard for row in placed} == set(range(8))
     assert {row.grown_shard for row in placed if row.grown_shard != row.shard} == {8}
 

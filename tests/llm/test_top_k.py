@@ -14,7 +14,7 @@ def vectors(spark, rows):
 
 def brute_force(rows: list[tuple], queries: list[tuple], k: int) -> Counter:
     def usable(given):
-        return [(i, tuple(vector)) for i, vector in given if i is not None and vector is not None and None not in vector]
+        return [(i, tuple(vector)) for i, vector in given if vector is not None and None not in (i, *vector)]
 
     found = Counter()
     for query_id, query in set(usable(queries)):
