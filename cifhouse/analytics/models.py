@@ -1,16 +1,16 @@
 """MLlib models that fill gaps in the bronze tables and sort polymers into kinds.
 
-Features are aggregated in Spark and stored once. Only vocabularies of a fixed size and fitted parameters
-leave the executors.
+Features are aggregated in Spark and stored once. Every method is a class and every monomer a coordinate of a
+sparse vector. Only their names and the fitted parameters leave the executors.
 """
 
+from functools import partial
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -21,14 +21,16 @@ from cifhouse.analytics.polymers import POLYMER, monomer_counts
 from cifhouse.functions.values import is_finite
 from cifhouse.operators.grouping import aggregate
 from cifhouse.operators.joins import lookup
+from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.scratch import Scratch, materialize
 
 SEED = 7
-# The commonest methods become classes, and the commonest monomers get a coordinate of their own.
-MAX_METHODS = 64
-MAX_MONOMERS = 128
-REWEIGHTING_PASSES = 3
+TREE_DEPTHS = (4, 8, 16)
 PIECES_PER_CLUSTER = 8
+# k-means ends once no centre moves further than this, in shares of a sequence.
+CENTRE_TOLERANCE = 0.002
+# MLlib wants a bound on iterations and vocabularies. With this one a fit ends on its tolerance alone.
+_UNBOUNDED = 2**31 - 1
 
 
 def suggest_methods(entity: DataFrame, exptl: DataFrame) -> DataFrame:
@@ -50,23 +52,39 @@ def suggest_methods(entity: DataFrame, exptl: DataFrame) -> DataFrame:
     entries = materialize(molecules.join(methods, "experiment_id", "left").selectExpr("*", split), "methods")
     result = ["experiment_id", "known_method", "data_split"]
 
-    classes = _commonest(entries.where("data_split = 'train'"), "known_method", MAX_METHODS)
-    if not classes:
+    if entries.where("data_split = 'train'").isEmpty():
         return entries.selectExpr(*result, "string(NULL) AS predicted_method")
-    entries = entries.withColumns({"classes": F.lit(classes), "features": array_to_vector(F.col("counts"))})
-    train = entries.where("data_split = 'train' AND array_contains(classes, known_method)").selectExpr(
-        "features", "double(array_position(classes, known_method) - 1) AS label"
-    )
-    model = DecisionTreeClassifier(maxDepth=4, minInstancesPerNode=3, seed=SEED).fit(train)
-    return model.transform(entries).selectExpr(*result, "classes[int(prediction)] AS predicted_method")
+    entries = entries.withColumn("features", array_to_vector(F.col("counts")))
+    train = entries.where("data_split = 'train'")
+    classes = StringIndexer(inputCol="known_method", outputCol="label").fit(train)
+    train = classes.transform(train)
+    names = IndexToString(inputCol="prediction", outputCol="predicted_method", labels=classes.labels)
+    return names.transform(_tree(_best_depth(train)).fit(train).transform(entries)).select(*result, "predicted_method")
+
+
+def _tree(depth: int) -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=3, impurity="entropy", seed=SEED)
+
+
+def _best_depth(train: DataFrame) -> int:
+    """The least depth that predicts a quarter of the training entries best from the others."""
+    is_trial = F.expr("pmod(hash(experiment_id), 4) = 0")
+    if train.where(~is_trial).isEmpty():
+        return TREE_DEPTHS[0]
+
+    def hits(depth: int) -> int:
+        model = _tree(depth).fit(train.where(~is_trial))
+        return model.transform(train.where(is_trial)).where("prediction = label").count()
+
+    scores = run_together(train.sparkSession, *(partial(hits, depth) for depth in TREE_DEPTHS))
+    return TREE_DEPTHS[scores.index(max(scores))]
 
 
 def impute_weights(poly_seq: DataFrame, entity: DataFrame) -> DataFrame:
     """Predict the weight of every molecule that has a sequence from how often each monomer occurs in it.
 
-    The mean weight of a residue is fitted to the monomers' shares by least absolute deviations, through
-    reweighted least squares, so that wrongly stated weights do not pull the fit. Every fifth `seq_id` is
-    held out as `test`.
+    The logarithm of a residue's mean weight is fitted to the monomers' shares under Huber's loss, so that wrongly
+    stated weights do not pull the fit. Every fifth `seq_id` is held out as `test`.
     """
     stated = entity.selectExpr(
         "seq_id",
@@ -86,18 +104,10 @@ def impute_weights(poly_seq: DataFrame, entity: DataFrame) -> DataFrame:
     unit = f"{typical['weight']!r}D"
     molecules = _with_share_features(molecules, molecules.where("data_split = 'train'"))
     train = molecules.where("data_split = 'train'").selectExpr(
-        "features", f"least(stated_weight / sequence_length / {unit}, 100) AS label"
+        "features", f"ln(stated_weight) - ln(sequence_length) - ln({unit}) AS label"
     )
-    regression = LinearRegression(solver="normal", regParam=1e-6, weightCol="trust")
-    fitted = train.persist().selectExpr("*", "1D AS prediction")
-    try:
-        for _ in range(REWEIGHTING_PASSES):
-            trusted = fitted.selectExpr("features", "label", "1 / greatest(abs(label - prediction), 0.01) AS trust")
-            model = regression.fit(trusted)
-            fitted = model.transform(train)
-    finally:
-        train.unpersist()
-    predicted = f"prediction * {unit} * sequence_length AS predicted_weight"
+    model = LinearRegression(loss="huber", fitIntercept=False, maxIter=_UNBOUNDED).fit(train)
+    predicted = f"exp(prediction) * {unit} * sequence_length AS predicted_weight"
     return model.transform(molecules).selectExpr(*result, predicted)
 
 
@@ -105,14 +115,15 @@ def cluster_compositions(poly_seq: DataFrame, clusters: int = 5) -> DataFrame:
     """Divide polymers by their monomers' shares, and give each its distance from its cluster's mean.
 
     k-means with few centres depends much on its start. So it cuts the polymers into many small pieces instead,
-    which takes few passes, and those are merged.
+    and those are merged.
     """
     scratch = Scratch(poly_seq.sparkSession, "clusters")
     polymers, counts = scratch.store_measured(compositions(poly_seq), "count(*) AS polymers")
     if counts["polymers"]:
         points = _with_share_features(polymers, polymers)
         # The block solver fails when there are fewer distinct points than centres.
-        model = KMeans(k=clusters * PIECES_PER_CLUSTER, maxIter=2, solver="row", seed=SEED).fit(points)
+        pieces = clusters * PIECES_PER_CLUSTER
+        model = KMeans(k=pieces, tol=CENTRE_TOLERANCE, maxIter=_UNBOUNDED, solver="row", seed=SEED).fit(points)
         cluster_of = _merge_pieces(model.clusterCenters(), model.summary.clusterSizes, clusters)
         assigned = model.transform(points).selectExpr(
             *polymers.columns, f"array({', '.join(map(str, cluster_of))})[prediction] AS cluster_id"
@@ -149,18 +160,12 @@ def compositions(poly_seq: DataFrame) -> DataFrame:
 
 
 def _with_share_features(polymers: DataFrame, learned_from: DataFrame) -> DataFrame:
-    """Add `features`: the shares of the monomers that are commonest in `learned_from`, and of all others."""
-    vocabulary = _commonest(learned_from.selectExpr("explode(shares.mon_id) AS mon_id"), "mon_id", MAX_MONOMERS)
-
-    @F.arrow_udf("array<double>")
-    def dense(shares: pa.Array) -> pa.Array:
-        found = shares.flatten()
-        columns = pc.index_in(found.field("mon_id"), pa.array(vocabulary)).fill_null(len(vocabulary))
-        matrix = np.zeros((len(shares), len(vocabulary) + 1))
-        np.add.at(matrix, (shares.value_parent_indices(), columns), found.field("share"))
-        return pa.array(list(matrix), pa.list_(pa.float64()))
-
-    return polymers.withColumn("features", array_to_vector(dense("shares")))
+    """Add `features`: a sparse vector with the share of each monomer that occurs in `learned_from`."""
+    monomers = F.expr("flatten(transform(shares, s -> array_repeat(s.mon_id, int(round(s.share * sequence_length)))))")
+    counter = CountVectorizer(inputCol="monomers", outputCol="counts", vocabSize=_UNBOUNDED)
+    vocabulary = counter.fit(learned_from.select(F.col("shares.mon_id").alias("monomers")))
+    counted = vocabulary.transform(polymers.withColumn("monomers", monomers))
+    return Normalizer(p=1, inputCol="counts", outputCol="features").transform(counted).drop("monomers", "counts")
 
 
 def _merge_pieces(centres: list[np.ndarray], sizes: list[int], clusters: int) -> list[int]:
@@ -191,10 +196,5 @@ def _fill_clusters(polymers: DataFrame, unused: range) -> DataFrame:
     return polymers
 
 
-def _commonest(rows: DataFrame, column: str, limit: int) -> list[str]:
-    ranked = rows.groupBy(column).count().orderBy(F.expr("-count"), column)
-    return [row[column] for row in ranked.take(limit)]
-
-
 def _data_split(label: str, is_held_out: str) -> str:
     return f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN {is_held_out} THEN 'test' ELSE 'train' END AS data_split"

@@ -131,9 +131,45 @@ def test_clusters_are_tight_and_their_distances_exact(result):
 
 
 @pytest.mark.parametrize("chains", [["A", "AA"], ["AB", "BA", "A", "AAB"], ["A", "AA", "B", "C", "D", "E", "F"]])
-def test_every_cluster_is_used_even_if_the_model_cannot_tell_polymers_apart(spark, monkeypatch, chains):
-    monkeypatch.setattr(models, "MAX_MONOMERS", 1)
+def test_every_cluster_is_used_however_few_polymers_there_are(spark, chains):
     rows = [(0, chain, "1", monomer, num, "n") for chain in chains for num, monomer in enumerate(chain)]
     clustered = models.cluster_compositions(spark.createDataFrame(rows, SCHEMAS["bronze_entity_poly_seq"]))
     compositions = {frozenset((m, chain.count(m) / len(chain)) for m in chain) for chain in chains}
     assert {row.cluster_id for row in clustered.collect()} == set(range(min(5, len(compositions))))
+
+
+def test_rare_methods_among_many_are_learned(spark):
+    entries = [(f"E{method}-{copy}", method) for method in range(81) for copy in range(30 if method < 64 else 12)]
+    kinds = [("polymer", None), ("non-polymer", None), ("water", None), ("other", "1.1.1.1")]
+    entity = [
+        (0, entry, "1", None, None, None, enzyme, kind, 1, None)
+        for entry, method in entries
+        for digit, (kind, enzyme) in enumerate(kinds)
+        for _ in range(method // 3**digit % 3 + 1)
+    ]
+    exptl = [(0, entry, entry, f"M{method}") for entry, method in entries]
+    suggested = models.suggest_methods(
+        spark.createDataFrame(entity, SCHEMAS["bronze_entity"]), spark.createDataFrame(exptl, SCHEMAS["bronze_exptl"])
+    )
+    assert suggested.where("predicted_method != known_method").isEmpty()
+
+
+def test_rare_monomers_among_many_have_weights_of_their_own(spark):
+    polymers = list(enumerate(monomer for monomer in range(140) for _ in range(10 if monomer < 128 else 5)))
+    poly_seq = [(0, f"E{number}", "1", f"M{monomer}", num, "n") for number, monomer in polymers for num in range(3)]
+    entity = [
+        (number, f"E{number}", "1", None, 3.0 * (100 + 5 * monomer) + number % 3, None, None, "polymer", 1, None)
+        for number, monomer in polymers
+    ]
+    imputed = models.impute_weights(
+        spark.createDataFrame(poly_seq, SCHEMAS["bronze_entity_poly_seq"]),
+        spark.createDataFrame(entity, SCHEMAS["bronze_entity"]),
+    )
+    assert imputed.where("abs(predicted_weight / stated_weight - 1) > 0.01").isEmpty()
+
+
+def test_polymers_of_different_rare_monomers_fall_into_different_clusters(spark):
+    chains = [[f"M{monomer}" for monomer in range(130)]] * 3 + [["RARE1"], ["RARE2"], ["RARE3"], ["RARE4"]] * 2
+    rows = [(0, f"E{n}", "1", name, num, "n") for n, chain in enumerate(chains) for num, name in enumerate(chain)]
+    clustered = models.cluster_compositions(spark.createDataFrame(rows, SCHEMAS["bronze_entity_poly_seq"]))
+    assert clustered.where("squared_distance > 1e-9").isEmpty()
