@@ -10,16 +10,20 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cifhouse.operators.grouping import aggregate
-from cifhouse.operators.joins import lookup
+from cifhouse.operators.joins import lookup, union_all
 from cifhouse.runtime.scratch import Scratch
 
 # How many Arrow batches of edges a task contracts at a time.
 BATCHES_PER_CONTRACTION = 100
-# How often one pass extends its paths before it stores them.
-STEPS_PER_PASS = 4
+# A path jumps over a node that has at most so many ways onward. At others it waits for the ends that they find.
+JUMPED_WAYS = 16
+
+_PATH = ("source", "target", "hops", "is_finished")
+# A pass that finishes just the paths that were carried into it has found nothing new, and neither would the next.
+_FINISHED = {"finished": "is_finished", "carried": "is_finished AND ways > 0"}
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,9 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). A node whose only edge leads to itself gives no row.
     """
-    scratch = Scratch(edges.sparkSession, "components")
     edges = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    while True:
+    for scratch in _passes(edges.sparkSession, "components"):
         edges = scratch.store(edges.mapInArrow(_contract, edges.schema))
         nodes, counts = scratch.store_measured(
             aggregate(
@@ -47,6 +50,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges, nodes))
 
 
+def _passes(spark: SparkSession, label: str) -> Iterator[Scratch]:
+    """A folder for each pass, which is released once the pass after it is done."""
+    earlier = None
+    while True:
+        scratch = Scratch(spark, label)
+        yield scratch
+        if earlier:
+            earlier.release()
+        earlier = scratch
+
+
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Point every edge at the least neighbour of its lesser end."""
     least = nodes.selectExpr("node AS parent", "component")
@@ -84,52 +98,46 @@ def reachable_ends(edges: DataFrame) -> DataFrame:
     """For directed edges given as two columns: each `source`, each `target` that it reaches and that no edge
     leaves, and the fewest `hops` between them. A source that reaches none gets one row with nulls.
 
-    Paths jump over a node only while it has a single way onward. Chains therefore shrink geometrically, yet
-    unfinished paths never outnumber the edges, as they would in a transitive closure.
+    Each pass doubles the paths along chains. They stop doubling where they have fanned out, so that they never
+    grow into a transitive closure. A source whose paths have all ended is set aside and costs no later pass.
     """
-    scratch = Scratch(edges.sparkSession, "paths")
+    result, settled = Scratch(edges.sparkSession, "ends"), []
     edges = edges.toDF("source", "target").where("source != target")
     sources = edges.select("source").distinct()
     continued = sources.selectExpr("source AS target", "true AS goes_on")
     paths = lookup(edges, continued, ["target"]).selectExpr(
         "source", "target", "1L AS hops", "goes_on IS NULL AS is_finished"
     )
-    edge_count, finished_before = None, None
-    while True:
+    edge_count, carried = None, None
+    for scratch in _passes(edges.sparkSession, "paths"):
+        shortest = aggregate(paths, ["source", "target", "is_finished"], "min(hops) AS hops")
         paths, counts = scratch.store_measured(
-            aggregate(paths, ["source", "target", "is_finished"], "min(hops) AS hops"),
+            lookup(shortest, aggregate(shortest, ["source"], "count_if(NOT is_finished) AS ways"), ["source"]),
             "count(*) AS paths",
-            "count_if(is_finished) AS finished",
-            "sum(if(is_finished, hops, 0)) AS finished_hops",
+            "count_if(ways = 0) AS settled",
+            *(f"count_if({rows}) AS {name}" for name, rows in _FINISHED.items()),
+            *(f"sum(if({rows}, hops, 0)) AS {name}_hops" for name, rows in _FINISHED.items()),
         )
-        finished = counts["finished"], counts["finished_hops"]
-        if counts["paths"] == counts["finished"] or finished == finished_before:
-            ends = paths.where("is_finished").selectExpr("source", "target", "int(hops) AS hops")
+        if counts["paths"] == counts["finished"] or (counts["finished"], counts["finished_hops"]) == carried:
+            ends = union_all([*settled, paths.where("is_finished")]).selectExpr("source", "target", "int(hops) AS hops")
             return lookup(ends, sources, ["source"], "right")
-        edge_count, finished_before = edge_count or counts["paths"], finished
-        paths = _extend(paths).where(f"source != target AND hops <= {edge_count}")
-
-
-def _extend(paths: DataFrame) -> DataFrame:
-    """Continue each unfinished path with the paths that start at its target."""
-    finished = paths.where("is_finished").selectExpr("source", "struct(target, hops, is_finished) AS onward")
-    only_way_or_stay = aggregate(
-        paths.where("NOT is_finished"),
-        ["source"],
-        """struct(if(count(*) = 1, min(target), source) AS target,
-                  if(count(*) = 1, min(hops), 0) AS hops,
-                  false AS is_finished) AS onward""",
+        edge_count, carried = edge_count or counts["paths"], (counts["carried"], counts["carried_hops"])
+        unsettled = paths.where("ways > 0")
+        waits = unsettled.where(f"ways > {JUMPED_WAYS}").selectExpr("source", "source", "0L", "false").distinct()
+        onward = unsettled.where(f"is_finished OR ways <= {JUMPED_WAYS}").select(*_PATH).union(waits)
+        extended = _continued(unsettled, onward)
+        if counts["settled"]:
+            settled.append(result.store(paths.where("ways = 0")))
+            extended = _continued(extended, settled[-1])
+        paths = extended.where(f"source != target AND hops <= {edge_count}")
+
+
+def _continued(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Swap each path for its continuations by the paths that start at its target, if any do."""
+    steps = onward.selectExpr("source AS target", "struct(target, hops, is_finished) AS step")
+    return lookup(paths, steps, ["target"]).selectExpr(
+        "source",
+        "coalesce(step.target, target) AS target",
+        "hops + coalesce(step.hops, 0) AS hops",
+        "coalesce(step.is_finished, is_finished) AS is_finished",
     )
-    ways = finished.unionByName(only_way_or_stay).withColumnRenamed("source", "target")
-    for _ in range(STEPS_PER_PASS):
-        paths = (
-            lookup(paths, ways, ["target"])
-            .where("is_finished OR onward IS NOT NULL")
-            .selectExpr(
-                "source",
-                "coalesce(onward.target, target) AS target",
-                "hops + coalesce(onward.hops, 0) AS hops",
-                "coalesce(onward.is_finished, true) AS is_finished",
-            )
-        )
-    return paths
