@@ -14,22 +14,34 @@ from cifhouse.analytics.timings import mean_by_stage
 from cifhouse.operators import worklist
 from cifhouse.plans import listings, worklists
 from cifhouse.plans.deploy import deploy
-from cifhouse.plans.refresh import RefreshAborted, RefreshOptions, refresh, refresh_from_fetches
+from cifhouse.plans.publish import publish_current
+from cifhouse.plans.refresh import RefreshAborted, RefreshOptions, download_and_refresh, refresh, refresh_from_fetches
 from cifhouse.quality.stored import audit
 from cifhouse.queries.index import all_queries
 from cifhouse.runtime.session import create_session
 from cifhouse.sources.dataset import SCHEMAS
-from cifhouse.sources.remote import mirror_entries
+from cifhouse.sources.id_file import read_id_file
+from cifhouse.sources.remote import DEFAULT_CONNECTIONS, Downloads, mirror_entries
 from cifhouse.sources.tree import read_tree
 from cifhouse.spec import DEFAULT_SPEC, Spec, SpecError
 from cifhouse.streaming.feeds import Schedule, watch_folder
 from cifhouse.streaming.loads import load_fetches, serve_requests
-from cifhouse.warehouse import NoSuchTableError, Warehouse
-from cifhouse.warehouse.schemas import CHANGE_LOG, REGISTRY, STAGE_TIMINGS, WORKLIST
+from cifhouse.warehouse import DEFAULT_BUCKETS, NoSuchTableError, Warehouse
+from cifhouse.warehouse.schemas import CHANGE_LOG, REGISTRY, STAGE_TIMINGS, WORKLIST, read_adoptable
 
 SHOWN_ROWS = 50
 
 
+class UsageError(ValueError):
+    """A command's arguments do not fit together."""
+
+
+class DownloadsFailed(RuntimeError):
+    def __init__(self, downloads: Downloads):
+        super().__init__(f"{downloads.failed} downloads failed")
+        self.offenders = downloads.failures
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -37,10 +49,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = create_session()
     try:
         result, exit_code = args.run(spark, args), 0
-    except RefreshAborted as aborted:
+    except (RefreshAborted, DownloadsFailed) as aborted:
         print(aborted, file=sys.stderr)
         result, exit_code = aborted.offenders, 1
-    except (SpecError, NoSuchTableError, FileNotFoundError) as mistake:
+    except (UsageError, SpecError, NoSuchTableError, FileNotFoundError, FileExistsError) as mistake:
         print(mistake, file=sys.stderr)
         return 2
     if result is not None and args.output:
@@ -52,21 +64,25 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _deploy(spark: SparkSession, args: Namespace) -> None:
     """Create the worklist, the registry and the bronze tables."""
-    print(*deploy(Warehouse(spark, args.warehouse), args.spec, args.reset), sep="\n")
+    print(*deploy(Warehouse(spark, args.warehouse, args.buckets), args.spec, args.reset), sep="\n")
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
-    """Take existing Parquet data in as tables, without copying it."""
-    Warehouse(spark, args.warehouse).adopt(dict(table.split("=", 1) for table in args.tables))
+    """Copy existing Parquet data in as tables."""
+    paths = dict(table.split("=", 1) for table in args.tables)
+    sources = {name: read_adoptable(spark, name, path) for name, path in paths.items()}
+    Warehouse(spark, args.warehouse, args.buckets).adopt(sources)
 
 
 def _seed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the stored worklist."""
-    warehouse = Warehouse(spark, args.warehouse)
+    if not (args.ids or args.forced_ids or args.id_file):
+        raise UsageError("Give --ids, --forced-ids or --id-file")
+    requests = [(entry, False) for entry in args.ids] + [(entry, True) for entry in args.forced_ids]
+    rows = spark.createDataFrame(requests, SCHEMAS[WORKLIST])
     if args.id_file:
-        return worklists.seed_from_id_file(warehouse, args.id_file)
-    rows = spark.createDataFrame([(entry, args.force) for entry in args.ids], SCHEMAS[WORKLIST])
-    return worklists.replace_worklist(warehouse, rows)
+        rows = rows.unionByName(read_id_file(spark, args.id_file))
+    return worklists.replace_worklist(Warehouse(spark, args.warehouse), rows)
 
 
 def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -75,14 +91,18 @@ def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
     return worklists.seed_from_drift(Warehouse(spark, args.warehouse), files)
 
 
-def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Download the worklist's files into a mirror, and list those that failed."""
+def _fetch(spark: SparkSession, args: Namespace) -> None:
+    """Download the worklist's files into a mirror. If any fail, list them and exit with 1."""
     entries = worklist.entries(Warehouse(spark, args.warehouse).read(WORKLIST)).select("experiment_id")
-    return mirror_entries(entries, args.remote, args.mirror, args.connections).where("reason IS NOT NULL")
+    downloads = mirror_entries(entries, args.remote, args.mirror, args.connections)
+    if downloads.failed:
+        raise DownloadsFailed(downloads)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Reload the new, changed and forced entries."""
+    """Reload the new, changed and forced entries. Given a remote archive, download them first."""
+    if args.remote and not args.archive:
+        raise UsageError("--remote needs --archive, the mirror to download into")
     warehouse = Warehouse(spark, args.warehouse)
     options = RefreshOptions(
         spec=args.spec,
@@ -99,7 +119,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
         if args.batch:
             number, size = args.batch
             requested = worklist.in_batches(worklist.entries(requested), size).where(f"batch_no = {number}")
-        outcomes = refresh(warehouse, requested, _archive(spark, args), options)
+        if args.remote:
+            outcomes = download_and_refresh(warehouse, requested, args.remote, args.archive, options, args.connections)
+        else:
+            outcomes = refresh(warehouse, requested, _archive(spark, args), options)
     return outcomes.groupBy("status").count()
 
 
@@ -148,11 +171,22 @@ def _timings(spark: SparkSession, args: Namespace) -> DataFrame:
     return mean_by_stage(Warehouse(spark, args.warehouse).read(STAGE_TIMINGS))
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite tables without their deleted rows, and print the folders that are no longer used."""
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the current entries' rows, without doubles, to another warehouse, and all other rows beside them."""
     warehouse = _deployed(spark, args)
-    warehouse.compact(*(args.tables or warehouse.tables()))
-    print(*warehouse.unused_folders(), sep="\n")
+    tables = warehouse.tables()
+    target = Warehouse(spark, args.target, max(table.buckets or 0 for table in tables.values()))
+    if REGISTRY in target.tables():
+        raise UsageError(f"{target.location} is a warehouse that is loaded into, and publishing would replace its rows")
+    bronze = warehouse.read_all(name for name in tables if tables[name].is_bronze)
+    publish_current(warehouse.read(REGISTRY), bronze, target)
+    return listings.summarize_tables(target.read_all(target.tables()))
+
+
+def _rebucket(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite tables with another number of buckets."""
+    warehouse = _deployed(spark, args)
+    warehouse.rebucket(args.buckets, *(args.tables or warehouse.tables()))
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -192,24 +226,30 @@ def _parser() -> ArgumentParser:
         choice.add_argument("--archive-table", help="Parquet with file_path and file_bytes")
         return choice
 
-    command(_deploy, spec=True).add_argument("--reset", action="store_true", help="drop all tables first")
-    command(_adopt).add_argument("tables", nargs="+", metavar="TABLE=PATH")
+    def download_options(added: ArgumentParser, required: bool) -> None:
+        added.add_argument("--remote", required=required, help="the URL of the remote archive's root")
+        added.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
+
+    create, adopt = command(_deploy, spec=True), command(_adopt)
+    create.add_argument("--reset", action="store_true", help="drop all tables with their rows first")
+    adopt.add_argument("tables", nargs="+", metavar="TABLE=PATH")
+    for added in create, adopt:
+        added.add_argument("--buckets", type=int, help=f"for new tables; {DEFAULT_BUCKETS} in a new warehouse")
 
     seed = command(_seed)
-    source = seed.add_mutually_exclusive_group(required=True)
-    source.add_argument("--id-file", help="a text file of ids, all of which are forced")
-    source.add_argument("--ids", nargs="+")
-    seed.add_argument("--force", action="store_true", help="force the given ids")
+    seed.add_argument("--ids", nargs="+", default=[], help="ids to load if they are new or changed")
+    seed.add_argument("--forced-ids", nargs="+", default=[], help="ids to load in any case")
+    seed.add_argument("--id-file", help="a text file of ids, all of which are forced")
 
     archive_choice(command(_drift))
 
     fetch = command(_fetch)
-    fetch.add_argument("--remote", required=True, help="the URL of the remote archive's root")
+    download_options(fetch, required=True)
     fetch.add_argument("--mirror", required=True, help="the root of the local archive")
-    fetch.add_argument("--connections", type=int, default=8)
 
     run = command(_refresh, spec=True)
     archive_choice(run).add_argument("--fetches", help="Parquet of fetched texts, used without a worklist")
+    download_options(run, required=False)
     run.add_argument("--worklist", help="Parquet to use instead of the stored worklist")
     run.add_argument("--run-ts", type=datetime.fromisoformat, help="the load time, in UTC; defaults to now")
     run.add_argument("--limit", type=int, help="take on at most this many entries")
@@ -230,7 +270,11 @@ def _parser() -> ArgumentParser:
     command(_export).add_argument("target", help="a folder that holds no export yet")
     command(_audit)
     command(_timings)
-    command(_compact).add_argument("tables", nargs="*")
+    command(_publish).add_argument("target", help="the folder of the published tables")
+
+    rebucket = command(_rebucket)
+    rebucket.add_argument("buckets", type=int)
+    rebucket.add_argument("tables", nargs="*")
 
     query = command(_query, warehouse=False)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")

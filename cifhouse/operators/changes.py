@@ -1,12 +1,15 @@
 """Which listed entries need loading: the new, the changed and the forced."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from cifhouse.operators.grouping import aggregate
+from cifhouse.operators.joins import narrow_to
 from cifhouse.operators.registry import match_counts, rows_of
 
 IS_RELOADED = "status IN ('new', 'changed', 'forced')"
-IS_REJECTED = "status IN ('null_id', 'missing', 'unreadable', 'malformed', 'ragged')"
+IS_REJECTED = "status IN ('null_id', 'missing', 'unreadable', 'failed', 'malformed', 'ragged')"
 
 
 def change_status(is_known: str) -> str:
@@ -31,20 +34,22 @@ def detect_changes(hashed: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def with_registered_hashes(requests: DataFrame, registry: DataFrame) -> DataFrame:
-    """Attach to each request what it takes to skip its file in the very task that reads it.
-
-    That spares texts a join with the registry. An id normally has one hash, so `registered_hashes` holds
-    just the least and the greatest, and `has_more_hashes` marks the rare id for which they may not be all.
-    """
-    summary = aggregate(
-        rows_of(registry, requests),
-        ["experiment_id"],
-        "array(min(hash_sum), max(hash_sum)) AS registered_hashes",
-        "count(*) > 2 AND min(hash_sum) != max(hash_sum) AS has_more_hashes",
-    )
-    return requests.join(summary, "experiment_id", "left").selectExpr(
-        "* EXCEPT (has_more_hashes)",
-        "has_more_hashes IS TRUE AS has_more_hashes",
+    """Attach to each request its id's distinct hashes, normally one, so that a task can skip the file that it reads."""
+    hashes = aggregate(rows_of(registry, requests), ["experiment_id"], "collect_set(hash_sum) AS registered_hashes")
+    return requests.join(hashes, "experiment_id", "left").selectExpr(
+        "*",
         "registered_hashes IS NOT NULL AS is_registered",
         "if(is_forced, NULL, registered_hashes) AS skipped_hashes",
     )
+
+
+def parse_unskipped(
+    hashed: DataFrame, contents: DataFrame, key: str, parser: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the parser's columns to hashed requests, which get nulls if they are skipped or have no text.
+
+    The table of files or texts is parsed where it is scanned, and only the extracted values are joined.
+    """
+    due = hashed.where("file_state = 'ok' AND array_contains(skipped_hashes, hash_sum) IS NOT TRUE")
+    parsed = parser(narrow_to(contents, due, key)).drop(*set(hashed.columns) - {key})
+    return hashed.drop("skipped_hashes").join(parsed.join(due, key, "left_semi"), key, "left")

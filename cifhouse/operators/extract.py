@@ -65,12 +65,6 @@ def is_ragged(values: str) -> str:
     return f"(array_min({values}.lengths) != array_max({values}.lengths))"
 
 
-def table_sizes(spec: Spec) -> str:
-    """An aggregate over parsed documents: a map from each table to the rows that they have for it."""
-    sums = (f"{literal(table.name)}, coalesce(sum(array_max({packed(table)}.lengths)), 0)" for table in spec)
-    return f"map({', '.join(sums)})"
-
-
 def latest_sound(parsed: DataFrame) -> DataFrame:
     """For each entry, the latest of its parsed fetches that is sound."""
     return latest(parsed.where(IS_SOUND).drop("verdict", "reason"), ["experiment_id"], FETCH_ORDER)

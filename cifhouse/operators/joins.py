@@ -6,13 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cifhouse.functions.quoting import literals
-
-MAX_PUSHED_KEYS = 200
-# Fewer keys than this need no filter, as Spark broadcasts them itself.
-MIN_FILTERED_KEYS = 50_000
-# A filter has at most this many rows of two longs, however many keys it stands for.
-FILTER_WORDS = 1 << 22
+# `narrow_to` broadcasts at most so many integers, however many keys they stand for.
+KEY_HASHES = 1 << 22
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
@@ -28,28 +23,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left")
     return joined.drop("key_hash")
 
 
-def same_key(left: str, right: str) -> str:
-    """A join condition that lets adaptive execution split a hot key, in the way of `lookup`."""
-    return f"{left} = {right} AND xxhash64({left}) = xxhash64({right})"
-
-
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop most rows whose key is not wanted, and none whose key is, before a join shuffles their large values.
+    """Without moving any row, keep those whose key has the short hash of a wanted key.
 
-    A few keys are handed to the scan, which then skips the row groups without them. Many are folded into a
-    Bloom filter of a fixed size, in which each key sets three bits of one word.
+    That spares the others some costly work. The caller joins the results of that work on the key itself.
     """
-    keys = wanted.select(key).dropna()
-    count = keys.count()
-    if count <= MAX_PUSHED_KEYS:
-        return rows.where(f"{key} IN ({literals(str(row[key]) for row in keys.collect()) or 'NULL'})")
-    if count < MIN_FILTERED_KEYS:
-        return rows
-    bits = " | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3))
-    marks = [f"pmod(xxhash64({key}), {FILTER_WORDS}) AS word_no", f"{bits} AS key_bits"]
-    words = keys.selectExpr(*marks).groupBy("word_no").agg(F.expr("bit_or(key_bits) AS word"))
-    marked = rows.selectExpr("*", *marks).join(F.broadcast(words), "word_no")
-    return marked.where("word & key_bits = key_bits").drop("word_no", "word", "key_bits")
+    short_hash = f"pmod(hash({key}), {KEY_HASHES})"
+    hashes = wanted.selectExpr(f"{short_hash} AS wanted_hash").distinct()
+    return rows.join(F.broadcast(hashes), F.expr(f"{short_hash} = wanted_hash"), "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

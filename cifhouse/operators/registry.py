@@ -30,9 +30,9 @@ def latest_loads(records: DataFrame) -> DataFrame:
     return latest(records, ["experiment_id"], ["run_ts", "hash_sum"])
 
 
-def load_records(loaded: DataFrame, run_ts: datetime) -> DataFrame:
-    """The change-log rows for the entries that one run loaded."""
-    return loaded.selectExpr("experiment_id", f"{instant(run_ts)} AS run_ts", "hash_sum")
+def load_records(loaded: DataFrame, run_ts: datetime, *more: str) -> DataFrame:
+    """The change-log rows for the entries that one run loaded, with any `more` of their columns."""
+    return loaded.selectExpr("experiment_id", f"{instant(run_ts)} AS run_ts", "hash_sum", *more)
 
 
 def rows_of(registry: DataFrame, entries: DataFrame) -> DataFrame:

@@ -6,18 +6,13 @@ from cifhouse.functions.ids import normalize_id
 from cifhouse.operators import extract
 from cifhouse.plans.deploy import evolve
 from cifhouse.runtime.scratch import Scratch
-from cifhouse.spec import DEFAULT_SPEC, Spec, TableSpec
-from cifhouse.warehouse import PackedRows, Warehouse
+from cifhouse.spec import DEFAULT_SPEC, Spec
+from cifhouse.warehouse import Warehouse
 
 
-def table_rows(parsed: DataFrame, spec: Spec, sizes: dict[str, int]) -> dict[str, PackedRows]:
+def table_rows(parsed: DataFrame, spec: Spec) -> dict[str, DataFrame]:
     """The rows for every table of the spec, stamped with the id that was asked for, not one found in the text."""
-
-    def rows_of(table: TableSpec) -> PackedRows:
-        size = sizes.get(table.name, 0)
-        return PackedRows(parsed, lambda documents: extract.typed_rows(documents, table, "experiment_id"), size)
-
-    return {table.name: rows_of(table) for table in spec}
+    return {table.name: extract.typed_rows(parsed, table, "experiment_id") for table in spec}
 
 
 def fill_from_fetches(warehouse: Warehouse, fetches: DataFrame, spec: Spec = DEFAULT_SPEC) -> None:
@@ -25,7 +20,5 @@ def fill_from_fetches(warehouse: Warehouse, fetches: DataFrame, spec: Spec = DEF
     evolve(warehouse, spec)
     texts = fetches.selectExpr(f"{normalize_id('experiment_id')} AS experiment_id", *extract.FETCH_ORDER, "cif_text")
     with Scratch(warehouse.spark, "fill") as scratch:
-        winners, counts = scratch.store_measured(
-            extract.latest_sound(extract.parse(texts, spec)), f"{extract.table_sizes(spec)} AS sizes"
-        )
-        warehouse.replace(winners, table_rows(winners, spec, counts["sizes"]))
+        winners = scratch.store(extract.latest_sound(extract.parse(texts, spec)))
+        warehouse.replace(winners, table_rows(winners, spec))

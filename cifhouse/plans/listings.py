@@ -51,14 +51,15 @@ def summarize_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, rows in tables.items():
         columns = rows.columns
         nulls = " + ".join(f"int({identifier(column)} IS NULL)" for column in columns)
-        per_entry = aggregate(rows, ["experiment_id"], "count(*) AS entry_rows", f"sum({nulls}) AS nulls")
+        entry = "experiment_id" if "experiment_id" in columns else "string(NULL) AS experiment_id"
+        per_entry = aggregate(rows, [entry], "count(*) AS entry_rows", f"sum({nulls}) AS nulls")
         summaries.append(
             per_entry.selectExpr(
                 f"{literal(name)} AS table_name",
                 f"{len(columns)} AS column_count",
                 "coalesce(sum(entry_rows), 0) AS row_count",
                 "count(experiment_id) AS entries",
-                "coalesce(max(entry_rows), 0) AS largest_entry_rows",
+                "coalesce(max(entry_rows) FILTER (WHERE experiment_id IS NOT NULL), 0) AS largest_entry_rows",
                 "coalesce(sum(nulls), 0) AS null_cells",
             )
         )

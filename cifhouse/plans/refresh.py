@@ -1,8 +1,8 @@
 """The incremental refresh: bring the bronze tables and the registry up to date for a set of entries.
 
-Each file is read, hashed and, unless it is skipped, parsed in one pass whose result is stored. Everything
-else derives from that copy, so the registered hash always belongs to the stored rows. The number of Spark
-jobs does not depend on the number of entries.
+Each file is hashed and, unless it is skipped, parsed by a task that reads it, and the result is stored.
+Everything else derives from that copy, so the registered hash always belongs to the stored rows. No file or text
+is shuffled, and the number of Spark jobs does not depend on the number of entries.
 
 The registry is written last. A run that stops earlier leaves its entries looking unloaded, and the next run
 replaces their rows again.
@@ -13,26 +13,28 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cifhouse.functions.ids import normalize_id
-from cifhouse.functions.quoting import instant
+from cifhouse.functions.quoting import instant, literal
 from cifhouse.functions.texts import content_hash
 from cifhouse.operators import extract, worklist
-from cifhouse.operators.changes import IS_REJECTED, IS_RELOADED, change_status, with_registered_hashes
+from cifhouse.operators.changes import IS_REJECTED, IS_RELOADED, change_status, parse_unskipped, with_registered_hashes
 from cifhouse.operators.grouping import latest
 from cifhouse.operators.joins import narrow_to
-from cifhouse.operators.registry import load_records, match_counts, upserted_rows
+from cifhouse.operators.registry import load_records, upserted_rows
 from cifhouse.plans.deploy import check_spec, evolve
 from cifhouse.plans.fill import table_rows
 from cifhouse.plans.timing import StageTimer
 from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.scratch import Scratch, materialize
-from cifhouse.sources.archive import Archive, open_archive
+from cifhouse.sources.archive import Archive, FolderArchive, open_archive
+from cifhouse.sources.remote import DEFAULT_CONNECTIONS, mirror_entries
 from cifhouse.spec import DEFAULT_SPEC, Spec
 from cifhouse.warehouse import StreamBatch, Warehouse
-from cifhouse.warehouse.schemas import CHANGE_LOG, OUTCOMES, REGISTRY, REJECTS, control_tables
+from cifhouse.warehouse.schemas import CHANGE_LOG, LOADED_FETCHES, OUTCOMES, REGISTRY, REJECTS, control_tables
 
 OFFENDERS_IN_MESSAGE = 10
 
@@ -45,7 +47,7 @@ class RefreshOptions:
         spec: The tables that a file must be sound for.
         tables: Those of them that this warehouse keeps. Defaults to all.
         run_ts: The load time to register. Defaults to the start of the run.
-        limit: Consider only this many entries: the first by id that have a file.
+        limit: Take on only this many entries: the first by id that have a file. Those passed over are rejects.
         abort_on_fault: Fail on a null id or a faulty file, instead of setting it aside.
         strict_casts: Fail on a value that does not convert, instead of loading null.
         record_timings: Add the durations of the run's stages to the table `stage_timings`.
@@ -63,6 +65,9 @@ class RefreshOptions:
     def filled(self) -> Spec:
         return self.spec.only(*self.tables) if self.tables else self.spec
 
+    def parse_files(self, files: DataFrame) -> DataFrame:
+        return extract.parse_files(files, self.spec, self.filled.names)
+
 
 DEFAULT_OPTIONS = RefreshOptions()
 
@@ -95,14 +100,42 @@ def refresh(
     source = open_archive(warehouse.spark, archive)
     requests = worklist.requests(requested)
     if options.limit is not None:
-        requests = worklist.first_entries(source.present(requests), options.limit)
+        requests = _up_to_limit(requests, source.present(requests), options.limit)
 
-    def parse(wanted: DataFrame) -> DataFrame:
-        return extract.parse_files(source.files(wanted), options.spec, options.filled.names)
+    def parse(wanted: DataFrame, scratch: Scratch) -> DataFrame:
+        return source.parsed(wanted, options.parse_files, scratch)
 
     return _run(warehouse, requests.selectExpr("*", "bigint(NULL) AS fetch_id"), parse, options, batch)
 
 
+def download_and_refresh(
+    warehouse: Warehouse,
+    requested: DataFrame,
+    remote_url: str,
+    mirror: str,
+    options: RefreshOptions = DEFAULT_OPTIONS,
+    connections: int = DEFAULT_CONNECTIONS,
+) -> DataFrame:
+    """Download the worklist's files into the mirror, and then `refresh` from it.
+
+    An entry whose download fails is a reject, whatever older copy the mirror holds. A `limit` takes the first
+    entries by id, since it cannot be known beforehand which have a file.
+    """
+    check_spec(warehouse, options.spec, options.filled)
+    requests = worklist.requests(requested)
+    if options.limit is not None:
+        requests = _up_to_limit(requests, requests.where("experiment_id IS NOT NULL"), options.limit)
+    downloads = mirror_entries(requests.select("experiment_id").dropna(), remote_url, mirror, connections)
+    failures = downloads.failures.selectExpr("experiment_id", "fetch_state AS file_state", "reason")
+
+    def parse(wanted: DataFrame, scratch: Scratch) -> DataFrame:
+        fetched = wanted.join(failures, "experiment_id", "left_anti")
+        parsed = FolderArchive(warehouse.spark, mirror).parsed(fetched, options.parse_files, scratch)
+        return parsed.unionByName(wanted.join(failures, "experiment_id"), allowMissingColumns=True)
+
+    return _run(warehouse, requests.selectExpr("*", "bigint(NULL) AS fetch_id"), parse, options, None)
+
+
 def refresh_from_fetches(
     warehouse: Warehouse, fetches: DataFrame, options: RefreshOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -113,18 +146,20 @@ def refresh_from_fetches(
     texts = fetches.where("cif_text IS NOT NULL")
     keys = texts.selectExpr(f"{normalize_id('experiment_id')} AS experiment_id", *extract.FETCH_ORDER)
     requests = latest(keys, ["experiment_id"], extract.FETCH_ORDER).selectExpr(
-        "experiment_id", "fetch_id", "false AS is_forced", "bigint(NULL) AS worklist_rows"
+        "*", "false AS is_forced", "bigint(NULL) AS worklist_rows"
     )
     if options.limit is not None:
         requests = worklist.first_entries(requests, options.limit)
 
-    def parse(wanted: DataFrame) -> DataFrame:
-        found = narrow_to(texts.select("fetch_id", "cif_text"), wanted, "fetch_id").join(wanted, "fetch_id")
-        hashed = found.selectExpr("*", "'ok' AS file_state", f"{content_hash('cif_text')} AS hash_sum")
-        unskipped = "if(array_contains(skipped_hashes, hash_sum), NULL, cif_text) AS cif_text"
-        documents = hashed.selectExpr("* EXCEPT (skipped_hashes, cif_text)", unskipped)
-        return extract.parse(documents, options.spec, options.filled.names)
+    def parse(wanted: DataFrame, scratch: Scratch) -> DataFrame:
+        contents = texts.select("fetch_id", "cif_text")
+        hashes = narrow_to(contents, wanted, "fetch_id").selectExpr(
+            "fetch_id", "'ok' AS file_state", f"{content_hash('cif_text')} AS hash_sum"
+        )
+        parser = partial(extract.parse, spec=options.spec, kept=options.filled.names)
+        return parse_unskipped(scratch.store(wanted.join(hashes, "fetch_id")), contents, "fetch_id", parser)
 
+    warehouse.define(control_tables(LOADED_FETCHES))
     return _run(warehouse, requests, parse, options, None)
 
 
@@ -135,10 +170,18 @@ def merge_change_log(warehouse: Warehouse) -> None:
     warehouse.replace(change_log, {REGISTRY: upserted.drop("merge_action")})
 
 
+def _up_to_limit(requests: DataFrame, counted: DataFrame, limit: int) -> DataFrame:
+    """The requests, in order of id with the null id first, up to the one with which `limit` of them count."""
+    taken, last = worklist.first_entries(counted, limit).selectExpr("count(*)", "max(experiment_id)").first()
+    if taken < limit:
+        return requests
+    return requests.where(f"experiment_id IS NULL OR experiment_id <= {literal(last)}" if taken else "false")
+
+
 def _run(
     warehouse: Warehouse,
     requests: DataFrame,
-    parse: Callable[[DataFrame], DataFrame],
+    parse: Callable[[DataFrame, Scratch], DataFrame],
     options: RefreshOptions,
     batch: StreamBatch | None,
 ) -> DataFrame:
@@ -149,18 +192,18 @@ def _run(
 
     with Scratch(warehouse.spark, "refresh") as scratch:
         with timer.stage("read_and_parse"):
-            staged, counts = _stage(scratch, requests, parse, warehouse.read(REGISTRY), options)
+            staged, reloads = _stage(scratch, requests, parse, warehouse.read(REGISTRY), options)
         _enforce_strictness(staged, options)
         evolve(warehouse, options.filled)
         warehouse.truncate(CHANGE_LOG)
 
         writes = [lambda: _report(warehouse, staged, run_ts, batch)]
-        if counts["sound"]:
-            writes.append(lambda: _load(warehouse, staged.where(IS_RELOADED), options.filled, counts["sizes"], run_ts))
+        if reloads:
+            writes.append(lambda: _load(warehouse, staged.where(IS_RELOADED), options.filled, run_ts))
         with timer.stage("write_tables"):
             run_together(warehouse.spark, *writes)
 
-    if counts["sound"]:
+    if reloads:
         with timer.stage("merge_registry"):
             merge_change_log(warehouse)
     if options.record_timings:
@@ -171,28 +214,15 @@ def _run(
 def _stage(
     scratch: Scratch,
     requests: DataFrame,
-    parse: Callable[[DataFrame], DataFrame],
+    parse: Callable[[DataFrame, Scratch], DataFrame],
     registry: DataFrame,
     options: RefreshOptions,
-) -> tuple[DataFrame, dict]:
-    """One stored row per request with its `status`, `reason` and packed rows, and counts over all of them."""
-    parsed = parse(scratch.store(with_registered_hashes(requests, registry))).selectExpr(
-        "* EXCEPT (registered_hashes, has_more_hashes)",
-        f"{change_status('array_contains(registered_hashes, hash_sum)')} AS status",
-        "has_more_hashes AND status = 'changed' AS is_undecided",
+) -> tuple[DataFrame, int]:
+    """One stored row per request with its `status`, `reason` and packed rows, and how many of them reload."""
+    parsed = parse(scratch.store(with_registered_hashes(requests, registry)), scratch).selectExpr(
+        "* EXCEPT (registered_hashes)", f"{change_status('array_contains(registered_hashes, hash_sum)')} AS status"
     )
-    staged, counts = scratch.store_measured(
-        parsed,
-        f"count_if({extract.IS_SOUND}) AS sound",
-        "count_if(is_undecided) AS undecided",
-        f"{extract.table_sizes(options.filled)} AS sizes",
-    )
-    if counts["undecided"]:
-        # Their ids have more hashes than a request carries, so the registry itself has to be asked.
-        decided = match_counts(staged.where("is_undecided"), registry).selectExpr(
-            "* EXCEPT (match_count, status)", f"{change_status('match_count > 0')} AS status"
-        )
-        staged = staged.where("NOT is_undecided").unionByName(scratch.store(decided))
+    staged, counts = scratch.store_measured(parsed, f"count_if({extract.IS_SOUND}) AS sound")
     judged = staged.selectExpr(
         "* EXCEPT (status, reason)",
         f"if({IS_RELOADED} AND NOT {extract.IS_SOUND}, verdict, status) AS status",
@@ -201,7 +231,7 @@ def _stage(
                        WHEN 'unreadable' THEN 'not a complete gzip file of UTF-8 text'
                        ELSE reason END AS reason""",
     )
-    return judged, counts
+    return judged, counts["sound"]
 
 
 def _enforce_strictness(staged: DataFrame, options: RefreshOptions) -> None:
@@ -218,8 +248,11 @@ def _refuse(problem: str, offenders: DataFrame) -> None:
         raise RefreshAborted(problem, materialize(offenders, "offenders"))
 
 
-def _load(warehouse: Warehouse, reloaded: DataFrame, spec: Spec, sizes: dict[str, int], run_ts: datetime) -> None:
-    warehouse.replace(reloaded, table_rows(reloaded, spec, sizes) | {CHANGE_LOG: load_records(reloaded, run_ts)})
+def _load(warehouse: Warehouse, reloaded: DataFrame, spec: Spec, run_ts: datetime) -> None:
+    records = {CHANGE_LOG: load_records(reloaded, run_ts)}
+    if "fetched_ts" in reloaded.columns:
+        records[LOADED_FETCHES] = load_records(reloaded, run_ts, *extract.FETCH_ORDER)
+    warehouse.replace(reloaded, table_rows(reloaded, spec) | records)
 
 
 def _report(warehouse: Warehouse, staged: DataFrame, run_ts: datetime, batch: StreamBatch | None) -> None:

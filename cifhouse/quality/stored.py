@@ -63,8 +63,8 @@ def reconcile(archive: Archive, registry: DataFrame, bronze: Tables, spec: Spec)
 
     Gives, for each entry and table, the `missing_rows` and `extra_rows`, judged on the stored columns.
     """
-    files = archive.files(registry.select("experiment_id").distinct())
-    parsed = materialize(extract.parse_files(files, spec).where(extract.IS_SOUND), "reconcile")
+    files = archive.opened(registry.select("experiment_id").distinct(), lambda found: extract.parse_files(found, spec))
+    parsed = materialize(files.where(extract.IS_SOUND), "reconcile")
 
     both_versions = {}
     for table in spec:

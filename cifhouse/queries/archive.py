@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cifhouse.operators import worklist
 from cifhouse.operators.changes import detect_changes
-from cifhouse.operators.files import describe_files
 from cifhouse.operators.registry import match_counts
 from cifhouse.plans.worklists import seed_from_drift
 from cifhouse.quality.archive import inventory
 from cifhouse.runtime.scratch import Scratch
 from cifhouse.sources.archive import FolderArchive, TableArchive
 from cifhouse.sources.dataset import Dataset
+from cifhouse.sources.remote import mirror_entries
+
+
+def remote_archive_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download the listed entries' files into a copy of the mirror, and report what it then holds for each."""
+    data = Dataset(spark, data_dir)
+    entries = worklist.entries(data.table("worklist")).select("experiment_id")
+    return mirror_entries(entries, data.remote_url(), data.archive_tree()).report
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +53,4 @@ def worklist_from_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _listed_hashes(data: Dataset) -> DataFrame:
-    return describe_files(TableArchive(data.archive()).files(worklist.entries(data.table("worklist"))))
+    return TableArchive(data.archive()).opened(worklist.entries(data.table("worklist")))

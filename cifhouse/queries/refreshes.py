@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cifhouse.analytics.entries import row_counts
 from cifhouse.operators.changes import IS_RELOADED
-from cifhouse.operators.extract import IS_SOUND, parse_files
+from cifhouse.operators.extract import IS_SOUND
 from cifhouse.operators.grouping import aggregate, stacked
-from cifhouse.operators.joins import narrow_to
 from cifhouse.plans.deploy import deploy
-from cifhouse.plans.refresh import RefreshAborted, RefreshOptions, refresh, refresh_from_fetches
-from cifhouse.plans.worklists import backfill, seed_from_id_file
+from cifhouse.plans.refresh import RefreshAborted, RefreshOptions, download_and_refresh, refresh, refresh_from_fetches
+from cifhouse.plans.worklists import backfill, replace_worklist, seed_from_id_file
 from cifhouse.queries import ARCHIVE_RUN_TS, BATCH_SIZE, FEED_RUN_TS
 from cifhouse.queries.readback import with_latest_load, with_old_ids, with_table_rows, with_total_rows
 from cifhouse.queries.shared_sql import PARSED, STORED_ROWS
-from cifhouse.sources.archive import TableArchive
+from cifhouse.runtime.scratch import materialize
+from cifhouse.sources.archive import FolderArchive, TableArchive
 from cifhouse.sources.dataset import Dataset
 from cifhouse.spec import DEFAULT_SPEC
 from cifhouse.warehouse import Warehouse
@@ -44,6 +44,17 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_table_rows(with_latest_load(entries, warehouse), warehouse)
 
 
+def fetch_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run, from the download to the registry. Gives what the warehouse and the mirror hold of each entry."""
+    data = Dataset(spark, data_dir)
+    warehouse, mirror = data.sandbox(*LOADED_TABLES), data.archive_tree()
+    listed = replace_worklist(warehouse, data.table("worklist"))
+    outcomes = download_and_refresh(warehouse, listed, data.remote_url(), mirror, ARCHIVE_RUN)
+    entries = outcomes.where("experiment_id IS NOT NULL").select("experiment_id", "status")
+    mirrored = FolderArchive(spark, mirror).opened(entries).selectExpr("experiment_id", "hash_sum AS mirror_hash")
+    return with_total_rows(with_latest_load(entries, warehouse), warehouse).join(mirrored, "experiment_id")
+
+
 def stage_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log after a refresh: this run's loads, and none of those that it held before."""
     data = Dataset(spark, data_dir)
@@ -68,16 +79,16 @@ def refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs on the same input. Shows, for each sound file, that the second reloads only forced entries."""
     data = Dataset(spark, data_dir)
     warehouse, archive = data.sandbox(*LOADED_TABLES), TableArchive(data.archive())
-    outcomes = refresh(warehouse, data.table("worklist"), archive, ARCHIVE_RUN)
-    first_log, last_seq_id = warehouse.read(CHANGE_LOG), warehouse.last_seq_id
+    outcomes = materialize(refresh(warehouse, data.table("worklist"), archive, ARCHIVE_RUN), "outcomes")
+    last_seq_id = warehouse.last_seq_id
     next_day = RefreshOptions(run_ts=ARCHIVE_RUN_TS + timedelta(days=1))
     refresh(Warehouse(spark, warehouse.location), data.table("worklist"), archive, next_day)
 
-    skipped = archive.files(outcomes.where("status = 'skipped'").select("experiment_id"))
+    skipped = outcomes.where("status = 'skipped'").select("experiment_id")
     sound = {
-        "first": first_log,
+        "first": outcomes.where(IS_RELOADED),
         "second": warehouse.read(CHANGE_LOG),
-        "skipped": parse_files(skipped, DEFAULT_SPEC).where(IS_SOUND),
+        "skipped": archive.opened(skipped, ARCHIVE_RUN.parse_files).where(IS_SOUND),
     }
     entries = aggregate(
         stacked(sound, "experiment_id"),
@@ -109,12 +120,12 @@ def refresh_capped_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox(*LOADED_TABLES)
     outcomes = refresh(warehouse, data.table("worklist"), data.archive(), replace(ARCHIVE_RUN, limit=BATCH_SIZE))
-    batch = outcomes.selectExpr(
+    batch = outcomes.where("status NOT IN ('null_id', 'missing')").selectExpr(
         "experiment_id",
         "row_number() OVER (PARTITION BY run_ts ORDER BY experiment_id) AS batch_position",
         f"{IS_RELOADED} AS reloaded",
     )
-    rows = narrow_to(stacked(warehouse.read_all(DEFAULT_SPEC.names), "experiment_id"), outcomes, "experiment_id")
+    rows = stacked(warehouse.read_all(DEFAULT_SPEC.names), "experiment_id").join(outcomes, "experiment_id", "left_semi")
     return batch.join(aggregate(rows, ["experiment_id"], "count(*) AS total_rows"), "experiment_id", "left").fillna(0)
 
 

@@ -72,8 +72,9 @@ FROM versions WHERE hash_sum IS NOT NULL GROUP BY experiment_id"""
 
 def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change log into the stored registry, and tell what happened to each of its rows."""
-    warehouse = Dataset(spark, data_dir).sandbox("registry", "change_log")
-    planned = registry.upserted_rows(warehouse.read("registry"), warehouse.read("change_log"))
+    data = Dataset(spark, data_dir)
+    warehouse = data.sandbox("registry", "change_log")
+    planned = registry.upserted_rows(data.table("registry"), data.table("change_log"))
     merge_change_log(warehouse)
     actions = aggregate(planned, ["experiment_id"], "min(merge_action) AS merge_action")
     return lookup(warehouse.read("registry"), actions, ["experiment_id"]).fillna({"merge_action": "kept"})

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cifhouse.functions.quoting import literals
 from cifhouse.operators import extract, worklist
 from cifhouse.operators.grouping import aggregate, stacked
+from cifhouse.operators.joins import lookup, narrow_to
 from cifhouse.operators.ordering import number_rows
 from cifhouse.plans import listings
 from cifhouse.plans.deploy import deploy, evolve
 from cifhouse.plans.fill import fill_from_fetches
+from cifhouse.plans.publish import REASON, publish_current, quarantine_of
 from cifhouse.queries.readback import with_old_ids
 from cifhouse.queries.shared_sql import ENTRIES, PARSED, STORED_ROWS
 from cifhouse.runtime.scratch import Scratch
@@ -21,7 +23,6 @@ from cifhouse.warehouse.schemas import CHANGE_LOG, REGISTRY, WORKLIST
 def deploy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds tables of its own, and list the columns of the empty tables that it then has."""
     used = Dataset(spark, data_dir).sandbox(WORKLIST, REGISTRY, CHANGE_LOG)
-    used.compact(*used.tables())
     deploy(used, reset=True)
     return listings.describe_columns(Warehouse(spark, used.location)).drop("filled_rows")
 
@@ -78,10 +79,11 @@ def insert_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, table = data.sandbox("bronze_entity"), DEFAULT_SPEC["bronze_entity"]
     last_seq_id = warehouse.last_seq_id
     stored = warehouse.read("bronze_entity").select("experiment_id").distinct()
-    winners = extract.latest_sound(extract.parse(data.fetches(), DEFAULT_SPEC, kept=[table.name]))
+    unstored = lookup(data.fetches().select("experiment_id", "fetch_id"), stored, ["experiment_id"], "left_anti")
+    parsed = extract.parse(narrow_to(data.fetches(), unstored, "fetch_id"), DEFAULT_SPEC, kept=[table.name])
     with Scratch(spark, "insert") as scratch:
-        unstored = scratch.store(winners.join(stored, "experiment_id", "left_anti"))
-        rows = extract.typed_rows(unstored, table, "experiment_id")
+        winners = scratch.store(extract.latest_sound(parsed).join(stored, "experiment_id", "left_anti"))
+        rows = extract.typed_rows(winners, table, "experiment_id")
         warehouse.append({"bronze_entity": rows.select("type", "formula_weight", "id", "experiment_id")})
     shown = ["seq_id", "experiment_id", "id", "type", "formula_weight", "pdbx_description"]
     return with_old_ids(warehouse.read("bronze_entity").select(*shown), last_seq_id)
@@ -131,7 +133,6 @@ def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the largest table anew, laid out by entry, and read the listed entries from it."""
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox("bronze_entity_poly_seq")
-    warehouse.compact("bronze_entity_poly_seq")
     return warehouse.read_entries("bronze_entity_poly_seq", worklist.entries(data.table(WORKLIST)))
 
 
@@ -139,6 +140,45 @@ PARTITIONED_WRITE_SQL = f"""
 WITH {ENTRIES} SELECT * FROM bronze_entity_poly_seq SEMI JOIN entries USING (experiment_id)"""
 
 
+def publish_current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the current entries' rows without doubles, and account for each entry's rows in each table."""
+    data = Dataset(spark, data_dir)
+    target = data.sandbox()
+    publish_current(data.table(REGISTRY), data.bronze(), target)
+    quarantines = {name: target.read(quarantine_of(name)) for name in DEFAULT_SPEC.names}
+    published = stacked(target.read_all(DEFAULT_SPEC.names), "experiment_id", "'current' AS entry_state", "seq_id")
+    set_aside = stacked(quarantines, "experiment_id", f"replace({REASON}, 'doubled', 'current')", "bigint(NULL)")
+    return aggregate(
+        published.union(set_aside),
+        ["table_name", "experiment_id", "entry_state"],
+        "count(seq_id) AS published_rows",
+        "count_if(seq_id IS NULL) AS set_aside_rows",
+        "min(seq_id) AS min_seq_id",
+        "max(seq_id) AS max_seq_id",
+    )
+
+
+_DISTINCT_ROWS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, experiment_id, first_id, copies
+        FROM (SELECT * EXCLUDE (seq_id), min(seq_id) AS first_id, count(*) AS copies FROM {name} GROUP BY ALL)"""
+    for name in DEFAULT_SPEC.names
+)
+
+PUBLISH_CURRENT_ENTRIES_SQL = rf"""
+WITH replaced AS (
+    SELECT upper(pdb_id) AS new_id, unnest(regexp_extract_all(upper(replace_pdb_id), '[^, \t-\r]+')) AS old_id
+    FROM bronze_obs_spr),
+judged AS (
+    SELECT *, CASE WHEN experiment_id NOT IN (SELECT experiment_id FROM registry) THEN 'unregistered'
+                   WHEN experiment_id IN (SELECT old_id FROM replaced WHERE old_id != new_id) THEN 'superseded'
+                   ELSE 'current' END AS entry_state
+    FROM ({_DISTINCT_ROWS}))
+SELECT table_name, experiment_id, entry_state, count(published_id) AS published_rows,
+       (sum(copies) - count(published_id))::BIGINT AS set_aside_rows,
+       min(published_id) AS min_seq_id, max(published_id) AS max_seq_id
+FROM (SELECT *, if(entry_state = 'current', first_id, NULL) AS published_id FROM judged) GROUP BY ALL"""
+
+
 def chem_comp_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored chemical components in order of their code."""
     rows = Dataset(spark, data_dir).table("bronze_chem_comp")

@@ -26,14 +26,12 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the last path, in sorted order, that matches a glob pattern."""
-        found = self._fs.globStatus(self._child(pattern))
-        return found[-1].getPath().getName() if found else None
-
     def find(self, pattern: str) -> list[str]:
         """The full locations below the folder that match a glob pattern."""
         return [found.getPath().toString() for found in self._fs.globStatus(self._child(pattern)) or ()]
@@ -45,16 +43,19 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Add a file that appears whole or not at all. An existing one is never replaced."""
-        draft, target = self._child(f".{uuid.uuid4().hex}.draft"), self._child(name)
+    def write_text(self, name: str, text: str) -> None:
+        """Save a file under a draft name first, so that no reader ever sees a part of it."""
+        draft = self._child(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.location}/{name}")
+        rename = getattr(self.spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(self._path.toUri(), self._fs.getConf()).rename(draft, self._child(name), options)
 
     def _child(self, name: str):
         return self._new_path(self._path, name)

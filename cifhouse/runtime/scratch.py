@@ -31,16 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch(Folder):
-    """A new, uniquely named folder inside the shared one.
+    """A new, uniquely named folder. These folders are the only thing that the library ever deletes.
 
-    It is removed when its `with` block ends, or else when the application does. These folders are the
-    only thing that the library ever deletes.
+    It is removed when it is released or its `with` block ends. One inside the shared folder, which is the default
+    `parent`, goes at the latest when the application ends.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
-        super().__init__(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent or shared_folder(spark)}/{self.name}")
+        self.create()
+        if not parent:
+            self._fs.deleteOnExit(self._path)
 
     def __enter__(self) -> Scratch:
         return self

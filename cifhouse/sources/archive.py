@@ -1,17 +1,26 @@
-"""An archive of gzipped structure files: a folder tree, or a table with one row per file."""
+"""An archive of gzipped structure files: a folder tree, or a table with one row per file.
+
+Either way a file is opened by the task that reads it, and only what is made of it is ever shuffled.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructField
 
 from cifhouse.functions.ids import archive_path
-from cifhouse.operators.files import decompress_files
+from cifhouse.operators.changes import parse_unskipped
+from cifhouse.operators.files import decompress_files, describe_files
 from cifhouse.operators.joins import narrow_to
+from cifhouse.runtime.scratch import Scratch
 from cifhouse.sources.tree import FILE_BYTES, FileTree, existing_root, visit_files
 
+# Swaps the column `file_bytes` for `file_state` and whatever else it finds.
+Opener = Callable[[DataFrame], DataFrame]
+
 
 class Archive(ABC):
     """Its methods take entries with distinct values of `experiment_id`, and keep their other columns."""
@@ -21,12 +30,16 @@ class Archive(ABC):
         """The entries that have a file. No file is opened."""
 
     @abstractmethod
-    def files(self, entries: DataFrame) -> DataFrame:
-        """Add `file_path` and the compressed `file_bytes`, which are null if there is no such file."""
+    def opened(self, entries: DataFrame, opener: Opener = describe_files) -> DataFrame:
+        """Add each entry's `file_path`, and what the opener makes of that file."""
+
+    @abstractmethod
+    def parsed(self, requests: DataFrame, parser: Opener, scratch: Scratch) -> DataFrame:
+        """`opened`, except that a file whose hash is among its request's `skipped_hashes` is only hashed."""
 
     def land(self, entries: DataFrame, path: str) -> DataFrame:
         """Keep the entries' decompressed texts, with their states, sizes and hashes, as Parquet in a new folder."""
-        texts = decompress_files(self.files(entries))
+        texts = self.opened(entries, decompress_files)
         texts.write.parquet(path)
         return entries.sparkSession.read.schema(texts.schema).parquet(path)
 
@@ -40,12 +53,14 @@ class TableArchive(Archive):
     def present(self, entries: DataFrame) -> DataFrame:
         return with_file_path(entries).join(self._table, "file_path", "left_semi").drop("file_path")
 
-    def files(self, entries: DataFrame) -> DataFrame:
-        # An outer join could not broadcast the entries, and so would shuffle the files however few those are.
+    def opened(self, entries: DataFrame, opener: Opener = describe_files) -> DataFrame:
         wanted = with_file_path(entries)
-        table = narrow_to(self._table, wanted, "file_path")
-        missing = wanted.join(table, "file_path", "left_anti")
-        return wanted.join(table, "file_path").unionByName(missing, allowMissingColumns=True)
+        found = wanted.join(opener(narrow_to(self._table, wanted, "file_path")), "file_path", "left")
+        added = [column for column in found.columns if column not in wanted.columns]
+        return found.select(*wanted.columns, *added).fillna({"file_state": "missing"})
+
+    def parsed(self, requests: DataFrame, parser: Opener, scratch: Scratch) -> DataFrame:
+        return parse_unskipped(scratch.store(self.opened(requests)), self._table, "file_path", parser)
 
 
 class FolderArchive(Archive):
@@ -59,8 +74,12 @@ class FolderArchive(Archive):
         checked = visit_files(with_file_path(entries), self._root_uri, FileTree.holds, is_present)
         return checked.where("is_present").drop("file_path", "is_present")
 
-    def files(self, entries: DataFrame) -> DataFrame:
-        return visit_files(with_file_path(entries), self._root_uri, FileTree.read, FILE_BYTES)
+    def opened(self, entries: DataFrame, opener: Opener = describe_files) -> DataFrame:
+        return opener(visit_files(with_file_path(entries), self._root_uri, FileTree.read, FILE_BYTES))
+
+    def parsed(self, requests: DataFrame, parser: Opener, scratch: Scratch) -> DataFrame:
+        # A file may change at any time, so its hash and its rows come from one read.
+        return self.opened(requests, parser)
 
 
 def open_archive(spark: SparkSession, archive: Archive | DataFrame | str) -> Archive:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cifhouse.functions.ids import normalize_id
+from cifhouse.runtime.folder import Folder
 from cifhouse.runtime.scratch import Scratch
 from cifhouse.sources.tree import write_tree
 from cifhouse.spec import DEFAULT_SPEC
@@ -17,6 +18,7 @@ SCHEMAS = {
     "worklist": "experiment_id string, is_forced boolean",
     "id_lines": "line_no bigint, line_text string",
     "archive_files": "file_path string, folder string, modified_ts timestamp, file_bytes binary",
+    "remote_files": "file_path string, folder string, modified_ts timestamp, file_bytes binary",
     "fetched_files": "fetch_id bigint, experiment_id string, fetched_ts timestamp, cif_text string",
     "registry": "experiment_id string, run_ts timestamp, hash_sum string",
     "change_log": "experiment_id string, run_ts timestamp, hash_sum string",
@@ -55,15 +57,18 @@ class Dataset:
         return self.tables(DEFAULT_SPEC.names)
 
     def archive(self) -> DataFrame:
-        """The archive's files, ready to be decompressed."""
-        return self._for_all_cores(self.table("archive_files"), "file_path")
+        return self.table("archive_files")
 
-    def archive_tree(self) -> str:
-        """Lay the archive out as files in a scratch folder, and return its root."""
+    def archive_tree(self, name: str = "archive_files") -> str:
+        """Lay a table of files out as a tree in a scratch folder, and return its root."""
         root = Scratch(self.spark, "archive").location
-        write_tree(self.archive(), root)
+        write_tree(self.table(name), root)
         return root
 
+    def remote_url(self) -> str:
+        """Lay the remote archive out as a tree, and return the URL of its root."""
+        return Folder(self.spark, self.archive_tree("remote_files")).uri
+
     def id_file(self) -> str:
         """Write the id lines out as plain text in a scratch folder, and return its path."""
         path = Scratch(self.spark, "ids").path("ids.txt")
@@ -72,19 +77,13 @@ class Dataset:
 
     def fetches(self) -> DataFrame:
         """The fetched texts under their normalized ids, ready to be parsed."""
-        return self._for_all_cores(self.table("fetched_files"), "fetch_id").selectExpr(
+        return self.table("fetched_files").selectExpr(
             "fetch_id", f"{normalize_id('experiment_id')} AS experiment_id", "fetched_ts", "cif_text"
         )
 
     def sandbox(self, *names: str) -> Warehouse:
-        """A scratch warehouse that starts as a copy of the named tables. The dataset is never changed."""
-        warehouse = Warehouse(self.spark, Scratch(self.spark, "warehouse").location)
-        warehouse.adopt({name: self.path(name) for name in names}, SCHEMAS)
-        return warehouse
-
-    def _for_all_cores(self, documents: DataFrame, unique_key: str) -> DataFrame:
-        """Shuffle documents only if their files are so small that a scan would leave most cores idle."""
+        """A scratch warehouse, with a bucket for each core, that starts as a copy of the named tables."""
         cores = self.spark.sparkContext.defaultParallelism
-        if 2 * documents.rdd.getNumPartitions() >= cores:
-            return documents
-        return documents.repartition(cores, unique_key)
+        warehouse = Warehouse(self.spark, Scratch(self.spark, "warehouse").location, buckets=cores)
+        warehouse.adopt(self.tables(names))
+        return warehouse

@@ -5,6 +5,7 @@ from __future__ import annotations
 import ftplib
 import http.client
 import time
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import CacheFTPHandler, OpenerDirector, build_opener
@@ -12,13 +13,14 @@ from urllib.request import CacheFTPHandler, OpenerDirector, build_opener
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField
 
-from cifhouse.functions.texts import gunzip_text
 from cifhouse.operators.batches import map_values
+from cifhouse.operators.files import open_file
 from cifhouse.runtime.folder import Folder
-from cifhouse.runtime.scratch import materialize
+from cifhouse.runtime.scratch import Scratch
 from cifhouse.sources.archive import with_file_path
 from cifhouse.sources.tree import FileTree
 
+DEFAULT_CONNECTIONS = 8
 ATTEMPTS = 3
 TIMEOUT_SECONDS = 60
 FIRST_PAUSE_SECONDS = 0.5
@@ -27,15 +29,31 @@ _TRANSFER_ERRORS = (*ftplib.all_errors, http.client.HTTPException)
 _RESULT_FIELDS = [
     StructField("fetch_state", StringType()),
     StructField("stored_bytes", LongType()),
+    StructField("hash_sum", StringType()),
     StructField("reason", StringType()),
 ]
 
 
-def mirror_entries(entries: DataFrame, remote_url: str, mirror: str, connections: int = 8) -> DataFrame:
-    """Download each entry's file, and report `file_path`, `fetch_state`, `stored_bytes` and `reason`.
+class Downloads(NamedTuple):
+    """A `report` with a row for each entry, and how many of its downloads `failed`."""
 
-    The state is `fetched`, `unchanged`, `missing`, `corrupt` or `failed`. Only a file that decompresses whole
-    enters the mirror, so a bad transfer never displaces a good copy and a retried task does no harm.
+    report: DataFrame
+    failed: int
+
+    @property
+    def failures(self) -> DataFrame:
+        return self.report.where("reason IS NOT NULL")
+
+
+def mirror_entries(
+    entries: DataFrame, remote_url: str, mirror: str, connections: int = DEFAULT_CONNECTIONS
+) -> Downloads:
+    """Download each entry's file into the mirror.
+
+    The report has each `file_path`, its `fetch_state`, and a `reason` unless that is `fetched`: `missing`,
+    `unreadable`, or `failed` if the transfer broke off every time. Only a file that decompresses whole enters the
+    mirror, so a bad transfer never displaces a good copy and a retried task does no harm. `stored_bytes` and
+    `hash_sum` describe what the mirror holds afterwards.
 
     Args:
         entries: Distinct values of `experiment_id`.
@@ -43,12 +61,15 @@ def mirror_entries(entries: DataFrame, remote_url: str, mirror: str, connections
         mirror: The root of the local archive.
         connections: How many tasks download at once. Each keeps one FTP session open for a folder's files.
     """
-    mirror_uri = Folder(entries.sparkSession, mirror).uri
+    root = Folder(entries.sparkSession, mirror)
+    root.create()
+    mirror_uri = root.uri
     tasks = with_file_path(entries).repartition(connections, "file_path").sortWithinPartitions("file_path")
     report = map_values(
         tasks, ["file_path"], lambda: Downloader(remote_url, mirror_uri).fetch, _RESULT_FIELDS, keep_inputs=True
     )
-    return materialize(report, "downloads")
+    stored, counts = Scratch(entries.sparkSession, "downloads").store_measured(report, "count(reason) AS failed")
+    return Downloads(stored, counts["failed"])
 
 
 class Downloader:
@@ -59,19 +80,21 @@ class Downloader:
         self._mirror = FileTree(mirror_uri)
         self._opener = _new_opener()
 
-    def fetch(self, path: str) -> tuple[str, int | None, str | None]:
-        if not (FileTree.can_hold(path) and path.isprintable()):
-            return "missing", None, "the id gives no valid path"
+    def fetch(self, path: str) -> tuple[str, int | None, str | None, str | None]:
+        stored = self._mirror.read(path)
         try:
+            if not (FileTree.can_hold(path) and path.isprintable()):
+                raise FileNotFoundError(path)
             content = self._download(f"{self._remote_url}/{quote(path)}")
         except _TRANSFER_ERRORS as error:
-            return ("missing", None, "no such file") if _means_absent(error) else ("failed", None, str(error))
-        if gunzip_text(content) is None:
-            return "corrupt", None, "not a complete gzip file of UTF-8 text"
-        if self._mirror.read(path) == content:
-            return "unchanged", len(content), None
-        self._mirror.write(path, content)
-        return "fetched", len(content), None
+            state, reason = ("missing", "no such file") if _means_absent(error) else ("failed", repr(error))
+        else:
+            if hash_sum := _hash_of(content):
+                if content != stored:
+                    self._mirror.write(path, content)
+                return "fetched", len(content), hash_sum, None
+            state, reason = "unreadable", "not a complete gzip file of UTF-8 text"
+        return state, None if stored is None else len(stored), _hash_of(stored), reason
 
     def _download(self, url: str, attempt: int = 1) -> bytes:
         try:
@@ -85,6 +108,11 @@ class Downloader:
         return self._download(url, attempt + 1)
 
 
+def _hash_of(content: bytes | None) -> str | None:
+    _, _, hash_sum, _ = open_file(content)
+    return hash_sum
+
+
 def _new_opener() -> OpenerDirector:
     sessions = CacheFTPHandler()
     # The cache drops its oldest session on reaching this size, which leaves just the current one.
@@ -98,6 +126,6 @@ def _means_absent(error: BaseException | None) -> bool:
         return error.code in (404, 410)
     if isinstance(error, ftplib.error_perm):
         return str(error).startswith("550")
-    if isinstance(error, FileNotFoundError | NotADirectoryError):
+    if isinstance(error, FileNotFoundError | NotADirectoryError | IsADirectoryError):
         return True
     return error is not None and _means_absent(error.__cause__ or error.__context__)

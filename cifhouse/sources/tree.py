@@ -49,10 +49,15 @@ class FileTree:
 
     def read(self, path: str | None) -> bytes | None:
         """A file's content, or nothing if there is none. Any other failure is raised, so that the task is retried."""
-        if not self.holds(path):
+        if not self.can_hold(path):
             return None
-        with self._files.open_input_file(f"{self._root}/{path}") as source:
-            return source.read()
+        try:
+            with self._files.open_input_file(f"{self._root}/{path}") as source:
+                return source.read()
+        except OSError as error:
+            if isinstance(error, FileNotFoundError) or not self.holds(path):
+                return None
+            raise
 
     def children(self, folder: str) -> Iterator[dict]:
         """The files and folders directly in a folder, as rows of a listing. The root is the empty path."""

@@ -14,7 +14,7 @@ from pyspark.errors import ParseException
 from pyspark.sql.types import AtomicType, CharType, DataType, StringType, StructField, VarcharType
 
 # Columns that the library itself gives to the rows of a bronze table.
-RESERVED_COLUMNS = ("seq_id", "experiment_id", "row_no", "row_sign", "load_id", "entry_bucket")
+RESERVED_COLUMNS = ("seq_id", "experiment_id", "row_no", "row_sign", "write_id", "entry_bucket")
 
 
 class SpecError(ValueError):

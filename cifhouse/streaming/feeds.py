@@ -1,8 +1,7 @@
 """Getting rows into a stream, and a stream's batches into a job."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,6 @@ from pyspark.sql.types import StructType
 from cifhouse.runtime.scratch import Scratch
 from cifhouse.warehouse import StreamBatch
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -24,38 +20,21 @@ class Schedule:
         progress: The folder on shared storage in which it keeps its progress and state.
         interval: How often it looks for rows, such as `5 minutes`. Without one, it works off the rows that are
             there and then ends.
-        state_partitions: Into how many parts its state is cut. Every batch saves each of them, and the first start
-            fixes their number for good. Defaults to the cluster's cores.
     """
 
     progress: str
     interval: str | None = None
-    state_partitions: int | None = None
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, StreamBatch], None], output_mode: str = "append"
     ) -> StreamingQuery:
         def handle_batch(rows: DataFrame, batch_id: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, StreamBatch(stream_id or self.progress, batch_id))
+            handle(rows, StreamBatch(stream_id or uuid.uuid5(uuid.NAMESPACE_URL, self.progress).hex, batch_id))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.progress)
-        spark = stream.sparkSession
-        with _shuffle_partitions(spark, self.state_partitions or spark.sparkContext.defaultParallelism):
-            return writer.trigger(**trigger).foreachBatch(handle_batch).start()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream has no option for this. It copies the session's settings at the moment that it starts."""
-    with _STARTING:
-        before = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField
 
 from cifhouse.functions.ids import normalize_id
 from cifhouse.functions.texts import content_hash
 from cifhouse.operators import extract
 from cifhouse.operators.grouping import latest
-from cifhouse.operators.registry import latest_loads, rows_of
+from cifhouse.operators.registry import latest_loads
 from cifhouse.plans.deploy import check_spec, evolve
 from cifhouse.plans.fill import table_rows
 from cifhouse.plans.refresh import DEFAULT_OPTIONS, RefreshOptions, refresh
@@ -18,10 +17,7 @@ from cifhouse.sources.archive import Archive, open_archive
 from cifhouse.spec import DEFAULT_SPEC, Spec
 from cifhouse.streaming.feeds import Schedule
 from cifhouse.warehouse import StreamBatch, Warehouse
-from cifhouse.warehouse.schemas import CONTROL_FIELDS, REGISTRY, REJECTS, control_tables
-
-# Which fetch each entry's rows came from. Unlike the registry, it can tell two fetches of one instant apart.
-LOADED_FETCHES = "loaded_fetches"
+from cifhouse.warehouse.schemas import LOADED_FETCHES, REGISTRY, REJECTS, control_tables
 
 
 def load_fetches(
@@ -38,15 +34,14 @@ def load_fetches(
     """
     filled = spec.only(*tables) if tables else spec
     check_spec(warehouse, spec, filled)
-    loaded_fields = [*CONTROL_FIELDS[REGISTRY], StructField("fetch_id", LongType(), nullable=False)]
-    warehouse.define(control_tables(REGISTRY, REJECTS) | {LOADED_FETCHES: loaded_fields})
+    warehouse.define(control_tables(REGISTRY, REJECTS, LOADED_FETCHES))
     evolve(warehouse, filled)
 
     def load_batch(parsed: DataFrame, batch: StreamBatch) -> None:
         with Scratch(warehouse.spark, "fetches") as scratch:
             staged = scratch.store(parsed)
             rejected = staged.where(f"NOT {extract.IS_SOUND}").selectExpr(
-                "experiment_id", "run_ts", "fetch_id", "verdict AS status", "reason"
+                "experiment_id", "fetched_ts AS run_ts", "fetch_id", "verdict AS status", "reason"
             )
             run_together(
                 warehouse.spark,
@@ -56,28 +51,32 @@ def load_fetches(
 
     texts = fetches.selectExpr(
         f"{normalize_id('experiment_id')} AS experiment_id",
-        "fetched_ts AS run_ts",
         f"{content_hash('cif_text')} AS hash_sum",
-        "fetch_id",
+        *extract.FETCH_ORDER,
         "cif_text",
     )
     return schedule.start(extract.parse(texts, spec, filled.names), load_batch)
 
 
 def _load_newer(warehouse: Warehouse, scratch: Scratch, sound: DataFrame, spec: Spec) -> None:
-    """Load the fetches that beat both the rest of their batch and what is stored; then register them."""
-    loaded = rows_of(warehouse.read(LOADED_FETCHES), sound)
+    """Load the fetches that beat both the rest of their batch and what is stored; then register them.
+
+    Stored rows date from the fetch behind their registered load. If that load read an archive, they date from then.
+    """
+    registered = latest_loads(warehouse.read_entries(REGISTRY, sound))
+    loaded = registered.join(warehouse.read_entries(LOADED_FETCHES, sound), registered.columns, "left").selectExpr(
+        "experiment_id", "struct(coalesce(fetched_ts, run_ts) AS fetched_ts, fetch_id) AS loaded"
+    )
     newer, counts = scratch.store_measured(
-        latest(sound, ["experiment_id"], ["run_ts", "fetch_id"])
-        .join(loaded.selectExpr("experiment_id", "struct(run_ts, fetch_id) AS loaded"), "experiment_id", "left")
-        .where("loaded IS NULL OR loaded < struct(run_ts, fetch_id)"),
+        latest(sound, ["experiment_id"], extract.FETCH_ORDER)
+        .join(loaded, "experiment_id", "left")
+        .where("loaded IS NULL OR loaded < struct(fetched_ts, fetch_id)"),
         "count(*) AS entries",
-        f"{extract.table_sizes(spec)} AS sizes",
     )
     if counts["entries"]:
-        warehouse.replace(newer, table_rows(newer, spec, counts["sizes"]))
-        records = newer.select("experiment_id", "run_ts", "hash_sum", "fetch_id")
-        warehouse.replace(newer, {LOADED_FETCHES: records, REGISTRY: records.drop("fetch_id")})
+        warehouse.replace(newer, table_rows(newer, spec))
+        records = newer.selectExpr("experiment_id", "fetched_ts AS run_ts", "hash_sum", *extract.FETCH_ORDER)
+        warehouse.replace(newer, {LOADED_FETCHES: records, REGISTRY: records.drop(*extract.FETCH_ORDER)})
 
 
 def serve_requests(
@@ -88,6 +87,8 @@ def serve_requests(
     options: RefreshOptions = DEFAULT_OPTIONS,
 ) -> StreamingQuery:
     """Run a refresh for each batch of worklist rows. `outcomes` and `rejects` gather all batches."""
+    if options.limit is not None:
+        raise ValueError("A stream takes no limit, as the requests beyond it would never come again")
     files = open_archive(warehouse.spark, archive)
     return schedule.start(requests, lambda rows, batch: refresh(warehouse, rows, files, options, batch))
 
@@ -97,11 +98,10 @@ def merge_load_records(records: DataFrame, warehouse: Warehouse, schedule: Sched
     warehouse.define(control_tables(REGISTRY))
 
     def merge_batch(rows: DataFrame, batch: StreamBatch) -> None:
-        registry = warehouse.read(REGISTRY)
         if batch.batch_id == 0:
             # Only the first batch goes over all ids, to fold those that the registry held twice.
-            warehouse.overwrite({REGISTRY: latest_loads(registry.unionByName(rows))})
+            warehouse.overwrite({REGISTRY: latest_loads(warehouse.read(REGISTRY).unionByName(rows))})
         else:
-            warehouse.replace(rows, {REGISTRY: latest_loads(rows_of(registry, rows).unionByName(rows))})
+            warehouse.replace(rows, {REGISTRY: latest_loads(warehouse.read_entries(REGISTRY, rows).unionByName(rows))})
 
     return schedule.start(records, merge_batch)

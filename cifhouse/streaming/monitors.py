@@ -28,15 +28,15 @@ QUARANTINE = "quarantine"
 def watch_versions(
     fetches: DataFrame, registry: DataFrame, warehouse: Warehouse, schedule: Schedule
 ) -> StreamingQuery:
-    """Track each version of an entry that the registry does not know. Only ids and hashes enter the state."""
+    """Track each version of an entry that the registry does not know. Only those enter the state."""
     versions = fetches.where("cif_text IS NOT NULL").selectExpr(
         f"{normalize_id('experiment_id')} AS experiment_id", f"{content_hash('cif_text')} AS hash_sum", "fetched_ts"
     )
+    unknown = versions.join(registry.select(*VERSION).distinct(), VERSION, "left_anti")
     seen = aggregate(
-        versions, VERSION, "min(fetched_ts) AS first_ts", "max(fetched_ts) AS last_ts", "count(*) AS fetches"
+        unknown, VERSION, "min(fetched_ts) AS first_ts", "max(fetched_ts) AS last_ts", "count(*) AS fetches"
     )
-    unknown = seen.join(registry.select(*VERSION).distinct(), VERSION, "left_anti")
-    return _log_updates(unknown, warehouse, VERSION_UPDATES, schedule)
+    return _log_updates(seen, warehouse, VERSION_UPDATES, schedule)
 
 
 def new_versions(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,6 @@
-"""The stored tables: Parquet folders under one root, written once and never changed."""
+"""The stored tables: plain Parquet folders under one root."""
 
-from cifhouse.warehouse.catalog import ConcurrentWriteError, NoSuchTableError
-from cifhouse.warehouse.layout import PackedRows
-from cifhouse.warehouse.tables import StreamBatch, Warehouse
+from cifhouse.warehouse.definitions import NoSuchTableError
+from cifhouse.warehouse.tables import DEFAULT_BUCKETS, StreamBatch, Warehouse
 
-__all__ = ["ConcurrentWriteError", "NoSuchTableError", "PackedRows", "StreamBatch", "Warehouse"]
+__all__ = ["DEFAULT_BUCKETS", "NoSuchTableError", "StreamBatch", "Warehouse"]

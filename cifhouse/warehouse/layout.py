@@ -1,64 +1,36 @@
-"""How the rows of one write to a bronze table are numbered and laid out by entry."""
-
-import math
-from collections.abc import Callable
-from typing import NamedTuple
+"""How a table's rows are laid out by entry, and numbered."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from cifhouse.warehouse.schemas import columns_by_name
-
-BUCKET_SCALE = 4096
-
-
-class PackedRows(NamedTuple):
-    """Rows for a bronze table that are shuffled as one packed row per entry, and unpacked only to be written."""
-
-    entries: DataFrame
-    unpack: Callable[[DataFrame], DataFrame]
-    rough_count: int
 
 
-def bucket_count(rows: int) -> int:
-    """A power of two near the root of `rows / BUCKET_SCALE`: 1 for a few entries, 16,384 for 10^12 rows.
+def bucket_of(entry_id: str, buckets: int) -> str:
+    return f"pmod(hash({entry_id}), {buckets})"
 
-    So a small load makes one file, and in a large one both the number and the size of buckets stay moderate.
-    """
-    return 2 ** round(math.log2(max(rows / BUCKET_SCALE, 1)) / 2)
 
+def buckets_of(entries: DataFrame, counts: set[int]) -> dict[int, list[int]]:
+    """For each number of buckets, those that the entries fall into."""
+    if not counts:
+        return {}
+    found = entries.selectExpr(*(f"collect_set({bucket_of('experiment_id', count)})" for count in counts)).first()
+    return dict(zip(counts, found, strict=True))
 
-def bucket_of(entry_id: str, buckets: int) -> str:
-    """The number that Spark's shuffle gives the entry too, so that each bucket is one of its partitions."""
-    return f"pmod(hash({entry_id}), {buckets})"
 
+def entry_order(rows: DataFrame) -> list[str]:
+    """The order of a table's files, which lets Parquet's statistics find an entry's pages."""
+    return [column for column in ("entry_bucket", "experiment_id", "seq_id", "row_no") if column in rows.columns]
 
-def by_entry(rows: DataFrame | PackedRows) -> tuple[DataFrame, int]:
-    """Gather rows by `entry_bucket` and sort them by entry. Returns them with their number of buckets.
 
-    The sort lets Parquet's statistics find an entry's pages. A rebalance, unlike a repartition, splits the
-    bucket of a huge entry over several tasks.
-    """
-    source, unpack, count = rows if isinstance(rows, PackedRows) else (rows, lambda same: same, rows.count())
-    buckets = bucket_count(count)
-    bucket = F.expr(bucket_of("experiment_id", buckets))
-    within_entry = [column for column in ("seq_id", "row_no") if column in source.columns]
-    gathered = source.hint("rebalance", buckets, "experiment_id")
-    ordered = gathered.sortWithinPartitions(bucket, "experiment_id", *within_entry)
-    return unpack(ordered).withColumn("entry_bucket", bucket), buckets
+def by_entry(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add `entry_bucket` and sort. Tasks get even ranges of the order, so a huge entry is split among several."""
+    bucketed = rows.selectExpr("*", f"{bucket_of('experiment_id', buckets)} AS entry_bucket")
+    return bucketed.orderBy(*entry_order(bucketed))
 
 
-def with_new_ids(arranged: DataFrame, name: str, schema: StructType, first_id: int) -> DataFrame:
-    """Give rows from `by_entry` a `seq_id` and a table's other columns.
+def with_new_ids(arranged: DataFrame, first_id: int) -> DataFrame:
+    """Fill the null `seq_id`s of rows from `by_entry`, ascending in its order.
 
     Ids are drawn in the writing task, each task from a range of its own. They stay unique even if a lost task
     is run again on rows in another order.
     """
-    helpers = {"entry_bucket", "row_no"} - set(schema.names)
-    given = [column for column in arranged.columns if column not in helpers]
-    return arranged.selectExpr(
-        f"{first_id}L + monotonically_increasing_id() AS seq_id",
-        *columns_by_name(name, schema.fields[1:], given),
-        "entry_bucket",
-    )
+    seq_id = f"coalesce(seq_id, {first_id}L + monotonically_increasing_id()) AS seq_id"
+    return arranged.selectExpr(seq_id, "* EXCEPT (seq_id)").drop("row_no")

@@ -1,6 +1,6 @@
 """The control tables, and the rules by which rows and new columns fit a table's schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from cifhouse.functions.quoting import identifier, literal
@@ -12,6 +12,11 @@ CHANGE_LOG = "change_log"
 OUTCOMES = "outcomes"
 REJECTS = "rejects"
 STAGE_TIMINGS = "stage_timings"
+# The fetch behind each load that came from one.
+LOADED_FETCHES = "loaded_fetches"
+
+# These are changed entry by entry, and so are laid out like the bronze tables.
+CONTROL_TABLES_BY_ENTRY = (REGISTRY, LOADED_FETCHES)
 
 NULL_VIOLATION = "A required column holds a null"
 
@@ -34,6 +39,7 @@ CONTROL_FIELDS = {
     WORKLIST: [_ENTRY, StructField("is_forced", BooleanType())],
     REGISTRY: _LOAD_RECORD,
     CHANGE_LOG: _LOAD_RECORD,
+    LOADED_FETCHES: [*_LOAD_RECORD, StructField("fetched_ts", TimestampType()), StructField("fetch_id", LongType())],
     OUTCOMES: [*_REQUEST, StructField("hash_sum", StringType())],
     REJECTS: [*_REQUEST, StructField("reason", StringType())],
     STAGE_TIMINGS: [
@@ -54,16 +60,19 @@ def control_tables(*names: str) -> dict[str, list[StructField]]:
 
 
 def adopted_fields(table: str, found: StructType) -> list[StructField]:
-    """The columns of existing data as a table's: first those that the library declares, then the others.
-
-    Declaring the id matters for data that is partitioned by it, where `100D` would be inferred as a number.
-    """
+    """The columns of existing data as a table's: first those that the library declares, then the others."""
     is_bronze = all(field.name in found.names for field in BRONZE_KEY_FIELDS)
     declared = BRONZE_KEY_FIELDS if is_bronze else CONTROL_FIELDS.get(table, [])
     names = {field.name for field in declared}
     return declared + [field for field in found.fields if field.name not in names]
 
 
+def read_adoptable(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Existing Parquet data with the library's types. In a partition name, the id `100D` would pass for a number."""
+    fields = StructType(adopted_fields(table, spark.read.parquet(path).schema))
+    return spark.read.schema(fields).parquet(path)
+
+
 def missing_fields(table: str, stored: list[StructField], wanted: list[StructField]) -> list[StructField]:
     """The wanted columns that a table lacks. Schemas only grow, so a changed type or spelling is refused."""
     types = {field.name: field.dataType for field in stored}

@@ -1,37 +1,38 @@
-"""Insert-only Parquet tables.
+"""Tables as plain, partitioned Parquet folders, which `spark.read.parquet` reads just as this module does.
 
-Parquet cannot change a row, and rewriting a large table for a few reloaded entries would cost far more than
-loading them. So a write only ever adds a folder, and deleting an entry only records its id; reading anti-joins
-earlier folders with those records. Work follows the size of a change, not of the table.
+Parquet cannot change a row. So the bronze tables and the registry are hashed by entry into buckets, and a change
+rewrites the buckets that it touches: their rows, less those of the changed entries, plus the new ones. Spark cannot
+overwrite what it is reading, so those rows are **staged** first and then **published** by a partition overwrite. A
+bucket also holds other entries, so the staged copy is kept until that has succeeded, and if it is interrupted the
+next job finishes it. There is one writer at a time, and a reader may see a write half published.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from cifhouse.functions.quoting import literal
-from cifhouse.operators.joins import lookup, same_key, union_all
+from cifhouse.operators.joins import lookup, union_all
 from cifhouse.runtime.concurrency import run_together
 from cifhouse.runtime.folder import Folder
-from cifhouse.runtime.scratch import write_measured
+from cifhouse.runtime.scratch import Scratch, write_measured
 from cifhouse.warehouse import layout
-from cifhouse.warehouse.catalog import Catalog, ConcurrentWriteError, Contents, Table
-from cifhouse.warehouse.layout import PackedRows
+from cifhouse.warehouse.definitions import Definitions, Table
 from cifhouse.warehouse.schemas import adopted_fields, columns_by_name
 
-# A table is compacted once it has more folders than this, so that reading it stays quick.
-MAX_FOLDERS = 200
+DEFAULT_BUCKETS = 256
 
-_FOLDER_FIELDS = [StructField("load_id", StringType()), StructField("entry_bucket", IntegerType())]
+_DEFINITIONS_FILE = "_tables.json"
 
-Rows = Mapping[str, DataFrame | PackedRows]
+Rows = Mapping[str, DataFrame]
 
 
 class StreamBatch(NamedTuple):
@@ -41,18 +42,26 @@ class StreamBatch(NamedTuple):
     batch_id: int
 
 
-class _Load(NamedTuple):
-    buckets: int = 1
-    last_seq_id: int = 0
+class _Rewrite(NamedTuple):
+    """The `rows` that a table is to have in some of its `partitions`, or in all if those are not given."""
+
+    table: Table
+    rows: DataFrame
+    partitions: list | None = None
 
 
 class Warehouse:
-    """The tables under one location. Each method that writes changes all the tables that it names, or none."""
+    """The tables under one location. A write changes none of its tables before the rows of all are staged.
+
+    `buckets` is the number that tables get when they are created; by default that of the existing ones. A refresh
+    rewrites a bucket for each entry that it reloads, so choose enough that one holds a few hundred megabytes.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         self.spark = spark
         self._root = Folder(spark, location)
-        self._catalog = Catalog(self._root)
+        self._buckets = buckets
+        self._lock = threading.RLock()
 
     @property
     def location(self) -> str:
@@ -61,33 +70,32 @@ class Warehouse:
     @property
     def last_seq_id(self) -> int:
         """Every row inserted from now on gets a greater id than this."""
-        return self._catalog.read().last_seq_id
+        return self._definitions().last_seq_id
 
     def tables(self) -> dict[str, Table]:
-        return self._catalog.read().tables
+        return self._definitions().tables
+
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        """A table as it is now. Later writes do not change the result."""
-        return self._scan(name, self._catalog.read()[name])
+        """A scan of a table's present files. It cannot be used after the next write to the table."""
+        return self._scan(name, self._definitions()[name])
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """Several tables as of one moment."""
-        contents = self._catalog.read()
-        return {name: self._scan(name, contents[name]) for name in names}
+        definitions = self._definitions()
+        return {name: self._scan(name, definitions[name]) for name in names}
 
     def read_entry(self, name: str, experiment_id: str) -> DataFrame:
-        """One entry's rows. In a bronze table only its bucket is opened, and only its pages are read."""
-        table, wanted = self._catalog.read()[name], literal(experiment_id)
-        buckets = {count: layout.bucket_of(wanted, count) for count in table.loads.values()}
+        """One entry's rows. Only its bucket is opened, and only its pages are read."""
+        table, wanted = self._definitions()[name], literal(experiment_id)
+        buckets = [layout.bucket_of(wanted, table.buckets)] if table.buckets else None
         return self._scan(name, table, buckets).where(f"experiment_id = {wanted}")
 
     def read_entries(self, name: str, entries: DataFrame) -> DataFrame:
-        """The rows of the given entries. In a bronze table only their buckets are opened."""
-        table, ids = self._catalog.read()[name], entries.select("experiment_id")
-        counts = sorted({1, *table.loads.values()})
-        used = ids.selectExpr(*(f"collect_set({layout.bucket_of('experiment_id', n)})" for n in counts)).first()
-        buckets = {count: ", ".join(map(str, found)) or "NULL" for count, found in zip(counts, used, strict=True)}
-        rows = self._scan(name, table, buckets)
+        """The rows of the given entries. Only their buckets are opened."""
+        table, ids = self._definitions()[name], entries.select("experiment_id")
+        rows = self._scan(name, table, layout.buckets_of(ids, {table.buckets} - {None}).get(table.buckets))
         return lookup(rows, ids.distinct(), ["experiment_id"], "left_semi").to(rows.schema)
 
     def register_views(self) -> None:
@@ -96,171 +104,208 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
 
     def define(self, tables: Mapping[str, list[StructField]], dry_run: bool = False) -> dict[str, list[StructField]]:
-        """Create missing tables and append missing columns, which old rows read as null. No row is touched.
+        """Create missing tables and append missing columns, which old rows read as null.
 
-        A table that starts with `BRONZE_KEY_FIELDS` is a bronze table. Returns the columns added to each.
+        A table that starts with `BRONZE_KEY_FIELDS` is a bronze table. Returns the columns added to each. Every job
+        begins with this, so it also finishes a write that was interrupted.
         """
-        if dry_run:
-            return self._catalog.read().define(tables)
-        with self._catalog.change() as contents:
-            return contents.define(tables)
-
-    def adopt(self, paths: Mapping[str, str], schemas: Mapping[str, str] | None = None) -> None:
-        """Start new tables from existing Parquet data, which is neither copied nor ever changed."""
-        sources = {
-            name: (self.spark.read.schema(schemas[name]) if schemas else self.spark.read).parquet(path)
-            for name, path in paths.items()
-        }
-        ids = [rows.select("seq_id") for rows in sources.values() if "seq_id" in rows.columns]
-        greatest_id = union_all(ids).selectExpr("max(seq_id)").first()[0] if ids else None
-        with self._catalog.change() as contents:
-            if taken := contents.tables.keys() & paths.keys():
-                raise ValueError(f"The warehouse already has {', '.join(sorted(taken))}")
-            contents.define({name: adopted_fields(name, rows.schema) for name, rows in sources.items()})
-            for name, path in paths.items():
-                contents[name].adopted = Folder(self.spark, path).location
-            contents.last_seq_id = max(contents.last_seq_id, greatest_id or 0)
+        self._publish(self._definitions().unpublished)
+        with self._changing(save=not dry_run) as definitions:
+            for name in tables.keys() - definitions.tables.keys() - set(definitions.dropped):
+                if self._root.holds(name):
+                    raise FileExistsError(f"{self.path(name)} exists, but is no table of this warehouse")
+            usual = max((table.buckets or 0 for table in definitions.tables.values()), default=0)
+            return definitions.define(tables, self._buckets or usual or DEFAULT_BUCKETS)
+
+    def adopt(self, sources: Rows, replace: bool = False) -> None:
+        """Start tables as copies of existing rows, which keep their `seq_id`."""
+        if not replace and (taken := self.tables().keys() & sources.keys()):
+            raise ValueError(f"The warehouse already has {', '.join(sorted(taken))}")
+        sources = {name: rows.drop("entry_bucket", "write_id") for name, rows in sources.items()}
+        self.define({name: adopted_fields(name, rows.schema) for name, rows in sources.items()})
+        tables = self.tables()
+        self._write({n: _Rewrite(tables[n], _fitted(n, tables[n], rows, has_ids=True)) for n, rows in sources.items()})
 
     def drop_all(self) -> None:
-        """Drop every table with its rows. Their files stay until removed; see `unused_folders`."""
-        with self._catalog.change() as contents:
-            contents.tables.clear()
+        """Drop every table with its rows. Nothing else under the location is touched."""
+        self.truncate(*self.tables())
+        with self._changing() as definitions:
+            definitions.dropped = sorted({*definitions.dropped, *definitions.tables})
+            definitions.tables.clear()
 
-    def truncate(self, name: str) -> None:
-        with self._catalog.change() as contents:
-            contents[name].clear()
+    def truncate(self, *names: str) -> None:
+        self.overwrite({name: self.spark.range(0).drop("id") for name in names if self._root.holds(name)})
 
     def overwrite(self, rows: Rows) -> None:
         """Replace all rows of tables. The new rows may be computed from the old ones."""
-        self._change(rows, clear=True)
+        tables = self._definitions()
+        self._write({name: _Rewrite(tables[name], _fitted(name, tables[name], new)) for name, new in rows.items()})
 
     def append(self, rows: Rows, batch: StreamBatch | None = None) -> None:
         """Add rows to tables by column name; columns that are not given get null.
 
-        In a bronze table an entry's rows get ascending ids in the order of `row_no`, if that is given. They are
-        counted before they are written, so rows that are costly to compute should be stored first.
+        In a bronze table an entry's rows get ascending ids in the order of `row_no`, if that is given. Rows for a
+        table with buckets are read several times, so store them first if they are costly. Only the other tables
+        take a `batch`.
         """
-        if batch:
-            contents = self._catalog.read()
-            done = {name for name in rows if contents[name].batches.get(batch.stream_id, -1) >= batch.batch_id}
-            rows = {name: rows[name] for name in rows if name not in done}
-        self._change(rows, batch=batch)
+        definitions, write_id = self._settled(rows), "-".join(map(str, batch or [uuid.uuid4().hex]))
+        bucketed = {name: new for name, new in rows.items() if definitions[name].buckets}
+        if batch and bucketed:
+            raise ValueError("A batch may come again, so a stream must replace entries instead of appending to them")
+        rewrites = {
+            name: _Rewrite(definitions[name], _fitted(name, definitions[name], new), [write_id])
+            for name, new in rows.items()
+            if name not in bucketed and not self._root.holds(f"{name}/write_id={write_id}")
+        }
+        if bucketed:
+            touched = union_all(new.selectExpr("string(experiment_id)") for new in bucketed.values())
+            rewrites |= self._bucket_rewrites(definitions, touched, bucketed, keep_entries=True)
+        self._write(rewrites)
 
     def delete(self, entries: DataFrame, names: Iterable[str]) -> None:
         """Remove all rows of the entries from tables."""
-        self._change(dict.fromkeys(names), retired=entries)
+        tables = dict.fromkeys(names)
+        self._write(self._bucket_rewrites(self._settled(tables), entries, tables))
 
     def replace(self, entries: DataFrame, rows: Rows) -> None:
-        """Swap the entries' rows in tables for new ones. An entry without new rows ends with none."""
-        self._change(rows, retired=entries)
-
-    def compact(self, *names: str) -> None:
-        """Rewrite tables as one folder each, without deleted rows, so that reading them needs no join."""
-        source = self._catalog.read()
-        self._change({name: self._scan(name, source[name]) for name in names}, clear=True, copy_of=source)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that no table reads any more, for a retention job to remove while nothing else runs."""
-        used = set()
-        for name, table in self.tables().items():
-            used.update(self._load_path(name, load_id) for load_id in table.loads)
-            used.update(map(self._retirement_path, table.retirements))
-        return sorted({*self._root.find("*/load_id=*"), *self._root.find("_retired/*")} - used)
-
-    def _scan(self, name: str, table: Table, buckets: Mapping[int, str] | None = None) -> DataFrame:
-        """A table's live rows. `buckets` lists which to open in a load, by how many that load has."""
-        fields, parts = table.schema.toNullable(), []
-        if table.adopted:
-            adopted = self.spark.read.schema(fields).parquet(table.adopted).to(fields)
-            parts.append(adopted.selectExpr("*", "'' AS load_id"))
-        if table.loads:
-            reader = self.spark.read.schema(StructType([*fields, *_FOLDER_FIELDS]))
-            paths = [self._load_path(name, load_id) for load_id in table.loads]
-            own = reader.option("basePath", f"{self.location}/{name}").parquet(*paths)
-            if buckets and table.is_bronze:
-                cases = (f"WHEN '{load_id}' THEN entry_bucket IN ({buckets[n]})" for load_id, n in table.loads.items())
-                own = own.where(f"CASE load_id {' '.join(cases)} END")
-            parts.append(own.drop("entry_bucket"))
-        if not parts:
-            return self.spark.range(0).drop("id").to(fields).limit(0)
-        rows = union_all(parts)
-        if table.retirements:
-            reader = self.spark.read.schema("retired_id string, retired_by string")
-            retired = reader.parquet(*map(self._retirement_path, table.retirements))
-            is_retired = f"{same_key('experiment_id', 'retired_id')} AND load_id < retired_by"
-            rows = rows.join(retired, F.expr(is_retired), "left_anti")
-        return rows.drop("load_id")
-
-    def _change(
-        self,
-        rows: Mapping[str, DataFrame | PackedRows | None],
-        *,
-        clear: bool = False,
-        copy_of: Contents | None = None,
-        retired: DataFrame | None = None,
-        batch: StreamBatch | None = None,
-    ) -> None:
-        """Write new folders side by side, then name them all in the catalog at once.
-
-        Rows that are a `copy_of` the stored ones keep their ids.
-        """
-        before = copy_of or self._catalog.read()
-        # The number orders the loads; the rest keeps this attempt apart from any that failed.
-        load_id = f"{before.writes + 1:010d}-{uuid.uuid4().hex[:12]}"
-        first_id = None if copy_of else before.last_seq_id + 1
-        writes = {
-            name: partial(self._write, name, before[name], new, load_id, first_id)
-            for name, new in rows.items()
-            if new is not None
-        }
-        actions = list(writes.values())
-        if retired is not None and not all("experiment_id" in before[name].schema.names for name in rows):
+        """Swap the entries' rows in tables for new ones of those entries. One without new rows ends with none."""
+        self._write(self._bucket_rewrites(self._settled(rows), entries, rows))
+
+    def rebucket(self, buckets: int, *names: str) -> None:
+        """Rewrite tables that have outgrown their number of buckets. Rows keep their ids."""
+        tables = self._settled(names)
+        self._write(
+            {
+                name: _Rewrite(Table(tables[name].schema, tables[name].is_bronze, buckets), self.read(name))
+                for name in names
+                if tables[name].buckets
+            }
+        )
+
+    def _scan(self, name: str, table: Table, buckets: list | None = None) -> DataFrame:
+        if not self._root.holds(name):
+            return self.spark.range(0).drop("id").to(table.schema.toNullable()).limit(0)
+        rows = self._read_folder(self.path(name), table)
+        if buckets is not None:
+            rows = rows.where(f"entry_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return rows.drop(table.partition.name)
+
+    def _read_folder(self, path: str, table: Table) -> DataFrame:
+        return self.spark.read.schema(StructType([*table.schema, table.partition])).parquet(path)
+
+    def _bucket_rewrites(
+        self, tables: Definitions, entries: DataFrame, rows: Mapping[str, DataFrame | None], keep_entries: bool = False
+    ) -> dict[str, _Rewrite]:
+        """What the entries' buckets hold once their old rows are gone, unless kept, and the new ones are added."""
+        if not all("experiment_id" in tables[name].schema.names for name in rows):
             raise ValueError("Only tables with an experiment_id can be changed by entry")
-        if retired is not None and any(before[name].has_files for name in rows):
-            ids = retired.selectExpr("experiment_id AS retired_id", f"'{load_id}' AS retired_by")
-            actions.append(partial(ids.distinct().write.parquet, self._retirement_path(load_id)))
-        loads = dict(zip(writes, run_together(self.spark, *actions), strict=False))
-
-        with self._catalog.change() as contents:
-            ids_were_taken = contents.last_seq_id != before.last_seq_id
-            contents.writes += 1
-            for name in rows:
-                table = contents[name]
-                if table != before[name] or (table.is_bronze and ids_were_taken):
-                    raise ConcurrentWriteError(f"Another job wrote while {name} was being written")
-                if clear:
-                    table.clear()
-                if retired is not None and table.has_files:
-                    table.retirements.append(load_id)
-                if load := loads.get(name):
-                    table.loads[load_id] = load.buckets
-                    contents.last_seq_id = max(contents.last_seq_id, load.last_seq_id)
-                if batch:
-                    table.batches[batch.stream_id] = batch.batch_id
-        if crowded := [name for name in rows if contents[name].folder_count > MAX_FOLDERS]:
-            self.compact(*crowded)
-
-    def _write(
-        self, name: str, table: Table, rows: DataFrame | PackedRows, load_id: str, first_id: int | None
-    ) -> _Load | None:
-        """Write one folder. Gives nothing for a bronze table that got no rows."""
-        path = self._load_path(name, load_id)
+        ids = entries.select("experiment_id")
+        touched, rewrites = layout.buckets_of(ids, {tables[name].buckets for name in rows} - {None}), {}
+        for name, new in rows.items():
+            table, buckets = tables[name], touched.get(tables[name].buckets)
+            kept = self._scan(name, table, buckets)
+            if not keep_entries:
+                kept = lookup(kept, ids.distinct(), ["experiment_id"], "left_anti").to(kept.schema)
+            if new is not None:
+                kept = kept.unionByName(_fitted(name, table, new), allowMissingColumns=True)
+            rewrites[name] = _Rewrite(table, kept, buckets)
+        return rewrites
+
+    def _write(self, rewrites: Mapping[str, _Rewrite]) -> None:
+        """Stage all tables, note what is staged together with the ids that it has used, and publish it."""
+        if not rewrites:
+            return
+        first_id = self._settled(rewrites).last_seq_id + 1
+        staging = Scratch(self.spark, "_staging", parent=self.location)
+        try:
+            stagers = (partial(self._stage, rewrites[name], staging.path(name), first_id) for name in rewrites)
+            last_ids = run_together(self.spark, *stagers)
+        except BaseException:
+            staging.release()
+            raise
+        with self._changing() as definitions:
+            definitions.last_seq_id = max(definitions.last_seq_id, *last_ids)
+            for name, rewrite in rewrites.items():
+                definitions[name].buckets = rewrite.table.buckets
+                definitions.unpublished[name] = {"source": f"{staging.name}/{name}", "partitions": rewrite.partitions}
+        self._publish(rewrites)
+        staging.release()
+
+    def _stage(self, rewrite: _Rewrite, path: str, first_id: int) -> int:
+        """Write a table's new partitions to a new folder, and return the greatest `seq_id` there, or 0."""
+        table, rows, partitions = rewrite
+
+        def write(arranged: DataFrame) -> DataFrame:
+            arranged.write.parquet(path, partitionBy=table.partition.name)
+            if partitions is not None and self._partitions(path, table) - set(map(str, partitions)):
+                raise ValueError("New rows must belong to the entries whose rows they replace")
+            return self._read_folder(path, table)
+
+        if table.buckets:
+            rows = layout.by_entry(rows, table.buckets)
+        else:
+            rows = rows.selectExpr("*", f"'{partitions[0] if partitions else 0}' AS write_id")
         if not table.is_bronze:
-            rows.selectExpr(*columns_by_name(name, table.schema.fields, rows.columns)).write.parquet(path)
-            return _Load()
-        arranged, buckets = layout.by_entry(rows)
-        if first_id is not None:
-            arranged = layout.with_new_ids(arranged, name, table.schema, first_id)
-
-        def write(observed: DataFrame) -> DataFrame:
-            observed.write.parquet(path, partitionBy="entry_bucket")
-            return self.spark.read.schema("seq_id bigint").parquet(path)
-
-        _, ids = write_measured(arranged, write, ["max(seq_id) AS last"])
-        return None if ids["last"] is None else _Load(buckets, ids["last"])
-
-    def _load_path(self, name: str, load_id: str) -> str:
-        return f"{self.location}/{name}/load_id={load_id}"
-
-    def _retirement_path(self, load_id: str) -> str:
-        return f"{self.location}/_retired/{load_id}"
+            write(rows)
+            return 0
+        return write_measured(layout.with_new_ids(rows, first_id), write, ["max(seq_id) AS last"])[1]["last"] or 0
+
+    def _publish(self, names: Iterable[str]) -> None:
+        """Put the staged rows of those tables that have any in place. Doing so twice does no harm."""
+        definitions = self._definitions()
+        if due := [name for name in names if name in definitions.unpublished]:
+            copies = (partial(self._copy_in, name, definitions[name], **definitions.unpublished[name]) for name in due)
+            run_together(self.spark, *copies)
+            with self._changing() as definitions:
+                for name in due:
+                    del definitions.unpublished[name]
+
+    def _copy_in(self, name: str, table: Table, source: str, partitions: list | None) -> None:
+        rows, target = self._read_folder(self.path(source), table), self.path(name)
+        filled, stored = self._partitions(self.path(source), table), self._partitions(target, table)
+        replaced = stored if partitions is None else stored & set(map(str, partitions))
+        if table.buckets:
+            rows = rows.sortWithinPartitions(*layout.entry_order(rows))
+        if not (filled or replaced):
+            return
+        if replaced == stored:
+            # A table without any file would have no schema for other readers.
+            mode, emptied = "static", set() if filled else {"0"}
+        else:
+            # A dynamic overwrite passes over the partitions that get no rows.
+            mode, emptied = "dynamic", replaced - filled
+        rows.write.option("partitionOverwriteMode", mode).parquet(target, "overwrite", table.partition.name)
+        nothing = rows.drop(table.partition.name).limit(0)
+        paths = (f"{target}/{table.partition.name}={partition}" for partition in emptied)
+        run_together(self.spark, *(partial(nothing.write.parquet, path, "overwrite") for path in paths))
+
+    def _partitions(self, path: str, table: Table) -> set[str]:
+        return {found.rpartition("=")[2] for found in Folder(self.spark, path).find(f"{table.partition.name}=*")}
+
+    def _settled(self, names: Iterable[str]) -> Definitions:
+        """The definitions, once the named tables have nothing left to publish."""
+        self._publish(names)
+        return self._definitions()
+
+    def _definitions(self) -> Definitions:
+        with self._lock:
+            if not self._root.holds(_DEFINITIONS_FILE):
+                return Definitions()
+            return Definitions.from_json(self._root.read_text(_DEFINITIONS_FILE))
+
+    @contextmanager
+    def _changing(self, save: bool = True) -> Iterator[Definitions]:
+        with self._lock:
+            definitions = self._definitions()
+            before = definitions.to_json()
+            yield definitions
+            if save and definitions.to_json() != before:
+                self._root.write_text(_DEFINITIONS_FILE, definitions.to_json())
+
+
+def _fitted(name: str, table: Table, rows: DataFrame, has_ids: bool = False) -> DataFrame:
+    """Rows in a table's columns. New ones for a bronze table get a null `seq_id`, and keep their `row_no`."""
+    if has_ids or not table.is_bronze:
+        return rows.selectExpr(*columns_by_name(name, table.schema.fields, rows.columns))
+    columns = columns_by_name(name, table.schema.fields[1:], rows.drop("row_no").columns)
+    return rows.selectExpr("bigint(NULL) AS seq_id", *columns, *{"row_no"} & set(rows.columns))

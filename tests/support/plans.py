@@ -10,6 +10,16 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def exchanged(rows: DataFrame) -> set[str]:
+    """The columns that a plan without adaptive execution shuffles or broadcasts."""
+
+    def below(node) -> set[str]:
+        own = set(node.schema().fieldNames()) if node.nodeName().endswith("Exchange") else set()
+        return own.union(*(below(node.children().apply(child)) for child in range(node.children().size())))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def scanned(rows: DataFrame, metric: str) -> int:
     """A metric, summed over all file scans."""
 

@@ -128,6 +128,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "worklist": worklist,
         "id_lines": list(enumerate(lines)),
         "archive_files": _archive_files(),
+        "remote_files": _remote_files(),
         "fetched_files": _numbered(rng, fetches),
         "registry": registry,
         "change_log": [*change_log, change_log[-1]],
@@ -151,6 +152,13 @@ def _archive_files() -> list[tuple]:
     return [(path, path.rpartition("/")[0], at(-len(content)), content) for path, content in files.items()]
 
 
+def _remote_files() -> list[tuple]:
+    differing = {"9ZZ1": b"broken", "1CUT": packed(DOCUMENT), "1GON": packed(EDITED), "2CEL": packed(RAGGED)}
+    files = {path: content for path, _, _, content in _archive_files() if path != plain.path_of("3CEL")}
+    files |= {plain.path_of(entry): content for entry, content in differing.items()}
+    return [(path, path.rpartition("/")[0], at(0), content) for path, content in files.items()]
+
+
 def _bronze_tables(rng: random.Random) -> dict[str, list[tuple]]:
     rows = {}
     for table in DEFAULT_SPEC:

@@ -7,6 +7,7 @@ import pytest
 from cifhouse.cli import main
 from cifhouse.sources.dataset import SCHEMAS
 from cifhouse.sources.tree import FileTree
+from cifhouse.warehouse import Warehouse
 from tests.support.samples import DOCUMENT, EDITED, at, packed
 
 
@@ -29,7 +30,7 @@ def test_the_life_of_a_warehouse(spark, run, tmp_path):
     run("sql", home, exit_code=2)
     assert "bronze_exptl" in run("deploy", home)
     run("seed", home, "--id-file", tmp_path / "ids.txt")
-    assert "|1GON|go/1gon.cif.gz|missing|" in run("fetch", home, "--remote", remote, "--mirror", mirror)
+    assert "|1GON|go/1gon.cif.gz|missing|" in run("fetch", home, "--remote", remote, "--mirror", mirror, exit_code=1)
     assert "|1GON|missing|" in run("refresh", home, "--archive", mirror, "--abort-on-fault", exit_code=1)
     assert "|new|1|" in run("refresh", home, "--archive", mirror, "--limit", 1, "--run-ts", "2024-02-01")
     assert "|402D|unregistered|" in run("drift", home, "--archive", mirror)
@@ -38,10 +39,13 @@ def test_the_life_of_a_warehouse(spark, run, tmp_path):
     assert "|skipped|2|" in run("refresh", home, "--archive", mirror)
     assert "|merge_registry|2|" in run("timings", home)
     assert "|forced|2|" in run("backfill", home, "--archive", mirror, "--spec", tmp_path / "spec.json")
-    assert "load_id=" in run("compact", home)
+    run("rebucket", home, 2, "atoms")
     assert "|402D|O5'|" in run("sql", home, "SELECT * FROM atoms")
     assert "100D" not in run("audit", home)
 
+    assert "|atoms|3|2|2|" in run("publish", home, tmp_path / "published")
+    run("publish", home, home, exit_code=2)
+
     run("export", home, tmp_path / "export")
     run("query", "polymer_sequences", tmp_path / "export", "--output", tmp_path / "sequences")
     sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
@@ -51,6 +55,27 @@ def test_the_life_of_a_warehouse(spark, run, tmp_path):
     assert "|registry|3|hash_sum|string|true|2|2|" in run("sql", tmp_path / "second")
 
 
+def test_one_run_downloads_skips_and_forces_and_a_failed_download_is_never_skipped(run, tmp_path):
+    home, remote = tmp_path / "warehouse", FileTree((tmp_path / "remote").as_uri())
+    whole_run = "refresh", home, "--remote", (tmp_path / "remote").as_uri(), "--archive", tmp_path / "mirror"
+    remote.write("00/100d.cif.gz", packed(DOCUMENT))
+    remote.write("02/402d.cif.gz", packed(EDITED))
+    run("seed", home, "--ids", "100d", "--forced-ids", "402d")
+    assert "|new|2|" in run(*whole_run)
+    statuses = run(*whole_run)
+    assert "|skipped|1|" in statuses and "|forced|1|" in statuses
+
+    remote.write("00/100d.cif.gz", b"a broken transfer, made up for the test")
+    assert "|100D|unreadable|" in run(*whole_run, "--abort-on-fault", exit_code=1)
+    assert "skipped" not in run(*whole_run)
+    assert "|100D|unreadable|" in run("sql", home, "SELECT experiment_id, status FROM rejects")
+
+
+def test_a_table_without_entries_is_exported_too(spark, run, tmp_path):
+    Warehouse(spark, str(tmp_path / "warehouse")).adopt({"numbers": spark.range(3)})
+    assert "|numbers|1|3|0|0|0|" in run("export", tmp_path / "warehouse", tmp_path / "export")
+
+
 def test_fetched_texts_load_in_a_stream_or_at_once(spark, run, tmp_path):
     home, inbox = tmp_path / "warehouse", tmp_path / "inbox"
     spark.createDataFrame([(1, "9zz1", at(0), DOCUMENT)], SCHEMAS["fetched_files"]).write.parquet(str(inbox))

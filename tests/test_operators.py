@@ -36,6 +36,8 @@ GRAPHS = {
     "dense": random_edges(40, 100),
     "hub": [(name, "hub") for name in shuffled_names(200)] + [("hub", "end"), ("hub", "hub")],
     "diamonds": [edge for n in range(40) for way in "ab" for edge in pairwise([f"{n}", f"{n}{way}", f"{n + 1}"])],
+    "ladder": [(f"{n}", f"{n + step}") for n in range(118) for step in (1, 2)]
+    + [edge for chain in range(100) for edge in pairwise(f"{chain}{link}" for link in "abc")],
     "closed ring": [*pairwise("abcdefga"), ("x", "a"), ("x", "y")],
 }
 
@@ -43,7 +45,7 @@ GRAPHS = {
 @pytest.fixture
 def stored_passes(monkeypatch) -> list:
     passes, store = [], Scratch.store_measured
-    monkeypatch.setattr(Scratch, "store_measured", lambda *args: passes.append(None) or store(*args))
+    monkeypatch.setattr(Scratch, "store_measured", lambda *args: passes.append(args[0]) or store(*args))
     return passes
 
 
@@ -80,7 +82,20 @@ def test_reachable_ends_match_a_search(spark, stored_passes, name):
         expected += ends or [(source, None, None)]
 
     assert sorted(graph.reachable_ends(spark.createDataFrame(GRAPHS[name])).collect()) == sorted(expected)
-    assert len(stored_passes) <= 12
+    assert len(stored_passes) <= 12 and not any(folder.exists() for folder in stored_passes[:-2])
+
+
+def test_settled_sources_leave_the_passes(spark, monkeypatch):
+    sizes, store = [], Scratch.store_measured
+
+    def measured(*args):
+        stored, counts = store(*args)
+        sizes.append(stored.where("source RLIKE '[ab]$'").count())
+        return stored, counts
+
+    monkeypatch.setattr(Scratch, "store_measured", measured)
+    graph.reachable_ends(spark.createDataFrame(GRAPHS["ladder"][180:]))
+    assert sizes[:3] == [200, 100, 0]
 
 
 @pytest.mark.parametrize("crowded_bucket", [similarity.CROWDED_BUCKET, 3])
@@ -106,9 +121,8 @@ def test_similar_sets_match_all_pairs(spark, monkeypatch, crowded_bucket):
 
 
 @pytest.mark.parametrize("key", ["id * 1000000007", "hex(id) || '\\''"])
-@pytest.mark.parametrize("wanted", [0, joins.MAX_PUSHED_KEYS, joins.MIN_FILTERED_KEYS])
-def test_narrowing_keeps_every_wanted_row_and_few_others(spark, monkeypatch, key, wanted):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 10_000)
+@pytest.mark.parametrize("wanted", [0, 200, 50_000])
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark, key, wanted):
     rows = spark.range(300_000).selectExpr("id", f"{key} AS key")
     kept = joins.narrow_to(rows, rows.where(f"id < {wanted}"), "key")
     hits, others = kept.selectExpr(f"count_if(id < {wanted})", f"count_if(id >= {wanted})").first()

@@ -29,6 +29,34 @@ def incremental_refresh(data_dir):
     return [(entry, status, *model.last_load(entry), *model.counts(entry)) for entry, status in statuses.items()]
 
 
+def downloaded(data_dir: str) -> tuple[PlainWarehouse, dict[str, tuple]]:
+    """A model that reads the remote files, and the size and hash of each entry's file in the mirror afterwards."""
+    model, mirrored = PlainWarehouse(data_dir), {}
+    mirror, remote = (
+        {row["file_path"]: row["file_bytes"] for row in plain.table(data_dir, name)}
+        for name in ("archive_files", "remote_files")
+    )
+    model.files = {path: plain.text_of(content) for path, content in remote.items()}
+    for entry in model.forced:
+        content = (remote if model.file_state(entry) == "ok" else mirror).get(plain.path_of(entry))
+        mirrored[entry] = None if content is None else len(content), plain.hash_of(plain.text_of(content))
+    return model, mirrored
+
+
+def remote_archive_fetch(data_dir):
+    model, mirrored = downloaded(data_dir)
+    reasons = {"missing": "no such file", "unreadable": "not a complete gzip file of UTF-8 text"}
+    for entry, stored in mirrored.items():
+        state = model.file_state(entry).replace("ok", "fetched")
+        yield entry, plain.path_of(entry), state, *stored, reasons.get(state)
+
+
+def fetch_and_refresh(data_dir):
+    model, mirrored = downloaded(data_dir)
+    for entry, status in model.refresh(model.forced, ARCHIVE_RUN_TS).items():
+        yield entry, status, *model.last_load(entry), sum(model.counts(entry)), mirrored[entry][1]
+
+
 def stage_updates(data_dir):
     model, statuses = refreshed(data_dir)
     return [(entry, *model.last_load(entry)) for entry, status in statuses.items() if status in RELOADED]
@@ -149,6 +177,8 @@ EXPECTED = {
         stream_worklist_refresh,
         initial_load,
         incremental_refresh,
+        remote_archive_fetch,
+        fetch_and_refresh,
         stage_updates,
         refresh_abort_on_fault,
         refresh_rerun,

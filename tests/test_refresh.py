@@ -131,23 +131,31 @@ def test_faulty_entries_keep_their_rows_and_are_listed_with_reasons(site):
 
 
 def test_a_strict_run_names_every_offender_and_writes_nothing(site):
-    before = site.warehouse.tables()
+    before = site.state()
     spoil(site)
     site.put("1NEW", packed(DOCUMENT))
     with pytest.raises(RefreshAborted, match="5 faulty entries.*1GON missing") as aborted:
         site.run(("1new", False), *FAULTY_REQUESTS, abort_on_fault=True)
     assert {row.experiment_id for row in aborted.value.offenders.collect()} == {"9ZZ1", "1BAD", "1CUT", "1GON", None}
-    assert site.warehouse.tables() == before
+    assert site.state() == before
     assert site.run(("1new", False), abort_on_fault=True, strict_casts=True) == {"1NEW": "new"}
 
 
+def test_a_capped_run_reports_the_ids_that_it_passes_over(site):
+    site.put("9ZZ2", packed(DOCUMENT))
+    requests = [(None, True), ("1gon", False), ("9zz1", False), ("9zz2", False), ("9zz3", False)]
+    with pytest.raises(RefreshAborted, match="2 faulty entries"):
+        site.run(*requests, limit=1, abort_on_fault=True)
+    assert site.run(*requests, limit=1) == {None: "null_id", "1GON": "missing", "9ZZ1": "skipped"}
+
+
 def test_values_that_do_not_convert_fail_a_run_only_on_request(site):
-    before = site.warehouse.tables()
+    before = site.state()
     site.put("9ZZ1", packed(UNCONVERTIBLE))
     with pytest.raises(RefreshAborted) as aborted:
         site.run(strict_casts=True)
     assert {row.raw_value for row in aborted.value.offenders.collect()} == {"1.23(4)", "1.5", "2001-02-30"}
-    assert site.warehouse.tables() == before
+    assert site.state() == before
     site.run()
     assert [row.date for row in site.rows("bronze_obs_spr")] == [None]
 

@@ -7,16 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cifhouse.operators.joins import lookup
-from cifhouse.operators.worklist import entries
-from cifhouse.plans.deploy import evolve
-from cifhouse.plans.refresh import RefreshOptions, refresh
+from cifhouse.plans.refresh import RefreshOptions, refresh, refresh_from_fetches
 from cifhouse.queries.index import all_queries
 from cifhouse.runtime.scratch import Scratch, shared_folder
-from cifhouse.sources.archive import TableArchive
-from cifhouse.sources.dataset import Dataset
-from cifhouse.spec import DEFAULT_SPEC, Spec
-from tests.support.compare import assert_same_rows
-from tests.support.plans import count_jobs, executed_plan
+from cifhouse.sources.dataset import SCHEMAS, Dataset
+from cifhouse.spec import DEFAULT_SPEC
+from cifhouse.warehouse import Warehouse
+from tests.support.plans import count_jobs, exchanged, executed_plan
+from tests.support.samples import packed
 
 # Thresholds under which a few megabytes behave as terabytes would.
 AS_IF_LARGE = {
@@ -44,32 +42,25 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregations(settings, skewe
     assert "skew=true" in executed_plan(totals)
 
 
-def test_a_hot_entry_is_written_by_several_tasks(settings, warehouse, skewed):
+def test_a_refresh_writes_a_huge_entry_in_several_tasks_and_in_the_order_of_its_file(spark, settings, warehouse):
     settings(AS_IF_LARGE)
-    evolve(warehouse, Spec.of({"things": {"_thing.size": "int"}}))
-    warehouse.append({"things": skewed})
-    files = warehouse.read_entry("things", "HOT").groupBy(F.input_file_name()).count().collect()
-    assert sum(row["count"] for row in files) == 50_000 and max(row["count"] for row in files) < 10_000
-    assert warehouse.read("things").select("seq_id").distinct().count() == 150_000
+    text = "data_big loop_ _entity_poly_seq.num " + " ".join(map(str, range(50_000)))
+    archive = spark.createDataFrame([("bi/1big.cif.gz", packed(text))], "file_path string, file_bytes binary")
+    refresh(warehouse, spark.createDataFrame([("1big", False)], SCHEMAS["worklist"]), archive)
+    stored = warehouse.read("bronze_entity_poly_seq")
+    assert max(row["count"] for row in stored.groupBy(F.input_file_name()).count().collect()) < 25_000
+    rows = stored.orderBy("seq_id").collect()
+    assert [row.num for row in rows] == list(range(50_000)) and len({row.seq_id for row in rows}) == 50_000
 
 
-def test_a_hot_entry_is_split_where_deleted_rows_are_left_out(settings, warehouse, skewed, tmp_path):
-    settings(AS_IF_LARGE)
-    skewed.withColumnRenamed("size", "seq_id").write.parquet(str(tmp_path / "things"))
-    warehouse.adopt({"things": str(tmp_path / "things")})
-    warehouse.delete(skewed.where("experiment_id = 'A'"), ["things"])
-    totals = warehouse.read("things").groupBy("experiment_id").sum()
-    assert len(totals.collect()) == 5000 and "skew=true" in executed_plan(totals)
-
-
-def test_a_long_worklist_finds_the_same_files_through_its_filter(spark, datasets, monkeypatch):
-    data = Dataset(spark, datasets["medium"])
-    archive, listed = TableArchive(data.archive()), entries(data.table("worklist"))
-    unfiltered = archive.files(listed)
-    monkeypatch.setattr("cifhouse.operators.joins.MIN_FILTERED_KEYS", 0)
-    filtered = archive.files(listed)
-    assert_same_rows(filtered.collect(), unfiltered.collect())
-    assert "word_no" in executed_plan(filtered)
+def test_a_refresh_shuffles_no_file_and_no_text(spark, settings, datasets, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    data, shuffled, store = Dataset(spark, datasets["small"]), set(), Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda self, rows: shuffled.update(exchanged(rows)) or store(self, rows))
+    warehouse = data.sandbox("registry")
+    refresh(warehouse, data.table("worklist"), data.archive())
+    refresh_from_fetches(warehouse, data.fetches())
+    assert "hash_sum" in shuffled and not shuffled & {"file_bytes", "cif_text"}
 
 
 def test_the_jobs_of_a_refresh_do_not_grow_with_its_entries_and_need_no_broadcast(spark, settings, datasets):
@@ -82,13 +73,13 @@ def test_the_jobs_of_a_refresh_do_not_grow_with_its_entries_and_need_no_broadcas
     assert jobs(Dataset(spark, datasets["medium"])) <= jobs(Dataset(spark, datasets["small"]))
 
 
-def test_a_small_refresh_writes_nothing_of_other_entries(spark, datasets):
-    data = Dataset(spark, datasets["medium"])
-    warehouse = data.sandbox("registry", *DEFAULT_SPEC.names)
+def test_a_small_refresh_rewrites_only_the_buckets_of_its_entries(spark, datasets, tmp_path):
+    data, warehouse = Dataset(spark, datasets["small"]), Warehouse(spark, str(tmp_path), buckets=8)
+    warehouse.adopt(data.tables(["registry", "bronze_entity"]))
+    before = set(tmp_path.glob("*/entry_bucket=*/*.parquet"))
     forced = data.table("worklist").selectExpr("experiment_id", "true AS is_forced")
-    batch = refresh(warehouse, forced, data.archive(), RefreshOptions(limit=5)).select("experiment_id")
-    files = spark.read.schema("experiment_id string").option("recursiveFileLookup", True)
-    assert set(files.parquet(warehouse.location).collect()) == set(batch.collect())
+    refresh(warehouse, forced, data.archive(), RefreshOptions(limit=2, tables=("bronze_entity",)))
+    assert len(before) > 12 and 0 < len(before - set(tmp_path.rglob("*.parquet"))) <= 4
 
 
 @pytest.mark.parametrize("query", ["mmcif_shred", "tag_catalog", "strict_cast_check", "null_origin_profile"])

@@ -13,6 +13,7 @@ from cifhouse.functions.texts import gunzip_text
 from cifhouse.operators import batches
 from cifhouse.operators.files import decompress_files
 from cifhouse.sources import remote
+from cifhouse.sources.archive import FolderArchive
 from cifhouse.sources.tree import FileTree, read_tree, write_tree
 
 WHOLE = gzip.compress("data_é".encode())
@@ -67,6 +68,16 @@ def test_a_tree_reads_back_as_it_was_written(spark, tmp_path):
     assert sorted(read_tree(spark, root).drop("modified_ts").collect()) == sorted(files)
 
 
+def test_the_landing_area_holds_the_listed_entries_texts(spark, tmp_path):
+    tree = FileTree((tmp_path / "archive").as_uri())
+    for path in "ab/1abc.cif.gz", "ab/2abc.cif.gz", "ab/3abc.cif.gz/in a folder":
+        tree.write(path, WHOLE)
+    entries = spark.createDataFrame([("1ABC",), ("3ABC",), ("1GON",)], "experiment_id string")
+    FolderArchive(spark, str(tmp_path / "archive")).land(entries, str(tmp_path / "landing"))
+    landed = spark.read.parquet(str(tmp_path / "landing")).select("experiment_id", "cif_text")
+    assert dict(landed.collect()) == {"1ABC": "data_é", "3ABC": None, "1GON": None}
+
+
 def test_a_bad_download_never_displaces_a_good_copy(spark, tmp_path):
     source, mirror = FileTree((tmp_path / "remote").as_uri()), FileTree((tmp_path / "mirror").as_uri())
     newer = gzip.compress(b"data_newer")
@@ -74,9 +85,10 @@ def test_a_bad_download_never_displaces_a_good_copy(spark, tmp_path):
         source.write(f"{name[1:3]}/{name}.cif.gz", content)
         mirror.write(f"{name[1:3]}/{name}.cif.gz", WHOLE)
     entries = spark.createDataFrame([("1SAME",), ("1SUB",), ("1SPOILT",), ("1GONE",)], "experiment_id string")
-    report = remote.mirror_entries(entries, (tmp_path / "remote").as_uri(), str(tmp_path / "mirror"), 2)
-    states = {row.experiment_id: row.fetch_state for row in report.collect()}
-    assert states == {"1SAME": "unchanged", "1SUB": "fetched", "1SPOILT": "corrupt", "1GONE": "missing"}
+    downloads = remote.mirror_entries(entries, (tmp_path / "remote").as_uri(), str(tmp_path / "mirror"), 2)
+    states = {row.experiment_id: row.fetch_state for row in downloads.report.collect()}
+    assert states == {"1SAME": "fetched", "1SUB": "fetched", "1SPOILT": "unreadable", "1GONE": "missing"}
+    assert downloads.failed == 2
     assert (mirror.read("su/1sub.cif.gz"), mirror.read("sp/1spoilt.cif.gz")) == (newer, WHOLE)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from cifhouse.plans.refresh import RefreshOptions, refresh, refresh_from_fetches
 from cifhouse.queries.recovery import StoppingWarehouse
 from cifhouse.sources.dataset import SCHEMAS
 from cifhouse.streaming import loads, monitors
@@ -38,10 +39,15 @@ class FailsAfterWrite(Warehouse):
         super().append(*args)
         raise OSError("lost before the batch was recorded")
 
-    def overwrite(self, *args) -> None:
-        super().overwrite(*args)
+    def replace(self, *args) -> None:
+        super().replace(*args)
         raise OSError("lost before the batch was recorded")
 
+    def overwrite(self, rows) -> None:
+        super().overwrite(rows)
+        if rows:
+            raise OSError("lost before the batch was recorded")
+
 
 @pytest.fixture
 def inbox(spark, tmp_path) -> Inbox:
@@ -66,6 +72,50 @@ def test_a_late_or_faulty_fetch_never_overwrites_a_newer_one(inbox, warehouse):
     assert [(row.fetch_id, row.status) for row in warehouse.read("rejects").collect()] == [(7, "ragged")]
 
 
+@pytest.mark.parametrize("source", ["fetches", "archive"])
+def test_a_stream_keeps_the_newer_rows_of_a_batch_run(spark, inbox, warehouse, source):
+    def streamed(day: int) -> int:
+        fetches = inbox.deliver("fetched_files", (day, "9zz1", at(day), EDITED))
+        loads.load_fetches(fetches, warehouse, inbox.schedule).awaitTermination()
+        return warehouse.read("bronze_entity_poly_seq").count()
+
+    if source == "fetches":
+        fetched = spark.createDataFrame([(1, "9zz1", at(60), DOCUMENT)], SCHEMAS["fetched_files"])
+        refresh_from_fetches(warehouse, fetched, RefreshOptions(run_ts=at(90)))
+    else:
+        archive = spark.createDataFrame([("zz/9zz1.cif.gz", packed(DOCUMENT))], "file_path string, file_bytes binary")
+        listed = spark.createDataFrame([("9zz1", False)], SCHEMAS["worklist"])
+        refresh(warehouse, listed, archive, RefreshOptions(run_ts=at(60)))
+    assert [streamed(30), streamed(70)] == [2, 4]
+
+
+def test_a_stream_of_requests_refuses_a_limit(inbox, warehouse):
+    with pytest.raises(ValueError, match="limit"):
+        loads.serve_requests(inbox.deliver("worklist"), warehouse, "unused", inbox.schedule, RefreshOptions(limit=5))
+
+
+def test_a_replayed_batch_of_load_records_changes_nothing(spark, inbox, warehouse, failing):
+    warehouse.adopt({"registry": spark.createDataFrame([("A", at(1), "x"), ("A", at(2), "y")], SCHEMAS["registry"])})
+    expected = [("A", at(2), "y")]
+    for record in ("B", at(3), "z"), ("C", at(4), "z"):
+        records = inbox.deliver("change_log", record, ("A", at(0), "late"))
+        expected.append(record)
+        with pytest.raises(StreamingQueryException):
+            loads.merge_load_records(records, failing, inbox.schedule).awaitTermination()
+        assert_same_rows(warehouse.read("registry").collect(), expected)
+        loads.merge_load_records(records, warehouse, inbox.schedule).awaitTermination()
+        assert_same_rows(warehouse.read("registry").collect(), expected)
+
+
+def test_registered_versions_stay_out_of_a_state_with_the_sessions_partitions(spark, inbox, warehouse):
+    registry = spark.createDataFrame([("9ZZ1", at(0), plain.hash_of(EDITED))], SCHEMAS["registry"])
+    fetches = inbox.deliver("fetched_files", (1, "9zz1", at(1), DOCUMENT), (2, "9zz1", at(2), EDITED))
+    stream = monitors.watch_versions(fetches, registry, warehouse, inbox.schedule)
+    stream.awaitTermination()
+    [state] = stream.lastProgress.stateOperators
+    assert (state.numRowsTotal, str(state.numShufflePartitions)) == (1, spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_resumed_load_repeats_only_the_batch_in_which_it_stopped(spark, inbox, warehouse):
     def row_ids() -> list[tuple[str, int]]:
         return sorted((row.experiment_id, row.seq_id) for row in warehouse.read("bronze_exptl").collect())

@@ -1,19 +1,22 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from cifhouse.plans.deploy import deploy, evolve
+from cifhouse.plans.listings import export
+from cifhouse.plans.publish import publish_current
 from cifhouse.plans.refresh import merge_change_log
 from cifhouse.plans.worklists import replace_worklist
 from cifhouse.queries import tables as table_queries
-from cifhouse.sources.dataset import SCHEMAS
+from cifhouse.sources.dataset import SCHEMAS, Dataset
 from cifhouse.spec import DEFAULT_SPEC, Spec, SpecError
-from cifhouse.warehouse import ConcurrentWriteError, StreamBatch, Warehouse
-from cifhouse.warehouse.schemas import CONTROL_FIELDS, control_tables, null_violations
+from cifhouse.warehouse import StreamBatch, Warehouse
+from cifhouse.warehouse.schemas import CONTROL_FIELDS, control_tables, null_violations, read_adoptable
 from tests.support import plain
-from tests.support.plans import scanned
+from tests.support.plans import executed_plan, scanned
 from tests.support.samples import at
 
 SPEC = Spec.of({"things": {"_thing.name": "string", "_thing.size": "int"}})
@@ -32,7 +35,15 @@ def things(warehouse, rows) -> Warehouse:
 
 
 def contents(warehouse: Warehouse) -> list[tuple]:
-    return sorted(map(tuple, warehouse.read("things").select("experiment_id", "name").collect()))
+    """The table's rows, which must be the same for the library and for any reader of Parquet."""
+    readers = warehouse.read("things"), warehouse.spark.read.parquet(warehouse.path("things"))
+    own, plain_rows = (sorted(map(tuple, rows.select("experiment_id", "name").collect())) for rows in readers)
+    assert own == plain_rows
+    return own
+
+
+def files(folder: Path) -> set[tuple[Path, int]]:
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*.parquet")}
 
 
 def ids(warehouse: Warehouse) -> set[int]:
@@ -57,10 +68,9 @@ def test_a_replaced_entry_may_end_without_rows(things, rows):
     assert contents(things) == []
 
 
-def test_ids_are_never_reused_not_even_by_a_later_session_after_compaction(spark, things, rows):
+def test_ids_are_never_reused_not_even_by_a_later_session(spark, things, rows):
     deleted = ids(things)
     things.delete(things.read("things"), ["things"])
-    things.compact("things")
     reopened = Warehouse(spark.newSession(), things.location)
     reopened.append({"things": rows(("100D", "a"), ("100D", "a"))})
     assert len(deleted) == 3 and min(deleted) > 0
@@ -76,7 +86,7 @@ def test_ids_follow_the_order_of_a_file(spark, things):
 
 def test_any_order_of_changes_gives_what_a_list_would_hold(things, rows):
     rng, expected = random.Random(2), contents(things)
-    for step, change in enumerate(rng.sample(["append", "replace", "delete", "compact", "overwrite"] * 3, 15)):
+    for step, change in enumerate(rng.sample(["append", "replace", "delete", "rebucket", "overwrite"] * 3, 15)):
         named = rng.sample(["100D", "7E004001", "1AAA", "2AAA"], 2)
         entries, new = rows(*((entry, "") for entry in named)), [(named[0], f"step {step}")] * 2
         others = [row for row in expected if row[0] not in named]
@@ -84,41 +94,46 @@ def test_any_order_of_changes_gives_what_a_list_would_hold(things, rows):
             "append": ([{"things": rows(*new)}], expected + new),
             "replace": ([entries, {"things": rows(*new)}], others + new),
             "delete": ([entries, ["things"]], others),
-            "compact": (["things"], expected),
+            "rebucket": ([step % 3 + 1, "things"], expected),
             "overwrite": ([{"things": rows(*new)}], new),
         }[change]
         getattr(things, change)(*arguments)
         assert contents(things) == sorted(expected)
 
 
-def test_changes_never_touch_existing_files(things, rows, tmp_path):
-    def files() -> set[tuple[Path, int]]:
-        return {(path, path.stat().st_mtime_ns) for path in tmp_path.rglob("*") if path.is_file()}
-
-    before, snapshot = files(), things.read("things")
+def test_untouched_buckets_keep_their_files_and_a_scan_needs_no_join(things, rows, tmp_path):
+    before = files(tmp_path)
     things.replace(rows(("100D", "")), {"things": rows(("100D", "c"))})
-    things.compact("things")
-    deploy(things, reset=True)
-    assert before < files()
-    assert snapshot.count() == 3
+    assert len(before) == len(files(tmp_path)) == 2 and len(before & files(tmp_path)) == 1
+    assert "Join" not in executed_plan(things.read("things"))
 
 
-def test_compaction_keeps_rows_and_ids_and_frees_the_old_folders(things, rows):
-    things.replace(rows(("100D", "")), {"things": rows(("100D", "c"))})
+def test_rebucketing_keeps_rows_and_ids(things, tmp_path):
     before = sorted(things.read("things").collect())
-    assert things.unused_folders() == []
-    things.compact("things")
-    assert sorted(things.read("things").collect()) == before
-    assert len(things.unused_folders()) == 3
-    assert not things.tables()["things"].retirements
+    things.rebucket(1, "things")
+    assert sorted(things.read("things").collect()) == before and len(files(tmp_path)) == 1
+    assert things.read_entry("things", "100D").count() == 2
+
 
+def test_rows_of_other_entries_cannot_displace_a_bucket(things, rows):
+    before = contents(things)
+    with pytest.raises(ValueError, match="must belong"):
+        things.replace(rows(("100D", "")), {"things": rows(("7E004001", "stray"))})
+    assert contents(things) == before
 
-def test_a_table_with_many_folders_compacts_itself(things, rows, monkeypatch):
-    monkeypatch.setattr("cifhouse.warehouse.tables.MAX_FOLDERS", 4)
-    for name in "cde":
-        things.replace(rows(("100D", "")), {"things": rows(("100D", name))})
-        assert things.tables()["things"].folder_count <= 4
-        assert contents(things) == [("100D", name), ("7E004001", "b")]
+
+def test_an_interrupted_publish_is_finished_by_the_next_job(spark, things, rows, monkeypatch):
+    def lose_the_bucket(name, *_, **__):
+        rows().write.parquet(f"{things.path(name)}/entry_bucket=0", "overwrite")
+        raise OSError("lost between the old files and the new ones")
+
+    things.rebucket(1, "things")
+    monkeypatch.setattr(things, "_copy_in", lose_the_bucket)
+    with pytest.raises(OSError):
+        things.replace(rows(("100D", "")), {"things": rows(("100D", "c"))})
+    restarted = Warehouse(spark, things.location)
+    evolve(restarted, SPEC)
+    assert contents(restarted) == [("100D", "c"), ("7E004001", "b")]
 
 
 def test_one_entry_is_read_without_a_full_scan(spark, things, rows):
@@ -129,15 +144,18 @@ def test_one_entry_is_read_without_a_full_scan(spark, things, rows):
     assert things.read_entries("things", rows()).isEmpty()
 
 
-def test_adopted_data_is_read_in_place_and_later_ids_exceed_its_own(spark, warehouse, rows, tmp_path):
+def test_adopted_data_is_copied_and_later_ids_exceed_its_own(spark, warehouse, rows, tmp_path):
     old = spark.sql("SELECT 9000L AS seq_id, '100D' AS experiment_id, 'a' AS name")
     old.write.parquet(str(tmp_path / "old"), partitionBy="experiment_id")
-    warehouse.adopt({"things": str(tmp_path / "old")})
+    source, before = {"things": read_adoptable(spark, "things", str(tmp_path / "old"))}, files(tmp_path / "old")
+    warehouse.adopt(source)
     assert warehouse.read("things").collect() == [(9000, "100D", "a")]
     warehouse.replace(rows(("100D", "")), {"things": rows(("100D", "b"))})
     assert contents(warehouse) == [("100D", "b")] and min(ids(warehouse)) > 9000
     with pytest.raises(ValueError, match="already has"):
-        warehouse.adopt({"things": str(tmp_path / "old")})
+        warehouse.adopt(source)
+    deploy(warehouse, reset=True)
+    assert files(tmp_path / "old") == before
 
 
 def test_control_tables_are_read_and_changed_by_entry_too(spark, warehouse, rows):
@@ -156,23 +174,11 @@ def test_changes_that_would_spoil_the_warehouse_are_refused(spark, warehouse, ro
         warehouse.delete(rows(("A", "")), ["numbers"])
 
 
-def test_a_stream_batch_is_appended_once(things, rows):
+def test_a_stream_batch_is_appended_once(warehouse, rows):
+    warehouse.define({"things": rows().schema.fields})
     for batch in StreamBatch("one", 0), StreamBatch("one", 0), StreamBatch("other", 0), StreamBatch("one", 1):
-        things.append({"things": rows(("1NEW", f"{batch.stream_id} {batch.batch_id}"))}, batch)
-    assert [name for entry, name in contents(things) if entry == "1NEW"] == ["one 0", "one 1", "other 0"]
-
-
-def test_a_second_writer_is_noticed(spark, things, rows, monkeypatch):
-    write = things._write
-
-    def write_while_another_does(*args):
-        Warehouse(spark, things.location).append({"things": rows(("2ND", "won"))})
-        return write(*args)
-
-    monkeypatch.setattr(things, "_write", write_while_another_does)
-    with pytest.raises(ConcurrentWriteError):
-        things.append({"things": rows(("1ST", "lost"))})
-    assert ("2ND", "won") in contents(things) and ("1ST", "lost") not in contents(things)
+        warehouse.append({"things": rows(("1NEW", f"{batch.stream_id} {batch.batch_id}"))}, batch)
+    assert [name for _, name in contents(warehouse)] == ["one 0", "one 1", "other 0"]
 
 
 def test_a_null_in_a_required_column_leaves_all_tables_of_the_write_unchanged(spark, warehouse):
@@ -185,9 +191,10 @@ def test_a_null_in_a_required_column_leaves_all_tables_of_the_write_unchanged(sp
     assert [row.null_columns for row in violations] == [["experiment_id", "hash_sum"]]
 
 
-def test_a_failed_merge_leaves_the_registry_intact(spark, warehouse, tmp_path):
-    spark.createDataFrame([("1AAA", at(1), None)], SCHEMAS["change_log"]).write.parquet(str(tmp_path / "log"))
-    warehouse.adopt({"change_log": str(tmp_path / "log")})
+def test_a_failed_merge_leaves_the_registry_intact(spark, warehouse):
+    warehouse.define(control_tables("change_log"))
+    spoilt = spark.createDataFrame([("1AAA", at(1), None)], SCHEMAS["change_log"])
+    spoilt.write.parquet(warehouse.path("change_log/write_id=0"))
     deploy(warehouse)
     warehouse.append({"registry": spark.createDataFrame([("1AAA", at(0), "old")], SCHEMAS["registry"])})
     with pytest.raises(SparkRuntimeException):
@@ -202,6 +209,39 @@ def test_deploying_drops_nothing_unless_asked(spark, things):
     assert things.read("worklist").isEmpty()
 
 
+def test_a_reset_leaves_no_row_and_spares_what_is_not_a_table(things, rows, tmp_path):
+    foreign = tmp_path / "warehouse" / "notes" / "mine.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("kept")
+    deploy(things, reset=True)
+    assert sum(pq.read_metadata(path).num_rows for path, _ in files(tmp_path)) == 0
+    with pytest.raises(FileExistsError):
+        things.define({"notes": rows().schema.fields})
+    evolve(things, SPEC)
+    assert contents(things) == [] and foreign.read_text() == "kept"
+
+
+def test_the_two_sorted_exports_are_in_order_across_their_files(spark, settings, datasets, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = ["registry", "bronze_chem_comp"]
+    export(Dataset(spark, datasets["small"]).sandbox(*names), names, str(tmp_path))
+
+    def exported(name: str, column: str) -> list:
+        paths = sorted((tmp_path / f"{name}.parquet").glob("part-*"))
+        return [value for path in paths for value in pq.read_table(path)[column].drop_null().to_pylist()]
+
+    times, codes = exported("registry", "run_ts"), exported("bronze_chem_comp", "id")
+    assert times == sorted(times, reverse=True) and codes == sorted(codes) and len(set(times)) > 1
+
+
+def test_publishing_again_replaces_the_tables_and_their_quarantine(spark, things, rows, tmp_path):
+    target = Warehouse(spark, str(tmp_path / "published"))
+    for registered, reasons in ("7E004001", ["unregistered"] * 2), ("100D", ["doubled", "unregistered"]):
+        publish_current(rows((registered, "")), things.read_all(["things"]), target)
+        assert target.read("things").collect() == [min(things.read_entry("things", registered).collect())]
+        assert sorted(row.set_aside_reason for row in target.read("things_set_aside").collect()) == reasons
+
+
 def test_a_reset_warehouse_lists_its_bare_columns(spark, datasets):
     listed = {tuple(row) for row in table_queries.deploy_tables(spark, datasets["small"]).collect()}
     assert listed == {
