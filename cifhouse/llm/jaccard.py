@@ -3,8 +3,8 @@
 `shingles` gives each document a prefix and the number of prefix shingles that a partner has to share. Documents
 with equal sets then count as one. So that a group of near copies does not turn into a row for each pair, sets of
 one family are gathered into **cells** of a bounded size; most cells hold a set or two. The prefix join pairs
-cells, and a task filters and verifies the sets of two cells by matrix products. It passes on just a spanning
-forest of their links and the number of links of each set.
+cells, of which the larger is the **host**. A task filters and verifies the sets of a host against those of a cell's
+worth of its guests, by matrix products. It passes on just a spanning forest and each set's number of links.
 
 Shingles are compared by 64-bit hashes. Counting every link of `n` near copies that all differ takes `n * n`
 comparisons, which are spread over as many tasks as there are pairs of cells.
@@ -97,7 +97,7 @@ def _classify(corpus: BlockedCorpus, work: Scratch, width: int, threshold: float
     )
     linkable = rows.where("digest IS NOT NULL")
     sets = work.store(_distinct_sets(linkable, cell_sets))
-    members = sets.select("address", "cell", "copies").join(linkable, "address")
+    members = sets.select("address", "cell", "load").join(linkable, "address")
     links = work.store(_verified_links(_candidate_cells(members, sets, exact), sets, linkable, exact))
 
     components = connected_components(links.select("address", "root")).selectExpr("node AS address", "component")
@@ -114,7 +114,7 @@ def _classify(corpus: BlockedCorpus, work: Scratch, width: int, threshold: float
 
 
 def _distinct_sets(linkable: DataFrame, cell_sets: int) -> DataFrame:
-    """For each `digest` the `address` of one of its `copies`, their `leader`, and its `cell`."""
+    """For each `digest` the `address` of one of its `copies`, their `leader`, its `cell` and that cell's `load`."""
     sets = aggregate(
         linkable,
         ["digest", "family", "n_shingles"],
@@ -122,46 +122,51 @@ def _distinct_sets(linkable: DataFrame, cell_sets: int) -> DataFrame:
         "count(*) AS copies",
         "min(leader) AS leader",
     )
-    cells = f"ceil(sum(greatest(1D / {cell_sets}, n_shingles / {CELL_SHINGLES}))) AS cells"
-    return lookup(sets, aggregate(sets, ["family"], cells), ["family"]).selectExpr(
-        "digest", "address", "copies", "leader", "xxhash64(family, pmod(xxhash64(digest), cells)) AS cell"
+    families = aggregate(sets, ["family"], f"sum(greatest({CELL_SHINGLES // cell_sets}, n_shingles)) AS load")
+    cells = f"((load - 1) DIV {CELL_SHINGLES} + 1)"
+    return lookup(sets, families, ["family"]).selectExpr(
+        *("digest", "address", "copies", "leader"),
+        f"xxhash64(family, pmod(xxhash64(digest), {cells})) AS cell",
+        f"load DIV {cells} AS load",
     )
 
 
 def _candidate_cells(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of cells, `low` and `high`, that share enough prefix shingles among sets of fitting sizes."""
+    """Each `host` and `guest` whose sets of fitting sizes share enough prefix shingles, and the guest's `load`."""
     postings = aggregate(
-        members.selectExpr("cell", "level", "n_shingles", "explode(prefix) AS shingle"),
-        ["shingle", "cell"],
+        members.selectExpr("cell", "load", "level", "n_shingles", "explode(prefix) AS shingle"),
+        ["shingle", "cell", "load"],
         "min(level) AS level",
         "min(n_shingles) AS smallest",
         "max(n_shingles) AS largest",
     )
-    fitting = f"""a.shingle = b.shingle AND a.cell < b.cell
+    fitting = f"""a.shingle = b.shingle AND (a.load, a.cell) > (b.load, b.cell)
         AND {threshold.denominator} * least(a.largest, b.largest)
             >= {threshold.numerator} * greatest(a.smallest, b.smallest)"""
     pairs = aggregate(
         postings.alias("a").join(postings.alias("b"), F.expr(fitting)),
-        ["a.cell AS low", "b.cell AS high"],
+        ["a.cell AS host", "b.cell AS guest", "b.load"],
         "count(*) >= min(least(a.level, b.level)) AS is_candidate",
     )
-    crowded = sets.groupBy("cell").count().where("count > 1")
-    return pairs.where("is_candidate").select("low", "high").union(crowded.select("cell", "cell"))
+    own_guests = sets.groupBy("cell", "load").count().where("count > 1").select("cell", "cell", "load")
+    return pairs.where("is_candidate").drop("is_candidate").union(own_guests)
 
 
 def _verified_links(pairs: DataFrame, sets: DataFrame, linkable: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each pair of cells, each set's number of `links` there and the `root` of all that it is joined to."""
+    """For each visit of some guests to a host, each set's number of `links` and the `root` of all that they join."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby(_members(batches), itemgetter("low", "high"))
-        links = chain.from_iterable(_compare_cells(list(members), threshold) for _, members in groups)
+        visits = groupby(_members(batches), itemgetter("host", "visit"))
+        links = chain.from_iterable(_compare_cells(list(members), threshold) for _, members in visits)
         for rows in batched(links, _LINKS_PER_BATCH):
             yield pa.record_batch(list(np.array(rows, np.int64).T), ["address", "root", "links"])
 
-    sides = pairs.selectExpr("low", "high", "explode(array_distinct(array(low, high))) AS cell")
-    wanted = sides.join(sets.select("cell", "address", "copies"), "cell")
+    visit = f"(sum(load) OVER (PARTITION BY host ORDER BY guest) - load) DIV {CELL_SHINGLES} AS visit"
+    sides = pairs.selectExpr("*", visit).selectExpr("*", "stack(2, guest, true, host, false) AS (cell, is_guest)")
+    present = aggregate(sides, ["host", "visit", "cell"], "bool_or(is_guest) AS is_guest")
+    wanted = present.join(sets.select("cell", "address", "copies"), "cell")
     members = wanted.join(linkable.select("address", "n_shingles", "level", "prefix", "suffix"), "address")
-    together = members.repartition("low", "high").sortWithinPartitions("low", "high", "address")
+    together = members.repartition("host", "visit").sortWithinPartitions("host", "visit", "address")
     return together.mapInArrow(verify, "address long, root long, links long")
 
 
@@ -174,20 +179,21 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _compare_cells(members: list[dict], threshold: Fraction) -> list[tuple[int, int, int]]:
-    """Filter the pairs of sets of two cells by their prefixes and sizes, and verify those that are left."""
-    address, cell, copies, size, level = (
-        np.array([member[name] for member in members]) for name in ("address", "cell", "copies", "n_shingles", "level")
+    """Filter the pairs of a host's and its guests' sets by their prefixes and sizes, and verify those that are left."""
+    address, copies, size, level, is_guest = (
+        np.array([member[name] for member in members])
+        for name in ("address", "copies", "n_shingles", "level", "is_guest")
     )
+    is_host = np.array([member["cell"] == member["host"] for member in members])
 
     def overlaps(part: str) -> np.ndarray:
         return _overlaps([members[row][part] for row in left], [members[row][part] for row in right])
 
-    left, right = np.flatnonzero(cell == members[0]["low"]), np.flatnonzero(cell == members[0]["high"])
+    left, right = np.flatnonzero(is_host), np.flatnonzero(is_guest)
     smaller, larger = np.minimum.outer(size[left], size[right]), np.maximum.outer(size[left], size[right])
     is_candidate = overlaps("prefix") >= np.minimum.outer(level[left], level[right])
     is_candidate &= threshold.denominator * smaller >= threshold.numerator * larger
-    if members[0]["low"] == members[0]["high"]:
-        is_candidate = np.triu(is_candidate, 1)
+    is_candidate &= ~is_host[right] | np.less.outer(left, right)
     if not is_candidate.any():
         return []
 
