@@ -18,7 +18,8 @@ NO_TEXT = "no text"
 
 _SEPARATOR = b"\r"
 _TAG_GROUP = StructType().add("lengths", ArrayType(IntegerType())).add("lists", ArrayType(StringType()))
-_TAG_LIST = StructType().add("tag", StringType()).add("list_length", IntegerType()).add("list", StringType())
+_TAG_LENGTH = StructType().add("tag", StringType()).add("list_length", IntegerType())
+_TAG_LIST = StructType([*_TAG_LENGTH, StructField("list", StringType())])
 
 TagGroups = Mapping[str, Sequence[str]]
 
@@ -62,6 +63,17 @@ def tag_lists(documents: DataFrame) -> DataFrame:
     )
 
 
+def tag_lengths(documents: DataFrame) -> DataFrame:
+    """`tag_lists` without `tag_values`, which then never leave the task's parser."""
+
+    def read(text: bytes | None) -> tuple:
+        _, lists = _fault_and_lists(text, None)
+        return ([(tag, len(values)) for tag, values in lists.items()],)
+
+    found = map_values(_as_bytes(documents), ["cif_text"], lambda: read, [StructField("found", ArrayType(_TAG_LENGTH))])
+    return found.selectExpr("* EXCEPT (found)", "inline(found)")
+
+
 def split_list(joined: str) -> str:
     """The values of a shredded list as an array, which is empty for an absent tag."""
     return rf"coalesce(split({joined}, '\r'), array())"

@@ -13,7 +13,7 @@ from cifhouse.operators import extract
 from cifhouse.operators.differences import row_differences
 from cifhouse.operators.grouping import aggregate
 from cifhouse.operators.ordering import with_previous
-from cifhouse.operators.shred import NO_TEXT, shred, tag_lists
+from cifhouse.operators.shred import NO_TEXT, shred, tag_lengths, tag_lists
 from cifhouse.runtime.scratch import Scratch
 from cifhouse.spec import Spec
 
@@ -48,7 +48,7 @@ def ragged_tables(fetches: DataFrame, spec: Spec) -> DataFrame:
 def tag_usage(fetches: DataFrame, spec: Spec) -> DataFrame:
     """Every tag of the well-formed texts, with the column it would fill and how widely it is used."""
     return aggregate(
-        tag_lists(fetches.select("experiment_id", "cif_text")),
+        tag_lengths(fetches.select("experiment_id", "cif_text")),
         ["tag"],
         f"{tag_category('tag')} AS category",
         f"{tag_column('tag')} AS column_name",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cifhouse.functions.tags import tag_column
 from cifhouse.operators import extract
-from cifhouse.operators.shred import tag_lists
+from cifhouse.operators.shred import tag_lengths, tag_lists
 from cifhouse.quality import documents
 from cifhouse.queries.shared_sql import PARSED, SHREDDED
 from cifhouse.sources.dataset import Dataset
@@ -35,7 +35,7 @@ WITH {SHREDDED} SELECT fetch_id, experiment_id, fault FROM faults JOIN versions
 
 def tag_to_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column name that each tag of the texts would get in a spec."""
-    tags = tag_lists(Dataset(spark, data_dir).fetches().select("cif_text")).select("tag").distinct()
+    tags = tag_lengths(Dataset(spark, data_dir).fetches().select("cif_text")).select("tag").distinct()
     return tags.selectExpr("tag", f"{tag_column('tag')} AS column_name")
 
 
