@@ -103,7 +103,8 @@ class Network:
         by_predicted = pull * true_vectors + (push @ noise_vectors).reshape(-1, size)
         by_predicted[:, 0] = 0
 
-        gradient = np.zeros_like(self.weights)
+        # Unpickled weights have a dtype object of their own, with which `add.at` leaves its fast path.
+        gradient = np.zeros(self.weights.shape, np.float32)
         by_vectors, by_positions, by_classes = self._parts(gradient)
         by_positions[:] = inputs.T @ by_predicted
         _add_rows(by_vectors, contexts, by_predicted @ positions.T)
