@@ -153,3 +153,15 @@ def cogroup_blocks(
     # Facts derive from the stored rows; new names keep Spark from taking their columns for the same ones.
     renamed = facts.toDF(*facts.columns)
     return stored.groupBy("block").cogroup(renamed.groupBy("block")).applyInArrow(work, schema)
+
+
+def join_by_address(stored: DataFrame, facts: DataFrame, *columns: str) -> DataFrame:
+    """Add to each fact some columns of the row with its `address`, from a table that is bucketed by block."""
+
+    def join(block: pa.Table, own: pa.Table) -> pa.Table:
+        found = block.select(columns).take(pc.index_in(own["address"], block["address"].combine_chunks()))
+        return pa.table([*own.drop_columns("block").columns, *found.columns], schema.names)
+
+    schema = StructType([*facts.schema, *(stored.schema[name] for name in columns)])
+    placed = facts.selectExpr("*", BLOCK_OF_ADDRESS)
+    return cogroup_blocks(stored.select("block", "address", *columns), placed, join, schema)

@@ -92,12 +92,13 @@ def _classify(corpus: BlockedCorpus, work: Scratch, width: int, threshold: float
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle has at least one word, and the threshold lies above 0 and at most at 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    rows = work.store(profiles(corpus, width, exact), **blocks.LARGE_VALUES).selectExpr(
+    profiled = profiles(corpus, width, exact).selectExpr("*", blocks.BLOCK_OF_ADDRESS)
+    rows = work.store_bucketed(profiled, "block", corpus.buckets, **blocks.LARGE_VALUES).selectExpr(
         "*", "struct(doc_id IS NULL AS lacks_id, doc_id, address) AS leader"
     )
     linkable = rows.where("digest IS NOT NULL")
     sets = work.store(_distinct_sets(linkable, cell_sets))
-    members = sets.select("address", "cell", "load").join(linkable, "address")
+    members = blocks.join_by_address(linkable, sets.select("address", "cell", "load"), "n_shingles", "level", "prefix")
     links = work.store(_verified_links(_candidate_cells(members, sets, exact), sets, linkable, exact))
 
     components = connected_components(links.select("address", "root")).selectExpr("node AS address", "component")
@@ -165,7 +166,7 @@ def _verified_links(pairs: DataFrame, sets: DataFrame, linkable: DataFrame, thre
     sides = pairs.selectExpr("*", visit).selectExpr("*", "stack(2, guest, true, host, false) AS (cell, is_guest)")
     present = aggregate(sides, ["host", "visit", "cell"], "bool_or(is_guest) AS is_guest")
     wanted = present.join(sets.select("cell", "address", "copies"), "cell")
-    members = wanted.join(linkable.select("address", "n_shingles", "level", "prefix", "suffix"), "address")
+    members = blocks.join_by_address(linkable, wanted, "n_shingles", "level", "prefix", "suffix")
     together = members.repartition("host", "visit").sortWithinPartitions("host", "visit", "address")
     return together.mapInArrow(verify, "address long, root long, links long")
 
