@@ -100,7 +100,8 @@ def refresh(
     source = open_archive(warehouse.spark, archive)
     requests = worklist.requests(requested)
     if options.limit is not None:
-        requests = _up_to_limit(requests, source.present(requests), options.limit)
+        taken = worklist.first_entries(source.present(requests), options.limit)
+        requests, source = _up_to(taken, requests, options.limit), source.only(taken)
 
     def parse(wanted: DataFrame, scratch: Scratch) -> DataFrame:
         return source.parsed(wanted, options.parse_files, scratch)
@@ -124,7 +125,7 @@ def download_and_refresh(
     check_spec(warehouse, options.spec, options.filled)
     requests = worklist.requests(requested)
     if options.limit is not None:
-        requests = _up_to_limit(requests, requests.where("experiment_id IS NOT NULL"), options.limit)
+        requests = _up_to(worklist.first_entries(worklist.entries(requested), options.limit), requests, options.limit)
     downloads = mirror_entries(requests.select("experiment_id").dropna(), remote_url, mirror, connections)
     failures = downloads.failures.selectExpr("experiment_id", "fetch_state AS file_state", "reason")
 
@@ -170,12 +171,12 @@ def merge_change_log(warehouse: Warehouse) -> None:
     warehouse.replace(change_log, {REGISTRY: upserted.drop("merge_action")})
 
 
-def _up_to_limit(requests: DataFrame, counted: DataFrame, limit: int) -> DataFrame:
-    """The requests, in order of id with the null id first, up to the one with which `limit` of them count."""
-    taken, last = worklist.first_entries(counted, limit).selectExpr("count(*)", "max(experiment_id)").first()
-    if taken < limit:
+def _up_to(taken: DataFrame, requests: DataFrame, limit: int) -> DataFrame:
+    """The entries that a limit takes, and the requests that it passes over on its way, the null id among them."""
+    count, last = taken.selectExpr("count(*)", "max(experiment_id)").first()
+    if count < limit:
         return requests
-    return requests.where(f"experiment_id IS NULL OR experiment_id <= {literal(last)}" if taken else "false")
+    return requests.where(f"experiment_id IS NULL OR experiment_id <= {literal(last)}" if count else "false")
 
 
 def _run(

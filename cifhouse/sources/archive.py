@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructField
 
 from cifhouse.functions.ids import archive_path
+from cifhouse.functions.quoting import literals
 from cifhouse.operators.changes import parse_unskipped
 from cifhouse.operators.files import decompress_files, describe_files
 from cifhouse.operators.joins import narrow_to
@@ -37,6 +38,10 @@ class Archive(ABC):
     def parsed(self, requests: DataFrame, parser: Opener, scratch: Scratch) -> DataFrame:
         """`opened`, except that a file whose hash is among its request's `skipped_hashes` is only hashed."""
 
+    def only(self, few_entries: DataFrame) -> Archive:
+        """An archive that need hold no files but those of a bounded number of entries."""
+        return self
+
     def land(self, entries: DataFrame, path: str) -> DataFrame:
         """Keep the entries' decompressed texts, with their states, sizes and hashes, as Parquet in a new folder."""
         texts = self.opened(entries, decompress_files)
@@ -62,6 +67,11 @@ class TableArchive(Archive):
     def parsed(self, requests: DataFrame, parser: Opener, scratch: Scratch) -> DataFrame:
         return parse_unskipped(scratch.store(self.opened(requests)), self._table, "file_path", parser)
 
+    def only(self, few_entries: DataFrame) -> Archive:
+        # The paths reach the scan, which then skips the row groups without them.
+        paths = literals(row.file_path for row in with_file_path(few_entries).collect())
+        return TableArchive(self._table.where(f"file_path IN ({paths or 'NULL'})"))
+
 
 class FolderArchive(Archive):
     """Files below a root. Tasks open just the wanted paths, so the tree is never listed."""
