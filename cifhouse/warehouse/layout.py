@@ -33,4 +33,4 @@ def with_new_ids(arranged: DataFrame, first_id: int) -> DataFrame:
     is run again on rows in another order.
     """
     seq_id = f"coalesce(seq_id, {first_id}L + monotonically_increasing_id()) AS seq_id"
-    return arranged.selectExpr(seq_id, "* EXCEPT (seq_id)").drop("row_no")
+    return arranged.selectExpr(seq_id, "* EXCEPT (seq_id)")

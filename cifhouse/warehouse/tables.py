@@ -248,7 +248,8 @@ class Warehouse:
         if not table.is_bronze:
             write(rows)
             return 0
-        return write_measured(layout.with_new_ids(rows, first_id), write, ["max(seq_id) AS last"])[1]["last"] or 0
+        numbered = layout.with_new_ids(rows, first_id).drop(*_unstored_order(table, rows))
+        return write_measured(numbered, write, ["max(seq_id) AS last"])[1]["last"] or 0
 
     def _publish(self, names: Iterable[str]) -> None:
         """Put the staged rows of those tables that have any in place. Doing so twice does no harm."""
@@ -307,5 +308,11 @@ def _fitted(name: str, table: Table, rows: DataFrame, has_ids: bool = False) ->
     """Rows in a table's columns. New ones for a bronze table get a null `seq_id`, and keep their `row_no`."""
     if has_ids or not table.is_bronze:
         return rows.selectExpr(*columns_by_name(name, table.schema.fields, rows.columns))
-    columns = columns_by_name(name, table.schema.fields[1:], rows.drop("row_no").columns)
-    return rows.selectExpr("bigint(NULL) AS seq_id", *columns, *{"row_no"} & set(rows.columns))
+    order = _unstored_order(table, rows)
+    columns = columns_by_name(name, table.schema.fields[1:], rows.drop(*order).columns)
+    return rows.selectExpr("bigint(NULL) AS seq_id", *columns, *order)
+
+
+def _unstored_order(table: Table, rows: DataFrame) -> list[str]:
+    """`row_no`, if the rows have it only to be ordered by it."""
+    return ["row_no"] if "row_no" in rows.columns and "row_no" not in table.schema.names else []
