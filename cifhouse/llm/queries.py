@@ -69,9 +69,8 @@ SOURCE_TARGETS_SQL = f"""
 
 def sentencepiece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's SentencePiece ids, and digests of them and of the text that they decode to."""
-    model = tokenizer_path(SENTENCEPIECE_MODEL)
-    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return sentence_pieces.decode(encoded, model).selectExpr(
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return sentence_pieces.round_trip(documents, tokenizer_path(SENTENCEPIECE_MODEL)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",

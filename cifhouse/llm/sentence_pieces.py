@@ -35,6 +35,26 @@ def encode(documents: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES
     Raises:
         ValueError: The model has pieces that span words.
     """
+    return _encode(documents, model_path, block_bytes, with_text=False)
+
+
+def decode(encoded: DataFrame, model_path: str) -> DataFrame:
+    """Add or replace `text`: what the library's `decode` makes of `ids`. Null ids count as none."""
+    processor = encoded.sparkSession.sparkContext.broadcast(SentencePieceProcessor(model_file=model_path))
+
+    @F.arrow_udf("string")
+    def text_of(ids: pa.Array) -> pa.Array:
+        return _texts(processor.value, ids)
+
+    return encoded.withColumn("text", text_of("ids"))
+
+
+def round_trip(documents: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker for each task where calling both would take two."""
+    return _encode(documents, model_path, block_bytes, with_text=True)
+
+
+def _encode(documents: DataFrame, model_path: str, block_bytes: int, with_text: bool) -> DataFrame:
     model = Path(model_path).read_bytes()
     processor = SentencePieceProcessor(model_proto=model)
     end_of_chunk = processor.get_piece_size()
@@ -43,11 +63,11 @@ def encode(documents: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES
             raise ValueError(f"Words cannot be segmented one by one, as the model has the piece {piece!r}")
     id_type = np.min_scalar_type(end_of_chunk)
     context = documents.sparkSession.sparkContext
-    normalizer = context.broadcast(processor)
+    whole = context.broadcast(processor)
     segmenter = context.broadcast(SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALIZER))
 
     def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        return _chunks([normalizer.value.normalize(text or "") for text in texts.to_pylist()])
+        return _chunks([whole.value.normalize(text or "") for text in texts.to_pylist()])
 
     def segment(chunks: pa.Array, _: np.ndarray) -> pa.Array:
         lists = (segmenter.value.encode(chunk) + [end_of_chunk] for chunk in chunks.cast(pa.string()).to_pylist())
@@ -61,24 +81,18 @@ def encode(documents: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES
         def ids_of(chunks: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
             sizes = starts[chunks + 1] - starts[chunks] - 1
             joined = ids[ranges(starts[chunks], sizes)].astype(np.int32)
-            return [pa.ListArray.from_arrays(pa.array(offsets_of(sizes)[offsets], pa.int32()), joined)]
+            lists = pa.ListArray.from_arrays(pa.array(offsets_of(sizes)[offsets], pa.int32()), joined)
+            return [lists, _texts(whole.value, lists)] if with_text else [lists]
 
         return ids_of
 
     coded = CodedCorpus.store(documents, split, Scratch(documents.sparkSession, "chunks"), block_bytes)
-    return coded.join_back(segment, read, "ids array<int>")
+    return coded.join_back(segment, read, "ids array<int>, text string" if with_text else "ids array<int>")
 
 
-def decode(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Add or replace `text`: what the library's `decode` makes of `ids`. Null ids count as none."""
-    processor = encoded.sparkSession.sparkContext.broadcast(SentencePieceProcessor(model_file=model_path))
-
-    @F.arrow_udf("string")
-    def text_of(ids: pa.Array) -> pa.Array:
-        lists = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in ids)
-        return pa.array((processor.value.decode(row) if row else "" for row in lists), pa.string(), size=len(ids))
-
-    return encoded.withColumn("text", text_of("ids"))
+def _texts(processor: SentencePieceProcessor, ids: pa.Array) -> pa.Array:
+    lists = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in ids)
+    return pa.array((processor.decode(row) if row else "" for row in lists), pa.string(), size=len(ids))
 
 
 def _chunks(normalized: list[str]) -> tuple[pa.Array, np.ndarray]:

@@ -42,8 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document its SentencePiece `ids` and `n_tokens`, with `text` as those ids decode."""
-    model = tokenizer_path(SENTENCEPIECE_MODEL)
-    encoded = sentence_pieces.decode(sentence_pieces.encode(docs, model), model)
+    encoded = sentence_pieces.round_trip(docs, tokenizer_path(SENTENCEPIECE_MODEL))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

@@ -34,7 +34,7 @@ def test_ids_are_the_librarys_for_any_mix_of_white_space_and_markers(spark, mode
 
 
 def test_odd_rows(odd_documents, model):
-    decoded = sentence_pieces.decode(sentence_pieces.encode(odd_documents, model), model)
+    decoded = sentence_pieces.round_trip(odd_documents, model)
     assert bag(decoded, "doc_id", "ids", "text") == expected(model, odd_rows())
     assert sorted(decoded.columns) == sorted(odd_documents.columns)
 
