@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cifhouse.llm import blocks
@@ -48,9 +49,10 @@ def remove_repeats(documents: DataFrame, min_words: int = 13, block_bytes: int =
     corpus = BlockedCorpus.store(documents, result, block_bytes)
     shape = _Shape(min_words, anchor_words=min_words // 2 + 1)
     origins = _earliest_occurrences(corpus, _shared_anchors(corpus, shape), shape)
-    matches = _completed(result.store(_extensions(corpus, origins, shape)))
+    extended = result.store(_extensions(corpus, origins, shape)).selectExpr(blocks.BLOCK_OF_ADDRESS, "*")
+    facts = extended.unionByName(_window_sources(extended), allowMissingColumns=True)
     added = "n_words long", "n_removed long", "repeats array<struct<start: long, end: long, source_id: long>>"
-    return corpus.rewrite(matches.selectExpr(blocks.BLOCK_OF_ADDRESS, "*"), _cut_block, *added)
+    return corpus.rewrite(facts, _cut_block, *added)
 
 
 @dataclass(frozen=True)
@@ -189,14 +191,25 @@ def _extend(anchors: _Anchors, seeds: np.ndarray, origins: np.ndarray) -> list[p
     return [matches, spans(windows, windows + shape.window_words, doc_id=doc_ids, window_hash=hashes)]
 
 
-def _completed(extended: DataFrame) -> DataFrame:
-    """All matches. A window that differs from its anchor's origin can equal only windows that differ from it too."""
-    unsettled = extended.where("window_hash IS NOT NULL").drop("source_id")
-    sources = aggregate(unsettled, ["window_hash"], "min(doc_id) AS source_id", "max(doc_id) AS last_id")
-    later = lookup(unsettled, sources.where("source_id < last_id"), ["window_hash"], "inner")
-    columns = "address", "start", "end", "source_id"
-    settled = extended.where("source_id IS NOT NULL")
-    return settled.select(*columns).union(later.where("source_id < doc_id").select(*columns))
+def _window_sources(extended: DataFrame) -> DataFrame:
+    """For each block, the earliest document that has each of its unsettled windows, where that can matter.
+
+    A window that differs from its anchor's origin can equal only windows that differ from it too. A block asks
+    once for a window, however many of its documents have it.
+    """
+    unsettled = extended.where("window_hash IS NOT NULL")
+    asked = aggregate(unsettled, ["block", "window_hash"], "min(doc_id) AS first_id", "max(doc_id) AS last_id")
+    sources = aggregate(asked, ["window_hash"], "min(first_id) AS source_id", "max(last_id) AS last_id")
+    found = lookup(asked, sources.where("source_id < last_id").drop("last_id"), ["window_hash"], "inner")
+    return found.where("source_id < last_id").select("block", "window_hash", "source_id")
+
+
+def _completed(facts: pa.Table) -> pa.Table:
+    """All matches of a block, from its extensions and from the sources of its windows, which have no address."""
+    own, sources = facts.filter(facts["address"].is_valid()), facts.filter(facts["address"].is_null())
+    earliest = sources["source_id"].take(pc.index_in(own["window_hash"], sources["window_hash"].combine_chunks()))
+    source_id = pc.coalesce(own["source_id"], pc.if_else(pc.less(earliest, own["doc_id"]), earliest, None))
+    return own.select(["address", "start", "end"]).append_column("source_id", source_id).drop_null()
 
 
 def _chained(matches: pa.Table) -> pa.Table:
@@ -210,8 +223,8 @@ def _chained(matches: pa.Table) -> pa.Table:
     return pa.table({"address": address[firsts], "start": start[firsts], "end": ends, "source_id": sources})
 
 
-def _cut_block(block: pa.Table, matches: pa.Table) -> pa.Table:
-    repeats = _chained(matches)
+def _cut_block(block: pa.Table, facts: pa.Table) -> pa.Table:
+    repeats = _chained(_completed(facts))
     return pa.concat_tables(_cut(block[rows], repeats) for rows in blocks.slices(block["text"]))
 
 
