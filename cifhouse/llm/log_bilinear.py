@@ -21,7 +21,9 @@ END = 0
 _BATCH_TOKENS = 2048
 # So many tokens share their noise, which makes scoring it a matrix product.
 _GROUP_TOKENS = 32
-_SCORED_AT_ONCE = 256
+_SCORED_AT_ONCE = 192
+# Single precision holds powers of two well up to about this exponent.
+_SAFE_EXPONENT = 100
 
 
 @dataclass(frozen=True)
@@ -116,15 +118,15 @@ class Network:
         """The natural logarithm of the probability of each token's class, normalized over all classes."""
         scorer = self._parts(self.weights)[2].copy()
         scorer[:, 0] += np.log(self.shares)
+        # Powers of two are the quickest to take.
+        scorer = np.ascontiguousarray(scorer.T / math.log(2))
         contexts, classes = self._contexts(symbols, offsets, np.arange(len(symbols))), self.class_of[symbols]
         found = np.empty(len(symbols))
         for first in range(0, len(symbols), _SCORED_AT_ONCE):
             tokens = slice(first, first + _SCORED_AT_ONCE)
-            scores = scorer @ self._predict(contexts[tokens])[1].T
-            scores -= scores.max(axis=0)
-            own = scores[classes[tokens], np.arange(scores.shape[1])]
-            found[tokens] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
-        return found
+            scores = self._predict(contexts[tokens])[1] @ scorer
+            found[tokens] = scores[np.arange(len(scores)), classes[tokens]] - _log2_of_sums(scores)
+        return found * math.log(2)
 
     def _parts(self, weights: np.ndarray) -> list[np.ndarray]:
         return np.split(weights, [len(self.class_of), len(weights) - len(self.shares)])
@@ -150,7 +152,14 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def _log2_of_sums(exponents: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's sum of powers of two. Contrastive training keeps those sums close to 1."""
+    with np.errstate(over="ignore", divide="ignore"):
+        logs = np.log2(np.exp2(exponents) @ np.ones(exponents.shape[1], np.float32))
+    return logs if np.abs(logs).max() < _SAFE_EXPONENT else np.logaddexp2.reduce(exponents, axis=1)
+
+
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add to rows of a matrix, of which some come several times."""
-    cells = rows.reshape(-1, 1) * matrix.shape[1] + np.arange(matrix.shape[1])
-    np.add.at(matrix.reshape(-1), cells.reshape(-1), values.reshape(-1))
+    for column, added in zip(matrix.T, values.reshape(-1, matrix.shape[1]).T, strict=True):
+        np.add.at(column, rows.ravel(), added)

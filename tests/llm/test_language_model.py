@@ -19,9 +19,11 @@ def random_network() -> Network:
     return network
 
 
-def test_the_classes_probabilities_add_up_to_one():
-    texts = np.array([[7, 2, last] for last in range(5)])
-    log_probabilities = random_network().log_probabilities(texts.ravel(), np.arange(0, 16, 3))
+@pytest.mark.parametrize("scale", [1, 30])
+def test_the_classes_probabilities_add_up_to_one(scale):
+    texts, network = np.array([[7, 2, last] for last in range(5)]), random_network()
+    network.weights[:] *= scale
+    log_probabilities = network.log_probabilities(texts.ravel(), np.arange(0, 16, 3))
     assert np.exp(log_probabilities[2::3]).sum() == pytest.approx(1, abs=1e-6)
     assert len(set(log_probabilities[::3].round(6))) == 1
 
