@@ -1,8 +1,8 @@
 """Polymer sequences, assembled from `bronze_entity_poly_seq`.
 
-A polymer is one molecule of one entry. Work is keyed by polymer or finer, never by entry or monomer alone,
-and repeated rows are reduced to one per position first. Only jobs that spell or compare whole sequences hold one
-in a row; it is then no longer than the list in the one file that it came from.
+A polymer is one molecule of one entry. The table is shuffled once, by polymer or finer and never by entry or
+monomer alone, and repeated rows are reduced to one per position. Only jobs that spell or compare whole sequences
+hold one in a row; it is then no longer than the list in the one file that it came from.
 """
 
 from collections.abc import Mapping
@@ -34,8 +34,7 @@ COMMON_MOTIFS = {"sequon": "ASN !PRO SER|THR", "his_tag": "HIS HIS HIS HIS HIS H
 
 def positions(poly_seq: DataFrame) -> DataFrame:
     """One upper-cased `mon_id` for each `num` of each polymer: the one that was stored first."""
-    complete = poly_seq.where(" AND ".join(f"{column} IS NOT NULL" for column in (*POLYMER, "num", "mon_id")))
-    return aggregate(complete, [*POLYMER, "num"], "upper(min_by(mon_id, seq_id)) AS mon_id")
+    return segments(poly_seq).selectExpr(*POLYMER, "inline_outer(own)")
 
 
 def monomer_counts(poly_seq: DataFrame) -> DataFrame:
@@ -45,8 +44,7 @@ def monomer_counts(poly_seq: DataFrame) -> DataFrame:
 
 def sequences(poly_seq: DataFrame) -> DataFrame:
     """Each polymer with its `monomers` as an array."""
-    in_order = "sort_array(collect_list(struct(num, mon_id))).mon_id AS monomers"
-    return aggregate(positions(poly_seq), POLYMER, in_order)
+    return _gathered(poly_seq, POLYMER).selectExpr(*POLYMER, "own.mon_id AS monomers")
 
 
 def segments(poly_seq: DataFrame) -> DataFrame:
@@ -54,8 +52,7 @@ def segments(poly_seq: DataFrame) -> DataFrame:
 
     Windows along a polymer then run over a small summary of each segment, never over its positions.
     """
-    segment = f"shiftright(num, {SEGMENT_BITS}) AS segment"
-    return aggregate(positions(poly_seq), [*POLYMER, segment], "sort_array(collect_list(struct(num, mon_id))) AS own")
+    return _gathered(poly_seq, [*POLYMER, f"shiftright(num, {SEGMENT_BITS}) AS segment"])
 
 
 def fingerprints(poly_seq: DataFrame) -> DataFrame:
@@ -202,5 +199,14 @@ def similar_sequences(
     )
 
 
+def _gathered(poly_seq: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's `own` positions in order, as structs of `num` and the upper-cased `mon_id` that was stored first."""
+    complete = poly_seq.where(" AND ".join(f"{column} IS NOT NULL" for column in (*POLYMER, "num", "mon_id")))
+    stored = "sort_array(collect_list(struct(num, seq_id IS NULL, seq_id, mon_id))) AS stored"
+    firsts = "filter(stored, (item, place) -> NOT item.num <=> get(stored, place - 1).num)"
+    own = f"transform({firsts}, item -> struct(item.num AS num, upper(item.mon_id) AS mon_id)) AS own"
+    return aggregate(complete, keys, stored).selectExpr("* EXCEPT (stored)", own)
+
+
 def _first_stored(entity: DataFrame, column: str, name: str) -> DataFrame:
     return aggregate(entity, ["experiment_id", "id AS entity_id"], f"min_by({column}, seq_id) AS {name}")

@@ -7,6 +7,7 @@ import pytest
 
 from cifhouse.analytics import polymers
 from cifhouse.sources.dataset import SCHEMAS
+from tests.support.plans import executed_plan
 
 RNG = random.Random(4)
 CHAINS = ["".join(RNG.choices("AB", k=RNG.randint(1, 9))) for _ in range(300)]
@@ -40,3 +41,19 @@ def test_motifs_are_found_across_segments(poly_seq):
         for _ in re.finditer(f"(?={pattern})", chain)
     ]
     assert sorted((row.entity_id, row.motif) for row in found) == sorted(expected)
+
+
+def test_a_position_takes_the_monomer_that_was_stored_first(spark):
+    stored = [(7, "ALA", 1), (3, "gly", 1), (None, "ARG", 1), (1, None, 2), (9, "SER", 2), (2, "VAL", None)]
+    rows = [(seq_id, "1AAA", "1", mon_id, num, "y") for seq_id, mon_id, num in stored * 2]
+    poly_seq = spark.createDataFrame(rows, SCHEMAS["bronze_entity_poly_seq"])
+    assert sorted((row.num, row.mon_id) for row in polymers.positions(poly_seq).collect()) == [(1, "GLY"), (2, "SER")]
+    assert polymers.sequences(poly_seq).first().monomers == ["GLY", "SER"]
+
+
+@pytest.mark.parametrize("assemble", [polymers.sequences, polymers.segments])
+def test_chains_are_assembled_in_one_shuffle(poly_seq, assemble):
+    chains = assemble(poly_seq)
+    chains.collect()
+    plan = executed_plan(chains)
+    assert plan.count("Exchange") == 1 and "SortAggregate" not in plan
