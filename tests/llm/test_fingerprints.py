@@ -1,4 +1,5 @@
 import hashlib
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ def plain_root(text: str | None) -> str:
 
     sections = [""]
     for line in (text or "").split("\n"):
-        sections[-1] += node("paragraph", line)
-        if not line or node("paragraph", line)[0] in "01":
+        sentences = filter(None, re.split("(?<=[.!?。！？])(?![.!?。！？])", line))
+        paragraph = node("paragraph", "".join(node("sentence", sentence) for sentence in sentences))
+        sections[-1] += paragraph
+        if not line or paragraph[0] in "01":
             sections.append("")
     return node("root", "".join(node("section", leaves) for leaves in sections if leaves))
 
@@ -29,11 +32,14 @@ def test_odd_rows(odd_documents):
 
 def test_only_equal_texts_have_equal_roots(spark):
     texts = ["", "\n", "\n\n", "a", "a\n", "\na", "a\nb", "b\na", "a\n\nb", "a b", "a\r\nb"]
-    assert sorted(bag(with_fingerprints(numbered(spark, texts * 2)), "fingerprint").values()) == [2] * len(texts)
+    texts += [".", "..", "a.b", "a. b", "a.\nb", "?!a", "🙂。漢字！", "x." * 50_000]
+    roots = bag(with_fingerprints(numbered(spark, texts * 2)), "fingerprint")
+    assert len(roots) == len(texts) and roots == {(plain_root(text),): 2 for text in texts}
 
 
-def test_likeness_is_the_share_of_common_paragraphs(spark):
+def test_likeness_is_the_share_of_common_sentences(spark):
     cases = [("a\nb", "a\nb", 1), (None, "", 1), ("a\nb", "a\nc", 0.5), ("a\n\nb", "c\n\nd", 0), ("", "\n", 0)]
+    cases += [("One. Two! Three? Four.", "One. Two! Drei? Four.", 0.75), ("一。二。", "一。三。", 0.5)]
     pairs = spark.createDataFrame([case[:2] for case in cases], "one string, other string")
     found = pairs.select(likeness(merkle_tree("one"), merkle_tree("other"))).collect()
     assert [row[0] for row in found] == [case[2] for case in cases]
@@ -54,6 +60,15 @@ def test_edits_are_located_by_paragraph(spark):
     )
 
 
+def test_edits_are_located_by_sentence(spark):
+    before = with_fingerprints(numbered(spark, ["Title\nOne. Two. Three. Four."]))
+    after = with_fingerprints(numbered(spark, ["Title\nOne. Three. Two. Vier. Five."]))
+    edits = locate_edits(before, after, by_sentence=True)
+    assert bag(edits, "change", "paragraph", "sentence") == Counter(
+        [("removed", 1, 3), ("added", 1, 3), ("added", 1, 4)]
+    )
+
+
 def test_repeated_ids_are_one_version_and_null_ids_none(odd_documents):
     printed = with_fingerprints(odd_documents.where(F.length("text") < 1000))
     edits = locate_edits(printed, printed.where("doc_id IS NOT NULL AND NOT startswith(text, 'the same id')"))
