@@ -21,6 +21,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "3")
         .config("spark.driver.memory", "4g")
+        .config("spark.stage.maxConsecutiveAttempts", "50")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
