@@ -146,6 +146,8 @@ def _earliest_occurrences(corpus: BlockedCorpus, shared: DataFrame, shape: _Shap
         return blocks.requests(blocks.block_number(block), blocks.bucket_of(own["anchor"], buckets), occurrences=own)
 
     def answer(asked: pa.Table) -> pa.Table:
+        # Rows may share an id. The first block wins such a tie, so a task that is run again names the same origin.
+        asked = asked.sort_by("block")
         offered, offsets = from_binary(asked["occurrences"], shape.occurrence)
         origins = earliest(offered)
         return blocks.replies(asked, offsets, occurrences=origins[find(offered["anchor"], origins["anchor"].copy())[1]])
