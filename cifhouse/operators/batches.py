@@ -1,14 +1,16 @@
 """Python work on large values, such as files, in Arrow batches of a bounded size."""
 
 from collections.abc import Callable, Iterator
+from sys import getsizeof
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-# A task passes on the files and texts that it has made once they reach this size.
+# A task passes on the results that it has made once they take this much memory, or are this many.
 MAX_OUTPUT_BYTES = 16 << 20
+MAX_OUTPUT_ROWS = 256
 
 
 def map_values(
@@ -37,9 +39,17 @@ def map_values(
             results, size = [], 0
             for end, values in enumerate(zip(*batch.select(inputs).columns, strict=True), 1):
                 results.append(function(*(value.as_py() for value in values)))
-                size += sum(len(part) for part in results[-1] if isinstance(part, bytes))
-                if size >= MAX_OUTPUT_BYTES or end == batch.num_rows:
+                size += _held_bytes(results[-1])
+                if size >= MAX_OUTPUT_BYTES or len(results) >= MAX_OUTPUT_ROWS or end == batch.num_rows:
                     yield output(batch[end - len(results) : end], results)
                     results, size = [], 0
 
     return rows.mapInArrow(run, schema)
+
+
+def _held_bytes(values: list | tuple) -> int:
+    """The memory that a result takes with all that is nested in it. For short values, most of it is overhead."""
+    size = getsizeof(values)
+    for value in values:
+        size += _held_bytes(value) if isinstance(value, (list, tuple)) else getsizeof(value)
+    return size
